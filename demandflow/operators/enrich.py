@@ -1,0 +1,40 @@
+"""Calendar fields and shelf prices for sales rows in long form."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from demandflow.functions.days import is_day_label
+from demandflow.functions.metrics import nan_to_null
+from demandflow.schema import PRICE_KEY
+
+
+def filled_price() -> Column:
+    """``sell_price``, with 0 in place of a missing price or NaN."""
+    return F.coalesce(nan_to_null("sell_price"), F.lit(0.0))
+
+
+def join_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Add the calendar row whose ``d`` equals ``variable``. Days that the calendar lacks get nulls.
+
+    The calendar has one row per label, so at most 9,999 rows are broadcast.
+    """
+    days = calendar.where(is_day_label(F.col("d")))
+    return sales.join(F.broadcast(days), F.col("variable") == F.col("d"), "left")
+
+
+def lowest_prices(prices: DataFrame) -> DataFrame:
+    """One price per store, item and week: the lowest that is neither null nor NaN."""
+    stated = prices.dropna(subset=[*PRICE_KEY, "sell_price"])
+    return stated.groupBy(*PRICE_KEY).agg(F.min("sell_price").alias("sell_price"))
+
+
+def join_prices(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add ``sell_price``: a row for every price of the same store, item and week, or one row with 0."""
+    priced = sales.join(prices.select(*PRICE_KEY, "sell_price"), list(PRICE_KEY), "left")
+    return priced.withColumn("sell_price", filled_price())
+
+
+def join_lowest_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add one ``sell_price`` to rows that have their calendar fields, reading only their weeks' prices."""
+    weeks = [row.wm_yr_wk for row in sales.select("wm_yr_wk").dropna().distinct().collect()]
+    return join_prices(sales, lowest_prices(prices.where(F.col("wm_yr_wk").isin(weeks))))
