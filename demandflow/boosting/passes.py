@@ -7,9 +7,9 @@ some thousands, each in one binary cell, so that they cross between Spark and Py
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,51 +17,65 @@ from pyspark.sql import functions as F
 from demandflow.boosting.bins import to_bins
 from demandflow.boosting.model import as_matrix
 from demandflow.boosting.settings import Settings
-from demandflow.boosting.trees import TREE_COLUMNS, Histogram, Tree, best_splits, grow_branch, histogram, on_grid
+from demandflow.boosting.trees import MAX_SLOTS, TREE_COLUMNS, Tree, best_splits, grow_branch, histograms
 from demandflow.session import cores
 from demandflow.sources.files import ScratchFolder
 
-# The summed histograms of this many nodes, at most 100 KB each, are collected; more are searched in tasks.
+# The summed histograms of this many nodes, at most 50 KB each, are collected; more are searched in tasks.
 MAX_COLLECTED_NODES = 128
-# Fewer rows than this do not repay the start of a task.
-MIN_TASK_ROWS = 250_000
+# Finished trees are applied on the fly until that costs a core this many rows per pass.
+MAX_REPLAYED_ROWS = 100_000
+# After this many cached updates, the rows are written to the shared folder to cut their lineage.
+MAX_CACHED_UPDATES = 5
 
-_BLOCKS = "model int, rows binary"
 _ROWS_AT_ONCE = 65_536
-# In histograms, this stands in place of a feature for a node's exact total.
+_ROWS_PER_TASK = 500_000
+_BLOCKS = "model int, rows binary"
+_CELLS = "model bigint, node bigint, cell bigint, n_rows bigint, n_sampled bigint, total double"
+_CHOICES = "model bigint, node bigint, n_rows bigint, total double, feature bigint, bin bigint, gain double, n_left bigint"
+# Beside a node's histogram, this cell holds the exact total of all its rows, sampled or not.
 _WHOLE_NODE = -1
 
 Trees = Mapping[int, Tree]
-Nodes = Mapping[int, np.ndarray]
+
+
+class Trainee(NamedTuple):
+    """A model in training: its settings, the dataset that it learns from, and that dataset's bin edges."""
+
+    settings: Settings
+    dataset: int
+    edges: Sequence[np.ndarray]
+
+
+class Bud(NamedTuple):
+    """A node with few enough rows for one task to grow the branch below it."""
+
+    n_rows: int
+    model: int
+    node: int
+    depth: int
 
 
 class TrainingRows:
-    """The rows of several models, numbered as in ``settings``, with the residuals of the trees so far."""
-
-    def __init__(
-        self,
-        examples: DataFrame,
-        settings: Sequence[Settings],
-        datasets: Sequence[int],
-        edges: Mapping[int, list[np.ndarray]],
-        n_rows: int,
-    ) -> None:
-        self._spark = examples.sparkSession
-        self._settings = settings
-        self._rows_per_core = n_rows / cores(self._spark)
-        self._layout = layout = np.dtype([("key", "u4"), ("residual", "f8"), ("bins", "u1", (len(edges[datasets[0]]),))])
+    """The rows of several models, numbered as in ``trainees``, with the residuals of their trees so far."""
+
+    def __init__(self, examples: DataFrame, trainees: Sequence[Trainee], n_rows: int) -> None:
+        layout = np.dtype([("key", "u4"), ("residual", "f8"), ("bins", "u1", (len(trainees[0].edges),))])
+        self._spark, self._layout, self._n_rows = examples.sparkSession, layout, n_rows
+        self._settings = [trainee.settings for trainee in trainees]
+        self._widths = np.array([[len(upper) + 1 for upper in trainee.edges] for trainee in trainees])
         self._unapplied: list[Trees] = []
+        self._cached: list[DataFrame] = []
         self._folder: ScratchFolder | None = None
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                dataset_of = batch["dataset"].to_numpy()
-                for dataset in np.unique(dataset_of):
-                    part = batch.filter(dataset_of == dataset)
+                for dataset, part in by_value(batch, "dataset"):
+                    models = [model for model, trainee in enumerate(trainees) if trainee.dataset == dataset]
                     rows = np.empty(len(part), layout)
                     rows["key"], rows["residual"] = part["key"].to_numpy(), part["label"].to_numpy()
-                    rows["bins"] = to_bins(as_matrix(part["features"]), edges[dataset])
-                    yield from (_block(model, rows) for model, used in enumerate(datasets) if used == dataset)
+                    rows["bins"] = to_bins(as_matrix(part["features"]), trainees[models[0]].edges)
+                    yield from (_block(model, rows) for model in models)
 
         self._store(examples.mapInArrow(pack, _BLOCKS))
 
@@ -69,14 +83,14 @@ class TrainingRows:
         """Write the blocks to the shared folder, from where a lost executor's cache is refilled."""
         folder = ScratchFolder(self._spark, "training-rows")
         blocks.write.option("parquet.enable.dictionary", False).parquet(folder.path)
-        self.release()
-        self._folder = folder
-        self._blocks = self._spark.read.schema(_BLOCKS).parquet(folder.path).persist()
+        self.close()
+        self._folder, self._cached = folder, [self._spark.read.schema(_BLOCKS).parquet(folder.path).persist()]
 
-    def release(self) -> None:
-        """Free the cache and the files that hold the rows."""
+    def close(self) -> None:
+        """Free the caches and the files that hold the rows."""
+        while self._cached:
+            self._cached.pop().unpersist()
         if self._folder is not None:
-            self._blocks.unpersist()
             self._folder.remove()
             self._folder = None
 
@@ -85,23 +99,28 @@ class TrainingRows:
         layout, unapplied, models = self._layout, list(self._unapplied), set(models)
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, rows in _unpack(batches, layout, models):
-                bins = np.ascontiguousarray(rows["bins"])
+            for model, rows in _unpack(batches, layout):
                 for tree in (trees[model] for trees in unapplied if model in trees):
-                    rows["residual"] -= tree.value[tree.leaves(bins)]
+                    rows["residual"] -= tree.value[tree.leaves(rows["bins"])]
                 yield work(model, rows)
 
-        return self._blocks.mapInArrow(run, schema)
+        blocks = self._cached[-1]
+        if len(models) < len(self._settings):
+            blocks = blocks.where(f"model IN ({', '.join(map(str, models))})")
+        return blocks.mapInArrow(run, schema)
 
     def subtract(self, trees: Trees) -> None:
-        """Take finished trees off the residuals.
-
-        Every pass applies them as it reads, until that costs more than storing the rows anew.
-        """
+        """Take finished trees off the residuals."""
         self._unapplied.append(trees)
-        if self._rows_per_core * len(self._unapplied) > 4 * MIN_TASK_ROWS:
-            self._store(self._map(_block, _BLOCKS, range(len(self._settings))))
-            self._unapplied = []
+        if self._n_rows * len(self._unapplied) <= MAX_REPLAYED_ROWS * cores(self._spark):
+            return
+        updated, self._unapplied = self._map(_block, _BLOCKS, range(len(self._settings))), []
+        if len(self._cached) > MAX_CACHED_UPDATES:
+            self._store(updated)
+            return
+        if len(self._cached) > 1:
+            self._cached[-2].unpersist()
+        self._cached.append(updated.persist())
 
     def absolute_errors(self) -> dict[int, float]:
         """Each model's sum of absolute residuals."""
@@ -112,78 +131,77 @@ class TrainingRows:
         errors = self._map(total, "model bigint, error double", range(len(self._settings)))
         return dict(errors.groupBy("model").sum("error").collect())
 
-    def choose_splits(self, trees: Trees, nodes: Nodes, round_no: int) -> pd.DataFrame:
-        """The size, total residual and best split of each of ``nodes``; ``feature`` is -1 if none is worth it.
+    def choose_splits(self, trees: Trees, nodes: Mapping[int, np.ndarray], round_no: int) -> pa.Table:
+        """The size, total residual and best split of each of ``nodes``; ``n_left`` is 0 if none is worth it.
 
-        No row moves. Tasks count their own rows per node, feature and bin, and Spark adds the counts up.
+        No row moves. Tasks count their own rows per node and histogram cell, and Spark adds the counts up.
         """
-        settings = self._settings
+        settings, widths = self._settings, self._widths
 
         def count(model: int, rows: np.ndarray) -> pa.RecordBatch:
-            rows, node = _within(rows, trees[model], nodes[model])
-            return _count_bins(model, rows, node, _sampled(rows, settings[model], round_no))
+            rows, present, slot = _within(rows, trees[model], nodes[model])
+            cells = _count_cells(rows, slot, len(present), _sampled(rows, settings[model], round_no), widths[model])
+            slots = cells.pop("slot")
+            return pa.record_batch({"model": np.full(len(slots), model), "node": present[slots], **cells})
 
         def choose(sums: pa.Table) -> pa.Table:
-            cells = sums.to_pandas().sort_values(["feature", "node", "bin"])
-            chosen = [_choose(model, part, settings[model]) for model, part in cells.groupby("model")]
-            return pa.Table.from_pandas(pd.concat(chosen), preserve_index=False)
-
-        key = "model bigint, node bigint, feature bigint, bin bigint"
-        sums = (
-            self._map(count, f"{key}, sampled boolean, n_rows bigint, total double", nodes)
-            .groupBy("model", "node", "feature", "bin", "sampled")
-            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(total) AS total"))
-        )
+            parts = by_value(sums, "model")
+            return pa.concat_tables(_choose(model, part, widths[model], settings[model]) for model, part in parts)
+
+        totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_sampled", "total"))
+        sums = self._map(count, _CELLS, nodes).groupBy("model", "node", "cell").agg(*totals)
         if sum(map(len, nodes.values())) <= MAX_COLLECTED_NODES:
-            return choose(sums.toArrow()).to_pandas()
-        schema = f"{key}, gain double, n_left bigint, n_rows bigint, total double"
-        return sums.groupBy("model", "node").applyInArrow(choose, schema).toArrow().to_pandas()
-
-    def grow_branches(self, trees: Trees, buds: pd.DataFrame, round_no: int) -> pa.Table:
-        """Finish the small nodes in ``buds``: the rows of each are shuffled to a task that grows its branch."""
-        settings, layout = self._settings, self._layout
-        n_tasks = min(len(buds), max(cores(self._spark), math.ceil(buds["n_rows"].sum() / MIN_TASK_ROWS)))
-        # The largest nodes go to the tasks that start first.
-        buds = buds.sort_values("n_rows", ascending=False).assign(task=np.arange(len(buds)) % n_tasks)
-        address = ["task", "model", "node", "depth"]
-        addresses = {
-            model: {name: part[name].to_numpy(np.int32) for name in address}
-            for model, part in buds.sort_values("node").groupby("model")
-        }
+            return choose(sums.toArrow())
+        return sums.groupBy("model", "node").applyInArrow(choose, _CHOICES).toArrow()
+
+    def grow_branches(self, trees: Trees, buds: Sequence[Bud], round_no: int) -> pa.Table:
+        """The branch below each bud, grown by the task to which the bud's rows are shuffled."""
+        settings, widths, layout = self._settings, self._widths, self._layout
+        # The largest buds go to the tasks that start first.
+        sizes, models, nodes, depths = np.array(sorted(buds, reverse=True)).T
+        n_tasks = min(len(buds), max(cores(self._spark), math.ceil(sizes.sum() / _ROWS_PER_TASK)))
+        tasks = np.arange(len(buds), dtype=np.int32) % n_tasks
+        addresses = pa.record_batch({"task": tasks, "model": models, "node": nodes, "depth": depths})
+        addresses_of = dict(by_value(addresses.sort_by("node"), "model"))
 
         def deal(model: int, rows: np.ndarray) -> pa.RecordBatch:
-            rows, node = _within(rows, trees[model], addresses[model]["node"])
-            present, sizes = np.unique(node, return_counts=True)
-            offsets = (np.append(0, sizes.cumsum()) * layout.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.take(np.argsort(node)).tobytes())]
-            at = np.searchsorted(addresses[model]["node"], present)
-            columns = {name: values[at] for name, values in addresses[model].items()}
-            return pa.record_batch({**columns, "rows": pa.Array.from_buffers(pa.binary(), len(at), buffers)})
+            wanted = addresses_of[model]["node"].to_numpy()
+            rows, present, slot = _within(rows, trees[model], wanted)
+            offsets = (np.append(0, np.bincount(slot).cumsum()) * layout.itemsize).astype(np.int32)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.take(np.argsort(slot)).view(np.uint8))]
+            pieces = pa.Array.from_buffers(pa.binary(), len(present), buffers)
+            return addresses_of[model].take(np.searchsorted(wanted, present)).append_column("rows", pieces)
 
         def grow(pieces: pa.Table) -> pa.Table:
             model, node, depth = (pieces[name][0].as_py() for name in ("model", "node", "depth"))
-            rows = np.frombuffer(b"".join(pieces["rows"].to_pylist()), layout)
+            rows = np.frombuffer(b"".join(piece.as_buffer() for piece in pieces["rows"]), layout)
+            bins, residuals = rows["bins"].copy(), rows["residual"].copy()
             sampled = _sampled(rows, settings[model], round_no)
-            branch = grow_branch(np.ascontiguousarray(rows["bins"]), rows["residual"], sampled, settings[model], depth)
+            branch = grow_branch(bins, residuals, sampled, widths[model], settings[model], depth)
             return pa.table({"model": [model], "node": [node], **branch.to_row()})
 
-        pieces = self._map(deal, "task int, model int, node int, depth int, rows binary", addresses)
-        by_node = pieces.repartitionById(n_tasks, "task").groupBy(*address)
-        return by_node.applyInArrow(grow, f"model bigint, node bigint, {TREE_COLUMNS}").toArrow()
+        pieces = self._map(deal, "task int, model bigint, node bigint, depth bigint, rows binary", addresses_of)
+        by_bud = pieces.repartitionById(n_tasks, "task").groupBy(*addresses.column_names)
+        return by_bud.applyInArrow(grow, f"model bigint, node bigint, {TREE_COLUMNS}").toArrow()
+
+
+def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    """The rows for each value of an integer column that takes few values."""
+    values = rows[column].to_numpy()
+    return ((value, rows.filter(values == value)) for value in np.unique(values).tolist())
 
 
 def _block(model: int, rows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"model": pa.array([model], pa.int32()), "rows": [rows.tobytes()]})
+    return pa.record_batch({"model": pa.array([model], pa.int32()), "rows": [rows.view(np.uint8).tobytes()]})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype, models: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+def _unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
     gathered: dict[int, bytearray] = defaultdict(bytearray)
     for batch in batches:
         for model, block in zip(batch["model"].to_pylist(), batch["rows"]):
-            if model in models:
-                gathered[model] += block.as_buffer()
-                if len(gathered[model]) >= _ROWS_AT_ONCE * layout.itemsize:
-                    yield model, np.frombuffer(gathered.pop(model), layout)
+            gathered[model] += block.as_buffer()
+            if len(gathered[model]) >= _ROWS_AT_ONCE * layout.itemsize:
+                yield model, np.frombuffer(gathered.pop(model), layout)
     for model, blocks in gathered.items():
         yield model, np.frombuffer(blocks, layout)
 
@@ -197,39 +215,45 @@ def _sampled(rows: np.ndarray, settings: Settings, round_no: int) -> np.ndarray:
     return draw < settings.subsample * 2**32
 
 
-def _within(rows: np.ndarray, tree: Tree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _within(rows: np.ndarray, tree: Tree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that fall in ``nodes``, the nodes that occur among them, and each row's index into those."""
     leaf = tree.leaves(rows["bins"])
-    inside = np.flatnonzero(np.isin(leaf, nodes, kind="table"))
-    return rows.take(inside), leaf[inside]
-
-
-def _count_bins(model: int, rows: np.ndarray, node: np.ndarray, sampled: np.ndarray) -> pa.RecordBatch:
-    side = 2 * node + sampled
-    present = np.flatnonzero(np.bincount(side))
-    slot = np.searchsorted(present, side)
-    per_bin = histogram(np.ascontiguousarray(rows["bins"].T), slot, on_grid(rows["residual"]))
-    whole = histogram(np.zeros((1, len(rows)), np.uint8), slot, rows["residual"])
-    cells = Histogram(*map(np.concatenate, zip(per_bin, whole._replace(feature=whole.feature + _WHOLE_NODE))))
-    return pa.record_batch(
-        {
-            "model": np.full(len(cells.node), model),
-            "node": present[cells.node] // 2,
-            "feature": cells.feature,
-            "bin": cells.bin,
-            "sampled": present[cells.node] % 2 == 1,
-            "n_rows": cells.n_rows,
-            "total": cells.total.astype(float),
-        }
-    )
-
-
-def _choose(model: int, cells: pd.DataFrame, settings: Settings) -> pd.DataFrame:
-    is_whole = cells["feature"] == _WHOLE_NODE
-    drawn = cells[cells["sampled"] & ~is_whole]
-    splits = best_splits(Histogram(*(drawn[name].to_numpy() for name in Histogram._fields)), settings)
-    chosen = pd.DataFrame(splits._asdict())
-    sides = cells.merge(chosen, on=["node", "feature"], suffixes=("", "_cut"))
-    n_left = sides[sides["bin"] <= sides["bin_cut"]].groupby("node")["n_rows"].sum()
-    totals = cells[is_whole].groupby("node")[["n_rows", "total"]].sum()
-    chosen = chosen.set_index("node").assign(n_left=n_left).reindex(totals.index, fill_value=-1)
-    return chosen.join(totals).reset_index().assign(model=model)
+    present = np.intersect1d(np.flatnonzero(np.bincount(leaf)), nodes)
+    slot_of = np.full(tree.size, -1)
+    slot_of[present] = np.arange(len(present))
+    slot = slot_of[leaf]
+    inside = np.flatnonzero(slot >= 0)
+    return rows.take(inside), present, slot[inside]
+
+
+def _count_cells(
+    rows: np.ndarray, slot: np.ndarray, n_slots: int, sampled: np.ndarray, widths: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The non-empty histogram cells of each slot: how many rows, how many were drawn, and their total."""
+    sizes, totals = np.bincount(slot), np.bincount(slot, rows["residual"]).astype(float)
+    parts = [(np.arange(n_slots), np.full(n_slots, _WHOLE_NODE), sizes, np.zeros_like(sizes), totals)]
+    for first in range(0, n_slots, MAX_SLOTS):
+        count = min(MAX_SLOTS, n_slots - first)
+        own = slice(None) if count == n_slots else slot // MAX_SLOTS == first // MAX_SLOTS
+        side = slot[own] - first + count * sampled[own]
+        left_out, drawn = np.split(histograms(rows["bins"][own], rows["residual"][own], side, 2 * count, widths), 2)
+        n_rows = (left_out.imag + drawn.imag).astype(int)
+        at = np.nonzero(n_rows)
+        parts.append((first + at[0], at[1], n_rows[at], drawn.imag[at].astype(int), drawn.real[at]))
+    return dict(zip(["slot", "cell", "n_rows", "n_sampled", "total"], map(np.concatenate, zip(*parts))))
+
+
+def _choose(model: int, sums: pa.Table, widths: np.ndarray, settings: Settings) -> pa.Table:
+    """One row of ``_CHOICES`` for each node in a model's summed histogram cells."""
+    nodes, slot = np.unique(sums["node"].to_numpy(), return_inverse=True)
+    n_rows, n_sampled, total = dense = np.zeros((3, len(nodes), widths.sum() + 1))
+    dense[:, slot, sums["cell"].to_numpy()] = [sums[name].to_numpy() for name in ("n_rows", "n_sampled", "total")]
+    splits = best_splits((total + 1j * n_sampled)[:, :_WHOLE_NODE], widths, settings)
+    first_cell = (widths.cumsum() - widths)[splits.feature]
+    before = n_rows.cumsum(axis=1) - n_rows
+    n_left = (before[splits.slot, first_cell + splits.bin + 1] - before[splits.slot, first_cell]).astype(int)
+    choices = {"n_rows": n_rows[:, _WHOLE_NODE].astype(int), "total": total[:, _WHOLE_NODE]}
+    for name, values in {"feature": splits.feature, "bin": splits.bin, "gain": splits.gain, "n_left": n_left}.items():
+        choices[name] = np.zeros(len(nodes), values.dtype)
+        choices[name][splits.slot] = values
+    return pa.table({"model": np.full(len(nodes), model), "node": nodes, **choices})

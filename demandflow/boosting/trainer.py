@@ -8,32 +8,37 @@ depends on neither the partitioning nor the size of the cluster.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.boosting.bins import bin_edges
 from demandflow.boosting.model import Model
-from demandflow.boosting.passes import MIN_TASK_ROWS, TrainingRows
+from demandflow.boosting.passes import Bud, Trainee, TrainingRows, by_value
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trees import Tree, leaf_values
 from demandflow.functions.text import array_literal
-from demandflow.session import cores, default_options
+from demandflow.session import default_options
 
 # The most rows that one task ever holds: about 60 MB.
 MAX_TASK_ROWS = 2_000_000
 
-# No shuffle is read again after its pass, so its files need not wait for a garbage collection.
-_OPTIONS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_OPTIONS = {
+    # No shuffle is read again after its pass, so its files need not wait for a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # With small batches, Spark prepares the next one while Python works on the last.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
+}
 
 
 class NoExamplesError(ValueError):
     """There is nothing to train a model on, or to validate it with."""
 
 
-def fit(examples: DataFrame, settings: Mapping[str, Settings], task_rows: int | None = None) -> dict[str, Model]:
+def fit(examples: DataFrame, settings: Mapping[str, Settings], task_rows: int = MAX_TASK_ROWS) -> dict[str, Model]:
     """Fit one model per run name in ``settings``. Predictions start at 0.
 
     Args:
@@ -41,8 +46,7 @@ def fit(examples: DataFrame, settings: Mapping[str, Settings], task_rows: int |
             ``key`` of any type that decides when the row is sampled. With a ``run_name`` column, each
             model is fitted on its own rows only; without one, all are fitted on all rows.
         settings: The settings of each run.
-        task_rows: The largest node that is left to a single task. By default, as large as keeps all cores
-            busy, up to ``MAX_TASK_ROWS``.
+        task_rows: The largest node that is left to a single task.
     """
     spark, names, all_settings = examples.sparkSession, list(settings), list(settings.values())
     if "run_name" in examples.columns:
@@ -59,21 +63,17 @@ def fit(examples: DataFrame, settings: Mapping[str, Settings], task_rows: int |
         if index not in summary:
             raise NoExamplesError(f"There is no usable training row for {name}")
     edges = bin_edges(examples)
-    n_rows = sum(summary[index].n_rows for index in datasets)
-    task_rows = task_rows or min(max(n_rows // cores(spark), MIN_TASK_ROWS), MAX_TASK_ROWS)
+    trainees = [Trainee(each, index, edges[index]) for each, index in zip(all_settings, datasets)]
 
     forests: dict[int, list[Tree]] = defaultdict(list)
-    rows = TrainingRows(examples, all_settings, datasets, edges, n_rows)
-    try:
-        with default_options(spark, _OPTIONS):
-            for round_no in range(max(each.n_rounds for each in all_settings)):
-                trees = _grow_trees(rows, all_settings, round_no, task_rows)
-                rows.subtract(trees)
-                for model, tree in trees.items():
-                    forests[model].append(_in_feature_units(tree, edges[datasets[model]]))
-            errors = rows.absolute_errors()
-    finally:
-        rows.release()
+    n_rows = sum(summary[index].n_rows for index in datasets)
+    with default_options(spark, _OPTIONS), closing(TrainingRows(examples, trainees, n_rows)) as rows:
+        for round_no in range(max(each.n_rounds for each in all_settings)):
+            trees = _grow_trees(rows, all_settings, round_no, task_rows)
+            rows.subtract(trees)
+            for model, tree in trees.items():
+                forests[model].append(_in_feature_units(tree, trainees[model].edges))
+        errors = rows.absolute_errors()
     return {
         name: Model(
             settings=settings[name],
@@ -94,30 +94,26 @@ def _grow_trees(rows: TrainingRows, settings: Sequence[Settings], round_no: int,
     buds, depth = [], 0
     while large:
         choices, large = rows.choose_splits(trees, large, round_no), {}
-        for model, nodes in choices.groupby("model"):
-            trees[model], children = _apply_choices(trees[model], nodes, settings[model], depth)
-            is_large = children["n_rows"] > task_rows
-            if is_large.any():
-                large[model] = children["node"][is_large].to_numpy()
-            if not is_large.all():
-                buds.append(children[~is_large].assign(model=model, depth=depth + 1))
+        for model, level in by_value(choices.sort_by("node"), "model"):
+            first_child = trees[model].size
+            trees[model], sizes = _apply_choices(trees[model], level, settings[model], depth)
+            if (sizes > task_rows).any():
+                large[model] = first_child + np.flatnonzero(sizes > task_rows)
+            buds += [Bud(size, model, node, depth + 1) for node, size in enumerate(sizes, first_child) if size <= task_rows]
         depth += 1
     if buds:
-        branches = rows.grow_branches(trees, pd.concat(buds), round_no)
-        for model in np.unique(branches["model"]).tolist():
-            own = branches.filter(branches["model"].to_numpy() == model).sort_by("node")
-            trees[model] = trees[model].graft(own["node"].to_numpy(), Tree.from_table(own))
+        for model, branches in by_value(rows.grow_branches(trees, buds, round_no).sort_by("node"), "model"):
+            trees[model] = trees[model].graft(branches["node"].to_numpy(), Tree.from_table(branches))
     return trees
 
 
-def _apply_choices(tree: Tree, nodes: pd.DataFrame, settings: Settings, depth: int) -> tuple[Tree, pd.DataFrame]:
-    """Split or close the large nodes of one level. Returns the tree, and its new nodes with their sizes."""
-    is_split = (nodes["feature"] >= 0) & (depth < settings.max_depth)
-    split, closed = nodes[is_split], nodes[~is_split]
-    grown = tree.split(*(split[name].to_numpy() for name in ("node", "feature", "bin", "gain")))
-    grown.value[closed["node"]] = leaf_values(closed["total"].to_numpy(), closed["n_rows"].to_numpy(), settings)
-    sizes = np.column_stack([split["n_left"], split["n_rows"] - split["n_left"]]).ravel()
-    return grown, pd.DataFrame({"node": np.arange(tree.size, grown.size), "n_rows": sizes})
+def _apply_choices(tree: Tree, level: pa.Table, settings: Settings, depth: int) -> tuple[Tree, np.ndarray]:
+    """Split or close the large nodes of one level. Returns the tree and the sizes of its new nodes."""
+    chosen = {name: level[name].to_numpy() for name in level.column_names}
+    is_split = (chosen["n_left"] > 0) & (depth < settings.max_depth)
+    tree = tree.split(*(chosen[name][is_split] for name in ("node", "feature", "bin", "gain")))
+    tree.value[chosen["node"][~is_split]] = leaf_values(chosen["total"], chosen["n_rows"], settings)[~is_split]
+    return tree, np.column_stack([chosen["n_left"], chosen["n_rows"] - chosen["n_left"]])[is_split].ravel()
 
 
 def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +12,10 @@ from demandflow.boosting.settings import Settings
 
 TREE_COLUMNS = "feature array<int>, threshold array<double>, left array<int>, value array<double>, gain array<double>"
 
+# The most histograms, of up to 17 KB each, that are worked on at once.
+MAX_SLOTS = 1024
+
+_CACHED_ROWS = 16_384
 _MIN_GAIN = 1e-6
 _GRID = 2.0**20
 
@@ -54,13 +58,14 @@ class Tree(NamedTuple):
 
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of a feature matrix falls in."""
-        cells, starts = matrix.ravel(), np.arange(0, matrix.size, matrix.shape[1])
-        node = np.zeros(len(matrix), np.intp)
-        while True:
-            below = self.left[node] + (cells[starts + self.feature[node]] > self.threshold[node])
-            if np.array_equal(below, node):
-                return node
-            node = below
+        leaf = np.zeros(len(matrix), np.intp)
+        for part in _cache_sized(len(matrix)):
+            values, node, above = matrix[part].ravel(), leaf[part], None
+            starts = np.arange(0, len(values), matrix.shape[1])
+            while not np.array_equal(node, above):
+                above, node = node, self.left[node] + (values[starts + self.feature[node]] > self.threshold[node])
+            leaf[part] = node
+        return leaf
 
     def split(self, nodes: np.ndarray, feature: np.ndarray, threshold: np.ndarray, gain: np.ndarray) -> Tree:
         """The tree with two new leaves, appended in order, under each of ``nodes``."""
@@ -85,28 +90,14 @@ class Tree(NamedTuple):
         return Tree(*map(np.concatenate, zip(self, *moved)))
 
 
-class Histogram(NamedTuple):
-    """Rows and their total residual per node, feature and bin; a node's bins of a feature lie in order."""
-
-    node: np.ndarray
-    feature: np.ndarray
-    bin: np.ndarray
-    n_rows: np.ndarray
-    total: np.ndarray
-
-
 class Splits(NamedTuple):
-    """For each node worth splitting, in rising order: the feature, the last bin on the left, and the gain."""
+    """For each histogram worth splitting, in rising order: the feature, the last bin on the left, and the gain."""
 
-    node: np.ndarray
+    slot: np.ndarray
     feature: np.ndarray
     bin: np.ndarray
     gain: np.ndarray
-
-
-def on_grid(residuals: np.ndarray) -> np.ndarray:
-    """Residuals rounded so that they add up exactly: splits then do not depend on the order of the rows."""
-    return np.rint(residuals * _GRID) / _GRID
+    right_is_smaller: np.ndarray
 
 
 def leaf_values(total: np.ndarray, n_rows: np.ndarray, settings: Settings) -> np.ndarray:
@@ -114,65 +105,84 @@ def leaf_values(total: np.ndarray, n_rows: np.ndarray, settings: Settings) -> np
     return settings.eta * np.sign(total) * np.maximum(np.abs(total) - settings.alpha, 0) / n_rows
 
 
-def histogram(columns: np.ndarray, node: np.ndarray, residuals: np.ndarray) -> Histogram:
-    """The non-empty bins of some rows; ``columns`` holds their bin numbers feature by feature."""
-    parts = []
-    for feature, column in enumerate(columns):
-        bits = int(column.max(initial=0)).bit_length()
-        key = node << bits
-        key |= column
-        counts = np.bincount(key)
-        used = np.flatnonzero(counts > 0)
-        totals = np.bincount(key, residuals)[used]
-        parts.append((used >> bits, np.full(len(used), feature), used & ((1 << bits) - 1), counts[used], totals))
-    return Histogram(*map(np.concatenate, zip(*parts)))
-
-
-def best_splits(cells: Histogram, settings: Settings) -> Splits:
-    """Each node's split with the greatest gain after the L1 penalty; ties go to the first one listed."""
-    starts = np.flatnonzero((np.diff(cells.node, prepend=-1) != 0) | (np.diff(cells.feature, prepend=-1) != 0))
-    lengths = np.diff(starts, append=len(cells.node))
-
-    def sides(amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        running = np.cumsum(amounts)
-        left = running - np.repeat(running[starts] - amounts[starts], lengths)
-        return left, np.repeat(running[starts + lengths - 1], lengths) - running
-
-    def score(total: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
-        return np.maximum(np.abs(total) - settings.alpha, 0) ** 2 / n_rows
-
-    counts = sides(cells.n_rows)
-    allowed = np.flatnonzero(np.minimum(*counts) >= settings.min_child_weight)
-    n_left, n_right, left, right = (side[allowed] for side in (*counts, *sides(cells.total)))
-    gain = score(left, n_left) + score(right, n_right) - score(left + right, n_left + n_right)
-
-    node = cells.node[allowed]
-    greatest = np.full(node.max(initial=0) + 1, _MIN_GAIN)
-    np.maximum.at(greatest, node, gain)
-    tied = np.flatnonzero(gain == greatest[node])
-    nodes, first = np.unique(node[tied], return_index=True)
-    best = tied[first]
-    n_left, n_right, left, right = n_left[best], n_right[best], left[best], right[best]
-    removed = (left / n_left - right / n_right) ** 2 / (1 / n_left + 1 / n_right)
-    return Splits(nodes, cells.feature[allowed[best]], cells.bin[allowed[best]], removed)
-
-
-def grow_branch(bins: np.ndarray, residuals: np.ndarray, sampled: np.ndarray, settings: Settings, depth: int) -> Tree:
+def histograms(bins: np.ndarray, residuals: np.ndarray, slot: np.ndarray, n_slots: int, widths: np.ndarray) -> np.ndarray:
+    """A histogram per slot, with a cell for each of the ``widths[f]`` bins of each feature ``f``.
+
+    A cell is complex, so that one addition updates both its total residual (real) and its number of
+    rows (imaginary). Residuals are rounded so that they add up exactly, in whatever order.
+    """
+    n_cells = widths.sum()
+    cells = np.zeros(n_slots * n_cells, complex)
+    for part in _cache_sized(len(bins)):
+        first_cell, amount = slot[part] * n_cells, np.rint(residuals[part] * _GRID) / _GRID + 1j
+        for offset, column in zip(widths.cumsum() - widths, bins[part].T):
+            np.add.at(cells[offset:], first_cell + column, amount)
+    return cells.reshape(n_slots, n_cells)
+
+
+def best_splits(cells: np.ndarray, widths: np.ndarray, settings: Settings) -> Splits:
+    """Each histogram's split with the greatest gain after the L1 penalty; ties go to the first cell."""
+
+    def score(side: np.ndarray) -> np.ndarray:
+        return np.maximum(np.abs(side.real) - settings.alpha, 0) ** 2 / side.imag
+
+    feature_of = np.repeat(np.arange(len(widths)), widths)
+    running = cells.cumsum(axis=1)
+    slot, cell = np.nonzero(cells.imag > 0)
+    # The bins of every feature add up to the whole node.
+    whole = running[:, widths[0] - 1][slot]
+    left = running[slot, cell] - whole * feature_of[cell]
+    allowed = np.flatnonzero(np.minimum(left.imag, whole.imag - left.imag) >= settings.min_child_weight)
+    slot, cell, whole, left = slot[allowed], cell[allowed], whole[allowed], left[allowed]
+    gain = score(left) + score(whole - left) - score(whole)
+
+    greatest = np.full(len(cells), _MIN_GAIN)
+    np.maximum.at(greatest, slot, gain)
+    tied = np.flatnonzero(gain == greatest[slot])
+    best = tied[np.unique(slot[tied], return_index=True)[1]]
+    feature, left, right = feature_of[cell[best]], left[best], whole[best] - left[best]
+    removed = (left.real / left.imag - right.real / right.imag) ** 2 / (1 / left.imag + 1 / right.imag)
+    return Splits(slot[best], feature, cell[best] - (widths.cumsum() - widths)[feature], removed, right.imag < left.imag)
+
+
+def grow_branch(
+    bins: np.ndarray, residuals: np.ndarray, sampled: np.ndarray, widths: np.ndarray, settings: Settings, depth: int
+) -> Tree:
     """Grow the branch below a node at ``depth``: splits from its sampled rows, leaf values from all."""
-    columns, targets = np.ascontiguousarray(bins[sampled].T), on_grid(residuals[sampled])
-    tree, level_start, node = Tree.of_leaves(), 0, np.zeros(len(targets), np.intp)
-    while depth < settings.max_depth and len(targets):
-        splits = best_splits(histogram(columns, node, targets), settings)
-        split_of = np.full(tree.size - level_start, -1)
-        split_of[splits.node] = np.arange(len(splits.node))
-        level_start, tree = tree.size, tree.split(level_start + splits.node, *splits[1:])
-        split = split_of[node]
-        if split.min() < 0:
-            going_on = np.flatnonzero(split >= 0)
-            columns, targets, split = columns.take(going_on, axis=1), targets[going_on], split[going_on]
-        chosen = columns.ravel()[splits.feature[split] * len(split) + np.arange(len(split))]
-        node = 2 * split + (chosen > splits.bin[split])
-        depth += 1
+
+    def count(rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
+        return histograms(bins.take(rows, axis=0), residuals[rows], slots, n_slots, widths)
+
+    tree, row = Tree.of_leaves(), np.flatnonzero(sampled)
+    slot = np.zeros_like(row)
+    levels = [(depth, np.array([0]), count(row, slot, 1), row, slot)] if depth < settings.max_depth else []
+    while levels:
+        depth, nodes, cells, row, slot = levels.pop()
+        if len(nodes) > MAX_SLOTS:
+            later = slot >= MAX_SLOTS
+            levels.append((depth, nodes[MAX_SLOTS:], cells[MAX_SLOTS:], row[later], slot[later] - MAX_SLOTS))
+        splits = best_splits(cells[:MAX_SLOTS], widths, settings)
+        n_splits = len(splits.slot)
+        tree = tree.split(nodes[splits.slot], splits.feature, splits.bin, splits.gain)
+        if not n_splits or depth + 1 == settings.max_depth:
+            continue
+        if n_splits < len(nodes):
+            split_of = np.full(len(nodes), -1)
+            split_of[splits.slot] = np.arange(n_splits)
+            slot = split_of[slot]
+            row, slot = row[slot >= 0], slot[slot >= 0]
+        goes_right = bins.ravel()[row * len(widths) + splits.feature[slot]] > splits.bin[slot]
+        # Only the smaller child is counted. The other one is the rest of its parent.
+        smaller = 2 * np.arange(n_splits) + splits.right_is_smaller
+        counted = np.flatnonzero(goes_right == splits.right_is_smaller[slot])
+        below = np.empty((2 * n_splits, cells.shape[1]), complex)
+        below[smaller] = count(row[counted], slot[counted], n_splits)
+        below[smaller ^ 1] = cells[splits.slot] - below[smaller]
+        levels.append((depth + 1, np.arange(tree.size - 2 * n_splits, tree.size), below, row, 2 * slot + goes_right))
     leaf = tree.leaves(bins)
-    n_rows = np.bincount(leaf, minlength=tree.size)
-    return tree._replace(value=leaf_values(np.bincount(leaf, residuals, tree.size), np.maximum(n_rows, 1), settings))
+    n_rows = np.maximum(np.bincount(leaf, minlength=tree.size), 1)
+    return tree._replace(value=leaf_values(np.bincount(leaf, residuals, tree.size), n_rows, settings))
+
+
+def _cache_sized(n_rows: int) -> Iterator[slice]:
+    return (slice(start, start + _CACHED_ROWS) for start in range(0, n_rows, _CACHED_ROWS))
