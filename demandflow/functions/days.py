@@ -25,6 +25,11 @@ def day_columns(sales: DataFrame) -> list[str]:
     return sorted((name for name in sales.columns if re.fullmatch(DAY_LABEL, name)), key=day_of)
 
 
+def last_day_of(sales: DataFrame) -> int:
+    """The number of the last day in a wide sales table."""
+    return day_of(day_columns(sales)[-1])
+
+
 def is_day_label(label: Column) -> Column:
     """Whether ``label`` names a day: ``d_7`` does; ``D_7``, ``d_07`` and ``d_0`` do not."""
     return matches(label, DAY_LABEL)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandflow.functions.days import day_columns, day_number, day_of, utc_date
-from demandflow.operators.arrivals import winners
+from demandflow.functions.days import utc_date
+from demandflow.operators.arrivals import winners, with_history_flag
 from demandflow.operators.encoding import fit_dictionaries, weighted_labels
 from demandflow.operators.enrich import join_calendar
 from demandflow.operators.history import History
@@ -19,9 +19,8 @@ QUANTILE_ACCURACY = 2_000
 
 def code_shift(sales: DataFrame, calendar: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Each label's code before and after a refit on the history plus the newly arrived cells."""
-    old = History.of(sales, calendar).labels()
-    in_history = F.isnotnull("known") & (day_number("variable") <= day_of(day_columns(sales)[-1]))
-    new_cells = winners(arrivals).join(sales.selectExpr("id", "true AS known"), "id", "left").where(~in_history)
+    old = History.of_labels(sales, calendar).labels()
+    new_cells = with_history_flag(winners(arrivals), sales).where("NOT in_history")
     new = weighted_labels(join_calendar(new_cells, calendar), CATEGORICALS, F.lit(1))
     fits = fit_dictionaries(
         old.selectExpr("*", "explode(array('old', 'new')) AS fit"), new.selectExpr("*", "'new' AS fit"), by=["fit"]

@@ -7,27 +7,25 @@ fitted in one pass, and a dictionary stays a table, so it may be larger than any
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from demandflow.functions.text import array_literal
+from demandflow.functions.text import array_literal, quoted
 from demandflow.operators.groups import with_position
 from demandflow.schema import code_names
-from demandflow.session import checkpoint
+from demandflow.session import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, checkpoint
 
 # A dictionary with at most this many labels is searched in place, without a join.
 MAX_INLINE_LABELS = 64
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 64
+
+_NO_LABELS = Row(n_labels=0, n_bytes=0, leading=[])
 
 
 def weighted_labels(df: DataFrame, columns: Sequence[str], weight: Column, by: Sequence[str] = ()) -> DataFrame:
     """The non-null labels in ``columns`` as text, each standing for ``weight`` rows."""
-    as_text = [F.expr(f"CAST({column} AS STRING) AS {column}") for column in columns]
-    labels = df.select(*by, weight.cast("bigint").alias("n_rows"), *as_text)
-    return labels.unpivot([*by, "n_rows"], list(columns), "column_name", "label").where(
-        "label IS NOT NULL AND n_rows > 0"
-    )
+    labels = ", ".join(f"named_struct('column_name', '{column}', 'label', string({column}))" for column in columns)
+    weighted = df.withColumn("n_rows", weight).selectExpr(*by, "bigint(n_rows) AS n_rows", f"inline(array({labels}))")
+    return weighted.where("label IS NOT NULL AND n_rows > 0")
 
 
 def fit_dictionaries(*labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -49,35 +47,32 @@ class Encoder:
         leading = "false" if by else f"code < {MAX_INLINE_LABELS}"
         summaries = dictionaries.groupBy("column_name").agg(
             F.expr("count(*) AS n_labels"),
-            F.expr(f"sum(octet_length(label) + {_BYTES_PER_ENTRY}) AS n_bytes"),
+            F.expr(f"sum(octet_length(label) + {ROW_OVERHEAD_BYTES}) AS n_bytes"),
             F.expr(f"sort_array(collect_list(if({leading}, struct(code, label), NULL))).label AS leading"),
         )
         self._summaries = {row.column_name: row for row in summaries.collect()}
 
     def encode(self, df: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_encoded`` for each of ``columns``."""
-        kept, codes = df.columns, []
+        outputs, inline = [quoted(column) for column in df.columns], []
         if self._by:
             sizes = [F.expr(f"count_if(column_name = '{column}') AS _size_{column}") for column in columns]
             df = df.join(self._dictionaries.groupBy(*self._by).agg(*sizes), self._by, "left")
         for column, name in zip(columns, code_names(columns)):
-            df, code = self._look_up(df, column)
-            codes.append(code.cast("double").alias(name))
-        return df.select(*kept, *codes)
-
-    def _look_up(self, df: DataFrame, column: str) -> tuple[DataFrame, Column]:
-        summary = self._summaries.get(column)
-        if summary is None:
-            return df, F.lit(0)
-        label = F.expr(f"CAST({column} AS STRING)")
-        size = F.zeroifnull(f"_size_{column}") if self._by else F.lit(summary.n_labels)
-        if len(summary.leading) == summary.n_labels:
-            place = F.nullifzero(F.array_position(array_literal(summary.leading, "string"), label))
-            return df, F.coalesce(place - 1, size)
+            summary = self._summaries.get(column, _NO_LABELS)
+            if len(summary.leading) == summary.n_labels:
+                code = f"nullif(array_position(_inline[{len(inline)}], string({column})), 0) - 1"
+                inline.append(summary.leading)
+            else:
+                code, df = f"_code_{column}", self._join_codes(df, column, summary.n_bytes)
+            size = f"_size_{column}" if self._by else summary.n_labels
+            outputs.append(f"double(coalesce({code}, {size}, 0)) AS {name}")
+        return df.withColumn("_inline", array_literal(inline, "array<string>")).selectExpr(*outputs)
+
+    def _join_codes(self, df: DataFrame, column: str, n_bytes: int) -> DataFrame:
         entries = self._dictionaries.where(f"column_name = '{column}'").selectExpr(
             *self._by, "label AS _label", f"code AS _code_{column}"
         )
-        if summary.n_bytes <= MAX_BROADCAST_BYTES:
+        if n_bytes <= MAX_BROADCAST_BYTES:
             entries = F.broadcast(entries)
-        joined = df.withColumn("_label", label).join(entries, [*self._by, "_label"], "left")
-        return joined, F.coalesce(f"_code_{column}", size)
+        return df.withColumn("_label", F.expr(f"string({column})")).join(entries, [*self._by, "_label"], "left")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import groupby
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,9 +20,12 @@ from demandflow.functions.text import array_literal
 from demandflow.operators.encoding import Encoder, weighted_labels
 from demandflow.operators.enrich import filled_price, join_calendar, lowest_prices
 from demandflow.operators.groups import top
-from demandflow.operators.reshape import leaves_cores_idle, pack
+from demandflow.operators.reshape import pack_series
 from demandflow.schema import DAY_LABELS, LAGS, PRICE_KEY, SERIES_COLUMNS, SERIES_LABELS, lag_names
-from demandflow.session import checkpoint, cores
+from demandflow.session import broadcast_if_small, checkpoint, cores, leaves_cores_idle, never_broadcast, spread
+
+# The most price rows of one store and item, a shelf, that are gathered into one array.
+MAX_SHELF_PRICES = 10_000
 
 _SHELF = ["store_id", "item_id"]
 _N_DAY_LABELS = 9_999
@@ -45,6 +48,22 @@ def in_date_order(days: Sequence[str], index: dict[str, Row]) -> list[str]:
     return sorted(days, key=lambda day: (dates.get(day) or date.min, day_of(day)))
 
 
+def week_spans(weeks: Sequence[int | None]) -> list[tuple[int | None, int, int]]:
+    """The week, first position and last position of each stretch of consecutive days in one week."""
+    stretches = (list(positions) for _, positions in groupby(range(len(weeks)), key=weeks.__getitem__))
+    return [(weeks[positions[0]], positions[0], positions[-1]) for positions in stretches]
+
+
+def _shelves(prices: DataFrame) -> DataFrame:
+    offers = "collect_list(struct(bigint(wm_yr_wk) AS week, double(sell_price) AS price)) AS offers"
+    return prices.groupBy(*_SHELF).agg(F.expr(offers))
+
+
+def _days(names: Sequence[str], calendar: DataFrame) -> DataFrame:
+    positions = F.posexplode(array_literal(names, "string")).alias("position", "variable")
+    return join_calendar(calendar.sparkSession.range(0, 1, 1, 1).select(positions), calendar)
+
+
 @dataclass(frozen=True)
 class History:
     """Build one with :meth:`of`, add prices and codes as needed, and call :meth:`rows`.
@@ -54,22 +73,22 @@ class History:
         days: One row per day column: its ``position`` in ``units`` and its calendar fields.
         weeks: The week of each position.
         lags: The offsets of the lag columns.
-        spread: Whether the series must be spread over the cores before they are exploded.
+        is_small: Whether a join would leave the series in too few partitions for the rows they become.
         by: Columns of both ``series`` and ``days`` that divide the history into separate ones.
-        prices: Price rows, with a bounded number per key.
-        surplus: The price rows beyond that bound.
-        repeats: The price keys that have several rows, with their number.
+        shelves: One row per store and item, with its price ``offers`` of all weeks in a bounded array.
+        surplus: The price rows that did not fit into those arrays.
+        days_repeat: Whether a day can have several prices, and so several rows.
     """
 
     series: DataFrame
     days: DataFrame
     weeks: Sequence[int | None]
-    lags: Sequence[int]
-    spread: bool
+    lags: Sequence[int] = ()
+    is_small: bool = False
     by: Sequence[str] = ()
-    prices: DataFrame | None = None
+    shelves: DataFrame | None = None
     surplus: DataFrame | None = None
-    repeats: DataFrame | None = None
+    days_repeat: bool = False
 
     @classmethod
     def of(
@@ -80,41 +99,49 @@ class History:
             raise ValueError(f"Lag offsets must be positive, not {list(lags)}")
         index = calendar_index(calendar)
         names = in_date_order(day_columns(sales), index if by_date else {})
-        positions = pa.table({"position": pa.array(range(len(names)), pa.int32()), "variable": names})
         return cls(
-            series=sales.select(*SERIES_COLUMNS, pack(names).cast("array<bigint>").alias("units")),
-            days=join_calendar(sales.sparkSession.createDataFrame(positions).coalesce(1), calendar),
+            series=pack_series(sales, names),
+            days=_days(names, calendar),
             weeks=[index[name].wm_yr_wk if name in index else None for name in names],
             lags=lags,
-            spread=leaves_cores_idle(sales),
+            is_small=leaves_cores_idle(sales),
         )
 
+    @classmethod
+    def of_labels(cls, sales: DataFrame, calendar: DataFrame) -> History:
+        """The same series and days for work on labels alone. No day column is read, so values are null."""
+        names = day_columns(sales)
+        series = checkpoint(spread(sales.select(*SERIES_COLUMNS)))
+        blank = F.expr(f"array_repeat(bigint(NULL), {len(names)})")
+        return cls(series.withColumn("units", blank), _days(names, calendar), weeks=[None] * len(names))
+
     def with_lowest_price(self, prices: DataFrame) -> History:
         """Give each day its week's lowest price, so that repeated prices never multiply sales."""
-        return replace(self, prices=lowest_prices(prices))
+        return replace(self, shelves=_shelves(lowest_prices(self._in_weeks(prices))))
 
     def with_every_price(self, prices: DataFrame) -> History:
         """Give each day one row per price of its week, from the lowest up, as a left join would.
 
-        A series carries only as many prices per week as the longest lag reaches back. Rows for any
-        further prices lag onto their own day, so they need no neighbours and come from a plain join.
+        A shelf with too many prices for one row keeps, per week, only as many as the longest lag reaches
+        back. Rows for the others lag onto their own day, so they need no neighbours and come from a join.
         """
-        carried = max(self.lags, default=1)
-        key = list(PRICE_KEY)
-        prices = prices.dropna(subset=key).select(*key, filled_price().alias("sell_price"))
-        repeats = checkpoint(prices.groupBy(*key).agg(F.count("*").alias("n_prices")).where("n_prices > 1"))
-        crowded = repeats.where(F.col("n_prices") > carried)
-        if crowded.isEmpty():
-            return replace(self, prices=prices, repeats=repeats)
-        crowd = prices.join(crowded, key, "left_semi").withColumn("row_id", F.monotonically_increasing_id())
-        crowd = checkpoint(crowd)
-        lowest = top(crowd, key, ["sell_price", "row_id"], carried)
-        return replace(
-            self,
-            prices=prices.join(crowded, key, "left_anti").unionByName(lowest.select(*prices.columns)),
-            surplus=crowd.join(lowest.select("row_id"), "row_id", "left_anti").drop("row_id"),
-            repeats=repeats,
-        )
+        prices = self._in_weeks(prices).dropna(subset=_SHELF).select(*PRICE_KEY, filled_price().alias("sell_price"))
+        crowded = prices.groupBy(*_SHELF).count().where(F.col("count") > MAX_SHELF_PRICES)
+        surplus = None
+        if not crowded.isEmpty():
+            crowded = broadcast_if_small(crowded)
+            crowd = prices.join(crowded, _SHELF, "left_semi").withColumn("row_id", F.monotonically_increasing_id())
+            crowd = checkpoint(crowd)
+            kept = top(crowd, PRICE_KEY, ["sell_price", "row_id"], max(self.lags, default=1))
+            surplus = crowd.join(kept.select("row_id"), "row_id", "left_anti").drop("row_id")
+            prices = prices.join(crowded, _SHELF, "left_anti").unionByName(kept.select(*prices.columns))
+        return replace(self, shelves=checkpoint(_shelves(prices)), surplus=surplus, days_repeat=True)
+
+    def _in_weeks(self, prices: DataFrame) -> DataFrame:
+        return prices.where(f"wm_yr_wk IN ({', '.join(map(str, self._known_weeks())) or 'NULL'})")
+
+    def _known_weeks(self) -> list[int]:
+        return sorted({week for week in self.weeks if week is not None})
 
     def divided(self, name: str, values: Sequence[str], of_series: Column | None = None) -> History:
         """One history for each of ``values``, told apart by a new column, each with labels of its own.
@@ -128,12 +155,7 @@ class History:
 
     def without_prices(self) -> History:
         """The history with one row per series and day, and no price."""
-        return replace(self, prices=None, surplus=None, repeats=None)
-
-    def without_units(self) -> History:
-        """The same rows with null values, for work on labels alone: no day column is then read."""
-        blank = F.array_repeat(F.lit(None).cast("bigint"), len(self.weeks))
-        return replace(self, series=self.series.withColumn("units", blank))
+        return replace(self, shelves=None, surplus=None, days_repeat=False)
 
     def checkpointed(self) -> History:
         """The same history with the wide table read once, for jobs that pass over it several times."""
@@ -150,15 +172,26 @@ class History:
         n_series = self.series.select(F.count("*")).scalar()
         labels = weighted_labels(self.series, SERIES_LABELS, F.lit(len(self.weeks)))
         labels = labels.unionByName(weighted_labels(self.days, DAY_LABELS, n_series))
-        if self.repeats is None:
+        if not self.days_repeat:
             return labels
-        repeated = self.series.join(self.repeats, _SHELF).join(F.broadcast(self.days), "wm_yr_wk")
-        return labels.unionByName(weighted_labels(repeated, SERIES_LABELS + DAY_LABELS, F.col("n_prices") - 1))
+        repeated = self.series.join(self._further_prices(), _SHELF).join(F.broadcast(self.days), "wm_yr_wk")
+        return labels.unionByName(weighted_labels(repeated, SERIES_LABELS + DAY_LABELS, F.col("count")))
+
+    def _further_prices(self) -> DataFrame:
+        """Counts, by price key, of the prices after a week's first. Each one repeats that week's rows."""
+        further = (
+            self.shelves.where("size(offers) > size(array_distinct(offers.week))")
+            .selectExpr(*_SHELF, "explode(offers.week) AS wm_yr_wk")
+            .groupBy(*PRICE_KEY)
+            .agg(F.expr("count(*) - 1 AS count"))
+            .where("count > 0")
+        )
+        return further if self.surplus is None else further.union(self.surplus.groupBy(*PRICE_KEY).count())
 
     def labels_where(self, condition: Column) -> DataFrame:
         """The weighted labels of the rows that meet ``condition``, which must not look at the price."""
         per_series, per_day = [*self.by, *SERIES_LABELS], [*self.by, "position"]
-        rows = (self.without_prices() if self.repeats is None else self).rows()
+        rows = (self if self.days_repeat else self.without_prices()).rows()
         grouped = rows.where(condition).groupingSets([per_series, per_day], *per_series, "position")
         counts = checkpoint(grouped.agg(F.count("*").alias("n")))
         series = counts.where("position IS NULL")
@@ -172,61 +205,60 @@ class History:
 
         With prices there are also ``sell_price``, 0 if there is none, and ``has_price_row``.
         """
-        cells = self._plain_cells() if self.prices is None else self._priced_cells(self.prices)
+        cells = self._plain_cells() if self.shelves is None else self._priced_cells()
         # There is one row per day column, and per value that the history was divided by.
         days = F.broadcast(self.days)
         rows = cells.join(days, [*self.by, "position"])
         if self.surplus is None:
             return rows
-        further = self.series.join(self.surplus, _SHELF).join(days, [*self.by, "wm_yr_wk"])
+        further = never_broadcast(self.series).join(self.surplus, _SHELF).join(days, [*self.by, "wm_yr_wk"])
         own_day = dict.fromkeys(["value", *lag_names(self.lags)], F.get("units", "position"))
         return rows.union(further.withColumns({**own_day, "has_price_row": F.lit(True)}).select(*rows.columns))
 
-    def _spread(self, series: DataFrame) -> DataFrame:
-        return series.repartition(cores(series.sparkSession), "id") if self.spread else series
-
     def _plain_cells(self) -> DataFrame:
-        cells = self._spread(self.series).selectExpr("*", "posexplode_outer(units) AS (position, value)")
+        cells = self.series.selectExpr("*", "posexplode_outer(units) AS (position, value)")
         lags = [f"get(units, position - {offset}) AS lag_{offset}" for offset in self.lags]
-        return cells.selectExpr("*", *lags).drop("units")
+        return cells.selectExpr("* EXCEPT (units)", *lags)
 
-    def _priced_cells(self, prices: DataFrame) -> DataFrame:
-        weeks = sorted({week for week in self.weeks if week is not None})
+    def _priced_cells(self) -> DataFrame:
+        series = self.series.join(never_broadcast(self.shelves), _SHELF, "left")
+        if self.is_small:
+            series = series.repartition(cores(series.sparkSession), "id")
         # Slot 0 is for the days without a week: a null week sorts first and has no price.
-        slots = {week: slot for slot, week in enumerate([None, *weeks])}
-        shelves = (
-            prices.where(f"wm_yr_wk IN ({', '.join(map(str, weeks)) or 'NULL'})")
-            .groupBy(*_SHELF)
-            .agg(F.expr("collect_list(struct(bigint(wm_yr_wk) AS week, double(sell_price) AS price)) AS offers"))
-        )
-        series = self._spread(self.series.join(shelves, _SHELF, "left")).withColumns(
+        slots = {week: slot for slot, week in enumerate([None, *self._known_weeks()])}
+        spans = ({"slot": slots[week], "first": first, "last": last} for week, first, last in week_spans(self.weeks))
+        series = series.withColumns(
             {
                 "offers": F.expr("coalesce(offers, array())"),
                 "weeks": array_literal(slots, "bigint"),
-                "day_slots": array_literal((slots[week] for week in self.weeks), "int"),
+                "spans": array_literal(spans, "struct<slot: int, first: bigint, last: bigint>"),
             }
         )
-        for name, expression in _PRICED_DAYS.items():
-            series = series.withColumn(name, F.expr(expression))
-        return series.selectExpr("*", "posexplode_outer(cells) AS (row_no, cell)").selectExpr(
-            *(column for column in self.series.columns if column != "units"),
-            "cell.position",
-            "get(units, cell.position) AS value",
-            "coalesce(cell.price, 0D) AS sell_price",
-            "cell.price IS NOT NULL AS has_price_row",
-            *(f"get(units, get(cells, row_no - {offset}).position) AS lag_{offset}" for offset in self.lags),
+        for step in _FROM_OFFERS_TO_CELLS:
+            series = series.selectExpr("*", step)
+        return (
+            series.selectExpr("*", "posexplode_outer(cells) AS (row_no, cell)")
+            .selectExpr("*", "int(cell >> 32) AS position", "get(listed, int(cell & 4294967295)).price AS price")
+            .selectExpr(
+                *(column for column in self.series.columns if column != "units"),
+                "position",
+                "get(units, position) AS value",
+                "coalesce(price, 0D) AS sell_price",
+                "price IS NOT NULL AS has_price_row",
+                *(f"get(units, int(get(cells, row_no - {offset}) >> 32)) AS lag_{offset}" for offset in self.lags),
+            )
         )
 
 
-# From the unordered price offers of a series to ``cells``, which lists its rows in order.
-_PRICED_DAYS = {
-    # Every week gets at least one offer, if need be with a null price.
-    "listed": """sort_array(concat(offers, transform(
-        array_except(weeks, offers.week), week -> named_struct('week', week, 'price', double(NULL)))))""",
-    # Where each week's offers begin, and where the last ones end.
-    "starts": """filter(sequence(0, size(listed)),
-        i -> i IN (0, size(listed)) OR get(listed, i).week IS DISTINCT FROM get(listed, i - 1).week)""",
-    "cells": """flatten(transform(day_slots, (slot, position) -> transform(
-        sequence(starts[slot], starts[slot + 1] - 1),
-        i -> named_struct('position', position, 'price', listed[i].price))))""",
-}
+_FROM_OFFERS_TO_CELLS = (
+    # A series' price offers in order. Every week gets at least one, if need be with a null price.
+    """sort_array(concat(offers, transform(
+        array_except(weeks, offers.week), week -> named_struct('week', week, 'price', double(NULL))))) AS listed""",
+    # Where each week's offers begin in that list, and where the last ones end.
+    """filter(sequence(0, size(listed)),
+        i -> i IN (0, size(listed)) OR get(listed, i).week IS DISTINCT FROM get(listed, i - 1).week) AS starts""",
+    # The series' rows in order, each as one number: its day's position in the upper half, its offer in the lower.
+    """flatten(transform(spans, span -> sort_array(flatten(transform(
+        sequence(starts[span.slot], starts[span.slot + 1] - 1),
+        offer -> sequence((span.first << 32) + offer, (span.last << 32) + offer, 1L << 32)))))) AS cells""",
+)

@@ -1,17 +1,17 @@
 """Faults in sales, calendar and prices that would distort the feature matrix without any error."""
 
 from functools import reduce
-from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.days import day_columns, day_of
+from demandflow.functions.days import day_columns
 from demandflow.functions.text import array_literal
-from demandflow.operators.history import calendar_index
-from demandflow.operators.reshape import pack
+from demandflow.operators.history import calendar_index, week_spans
+from demandflow.operators.reshape import melt, pack_series
 from demandflow.schema import PRICE_KEY, SERIES_LABELS
+from demandflow.session import never_broadcast
 from demandflow.sources.inputs import Sources
 
 _SHELF = ["store_id", "item_id"]
@@ -26,8 +26,7 @@ def count_faults(sources: Sources) -> DataFrame:
     """One row per check, ``check_name`` and ``n_faults``, also for the checks that find nothing."""
     sales, calendar, prices = sources
     days = day_columns(sales)
-    unlabelled = F.expr(" OR ".join(f"{label} IS NULL" for label in SERIES_LABELS))
-    series = sales.select(unlabelled.alias("unlabelled"), pack(days).alias("units"))
+    unlabelled = " OR ".join(f"{label} IS NULL" for label in SERIES_LABELS)
     shelves = sales.select(*_SHELF).dropna().groupBy(*_SHELF).agg(F.count("*").alias("n_series"))
     price_keys = (
         prices.withColumn("usable", F.expr("if(sell_price > 0 AND NOT isnan(sell_price), sell_price, NULL)"))
@@ -41,12 +40,8 @@ def count_faults(sources: Sources) -> DataFrame:
         .join(shelves, _SHELF, "left")
     )
     reports = [
-        _checks(
-            series.selectExpr("unlabelled", "posexplode_outer(units) AS (position, value)"),
-            series_label_null="count_if(unlabelled AND position = 0)",
-            units_null="count_if(value IS NULL)",
-            units_negative="count_if(value < 0)",
-        ),
+        _checks(sales, series_label_null=f"count_if({unlabelled})"),
+        _checks(melt(sales, []), units_null="count_if(value IS NULL)", units_negative="count_if(value < 0)"),
         _checks(shelves, series_pair_repeated="count_if(n_series > 1)"),
         _checks(
             calendar.where(F.array_contains(array_literal(days, "string"), F.col("d"))),
@@ -72,9 +67,8 @@ def price_gaps(sources: Sources) -> DataFrame:
     """
     sales, calendar, prices = sources
     days, index = day_columns(sales), calendar_index(calendar)
-    by_week = groupby(days, key=lambda day: index[day].wm_yr_wk if day in index else None)
-    weeks, spans = zip(*((week, [day_of(day) for day in span]) for week, span in by_week))
-    span_weeks = pa.table({"span": pa.array(range(len(spans)), pa.int32()), "wm_yr_wk": pa.array(weeks, pa.int64())})
+    weeks, firsts, lasts = zip(*week_spans([index[day].wm_yr_wk if day in index else None for day in days]))
+    span_weeks = pa.table({"span": pa.array(range(len(weeks)), pa.int32()), "wm_yr_wk": pa.array(weeks, pa.int64())})
     priced = (
         prices.dropna(subset=[*PRICE_KEY, "sell_price"])
         .join(F.broadcast(sales.sparkSession.createDataFrame(span_weeks)), "wm_yr_wk")
@@ -82,19 +76,19 @@ def price_gaps(sources: Sources) -> DataFrame:
         .agg(F.collect_set("span").alias("priced"))
     )
     gaps = (
-        sales.select("id", *_SHELF, pack(days).alias("cells"))
-        .join(priced, _SHELF, "left")
-        .withColumn("unpriced", F.expr(f"array_except(sequence(0, {len(spans) - 1}), coalesce(priced, array()))"))
+        pack_series(sales, days)
+        .join(never_broadcast(priced), _SHELF, "left")
+        .withColumn("unpriced", F.expr(f"array_except(sequence(0, {len(weeks) - 1}), coalesce(priced, array()))"))
         .selectExpr(
             "id",
-            "cells",
+            "units AS cells",
             "sort_array(array_except(unpriced, transform(unpriced, span -> span + 1))) AS opening",
             "sort_array(array_except(unpriced, transform(unpriced, span -> span - 1))) AS closing",
         )
         .withColumns(
             {
-                "firsts": array_literal((span[0] for span in spans), "int"),
-                "lasts": array_literal((span[-1] for span in spans), "int"),
+                "firsts": array_literal((first + 1 for first in firsts), "int"),
+                "lasts": array_literal((last + 1 for last in lasts), "int"),
             }
         )
         .selectExpr(

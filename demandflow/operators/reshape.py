@@ -1,33 +1,44 @@
-"""From one column per day to one row per day."""
+"""From one column per day to one array per series, or to one row per day."""
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.functions.days import day_columns
-from demandflow.functions.text import array_literal
+from demandflow.functions.text import array_literal, quoted
 from demandflow.schema import SERIES_COLUMNS
-from demandflow.session import cores
+from demandflow.session import checkpoint, cores, leaves_cores_idle
 
+# Fewer columns than this do not repay a scan of their own.
+MIN_STRIPE_COLUMNS = 200
 
-def quoted(name: str) -> str:
-    """A column name that SQL takes literally, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
 
-
-def pack(columns: Sequence[str]) -> Column:
-    """The given columns as one array.
+def pack(columns: Sequence[str]) -> str:
+    """SQL for the given columns as one array.
 
     ``transform`` changes no value. It makes Spark fill the array in a loop, where it would otherwise
     compile a statement per column, which takes twice as long for a table of 2,000 columns.
     """
-    return F.expr(f"transform(array({', '.join(map(quoted, columns))}), cell -> cell)")
+    return f"transform(array({', '.join(map(quoted, columns))}), cell -> cell)"
+
 
+def _stripes(wide: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> list[DataFrame]:
+    """Scans that share out the columns: each has the ids, some ``_cells``, and the position of the ``_first``.
 
-def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a stored table is read by fewer tasks than the application can run at once."""
-    return table.select().rdd.getNumPartitions() < cores(table.sparkSession)
+    A very wide table can have much data in so few row groups that reading it would leave most cores idle.
+    It is then divided by columns as well. A table that occupies the cores anyway is scanned once.
+    """
+    n_stripes = min(len(columns) // MIN_STRIPE_COLUMNS, cores(wide.sparkSession))
+    if n_stripes < 2 or not leaves_cores_idle(wide):
+        n_stripes = 1
+    edges = (len(columns) * stripe // n_stripes for stripe in range(n_stripes + 1))
+    return [
+        wide.selectExpr(*ids, f"{first} AS _first", f"{pack(columns[first:end])} AS _cells")
+        for first, end in pairwise(edges)
+    ]
 
 
 def melt(
@@ -39,18 +50,27 @@ def melt(
 ) -> DataFrame:
     """One row per input row and value column, null cells included. By default all days are melted.
 
-    ``DataFrame.unpivot`` gives the same rows, but plans a projection per column and is several times
-    slower on wide tables. Nothing is shuffled unless the input has too few partitions for the cores.
+    Nothing is shuffled. ``DataFrame.unpivot`` gives the same rows, but plans a projection per column and
+    is many times slower on wide tables.
     """
     value_columns = day_columns(wide) if value_columns is None else value_columns
     if not value_columns:
         raise ValueError("There are no value columns to melt")
     ids = [quoted(column) for column in id_columns]
-    packed = wide.select(*ids, pack(value_columns).alias("_cells"))
-    if leaves_cores_idle(wide):
-        packed = packed.repartition(cores(wide.sparkSession))
-    return packed.select(*ids, F.posexplode_outer("_cells").alias("_position", "_cell")).select(
-        *ids,
-        F.get(array_literal(value_columns, "string"), "_position").alias(variable_name),
-        F.col("_cell").alias(value_name),
+    names = array_literal(value_columns, "string")
+    return (
+        reduce(DataFrame.union, _stripes(wide, ids, value_columns))
+        .selectExpr(*ids, "_first", "posexplode_outer(_cells) AS (_offset, _cell)")
+        .select(*ids, F.get(names, F.expr("_first + _offset")).alias(variable_name), F.col("_cell").alias(value_name))
     )
+
+
+def pack_series(sales: DataFrame, days: Sequence[str]) -> DataFrame:
+    """One row per series: its id and labels, and ``units``, the array of its cells on the given days."""
+    stripes = _stripes(sales, SERIES_COLUMNS, days)
+    if len(stripes) == 1:
+        return stripes[0].selectExpr(*SERIES_COLUMNS, "CAST(_cells AS ARRAY<BIGINT>) AS units")
+    units = "CAST(flatten(sort_array(collect_list(struct(_first, _cells)))._cells) AS ARRAY<BIGINT>) AS units"
+    pieces = reduce(DataFrame.union, stripes).repartition(cores(sales.sparkSession), "id")
+    # Plans that hold several scans of 2,000 columns are slow to optimise, so later steps start afresh.
+    return checkpoint(pieces.groupBy(*SERIES_COLUMNS).agg(F.expr(units)))

@@ -18,9 +18,8 @@ from demandflow.boosting.tuning import most_promising, spread_settings
 from demandflow.functions.metrics import OBJECTIVE, TRAIN_MAE, VALIDATION_MAE, metric
 from demandflow.functions.naming import COMPLETED, SEARCH_NAME
 from demandflow.operators.diagnostics import held_out_errors
-from demandflow.operators.reshape import leaves_cores_idle
 from demandflow.schema import TRAIN, VALIDATION
-from demandflow.session import checkpoint, cores
+from demandflow.session import checkpoint, spread
 from demandflow.sources.channels import parse_lines
 from demandflow.sources.models import ModelStore
 from demandflow.sources.tables import Snapshot
@@ -67,9 +66,7 @@ def set_aside(parsed: DataFrame, output: str) -> None:
 
 def load_examples(lines: DataFrame, output: str) -> DataFrame:
     """Parse channel lines once, set the unusable ones aside, and return the rest as examples."""
-    if leaves_cores_idle(lines):
-        lines = lines.repartition(cores(lines.sparkSession), "line_id")
-    parsed = checkpoint(parse_lines(lines).withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
+    parsed = checkpoint(parse_lines(spread(lines)).withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
     set_aside(parsed, output)
     return parsed.where("problem IS NULL").selectExpr("line_id", "channel", "line_id AS key", "label", "features")
 

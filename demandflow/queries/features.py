@@ -66,7 +66,8 @@ def melt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series and day with its calendar fields, null for a day that the calendar lacks."""
-    return _history(spark, data_dir).rows().select(*CELL_KEY, "value", *CALENDAR_TYPES)
+    dated = join_calendar(_cells(spark, data_dir), read_table(spark, data_dir, "calendar"))
+    return dated.select(*CELL_KEY, "value", *CALENDAR_TYPES)
 
 
 def price_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dictionaries of the 13 categorical columns."""
-    return jobs.store_dictionaries(_history(spark, data_dir).labels(), new_folder(spark, "dictionaries"))
+    history = History.of_labels(*read_tables(spark, data_dir, "sales_wide", "calendar"))
+    return jobs.store_dictionaries(history.labels(), new_folder(spark, "dictionaries"))
 
 
 def encode_keep_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,7 @@ def keyed_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' 17 features for the first day after the history."""
     sources, output = read_sources(spark, data_dir), new_folder(spark, "next-day")
-    dictionaries = jobs.store_dictionaries(History.of(sources.sales, sources.calendar).labels(), output)
+    dictionaries = jobs.store_dictionaries(History.of_labels(sources.sales, sources.calendar).labels(), output)
     return jobs.export_next_day(sources, dictionaries, output)
 
 

@@ -12,11 +12,11 @@ from demandflow.streaming.sales import EnrichedArrivals, FeedCompleteness, NewDa
 def sales_upsert(spark: SparkSession, data_dir: str, n_batches: int = 3) -> DataFrame:
     """The long history after the whole feed has been merged into it, period by period."""
     sales, arrivals = read_tables(spark, data_dir, "sales_wide", "sales_arrivals")
-    ledger = SalesLedger(spark, new_folder(spark, "ledger"))
-    ledger.load(sales)
+    ledger = SalesLedger(sales, new_folder(spark, "ledger"))
+    ledger.load()
     for batch in in_periods(arrivals, n_batches):
         ledger.merge(batch)
-    return ledger.cells.read().drop("received_at")
+    return ledger.read().drop("received_at")
 
 
 def lag_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,7 @@ class ChannelFolders:
         By default every task writes its own files and nothing is shuffled. A fixed number of files is
         for trainers that need one: each file is then the work of a single task.
         """
-        lines = lines.select("channel", "line").where(F.col("channel").isin(*FOLDERS))
+        lines = lines.select("channel", "line")
         if files_per_channel is not None:
             lines = _one_task_per_file(lines, files_per_channel)
         # With a file open for each channel, Spark does not have to sort the lines by channel.

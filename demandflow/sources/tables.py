@@ -12,6 +12,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from demandflow.session import checkpoint
 from demandflow.sources.files import Folder
 
 _MARKER = "_COMPLETE"
@@ -155,10 +156,7 @@ class PartitionedTable(_ParquetVersions):
         if not self.exists():
             self.replace_partitions(df)
             return
-        rows = self._conform(df).alias("new").persist()
-        try:
-            stored = self.read(self.partitions_of(rows)).alias("old")
-            same_key = [stored[column].eqNullSafe(rows[column]) for column in key]
-            self.replace_partitions(stored.join(rows, same_key, "left_anti").unionByName(rows))
-        finally:
-            rows.unpersist()
+        rows = checkpoint(self._conform(df))
+        stored = self.read(self.partitions_of(rows))
+        same_key = [stored[column].eqNullSafe(rows[column]) for column in key]
+        self.replace_partitions(stored.join(rows, same_key, "left_anti").unionByName(rows))

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from demandflow.session import cores, default_options, new_folder
+from demandflow.session import checkpoint, cores, default_options, new_folder
 from demandflow.sources.tables import Log, PartitionedTable
 
 # No row is ever too late, so state is never dropped. It is therefore kept on disk, not on the heap.
@@ -44,7 +44,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else until the job has caught up."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle_cached).outputMode(self.output_mode)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._handle_once).outputMode(self.output_mode)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         options = dict(_STATE_OPTIONS)
         if self.spark.sparkContext.master.startswith("local"):
@@ -64,11 +64,6 @@ class StreamJob(ABC):
         n_files = self.spark.read.format("binaryFile").load(folder).count()
         return self.catch_up(folder, math.ceil(n_files / n_batches))
 
-    def _handle_cached(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            # Counting computes every partition once, which saves the batch's state and tells Spark its size.
-            if batch.count():
-                self.handle(batch, batch_no)
-        finally:
-            batch.unpersist()
+    def _handle_once(self, batch: DataFrame, batch_no: int) -> None:
+        """A batch is used several times, but must be computed only once, and in full, for its state to be saved."""
+        self.handle(checkpoint(batch), batch_no)

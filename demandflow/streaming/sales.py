@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from demandflow.functions.days import day_block, day_columns, day_number, day_of
-from demandflow.operators.arrivals import feed_completeness, placeable, revised_lags, unplaceable
+from demandflow.functions.days import day_block, day_number, last_day_of
+from demandflow.operators.arrivals import feed_completeness, placeable, revised_lags, store_rosters, unplaceable
 from demandflow.operators.enrich import join_calendar, join_lowest_price
-from demandflow.plans.updates import SalesLedger, lag_table
+from demandflow.plans.updates import SalesLedger, lag_history
 from demandflow.schema import CELL_KEY
+from demandflow.session import checkpoint
 from demandflow.sources.tables import Log, PartitionedTable
 from demandflow.streaming.runner import StreamJob
 
@@ -50,8 +51,8 @@ class _AfterHistory(StreamJob):
     def __init__(self, sales: DataFrame, output: str) -> None:
         super().__init__(sales.sparkSession, output)
         self._sales = sales
-        self._is_new_day = day_number("variable") > day_of(day_columns(sales)[-1])
-        self.arrived = SalesLedger(self.spark, f"{output}/arrived")
+        self._is_new_day = day_number("variable") > last_day_of(sales)
+        self.ledger = SalesLedger(sales, f"{output}/ledger")
 
 
 class NewDayLags(_AfterHistory):
@@ -59,10 +60,11 @@ class NewDayLags(_AfterHistory):
 
     def __init__(self, sales: DataFrame, output: str) -> None:
         super().__init__(sales, output)
-        self.table = lag_table(self.spark, f"{output}/lags")
+        self.table = lag_history(sales, f"{output}/lags").revisions
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        cells = self.arrived.series_of(self.arrived.merge(batch))
+        self.ledger.merge(batch)
+        cells = self.ledger.winners_of_series(batch)
         self.table.upsert(revised_lags(self._sales, cells, dates={}).where(self._is_new_day), CELL_KEY)
 
 
@@ -71,8 +73,10 @@ class FeedCompleteness(_AfterHistory):
 
     def __init__(self, sales: DataFrame, output: str) -> None:
         super().__init__(sales, output)
+        self._rosters = checkpoint(store_rosters(sales))
         self.table = PartitionedTable(self.spark, f"{output}/status", _STATUS_SCHEMA, day_block("variable"))
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        cells = self.arrived.days_of(self.arrived.merge(batch).where(self._is_new_day))
-        self.table.upsert(feed_completeness(self._sales, cells), ["store_id", "variable"])
+        self.ledger.merge(batch)
+        cells = self.ledger.winners_of_days(batch.where(self._is_new_day))
+        self.table.upsert(feed_completeness(self._rosters, cells), ["store_id", "variable"])
