@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from demandflow.boosting.bins import to_bins
 from demandflow.boosting.model import as_matrix
 from demandflow.boosting.settings import Settings
-from demandflow.boosting.trees import MAX_SLOTS, TREE_COLUMNS, Tree, best_splits, grow_branch, histograms
+from demandflow.boosting.trees import MAX_SLOTS, TREE_COLUMNS, Tree, best_splits, first_cells, grow_branch, histograms
 from demandflow.session import cores
 from demandflow.sources.files import ScratchFolder
 
@@ -31,8 +31,9 @@ MAX_CACHED_UPDATES = 5
 _ROWS_AT_ONCE = 65_536
 _ROWS_PER_TASK = 500_000
 _BLOCKS = "model int, rows binary"
-_CELLS = "model bigint, node bigint, cell bigint, n_rows bigint, n_sampled bigint, total double"
-_CHOICES = "model bigint, node bigint, n_rows bigint, total double, feature bigint, bin bigint, gain double, n_left bigint"
+_NODE = "model bigint, node bigint"
+_CELLS = f"{_NODE}, cell bigint, n_rows bigint, n_sampled bigint, total double"
+_CHOICES = f"{_NODE}, n_rows bigint, total double, feature bigint, bin bigint, gain double, n_left bigint"
 # Beside a node's histogram, this cell holds the exact total of all its rows, sampled or not.
 _WHOLE_NODE = -1
 
@@ -180,9 +181,9 @@ class TrainingRows:
             branch = grow_branch(bins, residuals, sampled, widths[model], settings[model], depth)
             return pa.table({"model": [model], "node": [node], **branch.to_row()})
 
-        pieces = self._map(deal, "task int, model bigint, node bigint, depth bigint, rows binary", addresses_of)
+        pieces = self._map(deal, f"task int, {_NODE}, depth bigint, rows binary", addresses_of)
         by_bud = pieces.repartitionById(n_tasks, "task").groupBy(*addresses.column_names)
-        return by_bud.applyInArrow(grow, f"model bigint, node bigint, {TREE_COLUMNS}").toArrow()
+        return by_bud.applyInArrow(grow, f"{_NODE}, {TREE_COLUMNS}").toArrow()
 
 
 def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
@@ -249,7 +250,7 @@ def _choose(model: int, sums: pa.Table, widths: np.ndarray, settings: Settings)
     n_rows, n_sampled, total = dense = np.zeros((3, len(nodes), widths.sum() + 1))
     dense[:, slot, sums["cell"].to_numpy()] = [sums[name].to_numpy() for name in ("n_rows", "n_sampled", "total")]
     splits = best_splits((total + 1j * n_sampled)[:, :_WHOLE_NODE], widths, settings)
-    first_cell = (widths.cumsum() - widths)[splits.feature]
+    first_cell = first_cells(widths)[splits.feature]
     before = n_rows.cumsum(axis=1) - n_rows
     n_left = (before[splits.slot, first_cell + splits.bin + 1] - before[splits.slot, first_cell]).astype(int)
     choices = {"n_rows": n_rows[:, _WHOLE_NODE].astype(int), "total": total[:, _WHOLE_NODE]}

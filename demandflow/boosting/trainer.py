@@ -97,9 +97,10 @@ def _grow_trees(rows: TrainingRows, settings: Sequence[Settings], round_no: int,
         for model, level in by_value(choices.sort_by("node"), "model"):
             first_child = trees[model].size
             trees[model], sizes = _apply_choices(trees[model], level, settings[model], depth)
-            if (sizes > task_rows).any():
-                large[model] = first_child + np.flatnonzero(sizes > task_rows)
-            buds += [Bud(size, model, node, depth + 1) for node, size in enumerate(sizes, first_child) if size <= task_rows]
+            children, is_small = np.arange(first_child, trees[model].size), sizes <= task_rows
+            buds += [Bud(size, model, node, depth + 1) for size, node in zip(sizes[is_small], children[is_small])]
+            if not is_small.all():
+                large[model] = children[~is_small]
         depth += 1
     if buds:
         for model, branches in by_value(rows.grow_branches(trees, buds, round_no).sort_by("node"), "model"):

@@ -105,7 +105,14 @@ def leaf_values(total: np.ndarray, n_rows: np.ndarray, settings: Settings) -> np
     return settings.eta * np.sign(total) * np.maximum(np.abs(total) - settings.alpha, 0) / n_rows
 
 
-def histograms(bins: np.ndarray, residuals: np.ndarray, slot: np.ndarray, n_slots: int, widths: np.ndarray) -> np.ndarray:
+def first_cells(widths: np.ndarray) -> np.ndarray:
+    """Where each feature's bins begin in a histogram, given how many bins each feature has."""
+    return widths.cumsum() - widths
+
+
+def histograms(
+    bins: np.ndarray, residuals: np.ndarray, slot: np.ndarray, n_slots: int, widths: np.ndarray
+) -> np.ndarray:
     """A histogram per slot, with a cell for each of the ``widths[f]`` bins of each feature ``f``.
 
     A cell is complex, so that one addition updates both its total residual (real) and its number of
@@ -114,9 +121,9 @@ def histograms(bins: np.ndarray, residuals: np.ndarray, slot: np.ndarray, n_slot
     n_cells = widths.sum()
     cells = np.zeros(n_slots * n_cells, complex)
     for part in _cache_sized(len(bins)):
-        first_cell, amount = slot[part] * n_cells, np.rint(residuals[part] * _GRID) / _GRID + 1j
-        for offset, column in zip(widths.cumsum() - widths, bins[part].T):
-            np.add.at(cells[offset:], first_cell + column, amount)
+        slot_start, amount = slot[part] * n_cells, np.rint(residuals[part] * _GRID) / _GRID + 1j
+        for offset, column in zip(first_cells(widths), bins[part].T):
+            np.add.at(cells[offset:], slot_start + column, amount)
     return cells.reshape(n_slots, n_cells)
 
 
@@ -142,7 +149,7 @@ def best_splits(cells: np.ndarray, widths: np.ndarray, settings: Settings) -> Sp
     best = tied[np.unique(slot[tied], return_index=True)[1]]
     feature, left, right = feature_of[cell[best]], left[best], whole[best] - left[best]
     removed = (left.real / left.imag - right.real / right.imag) ** 2 / (1 / left.imag + 1 / right.imag)
-    return Splits(slot[best], feature, cell[best] - (widths.cumsum() - widths)[feature], removed, right.imag < left.imag)
+    return Splits(slot[best], feature, cell[best] - first_cells(widths)[feature], removed, right.imag < left.imag)
 
 
 def grow_branch(

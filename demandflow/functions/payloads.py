@@ -3,13 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-# Paths are read as variants because a string field would silently accept the number 7 as "7".
-_PAYLOAD = "commits array<struct<modified: array<variant>>>, _corrupt_record string"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "_"
 
 
 def is_json(text: Column) -> Column:
@@ -19,31 +15,43 @@ def is_json(text: Column) -> Column:
     first element of a pair, whose second element, the text's own digest, it cannot contain.
     """
     digest = F.md5(text)
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
+    pair = _elements(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     return F.array_position(pair, digest).eqNullSafe(2)
 
 
-def parse_payload(body: Column) -> Column:
-    """The part of a body that routing needs, for :func:`payload_problem` and :func:`modified_lists`."""
-    return F.from_json(body, _PAYLOAD, _STRICT)
+def commits_text(body: Column) -> Column:
+    """The JSON text of a body's ``commits``, with a mark at the start of every string in it, keys included.
 
+    Asked for a string, Spark gives any JSON value as text. Only the mark tells the path "7" from the number 7.
+    """
+    return _member(F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1"'), "commits")
 
-def payload_problem(body: Column, payload: Column) -> Column:
-    """The first reason why an event cannot be routed, or null if there is none."""
 
-    def is_sound(commit: Column) -> Column:
-        return F.forall(commit["modified"], lambda path: F.schema_of_variant(path) == "STRING")
+def modified_entries(commits: Column) -> Column:
+    """For each commit in a :func:`commits_text`, the entries of its ``modified`` list, or null without one."""
+    return F.transform(_elements(commits), lambda commit: _elements(_member(commit, "modified")))
 
-    sound = payload["_corrupt_record"].isNull() & F.forall(payload["commits"], is_sound)
+
+def payload_problem(body: Column, commits: Column, entries: Column) -> Column:
+    """The first reason why an event cannot be routed, or null if there is none."""
+    all_paths = F.forall(entries, lambda modified: F.forall(modified, lambda entry: entry.startswith(_MARK)))
     return (
         F.when(~is_json(body), "bad_json")
         .when(~body.rlike(r"\A\s*\{"), "not_object")
-        .when(sound, None)
-        .when(F.from_json(body, "commits array<string>", _STRICT)["commits"].isNull(), "no_commits")
+        .when(commits.isNull() | ~commits.startswith("["), "no_commits")
+        .when(all_paths, None)
         .otherwise("bad_commit")
     )
 
 
-def modified_lists(payload: Column) -> Column:
-    """For each commit of a sound payload, the list of its modified paths."""
-    return payload["commits"]["modified"].try_cast("array<array<string>>")
+def paths_of(entries: Column) -> Column:
+    """The :func:`modified_entries` of an event without a problem, as plain paths."""
+    return F.transform(entries, lambda modified: F.transform(modified, lambda entry: F.substr(entry, F.lit(2))))
+
+
+def _member(text: Column, key: str) -> Column:
+    return F.from_json(text, f"{_MARK}{key} string", _STRICT)[_MARK + key]
+
+
+def _elements(text: Column) -> Column:
+    return F.from_json(text, "array<string>", _STRICT)

@@ -29,7 +29,8 @@ def code_shift(sales: DataFrame, calendar: DataFrame, arrivals: DataFrame) -> Da
         fits.groupBy("column_name", "label")
         .agg(*(F.expr(f"max(code) FILTER (WHERE fit = '{fit}') AS {fit}_code") for fit in ("old", "new")))
         .selectExpr(
-            "*", "CASE WHEN old_code IS NULL THEN 'added' WHEN old_code = new_code THEN 'same' ELSE 'moved' END AS change"
+            "*",
+            "CASE WHEN old_code IS NULL THEN 'added' WHEN old_code = new_code THEN 'same' ELSE 'moved' END AS change",
         )
     )
 

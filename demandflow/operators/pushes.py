@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.payloads import modified_lists, parse_payload, payload_problem
+from demandflow.functions.payloads import commits_text, modified_entries, paths_of, payload_problem
 
 # The reply to a push: its status, and the text that precedes and separates the changed folders.
 REPLY_STATUS = 200
@@ -46,15 +46,17 @@ def parse_events(events: DataFrame) -> DataFrame:
     Any other has a ``problem`` and keeps its ``body``. Bodies are parsed first, so that only the paths
     are shuffled to drop redeliveries.
     """
-    text, payload, sound = F.coalesce("body", F.lit("{}")), F.col("payload"), F.isnull("problem")
+    text, sound = F.coalesce("body", F.lit("{}")), F.isnull("problem")
+    commits, entries = F.col("commits"), F.col("entries")
     return (
-        events.withColumn("payload", parse_payload(text))
-        .withColumn("problem", payload_problem(text, payload))
+        events.withColumn("commits", commits_text(text))
+        .withColumn("entries", modified_entries(commits))
+        .withColumn("problem", payload_problem(text, commits, entries))
         .select(
             "event_id",
             "received_at",
             "problem",
-            F.when(sound, modified_lists(payload)).alias("commits"),
+            F.when(sound, paths_of(entries)).alias("commits"),
             F.when(~sound, F.col("body")).alias("body"),
         )
         .dropDuplicates(["event_id"])

@@ -79,10 +79,10 @@ def deployment_status() -> Column:
 def outcomes(offered: DataFrame, registry: DataFrame) -> DataFrame:
     """The deployment record of each candidate, going by its newest entry in the registry."""
     approvals = registry.groupBy("run_name").agg(F.max_by("approval", "version").alias("approval"))
-    message = (
-        F.when(F.col("approval") == APPROVED, F.format_string("%s goes live at %s", "run_name", "endpoint"))
-        .when(F.col("approval") == PENDING, F.format_string("%s has no objective and awaits a manual decision", "run_name"))
-        .otherwise(F.format_string("%s is held back: its error is too high", "run_name"))
+    verdict = (
+        F.when(F.col("approval") == APPROVED, F.format_string("goes live at %s", "endpoint"))
+        .when(F.col("approval") == PENDING, "has no objective and awaits a manual decision")
+        .otherwise("is held back: its error is too high")
     )
     return offered.join(approvals, "run_name").select(
         "search_id",
@@ -94,7 +94,7 @@ def outcomes(offered: DataFrame, registry: DataFrame) -> DataFrame:
         "endpoint",
         F.lit("Deployment").alias("stage"),
         deployment_status().alias("status"),
-        message.alias("message"),
+        F.concat_ws(" ", "run_name", verdict).alias("message"),
     )
 
 

@@ -11,7 +11,7 @@ from demandflow.operators.history import History
 from demandflow.plans import features as jobs
 from demandflow.schema import CALENDAR_TYPES, CATEGORICALS, CELL_KEY, PRICE_KEY, code_names, lag_names
 from demandflow.session import new_folder
-from demandflow.sources.inputs import SOURCE_NAMES, read_sources, read_table, read_tables, register_tables, table_path
+from demandflow.sources.inputs import read_sources, read_table, read_tables, register_sources
 
 DATABASE = "demandflow_sources"
 
@@ -42,19 +42,15 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.melt(read_table(spark, data_dir, "sales_wide"), ["id"])
 
 
-def _register_sources(spark: SparkSession, data_dir: str) -> None:
-    register_tables(spark, DATABASE, {name: table_path(data_dir, name) for name in SOURCE_NAMES})
-
-
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature matrix: for each series, day and matching price, the units sold and 17 features."""
-    _register_sources(spark, data_dir)
+    register_sources(spark, DATABASE, data_dir)
     return jobs.build_feature_table(spark, DATABASE, new_folder(spark, "features"))
 
 
 def training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature matrix as the two CSV folders that training reads, and read them back."""
-    _register_sources(spark, data_dir)
+    register_sources(spark, DATABASE, data_dir)
     channels = jobs.export_training_data(spark, "training export", DATABASE, new_folder(spark, "export"))
     return channels.read_rows().drop("channel")
 

@@ -19,7 +19,8 @@ def dictionary(rows: str, columns: Sequence[str] = CATEGORICALS) -> str:
         f"FROM {rows} WHERE {column} IS NOT NULL GROUP BY {column}"
         for column in columns
     )
-    return f"SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, label) - 1 AS code FROM ({counts})"
+    code = "row_number() OVER (PARTITION BY column_name ORDER BY n_rows DESC, label) - 1"
+    return f"SELECT *, {code} AS code FROM ({counts})"
 
 
 def _encoded(rows: str) -> str:

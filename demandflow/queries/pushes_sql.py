@@ -2,7 +2,8 @@
 
 _WITH_PATHS = """
     WITH documents AS (
-        SELECT DISTINCT event_id, received_at, CASE WHEN json_valid(coalesce(body, '{}')) THEN coalesce(body, '{}') END AS doc
+        SELECT DISTINCT event_id, received_at,
+               CASE WHEN json_valid(coalesce(body, '{}')) THEN coalesce(body, '{}') END AS doc
         FROM push_events
     ), events AS (
         SELECT event_id, received_at, json_extract(doc, '$.commits[*]') AS commits,
@@ -15,7 +16,8 @@ _WITH_PATHS = """
                     THEN 'bad_commit' END AS problem
         FROM documents
     ), paths AS (
-        SELECT event_id, received_at, commit_no, generate_subscripts(modified, 1)::INT AS path_no, unnest(modified) AS path
+        SELECT event_id, received_at, commit_no, generate_subscripts(modified, 1)::INT AS path_no,
+               unnest(modified) AS path
         FROM (
             SELECT *, generate_subscripts(commits, 1)::INT AS commit_no,
                    json_extract_string(unnest(commits), '$.modified[*]') AS modified
@@ -29,7 +31,8 @@ _WITH_PATHS = """
 
 EVENT_SIZES = f"""{_WITH_PATHS}
     SELECT event_id, problem, CASE WHEN problem IS NULL THEN len(commits)::INT END AS n_commits,
-           CASE WHEN problem IS NULL THEN (SELECT count(*)::INT FROM paths p WHERE p.event_id = e.event_id) END AS n_paths
+           CASE WHEN problem IS NULL
+                THEN (SELECT count(*)::INT FROM paths p WHERE p.event_id = e.event_id) END AS n_paths
     FROM events e
 """
 
@@ -40,7 +43,8 @@ MODIFIED_PATHS = f"""{_WITH_PATHS}
 """
 
 DISTINCT_TARGETS = f"""{_WITH_PATHS}
-    SELECT event_id, target, row_number() OVER (PARTITION BY event_id ORDER BY min([commit_no, path_no]))::INT AS target_no,
+    SELECT event_id, target,
+           row_number() OVER (PARTITION BY event_id ORDER BY min([commit_no, path_no]))::INT AS target_no,
            count(*)::INT AS n_paths
     FROM routed GROUP BY event_id, target
 """

@@ -26,13 +26,15 @@ def _lines(files: str) -> str:
                      THEN replace(regexp_extract(f, {_QUOTED}, 1), '""', '"') || regexp_extract(f, {_QUOTED}, 2)
                      ELSE f END
                 FOR f IN regexp_extract_all(',' || line, {_FIELD}, 1)] AS fields
-            FROM (SELECT path, version_id, unnest(text) AS line, generate_subscripts(text, 1)::INT AS line_no FROM texts)
+            FROM (SELECT path, version_id, unnest(text) AS line, generate_subscripts(text, 1)::INT AS line_no
+                  FROM texts)
             WHERE line != ''
         ), headers AS (
             SELECT version_id, min(line_no) AS header_no, arg_min([lower(f) FOR f IN fields], line_no) AS header
             FROM split GROUP BY version_id
         )
-        SELECT *, line_no > header_no AND len(fields) = len(header) AS is_data FROM split JOIN headers USING (version_id)
+        SELECT *, line_no > header_no AND len(fields) = len(header) AS is_data
+        FROM split JOIN headers USING (version_id)
     """
 
 

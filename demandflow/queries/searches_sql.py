@@ -27,7 +27,8 @@ _WITH_RUNS = f"""
 """
 
 OBJECTIVES = f"""{_WITH_RUNS}
-    SELECT run_name, objective, coalesce(len([m FOR m IN metrics IF m.metricname = 'ObjectiveMetric']), 0)::INT AS n_matches,
+    SELECT run_name, objective,
+           coalesce(len([m FOR m IN metrics IF m.metricname = 'ObjectiveMetric']), 0)::INT AS n_matches,
            CASE WHEN coalesce(len(metrics), 0) = 0 THEN 'no_metrics' WHEN n_matches = 0 THEN 'no_objective'
                 WHEN objective IS NULL THEN 'no_value' END AS problem
     FROM runs
@@ -54,7 +55,8 @@ SETTING_EFFECTS = f"""{_WITH_RUNS}
 
 LAUNCH_RECORDS = """
     WITH names AS (
-        SELECT search_id, owner || '-hptuning-' || strftime(make_timestamp(epoch_us(started_at)), '%Y%m%d%H%M%S') AS name
+        SELECT search_id,
+               owner || '-hptuning-' || strftime(make_timestamp(epoch_us(started_at)), '%Y%m%d%H%M%S') AS name
         FROM training_runs QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY started_at, run_name) = 1
     )
     SELECT run_name, search_id, name AS search_name, 'Training' AS stage, 'InProgress' AS launch_status,
@@ -81,9 +83,11 @@ NEXT_STEPS = """
     )
     SELECT search_id, (SELECT count(DISTINCT poll_id) FROM search_polls p WHERE p.search_id = s.search_id) AS n_polls,
            status, polled_at,
-           CASE WHEN status = 'Completed' THEN 'deploy' WHEN status != 'InProgress' THEN 'halt' ELSE 'wait' END AS action,
+           CASE WHEN status = 'Completed' THEN 'deploy' WHEN status != 'InProgress' THEN 'halt'
+                ELSE 'wait' END AS action,
            (SELECT count(*) FROM training_runs r WHERE r.search_id = s.search_id) AS n_trials,
-           (SELECT count(*) FROM training_runs r WHERE r.search_id = s.search_id AND r.status = 'Completed') AS n_completed
+           (SELECT count(*) FROM training_runs r
+            WHERE r.search_id = s.search_id AND r.status = 'Completed') AS n_completed
     FROM (SELECT search_id FROM search_polls UNION SELECT search_id FROM training_runs) s
     LEFT JOIN answers USING (search_id)
 """
@@ -104,20 +108,22 @@ MERGED_REGISTRY = f"""{_WITH_RUNS}, entries AS (
         FROM offered ANTI JOIN model_packages USING (run_name)
     )
     SELECT model_group,
-           row_number() OVER (PARTITION BY model_group ORDER BY registered_at NULLS LAST, package_id, e.search_id) AS version,
+           row_number() OVER (PARTITION BY model_group
+                              ORDER BY registered_at NULLS LAST, package_id, e.search_id) AS version,
            package_id, run_name,
            CASE e.approval WHEN 'PendingManualApproval' THEN {_APPROVAL} ELSE e.approval END AS approval,
            CASE WHEN package_id IS NULL THEN 'inserted'
-                WHEN e.approval = 'PendingManualApproval' AND objective IS NOT NULL THEN 'decided' ELSE 'kept' END AS change
+                WHEN e.approval = 'PendingManualApproval' AND objective IS NOT NULL THEN 'decided'
+                ELSE 'kept' END AS change
     FROM entries e LEFT JOIN runs USING (run_name)
 """
 
 CHALLENGES = f"""{_WITH_RUNS}, judged AS (
         SELECT package_id, model_group, objective, row_number() OVER line AS turn,
-               coalesce(objective < least(0.9, min(objective) OVER (line ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
-                        false) AS promoted
+               coalesce(objective < least(0.9, min(objective) OVER earlier), false) AS promoted
         FROM model_packages LEFT JOIN runs USING (run_name)
-        WINDOW line AS (PARTITION BY model_group ORDER BY registered_at, package_id)
+        WINDOW line AS (PARTITION BY model_group ORDER BY registered_at, package_id),
+               earlier AS (line ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )
     SELECT p.package_id, p.model_group, p.objective, c.package_id AS champion_id, c.objective AS champion_objective,
            p.promoted

@@ -80,11 +80,11 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 class ChannelFolders:
-    """The ``train-data`` and ``val-data`` folders of an export. Both appear together or not at all."""
+    """The ``train-data`` and ``val-data`` folders in ``<output>/channels``. Both appear together or not at all."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
-        self._versions = Versions(spark, path)
+        self._versions = Versions(spark, f"{output}/channels")
 
     def paths(self) -> dict[str, str]:
         """Each channel's folder in the newest complete export."""
@@ -117,12 +117,13 @@ class ChannelFolders:
         return train.union(validation)
 
     def read_lines(self) -> DataFrame:
-        """Every ``line`` of every file, with its ``channel``, ``folder``, ``file_name`` and ``file_size``."""
-        return self._read(
+        """Every ``line`` of every file, with a ``line_id`` and its channel, folder, file name and file size."""
+        lines = self._read(
             lambda path: self._spark.read.text(path).selectExpr(
                 "_metadata.file_name", "_metadata.file_size", "value AS line"
             )
         )
+        return lines.withColumn("line_id", F.monotonically_increasing_id())
 
     def read_rows(self) -> DataFrame:
         """The label and features of every line as typed columns, with its ``channel`` and ``folder``."""

@@ -77,3 +77,8 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
                 raise ValueError(f"{table} exists and is not an external table, so it is not replaced")
             spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
         spark.sql("CREATE TABLE IDENTIFIER(:table) USING parquet LOCATION :path", {"table": table, "path": path})
+
+
+def register_sources(spark: SparkSession, database: str, data_dir: str) -> None:
+    """Give the sales, calendar and prices of a data folder their names in a catalog database."""
+    register_tables(spark, database, {name: table_path(data_dir, name) for name in SOURCE_NAMES})

@@ -1,11 +1,13 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from demandflow.session import build_session
+from demandflow.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +35,25 @@ def data_dir():
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """A block in which a job must stop: after writing a table's files, but before marking them complete."""
+
+    @contextmanager
+    def stop(table: str, after_writes: int = 0):
+        make_marker, writes = Folder.make_marker, []
+
+        def fail_on_table(folder, name):
+            if folder.path.endswith(f"/{table}"):
+                if len(writes) == after_writes:
+                    raise InterruptedError("stopped by the test")
+                writes.append(name)
+            make_marker(folder, name)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "make_marker", fail_on_table)
+            yield
+
+    return stop

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from demandflow.schema import CALENDAR_TYPES, PRICE_TYPES, sales_types
+from demandflow.streaming.models import Scoring
 from demandflow.streaming.sales import ARRIVALS_SCHEMA
 
 
@@ -111,3 +112,27 @@ def executed_plan(df: DataFrame) -> str:
     """The physical plan that Spark settles on when it runs ``df``."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def lines_of(spark: SparkSession, **channels: Sequence[str | None]) -> DataFrame:
+    """A table of channel lines from the lines of each channel."""
+    rows = [(channel, f"{channel}.csv", line) for channel, lines in channels.items() for line in lines]
+    numbered = [(line_id, *row) for line_id, row in enumerate(rows)]
+    return frame(spark, "line_id bigint, channel string, file_name string, line string", numbered)
+
+
+def requests_of(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of scoring requests from ``(request_id, content_type, body)``."""
+    return frame(spark, Scoring.schema, [(number, moment(number), "shop", *rest) for number, *rest in rows])
+
+
+def assert_quantile(estimate: float, values: Sequence[float], share: float) -> None:
+    """The estimate is one of the values, and within half a percent in rank of the wanted quantile."""
+    values = np.array(values)
+    assert estimate in values
+    assert (values < estimate).mean() <= share + 0.005 and (values <= estimate).mean() >= share - 0.005
+
+
+def deliver(rows: DataFrame, folder: str) -> None:
+    """Land rows as one more file of a stream."""
+    rows.coalesce(1).write.mode("append").parquet(folder)
