@@ -30,6 +30,7 @@ MAX_CACHED_UPDATES = 5
 
 _ROWS_AT_ONCE = 65_536
 _ROWS_PER_TASK = 500_000
+_ROWS_PER_PARTITION = 4_000_000
 _BLOCKS = "model int, rows binary"
 _NODE = "model bigint, node bigint"
 _CELLS = f"{_NODE}, cell bigint, n_rows bigint, n_sampled bigint, total double"
@@ -78,7 +79,9 @@ class TrainingRows:
                     rows["bins"] = to_bins(as_matrix(part["features"]), trainees[models[0]].edges)
                     yield from (_block(model, rows) for model in models)
 
-        self._store(examples.mapInArrow(pack, _BLOCKS))
+        # Hundreds of passes follow, each as slow as its largest partition, so the blocks are evened out once.
+        n_partitions = cores(self._spark) * math.ceil(n_rows / cores(self._spark) / _ROWS_PER_PARTITION)
+        self._store(examples.mapInArrow(pack, _BLOCKS).repartition(n_partitions))
 
     def _store(self, blocks: DataFrame) -> None:
         """Write the blocks to the shared folder, from where a lost executor's cache is refilled."""

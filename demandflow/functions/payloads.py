@@ -1,57 +1,42 @@
-"""Strict reading of the JSON body of a push event."""
+"""Strict reading of the JSON body of a push event.
+
+Bodies are read as variants. ``from_json`` would accept single quotes, and the number 7 as the path "7".
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_MARK = "_"
+# JSON may repeat a key. Spark takes the last value if this is set while a body is parsed, and else rejects it.
+PARSER_OPTIONS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one well-formed JSON value.
+def parse_document(text: Column) -> Column:
+    """``text`` as a variant if it is exactly one well-formed JSON value, else null.
 
-    Spark's parsers stop after the first value and overlook what follows. So the text is parsed as the
-    first element of a pair, whose second element, the text's own digest, it cannot contain.
+    Spark's parser stops after the first value and overlooks what follows. So the text is parsed as the first
+    element of a pair, whose second element, the text's own digest, it cannot contain.
     """
     digest = F.md5(text)
-    pair = _elements(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return F.array_position(pair, digest).eqNullSafe(2)
-
-
-def commits_text(body: Column) -> Column:
-    """The JSON text of a body's ``commits``, with a mark at the start of every string in it, keys included.
-
-    Asked for a string, Spark gives any JSON value as text. Only the mark tells the path "7" from the number 7.
-    """
-    return _member(F.regexp_replace(body, _JSON_STRING, f'"{_MARK}$1"'), "commits")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    intact = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "string") == digest)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", "variant")
 
 
-def modified_entries(commits: Column) -> Column:
-    """For each commit in a :func:`commits_text`, the entries of its ``modified`` list, or null without one."""
-    return F.transform(_elements(commits), lambda commit: _elements(_member(commit, "modified")))
+def payload_problem(document: Column) -> Column:
+    """The first reason why an event cannot be routed, or null if there is none."""
 
+    def all_paths(modified: Column) -> Column:
+        return F.forall(modified, lambda entry: F.schema_of_variant(entry) == "STRING")
 
-def payload_problem(body: Column, commits: Column, entries: Column) -> Column:
-    """The first reason why an event cannot be routed, or null if there is none."""
-    all_paths = F.forall(entries, lambda modified: F.forall(modified, lambda entry: entry.startswith(_MARK)))
     return (
-        F.when(~is_json(body), "bad_json")
-        .when(~body.rlike(r"\A\s*\{"), "not_object")
-        .when(commits.isNull() | ~commits.startswith("["), "no_commits")
-        .when(all_paths, None)
+        F.when(F.forall(modified_lists(document, "variant"), all_paths), None)
+        .when(document.isNull(), "bad_json")
+        .when(~F.schema_of_variant(document).startswith("OBJECT"), "not_object")
+        .when(F.try_variant_get(document, "$.commits", "array<variant>").isNull(), "no_commits")
         .otherwise("bad_commit")
     )
 
 
-def paths_of(entries: Column) -> Column:
-    """The :func:`modified_entries` of an event without a problem, as plain paths."""
-    return F.transform(entries, lambda modified: F.transform(modified, lambda entry: F.substr(entry, F.lit(2))))
-
-
-def _member(text: Column, key: str) -> Column:
-    return F.from_json(text, f"{_MARK}{key} string", _STRICT)[_MARK + key]
-
-
-def _elements(text: Column) -> Column:
-    return F.from_json(text, "array<string>", _STRICT)
+def modified_lists(document: Column, entry_type: str = "string") -> Column:
+    """Each commit's list of modified paths."""
+    return F.try_variant_get(document, "$.commits", f"array<struct<modified: array<{entry_type}>>>")["modified"]

@@ -28,13 +28,8 @@ def lowest_prices(prices: DataFrame) -> DataFrame:
     return stated.groupBy(*PRICE_KEY).agg(F.min("sell_price").alias("sell_price"))
 
 
-def join_prices(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``sell_price``: a row for every price of the same store, item and week, or one row with 0."""
-    priced = sales.join(prices.select(*PRICE_KEY, "sell_price"), list(PRICE_KEY), "left")
-    return priced.withColumn("sell_price", filled_price())
-
-
 def join_lowest_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add one ``sell_price`` to rows that have their calendar fields, reading only their weeks' prices."""
+    """Add the week's lowest ``sell_price``, or 0, to rows with calendar fields. Only their weeks are read."""
     weeks = [row.wm_yr_wk for row in sales.select("wm_yr_wk").dropna().distinct().collect()]
-    return join_prices(sales, lowest_prices(prices.where(F.col("wm_yr_wk").isin(weeks))))
+    lowest = lowest_prices(prices.where(F.col("wm_yr_wk").isin(weeks)))
+    return sales.join(lowest, list(PRICE_KEY), "left").withColumn("sell_price", filled_price())

@@ -12,6 +12,7 @@ from demandflow.operators.drift import QUANTILE_ACCURACY
 from demandflow.operators.groups import top
 from demandflow.operators.history import History
 from demandflow.schema import TRAIN, VALIDATION, lag_names
+from demandflow.session import broadcast_if_small, checkpoint
 
 HIERARCHY = ("state_id", "store_id", "cat_id", "dept_id")
 
@@ -112,18 +113,19 @@ def worst_series(predictions: DataFrame, k: int = 10) -> DataFrame:
 def head_to_head(predictions: DataFrame, runs: DataFrame) -> DataFrame:
     """Compare each two trials of a search on the held-out series and days that both of them scored.
 
-    Trials meet only on a cell that they share. A search with very many trials has them dealt into
-    buckets of rivals, so that the meetings on one cell are spread over as many join keys.
+    Trials meet only on a cell that they share. If very many share one, they are dealt into buckets of
+    rivals, so that their meetings are spread over as many join keys.
     """
-    sizes = runs.groupBy("search_id").agg(F.expr(f"int(ceil(count(*) / {RIVALS_PER_KEY})) AS n_buckets"))
-    cells = (
+    cell = ["search_id", "id", "date"]
+    errors = checkpoint(
         _held_out_errors(predictions)
         .dropna(subset=["id", "date"])
         .groupBy("run_name", "id", "date")
         .agg(F.max("error").alias("error"))
-        .join(runs.select("run_name", "search_id").join(sizes, "search_id"), "run_name")
+        .join(runs.select("run_name", "search_id"), "run_name")
     )
-    cell = ["search_id", "id", "date"]
+    sizes = errors.groupBy(*cell).agg(F.expr(f"int(ceil(count(*) / {RIVALS_PER_KEY})) AS n_buckets"))
+    cells = errors.join(broadcast_if_small(sizes.where("n_buckets > 1")), cell, "left").fillna(1, ["n_buckets"])
     first = cells.selectExpr(
         *cell, "run_name AS run_a", "error AS error_a", "explode(sequence(0, n_buckets - 1)) AS bucket"
     )

@@ -126,14 +126,14 @@ class History:
         back. Rows for the others lag onto their own day, so they need no neighbours and come from a join.
         """
         prices = self._in_weeks(prices).dropna(subset=_SHELF).select(*PRICE_KEY, filled_price().alias("sell_price"))
-        crowded = prices.groupBy(*_SHELF).count().where(F.col("count") > MAX_SHELF_PRICES)
+        crowded = checkpoint(prices.groupBy(*_SHELF).count().where(F.col("count") > MAX_SHELF_PRICES))
         surplus = None
         if not crowded.isEmpty():
             crowded = broadcast_if_small(crowded)
-            crowd = prices.join(crowded, _SHELF, "left_semi").withColumn("row_id", F.monotonically_increasing_id())
-            crowd = checkpoint(crowd)
-            kept = top(crowd, PRICE_KEY, ["sell_price", "row_id"], max(self.lags, default=1))
-            surplus = crowd.join(kept.select("row_id"), "row_id", "left_anti").drop("row_id")
+            crowd = prices.join(crowded, _SHELF, "left_semi").repartition(cores(prices.sparkSession))
+            crowd = checkpoint(crowd.withColumn("row_id", F.monotonically_increasing_id()))
+            kept = checkpoint(top(crowd, PRICE_KEY, ["sell_price", "row_id"], max(self.lags, default=1)))
+            surplus = crowd.join(broadcast_if_small(kept.select("row_id")), "row_id", "left_anti").drop("row_id")
             prices = prices.join(crowded, _SHELF, "left_anti").unionByName(kept.select(*prices.columns))
         return replace(self, shelves=checkpoint(_shelves(prices)), surplus=surplus, days_repeat=True)
 
@@ -207,13 +207,20 @@ class History:
         """
         cells = self._plain_cells() if self.shelves is None else self._priced_cells()
         # There is one row per day column, and per value that the history was divided by.
-        days = F.broadcast(self.days)
-        rows = cells.join(days, [*self.by, "position"])
-        if self.surplus is None:
-            return rows
-        further = never_broadcast(self.series).join(self.surplus, _SHELF).join(days, [*self.by, "wm_yr_wk"])
+        rows = cells.join(F.broadcast(self.days), [*self.by, "position"])
+        return rows if self.surplus is None else rows.union(self._surplus_rows().select(*rows.columns))
+
+    def _surplus_rows(self) -> DataFrame:
+        """The days of the crowded weeks go to the surplus prices, which stay spread over all tasks."""
         own_day = dict.fromkeys(["value", *lag_names(self.lags)], F.get("units", "position"))
-        return rows.union(further.withColumns({**own_day, "has_price_row": F.lit(True)}).select(*rows.columns))
+        crowded_days = (
+            never_broadcast(self.series)
+            .join(self.surplus.select(*PRICE_KEY).distinct(), _SHELF)
+            .join(F.broadcast(self.days), [*self.by, "wm_yr_wk"])
+            .withColumns({**own_day, "has_price_row": F.lit(True)})
+            .drop("units")
+        )
+        return self.surplus.join(broadcast_if_small(crowded_days), list(PRICE_KEY))
 
     def _plain_cells(self) -> DataFrame:
         cells = self.series.selectExpr("*", "posexplode_outer(units) AS (position, value)")

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.payloads import commits_text, modified_entries, paths_of, payload_problem
+from demandflow.functions.payloads import PARSER_OPTIONS, modified_lists, parse_document, payload_problem
+from demandflow.session import checkpoint, default_options, spread
 
 # The reply to a push: its status, and the text that precedes and separates the changed folders.
 REPLY_STATUS = 200
@@ -44,19 +45,24 @@ def parse_events(events: DataFrame) -> DataFrame:
     """Each event once. A sound one has ``commits``, its lists of modified paths.
 
     Any other has a ``problem`` and keeps its ``body``. Bodies are parsed first, so that only the paths
-    are shuffled to drop redeliveries.
+    are shuffled to drop redeliveries. A table is parsed right away; a stream must run with ``PARSER_OPTIONS``.
     """
-    text, sound = F.coalesce("body", F.lit("{}")), F.isnull("problem")
-    commits, entries = F.col("commits"), F.col("entries")
+    if events.isStreaming:
+        return _parsed(events)
+    with default_options(events.sparkSession, PARSER_OPTIONS):
+        return checkpoint(_parsed(spread(events)))
+
+
+def _parsed(events: DataFrame) -> DataFrame:
+    document, sound = F.col("document"), F.isnull("problem")
     return (
-        events.withColumn("commits", commits_text(text))
-        .withColumn("entries", modified_entries(commits))
-        .withColumn("problem", payload_problem(text, commits, entries))
+        events.withColumn("document", parse_document(F.coalesce("body", F.lit("{}"))))
+        .withColumn("problem", payload_problem(document))
         .select(
             "event_id",
             "received_at",
             "problem",
-            F.when(sound, paths_of(entries)).alias("commits"),
+            F.when(sound, modified_lists(document)).alias("commits"),
             F.when(~sound, F.col("body")).alias("body"),
         )
         .dropDuplicates(["event_id"])

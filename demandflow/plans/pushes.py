@@ -11,7 +11,6 @@ from demandflow.operators.pushes import (
     path_targets,
     replies,
 )
-from demandflow.session import checkpoint
 from demandflow.sources.tables import Log
 
 
@@ -23,7 +22,7 @@ def _record(rows: DataFrame, path: str) -> DataFrame:
 
 def screen_events(events: DataFrame, output: str) -> DataFrame:
     """Parse the events, add the invalid ones to ``<output>/quarantine``, and return all of them parsed."""
-    parsed = checkpoint(parse_events(events))
+    parsed = parse_events(events)
     _record(invalid_events(parsed), f"{output}/quarantine")
     return parsed
 

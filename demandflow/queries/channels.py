@@ -7,7 +7,7 @@ from demandflow.operators import drift
 from demandflow.plans.features import collapse_channels
 from demandflow.plans.training import set_aside
 from demandflow.schema import TRAIN
-from demandflow.session import new_folder
+from demandflow.session import new_folder, spread
 from demandflow.sources.channels import parse_lines, parse_requests
 from demandflow.sources.inputs import read_table
 
@@ -18,7 +18,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_channel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel line as a label and 17 features, or with the problem for which it is set aside."""
-    parsed = parse_lines(_lines(spark, data_dir))
+    parsed = parse_lines(spread(_lines(spark, data_dir)))
     set_aside(parsed, new_folder(spark, "scan"))
     return parsed.select("line_id", "channel", "problem", "label", "features")
 
@@ -35,11 +35,11 @@ def channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated deciles of the label and of each feature, in both channels."""
-    return drift.field_deciles(parse_lines(_lines(spark, data_dir)))
+    return drift.field_deciles(parse_lines(spread(_lines(spark, data_dir))))
 
 
 def serving_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature in the scoring requests beside the same feature in the training channel."""
-    trained = parse_lines(_lines(spark, data_dir).where(F.col("channel") == TRAIN))
+    trained = parse_lines(spread(_lines(spark, data_dir).where(F.col("channel") == TRAIN)))
     served = parse_requests(read_table(spark, data_dir, "score_requests"))
     return drift.feature_skew(trained, served)

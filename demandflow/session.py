@@ -83,9 +83,9 @@ def leaves_cores_idle(table: DataFrame) -> bool:
     return table.select().rdd.getNumPartitions() < cores(table.sparkSession)
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """A stored table, dealt out over all cores if it is too small to occupy them as it is."""
-    return table.repartition(cores(table.sparkSession)) if leaves_cores_idle(table) else table
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``df`` dealt out over all cores, if it, or the stored table that it comes from, would leave some idle."""
+    return df.repartition(cores(df.sparkSession)) if leaves_cores_idle(source or df) else df
 
 
 @contextmanager

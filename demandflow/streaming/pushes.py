@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandflow.functions.payloads import PARSER_OPTIONS
 from demandflow.operators.pushes import ROUTING, Routing, invalid_events, parse_events, path_targets
 from demandflow.sources.tables import Log
 from demandflow.streaming.runner import StreamJob
@@ -13,6 +14,7 @@ class PushRouting(StreamJob):
     """Routes each push event to its build targets once, however late it or its redelivery comes."""
 
     schema = "event_id bigint, received_at timestamp, body string"
+    options = PARSER_OPTIONS
 
     def __init__(self, spark: SparkSession, output: str, routing: Routing = ROUTING) -> None:
         super().__init__(spark, output)

@@ -2,11 +2,13 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from demandflow.session import checkpoint, cores, default_options, new_folder
+from demandflow.session import cores, default_options, new_folder
+from demandflow.sources.files import ScratchFolder
 from demandflow.sources.tables import Log, PartitionedTable
 
 # No row is ever too late, so state is never dropped. It is therefore kept on disk, not on the heap.
@@ -24,6 +26,7 @@ class StreamJob(ABC):
     schema: str
     table: Log | PartitionedTable
     output_mode = "append"
+    options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
@@ -44,12 +47,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else until the job has caught up."""
-        writer = self.prepare(stream).writeStream.foreachBatch(self._handle_once).outputMode(self.output_mode)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        options = dict(_STATE_OPTIONS)
+        options = {**_STATE_OPTIONS, **self.options}
         if self.spark.sparkContext.master.startswith("local"):
             options["spark.sql.shuffle.partitions"] = str(cores(self.spark))
         with default_options(self.spark, options):
+            writer = self.prepare(stream).writeStream.foreachBatch(self._handle_staged).outputMode(self.output_mode)
+            writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
             return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
     def catch_up(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -64,6 +67,15 @@ class StreamJob(ABC):
         n_files = self.spark.read.format("binaryFile").load(folder).count()
         return self.catch_up(folder, math.ceil(n_files / n_batches))
 
-    def _handle_once(self, batch: DataFrame, batch_no: int) -> None:
-        """A batch is used several times, but must be computed only once, and in full, for its state to be saved."""
-        self.handle(checkpoint(batch), batch_no)
+    def _handle_staged(self, batch: DataFrame, batch_no: int) -> None:
+        """Compute the batch once, which saves its state, and hand it over as a table of the job's own session.
+
+        The session of a stateful stream has adaptive execution switched off, so its joins could not split
+        a hot key.
+        """
+        folder = ScratchFolder(self.spark, "batch")
+        try:
+            batch.write.parquet(folder.path)
+            self.handle(self.spark.read.schema(batch.schema).parquet(folder.path), batch_no)
+        finally:
+            folder.remove()

@@ -111,7 +111,7 @@ def test_the_stream_routes_each_event_once_across_a_restart(spark, output, stopp
     deliver(events_of(spark, [(900_000, PUSH), (2, "{")]), f"{output}/feed")
     with stopped_at("routes"):
         PushRouting(spark, output).catch_up(f"{output}/feed")
-    deliver(events_of(spark, [(900_000, PUSH), (2, "{"), (1, PUSH)]), f"{output}/feed")
+    deliver(events_of(spark, [(900_000, PUSH), (2, "{"), (1, '{"commits":0,' + PUSH[1:])]), f"{output}/feed")
     job = PushRouting(spark, output)
     routes = job.catch_up(f"{output}/feed")
     assert rows_of(routes.groupBy("event_id").count()) == [(1, len(FOLDERS)), (900_000, len(FOLDERS))]
