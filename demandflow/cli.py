@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from demandflow.boosting.settings import MAX_TRIALS, Settings
 from demandflow.functions.metrics import APPROVAL_THRESHOLD
 from demandflow.operators.pushes import ROUTING, Routing
+from demandflow.plans.examples import load_examples
 from demandflow.plans.features import export_training_data
+from demandflow.plans.ingest import register_raw_sources
 from demandflow.plans.promotion import Registry
 from demandflow.plans.pushes import dispatch_events
 from demandflow.plans.retrain import RetrainConfig, retrain
 from demandflow.plans.scoring import Endpoint, score_requests
-from demandflow.plans.training import OWNER, SearchPlan, load_examples, search
+from demandflow.plans.training import OWNER, SearchPlan, search
 from demandflow.queries import channels, errors, features, feed, models, pushes, raw, searches
 from demandflow.schema import HISTORY_DAYS, SEED
 from demandflow.session import build_session
@@ -44,6 +46,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build features and write the train and validation folders."""
     if args.data:
         register_sources(spark, args.database, args.data)
+    elif args.raw:
+        catalog = Catalog(RawFolder(spark, args.raw), f"{args.output}/catalog", args.database, args.exclude)
+        catalog.crawl()
+        register_raw_sources(catalog, args.output, SourceNames(*args.tables), args.days)
     export = export_training_data(spark, args.job_name, args.database, args.output, args.seed, args.files, args.days)
     return export.read_lines().groupBy("folder").count()
 
@@ -111,6 +117,7 @@ _ARGUMENTS = {
     "output": {"help": "folder for the job's tables"},
     "--output": {"help": "new folder to write the whole result to, as Parquet"},
     "--data": {"help": "data folder whose sales, calendar and prices are first registered in the database"},
+    "--raw": {"help": "folder of raw CSV files that is first crawled and registered in the database"},
     "--database": {"default": "demand", "help": "name of the catalog database"},
     "--tables": {"nargs": 3, "default": SOURCE_NAMES, "metavar": ("SALES", "CALENDAR", "PRICES")},
     "--exclude": {"nargs": "*", "default": EXCLUSIONS, "help": "glob patterns of the files to skip"},
@@ -130,7 +137,7 @@ _ARGUMENTS = {
 _SEARCH_OPTIONS = "--owner --trials --spread --trees --seed"
 _COMMANDS: dict[str, tuple[Command, str]] = {
     "crawl": (_crawl, "raw output --database --exclude"),
-    "export": (_export, "output --data --database --job-name --seed --files --days"),
+    "export": (_export, "output --database --data --raw --tables --exclude --job-name --seed --files --days"),
     "search": (_search, f"export output {_SEARCH_OPTIONS}"),
     "promote": (_promote, "models --registry --threshold"),
     "score": (_score, "models run requests output --registry"),

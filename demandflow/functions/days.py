@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.text import matches
 
-# There are 9,999 valid labels, which bounds every list of days and the length of every series.
+# The number of valid labels bounds every list of days and the length of every series.
 DAY_LABEL = "d_[1-9][0-9]{0,3}"
+N_DAY_LABELS = 9_999
 
 _DAYS_PER_BLOCK = 128
 _MICROS_PER_SECOND = 1_000_000

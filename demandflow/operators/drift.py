@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.days import utc_date
 from demandflow.operators.arrivals import winners, with_history_flag
+from demandflow.operators.calendar import join_calendar
 from demandflow.operators.encoding import fit_dictionaries, weighted_labels
-from demandflow.operators.enrich import join_calendar
 from demandflow.operators.history import History
+from demandflow.placement import for_skewed_join
 from demandflow.schema import CATEGORICALS, FEATURES, SERIES_COLUMNS, TRAIN, VALIDATION
 from demandflow.session import checkpoint
 
@@ -63,7 +64,7 @@ def channel_overlap(lines: DataFrame) -> DataFrame:
         lines.where(F.col("channel") == VALIDATION)
         .groupBy("file_name", "line")
         .agg(F.count("*").alias("copies"))
-        .join(trained, "line", "left")
+        .join(for_skewed_join(trained), "line", "left")
         .groupBy("file_name")
         .agg(
             F.expr("sum(copies) AS n_lines"),

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.text import array_literal, quoted
 from demandflow.operators.groups import with_position
+from demandflow.placement import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
 from demandflow.schema import code_names
-from demandflow.session import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, checkpoint
+from demandflow.session import checkpoint
 
 # A dictionary with at most this many labels is searched in place, without a join.
 MAX_INLINE_LABELS = 64

@@ -11,8 +11,9 @@ from demandflow.functions.metrics import APPROVAL_THRESHOLD, absolute_error, app
 from demandflow.operators.drift import QUANTILE_ACCURACY
 from demandflow.operators.groups import top
 from demandflow.operators.history import History
+from demandflow.placement import broadcast_if_small
 from demandflow.schema import TRAIN, VALIDATION, lag_names
-from demandflow.session import broadcast_if_small, checkpoint
+from demandflow.session import checkpoint
 
 HIERARCHY = ("state_id", "store_id", "cat_id", "dept_id")
 

@@ -9,59 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.days import day_columns, day_of, is_day_label
+from demandflow.functions.days import day_columns
 from demandflow.functions.text import array_literal
+from demandflow.operators.calendar import Span, calendar_index, in_date_order, join_calendar, week_spans
 from demandflow.operators.encoding import Encoder, weighted_labels
-from demandflow.operators.enrich import filled_price, join_calendar, lowest_prices
-from demandflow.operators.groups import top
+from demandflow.operators.prices import Shelves, explode_priced_days
 from demandflow.operators.reshape import pack_series
-from demandflow.schema import DAY_LABELS, LAGS, PRICE_KEY, SERIES_COLUMNS, SERIES_LABELS, lag_names
-from demandflow.session import broadcast_if_small, checkpoint, cores, leaves_cores_idle, never_broadcast, spread
-
-# The most price rows of one store and item, a shelf, that are gathered into one array.
-MAX_SHELF_PRICES = 10_000
-
-_SHELF = ["store_id", "item_id"]
-_N_DAY_LABELS = 9_999
-
-
-def calendar_index(calendar: DataFrame) -> dict[str, Row]:
-    """The date and week of each day label; raises if the calendar holds a label twice."""
-    days = calendar.where(is_day_label(F.col("d"))).select("d", "date", "wm_yr_wk")
-    # With more rows than there are labels, some label is certain to repeat.
-    rows = days.take(_N_DAY_LABELS + 1)
-    index = {row.d: row for row in rows}
-    if len(index) < len(rows):
-        raise ValueError("The calendar has more than one row for a day")
-    return index
-
-
-def in_date_order(days: Sequence[str], index: dict[str, Row]) -> list[str]:
-    """Day labels by date, then by day number. Days that the calendar lacks come first."""
-    dates = {day: index[day].date for day in days if day in index}
-    return sorted(days, key=lambda day: (dates.get(day) or date.min, day_of(day)))
-
-
-def week_spans(weeks: Sequence[int | None]) -> list[tuple[int | None, int, int]]:
-    """The week, first position and last position of each stretch of consecutive days in one week."""
-    stretches = (list(positions) for _, positions in groupby(range(len(weeks)), key=weeks.__getitem__))
-    return [(weeks[positions[0]], positions[0], positions[-1]) for positions in stretches]
-
-
-def _shelves(prices: DataFrame) -> DataFrame:
-    offers = "collect_list(struct(bigint(wm_yr_wk) AS week, double(sell_price) AS price)) AS offers"
-    return prices.groupBy(*_SHELF).agg(F.expr(offers))
-
-
-def _days(names: Sequence[str], calendar: DataFrame) -> DataFrame:
-    positions = F.posexplode(array_literal(names, "string")).alias("position", "variable")
-    return join_calendar(calendar.sparkSession.range(0, 1, 1, 1).select(positions), calendar)
+from demandflow.placement import broadcast_if_small, for_skewed_join, leaves_cores_idle, never_broadcast, spread
+from demandflow.schema import DAY_LABELS, LAGS, PRICE_KEY, SERIES_COLUMNS, SERIES_LABELS, SHELF_KEY, lag_names
+from demandflow.session import checkpoint, cores
 
 
 @dataclass(frozen=True)
@@ -71,41 +31,30 @@ class History:
     Attributes:
         series: One row per series: its id and labels, and ``units``, an array with a cell per day.
         days: One row per day column: its ``position`` in ``units`` and its calendar fields.
-        weeks: The week of each position.
+        spans: The weeks of those positions.
         lags: The offsets of the lag columns.
         is_small: Whether a join would leave the series in too few partitions for the rows they become.
         by: Columns of both ``series`` and ``days`` that divide the history into separate ones.
-        shelves: One row per store and item, with its price ``offers`` of all weeks in a bounded array.
-        surplus: The price rows that did not fit into those arrays.
-        days_repeat: Whether a day can have several prices, and so several rows.
+        shelves: The prices, once they have been added.
     """
 
     series: DataFrame
     days: DataFrame
-    weeks: Sequence[int | None]
+    spans: Sequence[Span]
     lags: Sequence[int] = ()
     is_small: bool = False
     by: Sequence[str] = ()
-    shelves: DataFrame | None = None
-    surplus: DataFrame | None = None
-    days_repeat: bool = False
+    shelves: Shelves | None = None
 
     @classmethod
-    def of(
-        cls, sales: DataFrame, calendar: DataFrame, lags: Sequence[int] = LAGS, by_date: bool = True
-    ) -> History:
+    def of(cls, sales: DataFrame, calendar: DataFrame, lags: Sequence[int] = LAGS, by_date: bool = True) -> History:
         """The history in a wide sales table. Lags count rows in date order, or else in day number order."""
         if any(offset < 1 for offset in lags):
             raise ValueError(f"Lag offsets must be positive, not {list(lags)}")
         index = calendar_index(calendar)
         names = in_date_order(day_columns(sales), index if by_date else {})
-        return cls(
-            series=pack_series(sales, names),
-            days=_days(names, calendar),
-            weeks=[index[name].wm_yr_wk if name in index else None for name in names],
-            lags=lags,
-            is_small=leaves_cores_idle(sales),
-        )
+        series = pack_series(sales, names)
+        return cls(series, _days(names, calendar), week_spans(names, index), lags, leaves_cores_idle(sales))
 
     @classmethod
     def of_labels(cls, sales: DataFrame, calendar: DataFrame) -> History:
@@ -113,35 +62,19 @@ class History:
         names = day_columns(sales)
         series = checkpoint(spread(sales.select(*SERIES_COLUMNS)))
         blank = F.expr(f"array_repeat(bigint(NULL), {len(names)})")
-        return cls(series.withColumn("units", blank), _days(names, calendar), weeks=[None] * len(names))
+        return cls(series.withColumn("units", blank), _days(names, calendar), week_spans(names, {}))
 
     def with_lowest_price(self, prices: DataFrame) -> History:
         """Give each day its week's lowest price, so that repeated prices never multiply sales."""
-        return replace(self, shelves=_shelves(lowest_prices(self._in_weeks(prices))))
+        return replace(self, shelves=Shelves.of_lowest(prices, self.spans))
 
     def with_every_price(self, prices: DataFrame) -> History:
-        """Give each day one row per price of its week, from the lowest up, as a left join would.
-
-        A shelf with too many prices for one row keeps, per week, only as many as the longest lag reaches
-        back. Rows for the others lag onto their own day, so they need no neighbours and come from a join.
-        """
-        prices = self._in_weeks(prices).dropna(subset=_SHELF).select(*PRICE_KEY, filled_price().alias("sell_price"))
-        crowded = checkpoint(prices.groupBy(*_SHELF).count().where(F.col("count") > MAX_SHELF_PRICES))
-        surplus = None
-        if not crowded.isEmpty():
-            crowded = broadcast_if_small(crowded)
-            crowd = prices.join(crowded, _SHELF, "left_semi").repartition(cores(prices.sparkSession))
-            crowd = checkpoint(crowd.withColumn("row_id", F.monotonically_increasing_id()))
-            kept = checkpoint(top(crowd, PRICE_KEY, ["sell_price", "row_id"], max(self.lags, default=1)))
-            surplus = crowd.join(broadcast_if_small(kept.select("row_id")), "row_id", "left_anti").drop("row_id")
-            prices = prices.join(crowded, _SHELF, "left_anti").unionByName(kept.select(*prices.columns))
-        return replace(self, shelves=checkpoint(_shelves(prices)), surplus=surplus, days_repeat=True)
-
-    def _in_weeks(self, prices: DataFrame) -> DataFrame:
-        return prices.where(f"wm_yr_wk IN ({', '.join(map(str, self._known_weeks())) or 'NULL'})")
+        """Give each day one row per price of its week, from the lowest up, as a left join would."""
+        return replace(self, shelves=Shelves.of_all(prices, self.spans, keep=max(self.lags, default=1)))
 
-    def _known_weeks(self) -> list[int]:
-        return sorted({week for week in self.weeks if week is not None})
+    def without_prices(self) -> History:
+        """The history with one row per series and day, and no price."""
+        return replace(self, shelves=None)
 
     def divided(self, name: str, values: Sequence[str], of_series: Column | None = None) -> History:
         """One history for each of ``values``, told apart by a new column, each with labels of its own.
@@ -153,10 +86,6 @@ class History:
         series = series.where(F.col(name).isin(*values))
         return replace(self, series=series, days=self.days.withColumn(name, each), by=[*self.by, name])
 
-    def without_prices(self) -> History:
-        """The history with one row per series and day, and no price."""
-        return replace(self, shelves=None, surplus=None, days_repeat=False)
-
     def checkpointed(self) -> History:
         """The same history with the wide table read once, for jobs that pass over it several times."""
         return replace(self, series=checkpoint(self.series))
@@ -168,59 +97,42 @@ class History:
         return replace(self, series=series, days=days)
 
     def labels(self) -> DataFrame:
-        """The weighted labels of all rows, for fitting dictionaries. No day column is read for this."""
-        n_series = self.series.select(F.count("*")).scalar()
-        labels = weighted_labels(self.series, SERIES_LABELS, F.lit(len(self.weeks)))
-        labels = labels.unionByName(weighted_labels(self.days, DAY_LABELS, n_series))
-        if not self.days_repeat:
+        """The weighted labels of all rows, for fitting dictionaries. The rows are counted without being made."""
+        if self.by:
+            return self.labels_where(F.lit(True))
+        n_days, n_series = F.lit(self.spans[-1].last + 1), self.series.select(F.count("*")).scalar()
+        labels = weighted_labels(self.series, SERIES_LABELS, n_days)
+        labels = labels.union(weighted_labels(self.days, DAY_LABELS, n_series))
+        if not self._has_repeats:
             return labels
-        repeated = self.series.join(self._further_prices(), _SHELF).join(F.broadcast(self.days), "wm_yr_wk")
-        return labels.unionByName(weighted_labels(repeated, SERIES_LABELS + DAY_LABELS, F.col("count")))
-
-    def _further_prices(self) -> DataFrame:
-        """Counts, by price key, of the prices after a week's first. Each one repeats that week's rows."""
-        further = (
-            self.shelves.where("size(offers) > size(array_distinct(offers.week))")
-            .selectExpr(*_SHELF, "explode(offers.week) AS wm_yr_wk")
-            .groupBy(*PRICE_KEY)
-            .agg(F.expr("count(*) - 1 AS count"))
-            .where("count > 0")
-        )
-        return further if self.surplus is None else further.union(self.surplus.groupBy(*PRICE_KEY).count())
+        repeated = self.series.join(self.shelves.repeats(), list(SHELF_KEY)).join(F.broadcast(self.days), "wm_yr_wk")
+        return labels.union(weighted_labels(repeated, SERIES_LABELS + DAY_LABELS, F.col("count")))
 
     def labels_where(self, condition: Column) -> DataFrame:
         """The weighted labels of the rows that meet ``condition``, which must not look at the price."""
         per_series, per_day = [*self.by, *SERIES_LABELS], [*self.by, "position"]
-        rows = (self if self.days_repeat else self.without_prices()).rows()
+        rows = (self if self._has_repeats else self.without_prices()).rows()
         grouped = rows.where(condition).groupingSets([per_series, per_day], *per_series, "position")
         counts = checkpoint(grouped.agg(F.count("*").alias("n")))
-        series = counts.where("position IS NULL")
-        days = counts.select(*per_day, "n").join(self.days, per_day)
-        return weighted_labels(series, SERIES_LABELS, F.col("n"), self.by).unionByName(
-            weighted_labels(days, DAY_LABELS, F.col("n"), self.by)
-        )
+        series, days = counts.where("position IS NULL"), counts.select(*per_day, "n").join(self.days, per_day)
+        labels = weighted_labels(series, SERIES_LABELS, F.col("n"), self.by)
+        return labels.union(weighted_labels(days, DAY_LABELS, F.col("n"), self.by))
 
     def rows(self) -> DataFrame:
         """The long rows: all columns of the series and of the day, ``value``, and the lags.
 
         With prices there are also ``sell_price``, 0 if there is none, and ``has_price_row``.
         """
-        cells = self._plain_cells() if self.shelves is None else self._priced_cells()
+        cells = self._priced_cells() if self.shelves else self._plain_cells()
         # There is one row per day column, and per value that the history was divided by.
         rows = cells.join(F.broadcast(self.days), [*self.by, "position"])
-        return rows if self.surplus is None else rows.union(self._surplus_rows().select(*rows.columns))
+        if self.shelves and self.shelves.surplus is not None:
+            return rows.union(self._surplus_rows(self.shelves.surplus).select(*rows.columns))
+        return rows
 
-    def _surplus_rows(self) -> DataFrame:
-        """The days of the crowded weeks go to the surplus prices, which stay spread over all tasks."""
-        own_day = dict.fromkeys(["value", *lag_names(self.lags)], F.get("units", "position"))
-        crowded_days = (
-            never_broadcast(self.series)
-            .join(self.surplus.select(*PRICE_KEY).distinct(), _SHELF)
-            .join(F.broadcast(self.days), [*self.by, "wm_yr_wk"])
-            .withColumns({**own_day, "has_price_row": F.lit(True)})
-            .drop("units")
-        )
-        return self.surplus.join(broadcast_if_small(crowded_days), list(PRICE_KEY))
+    @property
+    def _has_repeats(self) -> bool:
+        return self.shelves is not None and self.shelves.has_repeats
 
     def _plain_cells(self) -> DataFrame:
         cells = self.series.selectExpr("*", "posexplode_outer(units) AS (position, value)")
@@ -228,44 +140,27 @@ class History:
         return cells.selectExpr("* EXCEPT (units)", *lags)
 
     def _priced_cells(self) -> DataFrame:
-        series = self.series.join(never_broadcast(self.shelves), _SHELF, "left")
+        series = self.series.join(never_broadcast(for_skewed_join(self.shelves.offers)), list(SHELF_KEY), "left")
         if self.is_small:
             series = series.repartition(cores(series.sparkSession), "id")
-        # Slot 0 is for the days without a week: a null week sorts first and has no price.
-        slots = {week: slot for slot, week in enumerate([None, *self._known_weeks()])}
-        spans = ({"slot": slots[week], "first": first, "last": last} for week, first, last in week_spans(self.weeks))
-        series = series.withColumns(
-            {
-                "offers": F.expr("coalesce(offers, array())"),
-                "weeks": array_literal(slots, "bigint"),
-                "spans": array_literal(spans, "struct<slot: int, first: bigint, last: bigint>"),
-            }
-        )
-        for step in _FROM_OFFERS_TO_CELLS:
-            series = series.selectExpr("*", step)
-        return (
-            series.selectExpr("*", "posexplode_outer(cells) AS (row_no, cell)")
-            .selectExpr("*", "int(cell >> 32) AS position", "get(listed, int(cell & 4294967295)).price AS price")
-            .selectExpr(
-                *(column for column in self.series.columns if column != "units"),
-                "position",
-                "get(units, position) AS value",
-                "coalesce(price, 0D) AS sell_price",
-                "price IS NOT NULL AS has_price_row",
-                *(f"get(units, int(get(cells, row_no - {offset}) >> 32)) AS lag_{offset}" for offset in self.lags),
-            )
+        return explode_priced_days(series, self.spans, self.lags)
+
+    def _surplus_rows(self, surplus: DataFrame) -> DataFrame:
+        """A surplus price follows as many others of its day as lags reach back, so its lags are that day's value.
+
+        Its row needs no neighbours, and the surplus can stay spread over all tasks.
+        """
+        own_day = dict.fromkeys(["value", *lag_names(self.lags)], F.get("units", "position"))
+        crowded_days = (
+            never_broadcast(self.series)
+            .join(surplus.select(*PRICE_KEY).distinct(), list(SHELF_KEY))
+            .join(F.broadcast(self.days), [*self.by, "wm_yr_wk"])
+            .withColumns({**own_day, "has_price_row": F.lit(True)})
+            .drop("units")
         )
+        return surplus.join(broadcast_if_small(crowded_days), list(PRICE_KEY))
 
 
-_FROM_OFFERS_TO_CELLS = (
-    # A series' price offers in order. Every week gets at least one, if need be with a null price.
-    """sort_array(concat(offers, transform(
-        array_except(weeks, offers.week), week -> named_struct('week', week, 'price', double(NULL))))) AS listed""",
-    # Where each week's offers begin in that list, and where the last ones end.
-    """filter(sequence(0, size(listed)),
-        i -> i IN (0, size(listed)) OR get(listed, i).week IS DISTINCT FROM get(listed, i - 1).week) AS starts""",
-    # The series' rows in order, each as one number: its day's position in the upper half, its offer in the lower.
-    """flatten(transform(spans, span -> sort_array(flatten(transform(
-        sequence(starts[span.slot], starts[span.slot + 1] - 1),
-        offer -> sequence((span.first << 32) + offer, (span.last << 32) + offer, 1L << 32)))))) AS cells""",
-)
+def _days(names: Sequence[str], calendar: DataFrame) -> DataFrame:
+    positions = F.posexplode(array_literal(names, "string")).alias("position", "variable")
+    return join_calendar(calendar.sparkSession.range(1, numPartitions=1).select(positions), calendar)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.functions.payloads import PARSER_OPTIONS, modified_lists, parse_document, payload_problem
-from demandflow.session import checkpoint, default_options, spread
+from demandflow.placement import spread
+from demandflow.session import checkpoint, default_options
 
 # The reply to a push: its status, and the text that precedes and separates the changed folders.
 REPLY_STATUS = 200

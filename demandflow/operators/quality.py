@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.days import day_columns
 from demandflow.functions.text import array_literal
-from demandflow.operators.history import calendar_index, week_spans
+from demandflow.operators.calendar import calendar_index, week_spans
+from demandflow.operators.prices import stated_prices
 from demandflow.operators.reshape import melt, pack_series
-from demandflow.schema import PRICE_KEY, SERIES_LABELS
-from demandflow.session import never_broadcast
+from demandflow.placement import for_skewed_join, never_broadcast
+from demandflow.schema import PRICE_KEY, SERIES_LABELS, SHELF_KEY
 from demandflow.sources.inputs import Sources
 
-_SHELF = ["store_id", "item_id"]
-
 
 def _checks(df: DataFrame, **n_faults: str) -> DataFrame:
     totals = df.selectExpr(*(f"bigint(coalesce({total}, 0)) AS {name}" for name, total in n_faults.items()))
@@ -27,7 +26,7 @@ def count_faults(sources: Sources) -> DataFrame:
     sales, calendar, prices = sources
     days = day_columns(sales)
     unlabelled = " OR ".join(f"{label} IS NULL" for label in SERIES_LABELS)
-    shelves = sales.select(*_SHELF).dropna().groupBy(*_SHELF).agg(F.count("*").alias("n_series"))
+    shelves = sales.select(*SHELF_KEY).dropna().groupBy(*SHELF_KEY).agg(F.count("*").alias("n_series"))
     price_keys = (
         prices.withColumn("usable", F.expr("if(sell_price > 0 AND NOT isnan(sell_price), sell_price, NULL)"))
         .groupBy(*PRICE_KEY)
@@ -37,7 +36,7 @@ def count_faults(sources: Sources) -> DataFrame:
             F.expr("min(usable) < max(usable) AS conflicting"),
         )
         .withColumn("complete", F.expr(" AND ".join(f"{column} IS NOT NULL" for column in PRICE_KEY)))
-        .join(shelves, _SHELF, "left")
+        .join(for_skewed_join(shelves), list(SHELF_KEY), "left")
     )
     reports = [
         _checks(sales, series_label_null=f"count_if({unlabelled})"),
@@ -66,18 +65,18 @@ def price_gaps(sources: Sources) -> DataFrame:
     that follows no other, and closes at one that precedes no other, so no row per day is needed.
     """
     sales, calendar, prices = sources
-    days, index = day_columns(sales), calendar_index(calendar)
-    weeks, firsts, lasts = zip(*week_spans([index[day].wm_yr_wk if day in index else None for day in days]))
+    days = day_columns(sales)
+    weeks, firsts, lasts = zip(*week_spans(days, calendar_index(calendar)))
     span_weeks = pa.table({"span": pa.array(range(len(weeks)), pa.int32()), "wm_yr_wk": pa.array(weeks, pa.int64())})
     priced = (
-        prices.dropna(subset=[*PRICE_KEY, "sell_price"])
+        stated_prices(prices)
         .join(F.broadcast(sales.sparkSession.createDataFrame(span_weeks)), "wm_yr_wk")
-        .groupBy(*_SHELF)
+        .groupBy(*SHELF_KEY)
         .agg(F.collect_set("span").alias("priced"))
     )
     gaps = (
         pack_series(sales, days)
-        .join(never_broadcast(priced), _SHELF, "left")
+        .join(never_broadcast(for_skewed_join(priced)), list(SHELF_KEY), "left")
         .withColumn("unpriced", F.expr(f"array_except(sequence(0, {len(weeks) - 1}), coalesce(priced, array()))"))
         .selectExpr(
             "id",

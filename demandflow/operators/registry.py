@@ -10,6 +10,7 @@ from demandflow.functions.metrics import APPROVAL_THRESHOLD, APPROVED, OBJECTIVE
 from demandflow.functions.naming import COMPLETED, ENDPOINT, MODEL_GROUP, MODEL_PATH
 from demandflow.operators.groups import with_position, with_preceding
 from demandflow.operators.searches import leading_runs
+from demandflow.placement import for_skewed_join
 
 REGISTRY_SCHEMA = "model_group string, version bigint, package_id bigint, run_name string, approval string"
 
@@ -46,7 +47,7 @@ def new_entries(registry: DataFrame, offered: DataFrame) -> DataFrame:
     last_versions = registry.groupBy("model_group").agg(F.max("version").alias("last_version"))
     return (
         with_position(unregistered, "position", ["model_group"], ["search_id"])
-        .join(last_versions, "model_group", "left")
+        .join(for_skewed_join(last_versions), "model_group", "left")
         .selectExpr(
             "model_group",
             "coalesce(last_version, 0) + position AS version",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.days import day_columns
 from demandflow.functions.text import array_literal, quoted
+from demandflow.placement import leaves_cores_idle
 from demandflow.schema import SERIES_COLUMNS
-from demandflow.session import checkpoint, cores, leaves_cores_idle
+from demandflow.session import checkpoint, cores
 
 # Fewer columns than this do not repay a scan of their own.
 MIN_STRIPE_COLUMNS = 200

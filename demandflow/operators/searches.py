@@ -15,6 +15,7 @@ from demandflow.functions.metrics import (
 )
 from demandflow.functions.naming import COMPLETED, IN_PROGRESS, MODEL_PATH, SEARCH_NAME
 from demandflow.operators.groups import top, with_position, with_preceding
+from demandflow.placement import for_skewed_join
 from demandflow.session import checkpoint
 
 
@@ -106,7 +107,8 @@ def launch_records(runs: DataFrame) -> DataFrame:
         )
     )
     clashes = names.groupBy("search_name").agg(F.expr("count(*) > 1 AS name_clash"))
-    return runs.join(names.join(clashes, "search_name"), "search_id").select(
+    launches = names.join(for_skewed_join(clashes), "search_name")
+    return runs.join(for_skewed_join(launches), "search_id").select(
         "run_name",
         "search_id",
         "search_name",

@@ -1,7 +1,4 @@
-"""The training jobs: fit, validate and store models, and search their settings.
-
-They take ``examples``: a ``channel``, a sampling ``key``, a ``label`` and an array of ``features``.
-"""
+"""The training jobs: fit, validate and store models, and search their settings."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -19,10 +16,7 @@ from demandflow.functions.metrics import OBJECTIVE, TRAIN_MAE, VALIDATION_MAE, m
 from demandflow.functions.naming import COMPLETED, SEARCH_NAME
 from demandflow.operators.diagnostics import held_out_errors
 from demandflow.schema import TRAIN, VALIDATION
-from demandflow.session import checkpoint, spread
-from demandflow.sources.channels import parse_lines
 from demandflow.sources.models import ModelStore
-from demandflow.sources.tables import Snapshot
 
 OWNER = "retail"
 
@@ -58,19 +52,6 @@ class SearchPlan:
             raise ValueError(f"Invalid {self}: n_spread must be from 1 to n_trials, and n_parallel at least 1")
 
 
-def set_aside(parsed: DataFrame, output: str) -> None:
-    """Write the channel lines that have a problem, with their text and file, to ``<output>/unusable_lines``."""
-    unusable = parsed.where("problem IS NOT NULL").select("line_id", "channel", "file_name", "line", "problem")
-    Snapshot(parsed.sparkSession, f"{output}/unusable_lines").write(unusable)
-
-
-def load_examples(lines: DataFrame, output: str) -> DataFrame:
-    """Parse channel lines once, set the unusable ones aside, and return the rest as examples."""
-    parsed = checkpoint(parse_lines(spread(lines)).withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
-    set_aside(parsed, output)
-    return parsed.where("problem IS NULL").selectExpr("line_id", "channel", "line_id AS key", "label", "features")
-
-
 def train(
     examples: DataFrame,
     settings: Mapping[str, Settings],

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.operators import drift
+from demandflow.placement import spread
+from demandflow.plans.examples import scan_channels
 from demandflow.plans.features import collapse_channels
-from demandflow.plans.training import set_aside
 from demandflow.schema import TRAIN
-from demandflow.session import new_folder, spread
+from demandflow.session import new_folder
 from demandflow.sources.channels import parse_lines, parse_requests
 from demandflow.sources.inputs import read_table
 
@@ -18,9 +19,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_channel_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel line as a label and 17 features, or with the problem for which it is set aside."""
-    parsed = parse_lines(spread(_lines(spark, data_dir)))
-    set_aside(parsed, new_folder(spark, "scan"))
-    return parsed.select("line_id", "channel", "problem", "label", "features")
+    return scan_channels(_lines(spark, data_dir), new_folder(spark, "scan"))
 
 
 def single_file_export(spark: SparkSession, data_dir: str) -> DataFrame:

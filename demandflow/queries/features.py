@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.operators import quality, reshape, splits
+from demandflow.operators.calendar import join_calendar
 from demandflow.operators.encoding import Encoder
-from demandflow.operators.enrich import join_calendar
 from demandflow.operators.features import first_joined_rows
 from demandflow.operators.history import History
 from demandflow.plans import features as jobs

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.operators.deliveries import price_lines
 from demandflow.plans import ingest
+from demandflow.schema import CALENDAR_TYPES, require_columns
 from demandflow.session import new_folder
 from demandflow.sources.catalog import Catalog
 from demandflow.sources.inputs import read_table
@@ -38,6 +39,15 @@ def catalog_recrawl_merge(spark: SparkSession, data_dir: str, first_run_at: date
     return Catalog(ObjectVersions(objects), root, DATABASE).crawl()
 
 
+def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered calendar files as one typed table, read by its name from the crawled catalog."""
+    catalog = Catalog(ObjectVersions(_objects(spark, data_dir)), new_folder(spark, "catalog"), DATABASE)
+    catalog.crawl()
+    calendar = catalog.table("calendar", CALENDAR_TYPES)
+    require_columns(calendar, "calendar", CALENDAR_TYPES)
+    return calendar.select(*CALENDAR_TYPES)
+
+
 def schema_evolution_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all price files as one table, whatever their headers."""
     return price_lines(_objects(spark, data_dir)).where("fits").drop("version_id", "fits", "line")

@@ -1,5 +1,7 @@
 """The results of the raw file queries, stated in DuckDB's SQL."""
 
+from demandflow.schema import CALENDAR_TYPES
+
 _EARLY = "modified_at < TIMESTAMPTZ '2024-06-15 00:00:00+00'"
 _INTEGER = "'-?[0-9]{1,18}'"
 _DECIMAL = "'-?[0-9]+([.][0-9]+)?'"
@@ -103,6 +105,11 @@ CATALOG_CHANGES = f"""
     FROM compared
 """
 
+DELIVERED_CALENDAR = f"""
+    SELECT {", ".join(f"try_cast({_text(name)} AS {kind}) AS {name}" for name, kind in CALENDAR_TYPES.items())}
+    FROM ({_lines(_current())}) WHERE is_data AND lower(split_part(path, '/', 1)) = 'calendar'
+"""
+
 PRICE_LINES = f"""
     SELECT path, line_no, store_id, item_id, wm_yr_wk, sell_price, promo_note,
            list_sort([name FOR name IN list_distinct(header)

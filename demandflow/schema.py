@@ -20,7 +20,9 @@ CATEGORICALS = SERIES_LABELS + DAY_LABELS
 
 SERIES_COLUMNS = ("id", *SERIES_LABELS)
 CELL_KEY = ("id", "variable")
-PRICE_KEY = ("store_id", "item_id", "wm_yr_wk")
+# A shelf is an item in a store.
+SHELF_KEY = ("store_id", "item_id")
+PRICE_KEY = (*SHELF_KEY, "wm_yr_wk")
 
 CALENDAR_TYPES = {
     "d": "string",

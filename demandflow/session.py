@@ -9,10 +9,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The most data that is ever sent to all executors for a join, and what a row is taken to add to its values.
-MAX_BROADCAST_BYTES = 64 << 20
-ROW_OVERHEAD_BYTES = 64
-
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -61,33 +57,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` computed once, and marked for broadcasting if its measured size allows that."""
-    df = checkpoint(df)
-    n_bytes = df.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)").first()[0]
-    return df.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else df
-
-
-def never_broadcast(df: DataFrame) -> DataFrame:
-    """For tables of long arrays. Spark counts an array as one value, and would take them for small."""
-    return df.hint("merge")
-
-
 def cores(spark: SparkSession) -> int:
     """How many tasks the application can run at once."""
     return spark.sparkContext.defaultParallelism
 
 
-def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a stored table is read by fewer tasks than the application can run at once."""
-    return table.select().rdd.getNumPartitions() < cores(table.sparkSession)
-
-
-def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """``df`` dealt out over all cores, if it, or the stored table that it comes from, would leave some idle."""
-    return df.repartition(cores(df.sparkSession)) if leaves_cores_idle(source or df) else df
-
-
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those of ``options`` that the session does not set itself."""

@@ -44,9 +44,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def source_types(last_day: int = HISTORY_DAYS) -> list[dict[str, str]]:
+    """The columns that features need from sales, calendar and prices, with their types."""
+    return [sales_types(last_day), CALENDAR_TYPES, PRICE_TYPES]
+
+
 def check_sources(sources: Sources, last_day: int = HISTORY_DAYS) -> Sources:
     """The sources with the history cut off after ``last_day``; raises if a needed column is unusable."""
-    for name, table, types in zip(SOURCE_NAMES, sources, (sales_types(last_day), CALENDAR_TYPES, PRICE_TYPES)):
+    for name, table, types in zip(SOURCE_NAMES, sources, source_types(last_day)):
         require_columns(table, name, types)
     later_days = [name for name in day_columns(sources.sales) if day_of(name) > last_day]
     return sources._replace(sales=sources.sales.drop(*later_days)) if later_days else sources
@@ -57,11 +62,9 @@ def read_sources(spark: SparkSession, data_dir: str, last_day: int = HISTORY_DAY
     return check_sources(Sources(*read_tables(spark, data_dir, *SOURCE_NAMES)), last_day)
 
 
-def catalog_sources(
-    spark: SparkSession, database: str, names: SourceNames = SOURCE_NAMES, last_day: int = HISTORY_DAYS
-) -> Sources:
+def catalog_sources(spark: SparkSession, database: str, last_day: int = HISTORY_DAYS) -> Sources:
     """Sales, calendar and prices by their names in a catalog database, checked."""
-    return check_sources(Sources(*(spark.table(f"{database}.{name}") for name in names)), last_day)
+    return check_sources(Sources(*(spark.table(f"{database}.{name}") for name in SOURCE_NAMES)), last_day)
 
 
 def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]) -> None:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from demandflow.functions.days import day_block, day_number, last_day_of
-from demandflow.operators.arrivals import feed_completeness, placeable, revised_lags, store_rosters, unplaceable
-from demandflow.operators.enrich import join_calendar, join_lowest_price
+from demandflow.operators.arrivals import feed_completeness, placeable, store_rosters, unplaceable
+from demandflow.operators.calendar import join_calendar
+from demandflow.operators.lags import revised_lags
+from demandflow.operators.prices import join_lowest_price
 from demandflow.plans.updates import SalesLedger, lag_history
 from demandflow.schema import CELL_KEY
 from demandflow.session import checkpoint

@@ -5,8 +5,8 @@ from pathlib import Path
 
 from demandflow.functions.text import BYTE_ORDER_MARK as BOM
 from demandflow.operators.drift import channel_overlap, feature_skew, field_deciles
+from demandflow.plans.examples import load_examples
 from demandflow.plans.features import collapse_channels
-from demandflow.plans.training import load_examples
 from demandflow.sources.channels import ChannelFolders, parse_lines, parse_requests
 from demandflow.sources.tables import Snapshot
 from tests.support import assert_quantile, lines_of, requests_of, rows_of

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from demandflow.operators import encoding, history, reshape
+from demandflow.operators import encoding, prices, reshape
 from demandflow.operators.encoding import Encoder, fit_dictionaries, weighted_labels
 from demandflow.operators.features import feature_matrix, first_joined_rows
 from demandflow.operators.history import History
@@ -54,8 +54,8 @@ def brute_force_matrix(sources, lags=(1, 3, 5)):
         for day in sorted(range(1, N_DAYS + 1), key=lambda day: (day in KNOWN_DAYS, day)):
             fields = calendar.get(f"d_{day}", dict.fromkeys(DAY_LABELS))
             key = (series.store_id, series.item_id, fields["wm_yr_wk"])
-            prices = [row[3] for row in PRICES if row[:3] == key and None not in key] or [None]
-            for price in sorted(0.0 if price is None or math.isnan(price) else price for price in prices):
+            offers = [row[3] for row in PRICES if row[:3] == key and None not in key] or [None]
+            for price in sorted(0.0 if price is None or math.isnan(price) else price for price in offers):
                 earlier = [own[-k]["value"] if len(own) >= k else None for k in lags]
                 cell = {"variable": f"d_{day}", "value": series[f"d_{day}"], "rest": (price, *earlier)}
                 own.append({**series.asDict(), **fields, **cell})
@@ -70,15 +70,15 @@ def brute_force_matrix(sources, lags=(1, 3, 5)):
 
 @pytest.mark.parametrize(("shelf_prices", "lags"), [(100, (1, 3, 5)), (2, (1, 3, 5)), (2, (2,))])
 def test_the_matrix_equals_a_row_by_row_build(sources, monkeypatch, shelf_prices, lags):
-    monkeypatch.setattr(history, "MAX_SHELF_PRICES", shelf_prices)
+    monkeypatch.setattr(prices, "MAX_SHELF_PRICES", shelf_prices)
     priced = History.of(sources.sales, sources.calendar, lags).with_every_price(sources.prices)
-    assert (priced.surplus is not None) == (shelf_prices == 2)
+    assert (priced.shelves.surplus is not None) == (shelf_prices == 2)
     assert rows_of(feature_matrix(priced, fit_dictionaries(priced.labels()))) == brute_force_matrix(sources, lags)
 
 
 def test_long_rows_are_neither_shuffled_nor_sorted(sources):
     plan = executed_plan(History.of(sources.sales, sources.calendar).with_every_price(sources.prices).rows())
-    above_the_explode = plan.split("Generate posexplode(cells")[0]
+    above_the_explode = plan[: plan.index("Generate posexplode(entries")]
     assert "BroadcastHashJoin" in above_the_explode
     assert not any(step in above_the_explode for step in ("Exchange", "Sort", "Window"))
 

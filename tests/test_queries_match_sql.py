@@ -39,6 +39,7 @@ CASES = [
     (raw.scan_exclude_globs, raw_sql.FILE_LISTING),
     (raw.raw_catalog_crawl, raw_sql.CATALOG_COLUMNS),
     (raw.catalog_recrawl_merge, raw_sql.CATALOG_CHANGES),
+    (raw.catalog_scan, raw_sql.DELIVERED_CALENDAR),
     (raw.schema_evolution_read, raw_sql.PRICE_LINES),
     (raw.wide_csv_ingest, raw_sql.REPORTED_SALES),
     (raw.raw_line_quarantine, raw_sql.MISFIT_LINES),

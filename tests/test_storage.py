@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandflow import session
+from demandflow import placement, session
 from demandflow.schema import SchemaError
 from demandflow.sources.inputs import Sources, check_sources, register_tables
 from demandflow.sources.tables import Log, PartitionedTable, Snapshot
@@ -67,12 +67,25 @@ def test_default_options_yield_to_the_session_and_do_not_outlast_the_block(spark
 
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(1 << 20, True), (100, False)])
 def test_a_broadcast_depends_on_the_measured_size(spark, monkeypatch, limit, is_broadcast):
-    monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr(placement, "MAX_BROADCAST_BYTES", limit)
     with session.default_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = spark.range(100).join(session.broadcast_if_small(spark.range(10)), "id")
+        joined = spark.range(100).join(placement.broadcast_if_small(spark.range(10)), "id")
         assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 
+def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(20_000, numPartitions=4).selectExpr("greatest(id, 19000) AS key", "id")
+    counts = rows.groupBy("key").count()
+    with session.default_options(spark, options):
+        assert "skew=true" not in executed_plan(rows.join(counts, "key", "left"))
+        assert "skew=true" in executed_plan(rows.join(placement.for_skewed_join(counts), "key", "left"))
+
+
 def test_registering_a_name_again_points_it_elsewhere_and_keeps_the_old_files(spark, output):
     for size in (1, 2):
         spark.range(size).write.parquet(f"{output}/{size}")

@@ -8,9 +8,10 @@ import pytest
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trainer import NoExamplesError
 from demandflow.operators import diagnostics
+from demandflow.plans.examples import load_examples
 from demandflow.plans.promotion import Registry
 from demandflow.plans.scoring import Endpoint, score_requests
-from demandflow.plans.training import SearchPlan, load_examples, run_errors, search, train_one
+from demandflow.plans.training import SearchPlan, run_errors, search, train_one
 from demandflow.sources.models import ModelStore, UnknownRunError
 from demandflow.streaming.models import Scoring
 from tests.support import deliver, lines_of, requests_of, rows_of
