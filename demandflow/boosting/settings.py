@@ -18,7 +18,8 @@ class Settings:
     """How to fit regression trees to squared error.
 
     Attributes:
-        eta: The step size, by which every leaf value is scaled.
+        eta: The step size, by which every leaf value is scaled. Predictions start at 0, so a small one leaves
+            them short of the mean: good for the absolute error of sparse sales, but low as a total.
         alpha: The L1 penalty, by which a leaf's sum of residuals is shrunk towards zero.
         min_child_weight: The fewest sampled rows that a split may leave on either side.
         max_depth: The most splits between a tree's root and a leaf.
@@ -47,3 +48,6 @@ class Settings:
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:
             raise ValueError(f"Invalid {self}: {'; '.join(broken)}")
+
+
+DEFAULT_SETTINGS = Settings()

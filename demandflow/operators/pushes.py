@@ -5,7 +5,7 @@ Everything here also works on a stream. Nothing starts a build: the results are
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandflow.functions.payloads import PARSER_OPTIONS, modified_lists, parse_document, payload_problem
@@ -124,6 +124,10 @@ def replies(parsed: DataFrame, routing: Routing = ROUTING) -> DataFrame:
 
 def distinct_targets(parsed: DataFrame, routing: Routing = ROUTING) -> DataFrame:
     """Each event's targets, once each and numbered by first appearance, with their numbers of paths."""
-    counted = """transform(array_distinct(targets), (target, i) -> named_struct(
-        'target', target, 'target_no', i + 1, 'n_paths', size(targets) - size(array_remove(targets, target))))"""
-    return replies(parsed, routing).selectExpr("event_id", f"inline({counted})")
+    appearance = Window.partitionBy("event_id").orderBy("first_path")
+    return (
+        path_targets(parsed, routing)
+        .groupBy("event_id", "target")
+        .agg(F.expr("min(struct(commit_no, path_no)) AS first_path"), F.expr("int(count(*)) AS n_paths"))
+        .select("event_id", "target", F.row_number().over(appearance).alias("target_no"), "n_paths")
+    )

@@ -5,11 +5,11 @@ from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from demandflow.boosting.model import Model
-from demandflow.boosting.settings import MAX_TRIALS, SEARCH_RANGES, Settings
+from demandflow.boosting.settings import DEFAULT_SETTINGS, MAX_TRIALS, SEARCH_RANGES, Settings
 from demandflow.boosting.trainer import NoExamplesError, fit
 from demandflow.boosting.tuning import most_promising, spread_settings
 from demandflow.functions.metrics import OBJECTIVE, TRAIN_MAE, VALIDATION_MAE, metric
@@ -20,6 +20,8 @@ from demandflow.sources.models import ModelStore
 
 OWNER = "retail"
 
+_NOT_VALIDATED = Row(n_validation=0, validation_mae=None, baseline_mae=None)
+
 
 @dataclass(frozen=True)
 class Launch:
@@ -45,7 +47,7 @@ class SearchPlan:
     n_trials: int = MAX_TRIALS
     n_spread: int = MAX_TRIALS
     n_parallel: int = MAX_TRIALS
-    base: Settings = Settings()
+    base: Settings = DEFAULT_SETTINGS
 
     def __post_init__(self) -> None:
         if not 1 <= self.n_spread <= self.n_trials or self.n_parallel < 1:
@@ -66,34 +68,34 @@ def train(
     """
     launch, started_at = launch or Launch(), datetime.now(UTC)
     models = fit(examples.where(F.col("channel") == TRAIN), settings)
-    validated = {row.run_name: row.asDict() for row in held_out_errors(models, examples).collect()}
+    validated = {row.run_name: row for row in held_out_errors(models, examples).collect()}
     store.save(models, dictionaries)
-    paths, runs = store.paths(models), []
-    for trial, (name, model) in enumerate(models.items(), start=first_trial):
-        errors = validated.get(name, {"n_validation": 0, "validation_mae": None, "baseline_mae": None})
-        metrics = {TRAIN_MAE: model.train_mae, VALIDATION_MAE: errors["validation_mae"]}
-        metrics[OBJECTIVE] = metrics[VALIDATION_MAE]
-        runs.append(
-            {
-                **errors,
-                **vars(launch),
-                **vars(model.settings),
-                "run_name": name,
-                "search_name": launch.search_name,
-                "trial": trial,
-                "status": COMPLETED,
-                "started_at": started_at,
-                "ended_at": datetime.now(UTC),
-                "model_path": paths[name],
-                "n_train": model.n_train,
-                "metrics": [{"metricname": key, "value": value} for key, value in metrics.items()],
-            }
-        )
+    paths, times = store.paths(models), {"started_at": started_at, "ended_at": datetime.now(UTC)}
+    runs = [
+        {"run_name": name, "trial": trial, "model_path": paths[name], **times}
+        | _run_facts(launch, model, validated.get(name, _NOT_VALIDATED))
+        for trial, (name, model) in enumerate(models.items(), start=first_trial)
+    ]
     store.runs.append(store.spark.createDataFrame(pa.Table.from_pylist(runs)).coalesce(1))
     return models
 
 
-def train_one(examples: DataFrame, store: ModelStore, run_name: str, settings: Settings = Settings()) -> Model:
+def _run_facts(launch: Launch, model: Model, held_out: Row) -> dict[str, object]:
+    metrics = {TRAIN_MAE: model.train_mae, VALIDATION_MAE: held_out.validation_mae, OBJECTIVE: held_out.validation_mae}
+    return {
+        "search_id": launch.search_id,
+        "search_name": launch.search_name,
+        "owner": launch.owner,
+        "status": COMPLETED,
+        **{name: getattr(model.settings, name) for name in SEARCH_RANGES},
+        "n_train": model.n_train,
+        "n_validation": held_out.n_validation,
+        "baseline_mae": held_out.baseline_mae,
+        "metrics": [{"metricname": name, "value": value} for name, value in metrics.items()],
+    }
+
+
+def train_one(examples: DataFrame, store: ModelStore, run_name: str, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """Fit, validate and store a single model."""
     return train(examples, {run_name: settings}, store)[run_name]
 

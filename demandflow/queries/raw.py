@@ -3,10 +3,11 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandflow.operators.deliveries import price_lines
 from demandflow.plans import ingest
-from demandflow.schema import CALENDAR_TYPES, require_columns
+from demandflow.schema import CALENDAR_TYPES
 from demandflow.session import new_folder
 from demandflow.sources.catalog import Catalog
 from demandflow.sources.inputs import read_table
@@ -40,11 +41,12 @@ def catalog_recrawl_merge(spark: SparkSession, data_dir: str, first_run_at: date
 
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered calendar files as one typed table, read by its name from the crawled catalog."""
+    """The delivered calendar files, if any, as one typed table, read by its name from the crawled catalog."""
     catalog = Catalog(ObjectVersions(_objects(spark, data_dir)), new_folder(spark, "catalog"), DATABASE)
     catalog.crawl()
-    calendar = catalog.table("calendar", CALENDAR_TYPES)
-    require_columns(calendar, "calendar", CALENDAR_TYPES)
+    calendar = spark.range(0).select(*(F.lit(None).cast(kind).alias(name) for name, kind in CALENDAR_TYPES.items()))
+    if catalog.types_of("calendar"):
+        calendar = calendar.unionByName(catalog.table("calendar", CALENDAR_TYPES), allowMissingColumns=True)
     return calendar.select(*CALENDAR_TYPES)
 
 

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -26,6 +27,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(data_dir: str, sql: str) -> pd.DataFrame:
+    """DuckDB's answer over a data folder."""
+    return duckdb_over(data_dir).sql(sql).to_arrow_table().to_pandas()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any order. Doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
