@@ -45,10 +45,9 @@ def merge_prices(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     A price is replaced only by a later one, so files may be merged in any order and more than once.
     """
     price = "struct(version_id, line_no, sell_price)"
-    winners = latest(delivered.select(*stored.columns), PRICE_KEY, ["version_id", "line_no"])
     return (
         stored.selectExpr(*PRICE_KEY, f"{price} AS old")
-        .join(winners.selectExpr(*PRICE_KEY, f"{price} AS new"), list(PRICE_KEY), "full")
+        .join(delivered.groupBy(*PRICE_KEY).agg(F.expr(f"max({price}) AS new")), list(PRICE_KEY), "full")
         .withColumn("kept", F.greatest("old", "new"))
         .selectExpr(
             *PRICE_KEY,

@@ -13,6 +13,10 @@ from demandflow.operators.searches import leading_runs
 from demandflow.placement import for_skewed_join
 
 REGISTRY_SCHEMA = "model_group string, version bigint, package_id bigint, run_name string, approval string"
+OUTCOME_SCHEMA = """
+    search_id bigint, run_name string, model_group string, model_path string, objective double, approval string,
+    endpoint string, stage string, status string, message string
+"""
 
 _REGISTRATION_ORDER = ["registered_at", "package_id"]
 
@@ -23,9 +27,14 @@ def completed_searches(polls: DataFrame) -> DataFrame:
 
 
 def candidates(runs: DataFrame) -> DataFrame:
-    """The best run of each search, with its ``objective`` and the names that it would be deployed under."""
+    """The best run of each search, as a candidate."""
+    return as_candidates(leading_runs(runs, 1))
+
+
+def as_candidates(runs: DataFrame) -> DataFrame:
+    """Each run with its ``objective`` and the names that it would be deployed under."""
     model_path = F.col("model_path") if "model_path" in runs.columns else F.format_string(MODEL_PATH, "run_name")
-    return leading_runs(runs, 1).select(
+    return runs.select(
         "search_id",
         "run_name",
         F.format_string(MODEL_GROUP, "owner").alias("model_group"),
@@ -46,7 +55,7 @@ def new_entries(registry: DataFrame, offered: DataFrame) -> DataFrame:
     unregistered = offered.join(registry.select("run_name").distinct(), "run_name", "left_anti")
     last_versions = registry.groupBy("model_group").agg(F.max("version").alias("last_version"))
     return (
-        with_position(unregistered, "position", ["model_group"], ["search_id"])
+        with_position(unregistered, "position", ["model_group"], ["search_id", "run_name"])
         .join(for_skewed_join(last_versions), "model_group", "left")
         .selectExpr(
             "model_group",

@@ -1,6 +1,7 @@
 """Where rows go, in the few cases where Spark's own size estimates would choose badly."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from demandflow.session import checkpoint, cores
 
@@ -33,8 +34,12 @@ def for_skewed_join(aggregate: DataFrame) -> DataFrame:
 
 
 def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether a stored table is read by fewer tasks than the application can run at once."""
-    return table.select().rdd.getNumPartitions() < cores(table.sparkSession)
+    """Whether a stored table gives rows to fewer tasks than the application can run at once."""
+    n_cores, n_tasks = cores(table.sparkSession), table.select().rdd.getNumPartitions()
+    if n_cores <= n_tasks <= 2 * n_cores:
+        # Spark cuts a table of modest size into a split per core, even where a split holds no row group.
+        n_tasks = table.select(F.spark_partition_id()).distinct().count()
+    return n_tasks < n_cores
 
 
 def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:

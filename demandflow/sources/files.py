@@ -9,19 +9,19 @@ from demandflow.session import new_folder
 
 
 class Folder:
-    """A folder that need not exist yet. Methods take names relative to it."""
+    """A folder that need not exist yet. ``path`` is its full URI, and methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(self._path_class(path)).toString().rstrip("/")
 
     def _child(self, name: str) -> Any:
         return self._path_class(f"{self.path}/{name}")
 
     def absolute_path(self) -> str:
         """The folder's path from the root of its file system, without scheme or host."""
-        return self._fs.makeQualified(self._child("")).toUri().getPath().rstrip("/")
+        return self._child("").toUri().getPath().rstrip("/")
 
     def find(self, pattern: str) -> Iterator[str]:
         """The relative paths that match a glob pattern, greatest first."""

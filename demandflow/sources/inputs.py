@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandflow.functions.days import day_columns, day_of
 from demandflow.schema import CALENDAR_TYPES, HISTORY_DAYS, PRICE_TYPES, require_columns, sales_types
 from demandflow.session import new_folder
+from demandflow.sources.files import Folder
 
 
 class SourceNames(NamedTuple):
@@ -71,7 +72,7 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
     """Give Parquet data names in Spark's catalog, as external tables. No data is copied or removed."""
     spark.sql(
         "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database) LOCATION :location",
-        {"database": database, "location": new_folder(spark, "database")},
+        {"database": database, "location": Folder(spark, new_folder(spark, "database")).path},
     )
     for name, path in paths.items():
         table = f"{database}.{name}"
@@ -79,7 +80,9 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table, so it is not replaced")
             spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
-        spark.sql("CREATE TABLE IDENTIFIER(:table) USING parquet LOCATION :path", {"table": table, "path": path})
+        # Spark would take a relative location to lie inside the database's folder.
+        arguments = {"table": table, "location": Folder(spark, path).path}
+        spark.sql("CREATE TABLE IDENTIFIER(:table) USING parquet LOCATION :location", arguments)
 
 
 def register_sources(spark: SparkSession, database: str, data_dir: str) -> None:

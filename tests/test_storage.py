@@ -1,5 +1,6 @@
 """Stored tables survive stopped writes, and intermediate results go to the shared folder."""
 
+import os
 from types import SimpleNamespace
 
 import pytest
@@ -73,6 +74,15 @@ def test_a_broadcast_depends_on_the_measured_size(spark, monkeypatch, limit, is_
         assert ("BroadcastHashJoin" in executed_plan(joined)) == is_broadcast
 
 
+def test_splits_without_a_row_group_count_as_idle_cores(spark, output):
+    n_cores = session.cores(spark)
+    spark.range(100_000, numPartitions=1).write.parquet(f"{output}/one")
+    spark.range(100_000, numPartitions=n_cores).write.parquet(f"{output}/many")
+    assert not placement.leaves_cores_idle(spark.read.parquet(f"{output}/many"))
+    with session.default_options(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        assert placement.leaves_cores_idle(spark.read.parquet(f"{output}/one")) == (n_cores > 1)
+
+
 def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
     options = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -86,10 +96,10 @@ def test_a_hot_key_is_split_when_it_meets_an_aggregate(spark):
         assert "skew=true" in executed_plan(rows.join(placement.for_skewed_join(counts), "key", "left"))
 
 
-def test_registering_a_name_again_points_it_elsewhere_and_keeps_the_old_files(spark, output):
+def test_a_name_is_registered_anew_for_a_relative_path_and_the_old_files_stay(spark, output):
     for size in (1, 2):
         spark.range(size).write.parquet(f"{output}/{size}")
-        register_tables(spark, "registered", {"numbers": f"{output}/{size}"})
+        register_tables(spark, "registered", {"numbers": os.path.relpath(f"{output}/{size}")})
         assert spark.table("registered.numbers").count() == size
     assert spark.read.parquet(f"{output}/1").count() == 1
     spark.range(1).write.saveAsTable("registered.managed")
