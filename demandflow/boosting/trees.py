@@ -63,7 +63,9 @@ class Tree(NamedTuple):
             values, node, above = matrix[part].ravel(), leaf[part], None
             starts = np.arange(0, len(values), matrix.shape[1])
             while not np.array_equal(node, above):
-                above, node = node, self.left[node] + (values[starts + self.feature[node]] > self.threshold[node])
+                # No index is out of range; this mode is only the fastest way to gather.
+                feature, threshold, left = (array.take(node, mode="wrap") for array in self[:3])
+                above, node = node, left + (values.take(starts + feature, mode="wrap") > threshold)
             leaf[part] = node
         return leaf
 

@@ -48,7 +48,7 @@ def test_a_second_collapse_replaces_the_files_and_leaves_lines_unchanged(spark,
     collapse_channels(lines_of(spark, train=["old"], validation=["old"]), output)
     lines = lines_of(spark, train=[f"{BOM}é", ' "a", ', "é", "é", "", None, "two\nlines"], test=["other"])
     assert rows_of(collapse_channels(lines, output)) == [("train-data", 1, 4, 3, 19)]
-    (file,) = Path(ChannelFolders(spark, output).paths()["train"]).glob("part-*")
+    (file,) = Path(ChannelFolders(spark, output).paths()["train"].removeprefix("file:")).glob("part-*")
     text = file.read_bytes().decode()
     assert not text.startswith(BOM) and sorted(text.split("\n")) == ["", ' "a", ', "é", "é", f"{BOM}é"]
 
