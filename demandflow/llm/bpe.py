@@ -4,7 +4,6 @@ Normalising and splitting into words are the file's own steps, run by that libra
 (:mod:`demandflow.llm.merges`) and tokens into text is done here. Neither direction shuffles.
 """
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,35 +13,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.merges import MergeTable
-from demandflow.llm.texts import Remembered, flat_map, list_offsets, offsets_from, slices_by_size, text_udf
-from demandflow.llm.tokenizing import TokenizerFile, byte_characters
+from demandflow.llm.texts import Remembered, as_list, flat_map, list_offsets, offsets_from, slices_by_size, text_udf
+from demandflow.llm.tokenizing import FIRST_ADDED, TokenizerFile, WordSplitter, byte_characters
 
 _IDS_AT_ONCE = 1 << 20
-# Byte-level words are spelled with characters below this one. From here on, each stands for an added token.
-_FIRST_ADDED = 0x200
 
 
 class BpeEncoder:
     """Texts to token ids."""
 
     def __init__(self, file: TokenizerFile) -> None:
-        definition, tokenizer = _supported(file.definition()), file.load()
-        vocabulary, added = definition["model"]["vocab"], definition["added_tokens"]
-        self._file, self._normalizer, self._pre_tokenizer = file, tokenizer.normalizer, tokenizer.pre_tokenizer
+        definition = _supported(file.definition())
+        self._file, self._split = file, WordSplitter(file)
+        vocabulary, added = definition["model"]["vocab"], self._split.added_ids
 
         # The symbol of each character: in the first row inside a word, and in the second at its end.
-        self._symbols = np.zeros((2, _FIRST_ADDED + len(added)), np.int64)
+        self._symbols = np.zeros((2, FIRST_ADDED + len(added)), np.int64)
         word_end = definition["model"].get("end_of_word_suffix") or ""
         for character in byte_characters():
             self._symbols[:, ord(character)] = vocabulary[character], vocabulary[character + word_end]
-        self._symbols[:, _FIRST_ADDED:] = [token["id"] for token in added]
-        self._added = {token["content"]: chr(_FIRST_ADDED + number) for number, token in enumerate(added)}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._symbols[:, FIRST_ADDED:] = list(added.values())
 
         pairs = (rule.split(" ") if isinstance(rule, str) else rule for rule in definition["model"]["merges"])
         rules = [(vocabulary[left], vocabulary[right], vocabulary[left + right]) for left, right in pairs]
-        used = [*map(ord, byte_characters()), *map(ord, self._added.values())]
+        used = [*map(ord, byte_characters()), *map(ord, added)]
         self.merges = MergeTable(rules, np.unique(self._symbols[:, used]).tolist(), file.n_ids)
         self._chunk_ids, self._word_ids = Remembered(self._encode_chunks), Remembered(self._encode_words)
 
@@ -50,21 +44,10 @@ class BpeEncoder:
         return flat_map(self._file.chunks(texts), self._chunk_ids)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        words = pa.array([self._words(chunk) for chunk in chunks.to_pylist()], pa.large_list(pa.large_string()))
-        return flat_map(words, self._word_ids)
-
-    def _words(self, chunk: str) -> list[str]:
-        words = []
-        for part in self._added_pattern.split(chunk):
-            if part in self._added:
-                words.append(self._added[part])
-            else:
-                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
-                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
-        return words
+        return flat_map(pa.array(self._split(chunks), pa.large_list(pa.large_string())), self._word_ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        characters = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<u4")
+        characters = np.frombuffer("".join(as_list(words)).encode("utf-32-le"), "<u4")
         offsets = offsets_from(pc.utf8_length(words).to_numpy())
         is_last = np.zeros(len(characters), np.intp)
         is_last[offsets[1:] - 1] = 1

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.hamming_index import HammingIndex
-from demandflow.llm.texts import Words, offsets_from, ranges, split_words, text_udf
+from demandflow.llm.texts import Words, as_list, offsets_from, ranges, split_words, text_udf
 from demandflow.session import checkpoint
 
 # The most benchmark text that is indexed and sent to the executors at once. An index takes about eight times that.
@@ -61,7 +61,7 @@ class Shingles(NamedTuple):
     @staticmethod
     def of(words: Words, width: int) -> "Shingles":
         """The shingles of ``width`` words."""
-        spellings = words.vocabulary.cast(pa.large_binary()).to_pylist()
+        spellings = as_list(words.vocabulary.cast(pa.large_binary()))
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words.index]
         letters = pc.utf8_length(words.vocabulary).to_numpy()[words.index]
         hashes, weights = np.zeros(len(letters), np.uint64), np.zeros(len(letters), np.int64)

@@ -17,6 +17,7 @@ from demandflow.llm.sampling import labelled_sample
 from demandflow.llm.texts import (
     NOT_LETTER,
     Words,
+    as_list,
     offsets_from,
     ranges,
     slices_by_size,
@@ -135,7 +136,7 @@ def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A word is padded with a space on both sides, which takes part in n-grams but is not one itself.
     """
-    padded = "".join([f" {word} " for word in words.to_pylist()])
+    padded = "".join([f" {word} " for word in as_list(words)])
     characters = np.frombuffer(padded.encode("utf-32-le"), "<u4")
     lengths = pc.utf8_length(words).to_numpy() + 2
     word_offsets = offsets_from(lengths)

@@ -15,7 +15,7 @@ import numpy as np
 from demandflow.llm.texts import offsets_from
 
 MAX_VOCABULARY = 1 << 19
-LANE_IDS = 1024
+LANE_IDS = 500
 
 # A probability is a number of 2**28ths: order 0 divides 2**20 slots, and the three weights add up to 2**8.
 _SLOT_BITS, _WEIGHT_BITS = 20, 8
@@ -24,42 +24,27 @@ _WORD_BITS = 32
 _WORD_MASK = (1 << _WORD_BITS) - 1
 
 _ORDER_2_BITS = 18
-_CONTEXT_FACTOR = 0x9E3779B1
+_CONTEXT_FACTOR = 0x61C88647
 _CONFIDENCE_BITS = 3
 _SUREST = (1 << _CONFIDENCE_BITS) - 1
 _N_SITUATIONS = 2 << 2 * _CONFIDENCE_BITS
 _LONGEST_BETWEEN_REFRESHES = 128
 
 
-class _Predictor:
-    """Per context, a guess and its confidence. A miss lowers the confidence, or at zero replaces the guess."""
-
-    def __init__(self, n_contexts: int) -> None:
-        self._table = np.zeros(n_contexts, np.int32)
-
-    def look_up(self, contexts: np.ndarray) -> None:
-        self._contexts, self._entries = contexts, self._table.take(contexts)
-        self.guess, self.confidence = self._entries >> _CONFIDENCE_BITS, self._entries & _SUREST
-
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """Take in the ids that came, and say where the guess was right. Of lanes in one context the last counts."""
-        hit = ids == self.guess
-        entries = self._entries + (hit & (self.confidence < _SUREST)) - ~hit
-        replaced = ~hit & (self.confidence == 0)
-        self._table.put(self._contexts, entries + replaced * ((ids << _CONFIDENCE_BITS) - entries))
-        return hit
-
-
 class _Mixture:
-    """The distribution of each lane's next id: the order-0 frequencies, with a spike on each of the two guesses."""
+    """The distribution of each lane's next id: the order-0 frequencies, with a spike on each of two guesses.
+
+    Arrays of two rows hold order 1 and order 2. Each context has a guess and its confidence in one table entry.
+    """
 
     def __init__(self, n_ids: int, n_lanes: int) -> None:
-        self._first, self._second = _Predictor(n_ids), _Predictor(1 << _ORDER_2_BITS)
+        self._table = np.zeros((1 << _ORDER_2_BITS) + n_ids, np.int32)
+        self._contexts = np.empty((2, n_lanes), np.intp)
         self._counts = np.zeros(n_ids, np.int64)
-        # Per situation, how often neither guess was right, only that of order 1, and that of order 2.
-        self._outcomes = np.tile([1, 0, 0], (_N_SITUATIONS, 1))
+        # Per situation, how often each of the two guesses was right or wrong.
+        self._outcomes = np.zeros((_N_SITUATIONS, 2, 2), np.int64)
         self._new_ids, self._new_outcomes, self._n_steps = [], [], 0
-        self._last = np.zeros(n_lanes, np.int64)
+        self._last = np.zeros(n_lanes, np.int32)
         self._refresh()
         self._predict(self._last)
 
@@ -67,47 +52,56 @@ class _Mixture:
         """Turn the counts into slots, at least one per id, and the outcomes into weights."""
         n_ids, evidence = len(self._counts), 8 * self._counts + 1
         shared = offsets_from(evidence) * ((1 << _SLOT_BITS) - n_ids) // evidence.sum()
-        first_slots = (shared + np.arange(n_ids + 1)).astype(np.int32)
-        self._first_slot, self._n_slots, self._slot_owner = first_slots[:-1], np.diff(first_slots), None
-        weights = (self._outcomes << _WEIGHT_BITS) // self._outcomes.sum(axis=1, keepdims=True)
-        _, self._first_weights, self._second_weights = weights.T.astype(np.int32, order="C")
+        self._first_slot, self._slot_owner = (shared + np.arange(n_ids + 1)).astype(np.int32), None
+        # Where both guesses were right, order 2 gets the credit. One imagined miss leaves order 0 some weight.
+        hits = np.array([self._outcomes[:, 0, 1], self._outcomes[:, :, 0].sum(axis=1)])
+        self._weights = ((hits << _WEIGHT_BITS) // (self._outcomes.sum(axis=(1, 2)) + 1)).astype(np.int32)
 
     def _predict(self, last: np.ndarray) -> None:
-        first, second = self._first, self._second
-        first.look_up(last)
-        second.look_up((self._last * _CONTEXT_FACTOR >> 8 ^ last) & (1 << _ORDER_2_BITS) - 1)
-        self._last = last
-        confidences = first.confidence << _CONFIDENCE_BITS | second.confidence
-        situation = self._situation = (confidences << 1 | (first.guess == second.guess)).astype(np.intp)
-        first_weight, second_weight = self._first_weights.take(situation), self._second_weights.take(situation)
-        self._scale = (1 << _WEIGHT_BITS) - first_weight - second_weight
-        self._spikes = ((first.guess, first_weight << _SLOT_BITS), (second.guess, second_weight << _SLOT_BITS))
+        self._contexts[0] = last + (1 << _ORDER_2_BITS)
+        self._contexts[1] = (self._last * _CONTEXT_FACTOR >> 32 - _ORDER_2_BITS ^ last) & (1 << _ORDER_2_BITS) - 1
+        entries = _gather(self._table, self._contexts)
+        self._last, self._guesses, self._confidences = last, entries >> _CONFIDENCE_BITS, entries & _SUREST
+        disagree = _is_below(0, self._guesses[0] ^ self._guesses[1])
+        self._situation = (self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]) * 2 - disagree
+        weights = _gather(self._weights, self._situation)
+        self._scale, self._spikes = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << _SLOT_BITS
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The cumulative probability below each lane's id, and the id's own."""
-        start, width = self._scale * self._first_slot.take(ids), self._scale * self._n_slots.take(ids)
-        for guess, spike in self._spikes:
-            start += spike * (guess < ids)
-            width += spike * (guess == ids)
-        return start.astype(np.uint64), width.astype(np.uint64)
+        places = ids.astype(np.intp)
+        first_slot, next_slot = _gather(self._first_slot, places), _gather(self._first_slot[1:], places)
+        below, up_to = (self._spikes & _is_below(self._guesses, bound) for bound in (ids, ids + 1))
+        start, stop = self._scale * first_slot + below[0] + below[1], self._scale * next_slot + up_to[0] + up_to[1]
+        return start.astype(np.uint64), (stop - start).astype(np.uint64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point. With the spikes cut out, the point is in a slot of it."""
-        (first, first_spike), (second, second_spike) = self._spikes
-        first_start = self._scale * self._first_slot.take(first) + second_spike * (second < first)
-        second_start = self._scale * self._first_slot.take(second) + first_spike * (first <= second)
-        passed = np.minimum(np.maximum(points - first_start, 0), first_spike)
-        passed += np.minimum(np.maximum(points - second_start, 0), second_spike)
+        starts = self._scale * _gather(self._first_slot, self._guesses)
+        second_leads = _is_below(self._guesses[1], self._guesses[0])
+        starts[0] += self._spikes[1] & second_leads
+        starts[1] += self._spikes[0] & ~second_leads
+        passed = np.minimum(np.maximum(points, starts) - starts, self._spikes)
         if self._slot_owner is None:
             ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
-            self._slot_owner = np.repeat(ids, self._n_slots)
-        return self._slot_owner.take((points - passed) // self._scale, mode="clip").astype(np.int32)
+            self._slot_owner = np.repeat(ids, np.diff(self._first_slot))
+        return _gather(self._slot_owner, (points - passed[0] - passed[1]) // self._scale).astype(np.int32)
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in one step's ids and predict the next. Frequencies and weights follow at growing intervals."""
-        first_hit, second_hit = self._first.learn(ids), self._second.learn(ids)
+        """Take in one step's ids and predict the next. Frequencies and weights follow at growing intervals.
+
+        A hit raises a guess's confidence. A miss lowers it, or at zero replaces the guess. Of several lanes in one
+        context, the last one counts.
+        """
+        differences = self._guesses ^ ids
+        missed = _is_below(0, differences)
+        confidences = self._confidences + (missed | 1)
+        beyond = confidences >> _CONFIDENCE_BITS
+        guesses = self._guesses ^ differences & beyond
+        self._table.put(self._contexts, guesses << _CONFIDENCE_BITS | confidences - beyond, mode="wrap")
+
         self._new_ids.append(ids)
-        self._new_outcomes.append(3 * self._situation + (first_hit | second_hit) + second_hit)
+        self._new_outcomes.append((self._situation * 2 - missed[0]) * 2 - missed[1])
         self._n_steps += 1
         if len(self._new_ids) >= min(self._n_steps / 2, _LONGEST_BETWEEN_REFRESHES):
             outcomes = np.bincount(np.concatenate(self._new_outcomes), minlength=self._outcomes.size)
@@ -115,7 +109,17 @@ class _Mixture:
             self._counts += np.bincount(np.concatenate(self._new_ids), minlength=len(self._counts))
             self._new_ids, self._new_outcomes = [], []
             self._refresh()
-        self._predict(ids.astype(np.int64))
+        self._predict(ids)
+
+
+def _gather(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # No place is out of range; this mode is only the fastest.
+    return table.take(places, axis=-1, mode="wrap")
+
+
+def _is_below(first: np.ndarray | int, second: np.ndarray) -> np.ndarray:
+    """A mask of all bits, which is -1, or of none. Staying in 32-bit integers is faster than mixing in flags."""
+    return first - second >> 31
 
 
 def compress(ids: np.ndarray, n_ids: int) -> bytes:
@@ -126,15 +130,15 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
     steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.astype(np.int32, order="C")
     model = _Mixture(n_ids, n_lanes)
 
-    # A lane emits at most one word per step, and two at the end. Bit 32 of a word is a carry into the one before.
-    words = np.zeros(n_lanes * (n_steps + 2), np.uint64)
+    # A lane emits at most one word per step, and two at the end. A word may owe a carry to the one before it.
+    words, carries = (np.zeros(n_lanes * (n_steps + 2), kind) for kind in (np.uint32, bool))
     lane_start = np.arange(n_lanes) * (n_steps + 2)
     cursor, carry = lane_start.copy(), np.zeros(n_lanes, bool)
     low, span = np.zeros(n_lanes, np.uint64), np.full(n_lanes, np.iinfo(np.uint64).max)
 
     def emit(lanes: np.ndarray) -> None:
         place, value = cursor[lanes], low[lanes]
-        words[place] = value >> _WORD_BITS | carry[lanes].astype(np.uint64) << _WORD_BITS
+        words[place], carries[place] = value >> _WORD_BITS, carry[lanes]
         cursor[lanes], low[lanes], carry[lanes] = place + 1, value << _WORD_BITS, False
         span[lanes] <<= _WORD_BITS
 
@@ -151,10 +155,11 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
         emit(np.arange(n_lanes))
 
     lengths = cursor - lane_start
-    emitted = words.reshape(n_lanes, -1)[np.arange(n_steps + 2) < lengths[:, None]]
-    while (carries := emitted >> _WORD_BITS).any():
-        emitted &= _WORD_MASK
-        emitted[:-1] += carries[1:]
+    is_used = (np.arange(n_steps + 2) < lengths[:, None]).ravel()
+    emitted, owing = words[is_used], np.flatnonzero(carries[is_used])
+    while len(owing):
+        emitted[owing - 1] += 1
+        owing = owing[emitted[owing - 1] == 0] - 1
     return lengths.astype("<u2").tobytes() + emitted.astype("<u4").tobytes()
 
 

@@ -69,6 +69,11 @@ def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def as_list(values: pa.Array) -> list:
+    """Like ``to_pylist`` for strings, bytes or flags, but several times faster."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def list_offsets(lists: pa.Array) -> np.ndarray:
     """The offsets of the lists within ``lists.flatten()``."""
     return offsets_from(pc.list_value_length(lists).fill_null(0).to_numpy())

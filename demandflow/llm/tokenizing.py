@@ -5,15 +5,17 @@ A corpus repeats its words, so tokenizing each distinct chunk once is many times
 
 import json
 import os
-import string
+import re
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from demandflow.llm.texts import Remembered, flat_map, split_chunks
+from demandflow.llm.texts import Remembered, as_list, flat_map, split_chunks
 
 # The pattern with which the lower-casing word tokenizer picks its words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -33,6 +35,9 @@ _LOCAL_STEPS = (
 # The bytes with which the UTF-8 of white space outside ASCII begins.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
+# Byte-level words are spelled with characters below this one. From here on, each stands for an added token.
+FIRST_ADDED = 0x200
+
 
 def byte_characters() -> str:
     """The character that stands for each byte in a byte-level vocabulary: printable ones stand for themselves."""
@@ -56,17 +61,16 @@ class TokenizerFile:
         definition = self.definition()
         added = [token["id"] for token in definition["added_tokens"]]
         self.n_ids: int = max([*definition["model"]["vocab"].values(), *added]) + 1
-        self._can_cut = _splits_at_words(definition)
+        self.is_familiar = _splits_at_words(definition)
 
-        self._after_space = np.arange(256) > ord(" ")
-        self._after_space[_WIDE_SPACE_LEADS] = False
-        self._ends_word = np.zeros((256, 256), bool)
-        self._ends_word[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+        self._starts_word = np.arange(256) > ord(" ")
+        self._starts_word[_WIDE_SPACE_LEADS] = False
+        self._outside_added = np.ones((256, 256), bool)
         for token in definition["added_tokens"]:
             spelling = token["content"].encode()
-            self._after_space[spelling[0]] = False
+            self._starts_word[spelling[0]] = False
             for pair in pairwise(spelling):
-                self._ends_word[pair] = False
+                self._outside_added[pair] = False
 
     def definition(self) -> dict:
         """The file's content."""
@@ -85,13 +89,56 @@ class TokenizerFile:
         return split_chunks(texts, self._cuts)
 
     def _cuts(self, data: np.ndarray) -> np.ndarray:
-        """Before the space that precedes a word, and between a word and a full stop or comma."""
-        if not self._can_cut:
+        """Before a word with its space, before a word that starts a line, and after a word of Latin letters."""
+        if not self.is_familiar:
             return np.empty(0, np.int64)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-        starts_word, ends_word = self._after_space[data[spaces + 1]], self._ends_word[data[marks - 1], data[marks]]
-        return np.append(spaces[starts_word], marks[ends_word])
+        is_space = data == ord(" ")
+        spaces = np.flatnonzero(is_space[:-1])
+        # In UTF-8, the letters of Latin-1 are 0xC3 followed by anything but 0x97 or 0xB7.
+        ends_letter = (data | 0x20) - ord("a") < 26
+        ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+        ends = np.flatnonzero(ends_letter[:-1] & ~(ends_letter | is_space | (data >= 0x80))[1:]) + 1
+        lines = np.flatnonzero(data[1:-1] == ord("\n")) + 2
+        lines = lines[(data[lines - 2] > ord(" ")) & (data[lines - 2] < 0x80) & self._starts_word[data[lines]]]
+        others = np.append(ends, lines)
+        others = others[self._outside_added[data[others - 1], data[others]]]
+        return np.append(spaces[self._starts_word.take(data[1:].take(spaces))], others)
+
+
+class WordSplitter:
+    """Chunks to the normalised words that a byte-level tokenizer's model receives.
+
+    Added token number ``n`` is the word ``chr(FIRST_ADDED + n)``, unless ``added_as_text``. The library does the
+    work. But a familiar tokenizer treats a run of Latin letters one letter at a time, so it is asked only once
+    how it spells each of those, which is several times faster than asking for each word.
+    """
+
+    def __init__(self, file: TokenizerFile, added_as_text: bool = False) -> None:
+        tokenizer, added = file.load(), [] if added_as_text else file.definition()["added_tokens"]
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self.added_ids = {chr(FIRST_ADDED + number): token["id"] for number, token in enumerate(added)}
+        self._added = {token["content"]: word for token, word in zip(added, self.added_ids)}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+
+        self._spellings: list[str] = []
+        if file.is_familiar and not any(content.isalpha() for content in self._added):
+            self._spellings = ["".join(self._words(f"{chr(code)}a"))[:-1] for code in range(256)]
+
+    def __call__(self, chunks: pa.Array) -> Iterator[list[str]]:
+        are_plain = pc.and_(pc.match_substring_regex(chunks, "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"), bool(self._spellings))
+        for chunk, is_plain in zip(as_list(chunks), as_list(are_plain)):
+            yield [chunk.translate(self._spellings)] if is_plain else self._words(chunk)
+
+    def _words(self, chunk: str) -> list[str]:
+        words = []
+        for part in self._added_pattern.split(chunk):
+            if part in self._added:
+                words.append(self._added[part])
+            else:
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
+        return words
 
 
 class LibraryEncoder:
@@ -102,22 +149,31 @@ class LibraryEncoder:
 
     def __init__(self, file: TokenizerFile, special_as_text: bool = False) -> None:
         self._file, self._special_as_text = file, special_as_text
+        self._split = WordSplitter(file, special_as_text) if file.is_familiar else None
         self._tokenizer: Tokenizer | None = None
         self._chunk_ids = Remembered(self._encode_chunks)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        return flat_map(self._file.chunks(texts), self._chunk_ids)
-
-    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             self._tokenizer = self._file.load()
             self._tokenizer.encode_special_tokens = self._special_as_text
-        encodings = self._tokenizer.encode_batch_fast(chunks.to_pylist(), add_special_tokens=False)
+        if self._split:
+            return flat_map(self._file.chunks(texts), self._chunk_ids)
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.int32()))
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        tokenize, added_ids = self._tokenizer.model.tokenize, self._split.added_ids
+        ids, offsets = [], [0]
+        for words in self._split(chunks):
+            for word in words:
+                ids += [added_ids[word]] if word in added_ids else [token.id for token in tokenize(word)]
+            offsets.append(len(ids))
+        return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(ids, pa.int32()))
+
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether the tokenizer is known to treat what lies on the two sides of a cut separately."""
+    """Whether the tokenizer is byte-level, and known to treat the two sides of a cut separately."""
 
     def is_among(step: dict, known: tuple[dict, ...]) -> bool:
         return any(all(step.get(key) == value for key, value in wanted.items()) for wanted in known)
@@ -130,6 +186,7 @@ def _splits_at_words(definition: dict) -> bool:
     return (
         is_among(splitter, _WORD_SPLITTERS)
         and all(is_among(step, _LOCAL_STEPS) for step in _steps(definition["normalizer"], "normalizers") + later)
+        and [splitter, *later][-1]["type"] == "ByteLevel"
         and not any(reaches_out)
     )
 

@@ -19,7 +19,7 @@ from demandflow.llm.tokenizing import LibraryEncoder, TokenizerFile, tokenizer_p
 from tests.llm.support import ODD_TEXTS, as_texts, documents_of, prose, sample_texts, with_extra_columns
 from tests.support import rows_of
 
-FRAGMENTS = [*" \n\t.,'<>aAeést1\u00a0\u0301\u2003Σ", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'<>|×ÀßÿªaAeést1\u00a0\u0301\u2003Σ", "  ", "'s", "'ll", "the", "ing", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 

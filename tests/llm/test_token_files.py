@@ -7,7 +7,7 @@ import pytest
 
 from demandflow.llm import token_files
 from demandflow.llm.queries import BYTE_TOKENIZER, token_file_round_trip
-from demandflow.llm.range_coder import MAX_VOCABULARY, compress, decompress
+from demandflow.llm.range_coder import LANE_IDS, MAX_VOCABULARY, compress, decompress
 from demandflow.llm.token_files import Block, CorruptBlockError, read_token_files, write_token_files
 from demandflow.llm.tokenizing import TokenizerFile, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents_of, prose, rows_as_documents, sample_texts, with_extra_columns
@@ -29,7 +29,7 @@ def plain_stream(rows: list[tuple], end_id: int) -> list[tuple]:
     return stream
 
 
-@pytest.mark.parametrize("count", [1, 2, 1023, 1025, 70_001])
+@pytest.mark.parametrize("count", [1, 2, LANE_IDS, LANE_IDS + 1, 70_001])
 @pytest.mark.parametrize("n_ids", [1, 3, 256, MAX_VOCABULARY])
 def test_any_ids_come_back(count, n_ids):
     draw = np.random.default_rng(count)
