@@ -1,16 +1,33 @@
 """The thresholds at which a feature may be split."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BINS = 64
+
+class ValueCounts(NamedTuple):
+    """The finite values of a feature in rising order, and how many rows have each."""
+
+    values: np.ndarray
+    n_rows: np.ndarray
+
+    def edges(self, n_bins: int) -> np.ndarray:
+        """The upper edges of all but the last of at most ``n_bins`` bins. Bin 0 is for missing values."""
+        edges = self.values[:-1] / 2 + self.values[1:] / 2
+        if len(self.values) >= n_bins:
+            # Units are mostly 0. Damped counts keep the common values from using up the bins of the rare ones.
+            share = np.cumsum(np.sqrt(self.n_rows))
+            bins = (share - share[0]) * (n_bins - 1) // share[-1]
+            edges = edges[np.diff(bins) > 0]
+        return np.concatenate([[-np.inf], edges])
 
 
-def bin_edges(examples: DataFrame) -> dict[int, list[np.ndarray]]:
-    """For each ``dataset`` and feature, the upper edges of its bins. Bin 0 is for missing values.
+def count_values(examples: DataFrame) -> dict[int, list[ValueCounts]]:
+    """For each ``dataset``, the values of each feature.
 
-    Every value is counted, rounded to three significant digits. That leaves at most 900 distinct values
+    Every value is counted, rounded to four significant digits. That leaves at most 9,000 distinct values
     per power of ten to collect, however many rows there are.
     """
     key = ["dataset", "feature"]
@@ -18,24 +35,14 @@ def bin_edges(examples: DataFrame) -> dict[int, list[np.ndarray]]:
         examples.selectExpr("dataset", "posexplode_outer(features) AS (feature, value)")
         .groupBy(*key, "value")
         .count()
-        .groupBy(*key, F.expr("try_cast(format_string('%.2e', value) AS DOUBLE) AS value"))
+        .groupBy(*key, F.expr("try_cast(format_string('%.3e', value) AS DOUBLE) AS value"))
         .agg(F.sum("count").alias("n_rows"))
     )
-    edges: dict[int, list[np.ndarray]] = {}
+    counted: dict[int, list[ValueCounts]] = {}
     for (dataset, _), values in counts.toArrow().to_pandas().groupby(key):
         values = values[np.isfinite(values["value"])].sort_values("value")
-        edges.setdefault(dataset, []).append(_even_edges(values["value"].to_numpy(), values["n_rows"].to_numpy()))
-    return edges
-
-
-def _even_edges(values: np.ndarray, n_rows: np.ndarray) -> np.ndarray:
-    edges = values[:-1] / 2 + values[1:] / 2
-    if len(values) >= MAX_BINS:
-        # Units are mostly 0. Damped counts keep the common values from using up the bins of the rare ones.
-        share = np.cumsum(np.sqrt(n_rows))
-        bins = (share - share[0]) * (MAX_BINS - 1) // share[-1]
-        edges = edges[np.diff(bins) > 0]
-    return np.concatenate([[-np.inf], edges])
+        counted.setdefault(dataset, []).append(ValueCounts(values["value"].to_numpy(), values["n_rows"].to_numpy()))
+    return counted
 
 
 def to_bins(matrix: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:

@@ -1,12 +1,10 @@
-"""A fitted model, and the columns that apply one to an array of ``features``."""
+"""A fitted model."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trees import Tree
@@ -14,7 +12,7 @@ from demandflow.boosting.trees import Tree
 
 @dataclass(frozen=True, eq=False)
 class Model:
-    """Trees whose leaf values add up to a prediction, with the facts of their training."""
+    """Trees whose leaf values, added to ``start``, give a prediction, with the facts of their training."""
 
     settings: Settings
     trees: Sequence[Tree]
@@ -22,12 +20,13 @@ class Model:
     n_train: int
     label_mean: float
     train_mae: float
+    start: float = 0.0
 
     def predict(self, matrix: np.ndarray) -> np.ndarray:
         """The prediction for each row of a feature matrix in which NaN marks a missing value."""
         if matrix.shape[1] != self.n_features:
             raise ValueError(f"The model takes {self.n_features} features, not {matrix.shape[1]}")
-        return sum(tree.value[tree.leaves(matrix)] for tree in self.trees)
+        return sum((tree.value[tree.leaves(matrix)] for tree in self.trees), self.start)
 
 
 def as_matrix(arrays: pa.Array) -> np.ndarray:
@@ -38,40 +37,3 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
 def as_arrays(values: pa.Array | np.ndarray, length: int) -> pa.ListArray:
     """Consecutive values as arrays of the given length."""
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
-
-
-def prediction_by_run(models: Mapping[str, Model], run_name: Column | str = "run_name") -> Column:
-    """The output of the model that each row names; null for a row without ``features``."""
-
-    @F.arrow_udf("double")
-    def predict(names: pa.Array, features: pa.Array) -> pa.Array:
-        runs, present = names.dictionary_encode(), features.is_valid().to_numpy(zero_copy_only=False)
-        predictions = np.zeros(len(features))
-        for index, name in enumerate(runs.dictionary.to_pylist()):
-            rows = np.flatnonzero(present & (runs.indices.to_numpy() == index))
-            if len(rows):
-                predictions[rows] = models[name].predict(as_matrix(features.take(rows)))
-        return pa.array(predictions, mask=~present)
-
-    return predict(run_name, "features")
-
-
-def prediction(model: Model) -> Column:
-    """The model's output; null for a row without ``features``."""
-    return prediction_by_run({"": model}, F.lit(""))
-
-
-def steps(model: Model) -> Column:
-    """For each tree in turn: the ``node`` that a row falls in, its prediction ``before``, and the ``step``."""
-
-    @F.arrow_udf("array<struct<node: bigint, before: double, step: double>>")
-    def trace(features: pa.Array) -> pa.Array:
-        matrix = as_matrix(features)
-        nodes = np.column_stack([tree.leaves(matrix) for tree in model.trees])
-        taken = np.column_stack([tree.value[node] for tree, node in zip(model.trees, nodes.T)])
-        before = np.zeros_like(taken)
-        before[:, 1:] = taken[:, :-1].cumsum(axis=1)
-        entries = pa.StructArray.from_arrays([nodes.ravel(), before.ravel(), taken.ravel()], ["node", "before", "step"])
-        return as_arrays(entries, len(model.trees))
-
-    return trace("features")

@@ -1,11 +1,6 @@
-"""The training rows as a cached DataFrame, and the passes that Spark makes over them.
-
-A row is 29 bytes: a sampling key, its residual and a bin number per feature. Rows travel in blocks of
-some thousands, each in one binary cell, so that they cross between Spark and Python without conversion.
-"""
+"""The training rows as a cached DataFrame, and the passes that Spark makes over them."""
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -15,43 +10,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.boosting.bins import to_bins
+from demandflow.boosting.blocks import (
+    BLOCK_SCHEMA,
+    Block,
+    Rows,
+    as_pieces,
+    count_cells,
+    from_pieces,
+    read_blocks,
+    sampled,
+)
 from demandflow.boosting.model import as_matrix
 from demandflow.boosting.settings import Settings
-from demandflow.boosting.trees import MAX_SLOTS, TREE_COLUMNS, Tree, best_splits, first_cells, grow_branch, histograms
+from demandflow.boosting.trees import TREE_COLUMNS, Cells, Tree, best_splits, first_cells, grow_branch, leaf_values
 from demandflow.session import cores
 from demandflow.sources.files import ScratchFolder
 
-# The summed histograms of this many nodes, at most 50 KB each, are collected; more are searched in tasks.
-MAX_COLLECTED_NODES = 128
+# The most histogram cells, of about 30 bytes each, that one pass collects.
+MAX_COLLECTED_CELLS = 4_000_000
 # Finished trees are applied on the fly until that costs a core this many rows per pass.
 MAX_REPLAYED_ROWS = 100_000
 # After this many cached updates, the rows are written to the shared folder to cut their lineage.
 MAX_CACHED_UPDATES = 5
 
-_ROWS_AT_ONCE = 65_536
 _ROWS_PER_TASK = 500_000
 _ROWS_PER_PARTITION = 4_000_000
-_BLOCKS = "model int, rows binary"
+_SUMS = ("n_rows", "n_sampled", "total")
+_CELLS = "model int, node int, cell int, n_rows int, n_sampled int, total double"
 _NODE = "model bigint, node bigint"
-_CELLS = f"{_NODE}, cell bigint, n_rows bigint, n_sampled bigint, total double"
-_CHOICES = f"{_NODE}, n_rows bigint, total double, feature bigint, bin bigint, gain double, n_left bigint"
-# Beside a node's histogram, this cell holds the exact total of all its rows, sampled or not.
-_WHOLE_NODE = -1
+_CHOICES = f"{_NODE}, feature bigint, bin bigint, gain double, n_left bigint"
+_PIECES = f"task int, {_NODE}, depth bigint, n_rows bigint, total double, bins binary, residuals binary, sampled binary"
 
 Trees = Mapping[int, Tree]
 
 
 class Trainee(NamedTuple):
-    """A model in training: its settings, the dataset that it learns from, and that dataset's bin edges."""
+    """A model in training: its settings, and the number, size and bin edges of the dataset that it learns from."""
 
     settings: Settings
     dataset: int
+    n_rows: int
     edges: Sequence[np.ndarray]
 
 
-class Bud(NamedTuple):
-    """A node with few enough rows for one task to grow the branch below it."""
+class Level(NamedTuple):
+    """Nodes of one model at one depth, in rising order, and their parents, -1 for the root, with the sizes of both."""
+
+    node: np.ndarray
+    n_rows: np.ndarray
+    parent: np.ndarray
+    parent_rows: np.ndarray
+
 
+class Tip(NamedTuple):
+    """A node at which the passes stopped. If it is a bud, a task grows the branch below it; otherwise it is a leaf."""
+
+    is_bud: bool
     n_rows: int
     model: int
     node: int
@@ -61,34 +75,39 @@ class Bud(NamedTuple):
 class TrainingRows:
     """The rows of several models, numbered as in ``trainees``, with the residuals of their trees so far."""
 
-    def __init__(self, examples: DataFrame, trainees: Sequence[Trainee], n_rows: int) -> None:
-        layout = np.dtype([("key", "u4"), ("residual", "f8"), ("bins", "u1", (len(trainees[0].edges),))])
-        self._spark, self._layout, self._n_rows = examples.sparkSession, layout, n_rows
+    def __init__(self, examples: DataFrame, trainees: Sequence[Trainee]) -> None:
+        self._spark, self._n_rows = examples.sparkSession, sum(trainee.n_rows for trainee in trainees)
+        self.n_cores = cores(self._spark)
         self._settings = [trainee.settings for trainee in trainees]
         self._widths = np.array([[len(upper) + 1 for upper in trainee.edges] for trainee in trainees])
         self._unapplied: list[Trees] = []
+        self._last_level: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         self._cached: list[DataFrame] = []
         self._folder: ScratchFolder | None = None
+        models_of = self._models_of = {}
+        for model, trainee in enumerate(trainees):
+            models_of.setdefault(trainee.dataset, []).append(model)
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for dataset, part in by_value(batch, "dataset"):
-                    models = [model for model, trainee in enumerate(trainees) if trainee.dataset == dataset]
-                    rows = np.empty(len(part), layout)
-                    rows["key"], rows["residual"] = part["key"].to_numpy(), part["label"].to_numpy()
-                    rows["bins"] = to_bins(as_matrix(part["features"]), trainees[models[0]].edges)
-                    yield from (_block(model, rows) for model in models)
+                    models = models_of[dataset]
+                    bins = to_bins(as_matrix(part["features"]), trainees[models[0]].edges).astype(np.uint8)
+                    starts = np.array([trainees[model].settings.start for model in models])
+                    residuals = part["label"].to_numpy()[:, None] - starts
+                    yield Block(part["key"].to_numpy(), bins, residuals).to_batch(dataset)
 
         # Hundreds of passes follow, each as slow as its largest partition, so the blocks are evened out once.
-        n_partitions = cores(self._spark) * math.ceil(n_rows / cores(self._spark) / _ROWS_PER_PARTITION)
-        self._store(examples.mapInArrow(pack, _BLOCKS).repartition(n_partitions))
+        self._n_partitions = self.n_cores * math.ceil(self._n_rows / self.n_cores / _ROWS_PER_PARTITION)
+        self._store(examples.mapInArrow(pack, BLOCK_SCHEMA).repartition(self._n_partitions))
 
     def _store(self, blocks: DataFrame) -> None:
         """Write the blocks to the shared folder, from where a lost executor's cache is refilled."""
         folder = ScratchFolder(self._spark, "training-rows")
         blocks.write.option("parquet.enable.dictionary", False).parquet(folder.path)
         self.close()
-        self._folder, self._cached = folder, [self._spark.read.schema(_BLOCKS).parquet(folder.path).persist()]
+        stored = self._spark.read.schema(BLOCK_SCHEMA).parquet(folder.path).coalesce(self._n_partitions)
+        self._folder, self._cached = folder, [stored.persist()]
 
     def close(self) -> None:
         """Free the caches and the files that hold the rows."""
@@ -98,27 +117,49 @@ class TrainingRows:
             self._folder.remove()
             self._folder = None
 
-    def _map(self, work: Callable[[int, np.ndarray], pa.RecordBatch], schema: str, models: Iterable[int]) -> DataFrame:
-        """Call ``work`` on the rows of ``models``, some thousands at a time, with up-to-date residuals."""
-        layout, unapplied, models = self._layout, list(self._unapplied), set(models)
+    def histogram_rows(self, model: int) -> int:
+        """How many rows take about as many bytes as the histograms that all partitions make for one node."""
+        return int(self._widths[model].sum()) * self._n_partitions
+
+    def _current_blocks(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[int, Block]]]:
+        """A function that gives a task its blocks with up-to-date residuals."""
+        models_of, unapplied = self._models_of, list(self._unapplied)
+
+        def current_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+            for dataset, block in read_blocks(batches):
+                for model, residuals in zip(models_of[dataset], block.residuals.T):
+                    for tree in (trees[model] for trees in unapplied if model in trees):
+                        residuals -= tree.value[tree.leaves(block.bins)]
+                yield dataset, block
+
+        return current_blocks
+
+    def _map(
+        self, work: Callable[[int, Rows], Iterable[pa.RecordBatch]], schema: str, models: Iterable[int], round_no: int
+    ) -> DataFrame:
+        """Call ``work`` on the rows of each of ``models``, a block at a time."""
+        current_blocks, models_of, settings, models = self._current_blocks(), self._models_of, self._settings, {*models}
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, rows in _unpack(batches, layout):
-                for tree in (trees[model] for trees in unapplied if model in trees):
-                    rows["residual"] -= tree.value[tree.leaves(rows["bins"])]
-                yield work(model, rows)
-
-        blocks = self._cached[-1]
-        if len(models) < len(self._settings):
-            blocks = blocks.where(f"model IN ({', '.join(map(str, models))})")
+            for dataset, (keys, bins, residuals) in current_blocks(batches):
+                for model, own in zip(models_of[dataset], residuals.T):
+                    if model in models:
+                        yield from work(model, Rows(bins, own, sampled(keys, settings[model], round_no)))
+
+        blocks, datasets = self._cached[-1], [dataset for dataset, own in models_of.items() if models.intersection(own)]
+        if len(datasets) < len(models_of):
+            blocks = blocks.where(f"dataset IN ({', '.join(map(str, datasets))})")
         return blocks.mapInArrow(run, schema)
 
     def subtract(self, trees: Trees) -> None:
         """Take finished trees off the residuals."""
-        self._unapplied.append(trees)
+        self._unapplied.append({model: tree.compact() for model, tree in trees.items()})
         if self._n_rows * len(self._unapplied) <= MAX_REPLAYED_ROWS * cores(self._spark):
             return
-        updated, self._unapplied = self._map(_block, _BLOCKS, range(len(self._settings))), []
+        current_blocks, self._unapplied = self._current_blocks(), []
+        updated = self._cached[-1].mapInArrow(
+            lambda batches: (block.to_batch(dataset) for dataset, block in current_blocks(batches)), BLOCK_SCHEMA
+        )
         if len(self._cached) > MAX_CACHED_UPDATES:
             self._store(updated)
             return
@@ -126,67 +167,93 @@ class TrainingRows:
             self._cached[-2].unpersist()
         self._cached.append(updated.persist())
 
-    def absolute_errors(self) -> dict[int, float]:
+    def absolute_errors(self, models: Iterable[int]) -> dict[int, float]:
         """Each model's sum of absolute residuals."""
 
-        def total(model: int, rows: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch({"model": [model], "error": [np.abs(rows["residual"]).sum()]})
+        def total(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"model": [model], "error": [np.abs(rows.residuals).sum()]})
 
-        errors = self._map(total, "model bigint, error double", range(len(self._settings)))
-        return dict(errors.groupBy("model").sum("error").collect())
+        return dict(self._map(total, "model bigint, error double", models, 0).groupBy("model").sum("error").collect())
 
-    def choose_splits(self, trees: Trees, nodes: Mapping[int, np.ndarray], round_no: int) -> pa.Table:
-        """The size, total residual and best split of each of ``nodes``; ``n_left`` is 0 if none is worth it.
+    def choose_splits(self, trees: Trees, levels: Mapping[int, Level], round_no: int) -> pa.Table:
+        """The best split of each node of the next ``levels``; ``n_left`` is 0 if none is worth it.
 
-        No row moves. Tasks count their own rows per node and histogram cell, and Spark adds the counts up.
+        No row moves. Tasks count their own rows per node and histogram cell. While a level's histograms are few
+        enough to collect, only the smaller of two siblings is counted, and the other is the rest of its parent.
+        Beyond that, the splits too are chosen in tasks.
         """
         settings, widths = self._settings, self._widths
 
-        def count(model: int, rows: np.ndarray) -> pa.RecordBatch:
-            rows, present, slot = _within(rows, trees[model], nodes[model])
-            cells = _count_cells(rows, slot, len(present), _sampled(rows, settings[model], round_no), widths[model])
-            slots = cells.pop("slot")
-            return pa.record_batch({"model": np.full(len(slots), model), "node": present[slots], **cells})
-
-        def choose(sums: pa.Table) -> pa.Table:
-            parts = by_value(sums, "model")
-            return pa.concat_tables(_choose(model, part, widths[model], settings[model]) for model, part in parts)
-
-        totals = (F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_sampled", "total"))
-        sums = self._map(count, _CELLS, nodes).groupBy("model", "node", "cell").agg(*totals)
-        if sum(map(len, nodes.values())) <= MAX_COLLECTED_NODES:
-            return choose(sums.toArrow())
-        return sums.groupBy("model", "node").applyInArrow(choose, _CHOICES).toArrow()
-
-    def grow_branches(self, trees: Trees, buds: Sequence[Bud], round_no: int) -> pa.Table:
-        """The branch below each bud, grown by the task to which the bud's rows are shuffled."""
-        settings, widths, layout = self._settings, self._widths, self._layout
+        def n_cells(nodes: Mapping[int, np.ndarray]) -> int:
+            return sum(len(own) * widths[model].sum() for model, own in nodes.items())
+
+        def choose(cells: pa.Table) -> pa.Table:
+            model, node = cells["model"][0].as_py(), np.array([cells["node"][0].as_py()])
+            return _choose(model, node, _dense(cells, node, widths[model]), widths[model], settings[model])
+
+        parents, self._last_level = self._last_level, {}
+        nodes = {model: level.node for model, level in levels.items()}
+        if n_cells(nodes) > MAX_COLLECTED_CELLS:
+            cells = _summed(self._count(trees, nodes, round_no))
+            return cells.groupBy("model", "node").applyInArrow(choose, _CHOICES).toArrow()
+
+        plans = {model: _counting_plan(level, trees[model], parents.get(model)) for model, level in levels.items()}
+        counted = {model: np.unique(sources) for model, (sources, _) in plans.items()}
+        cells = self._count(trees, counted, round_no)
+        cells = (cells if n_cells(counted) * self._n_partitions <= MAX_COLLECTED_CELLS else _summed(cells)).toArrow()
+        choices = []
+        for model, own in by_value(cells, "model"):
+            sources, wholes = plans[model]
+            sums = _dense(own, counted[model], widths[model])[:, np.searchsorted(counted[model], sources)]
+            sums[:, sources != nodes[model]] = wholes - sums[:, sources != nodes[model]]
+            self._last_level[model] = nodes[model], sums
+            choices.append(_choose(model, nodes[model], sums, widths[model], settings[model]))
+        return pa.concat_tables(choices)
+
+    def _count(self, trees: Trees, nodes: Mapping[int, np.ndarray], round_no: int) -> DataFrame:
+        widths = self._widths
+
+        def count(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
+            for cells in count_cells(rows, trees[model], nodes[model], widths[model]):
+                yield pa.record_batch({"model": np.full(len(cells["node"]), model, np.int32), **cells})
+
+        return self._map(count, _CELLS, nodes, round_no)
+
+    def grow_branches(self, trees: Trees, tips: Sequence[Tip], round_no: int) -> pa.Table:
+        """The branch at each tip. The rows of a bud are shuffled to one task; of a leaf, only their number and sum."""
+        settings, widths = self._settings, self._widths
         # The largest buds go to the tasks that start first.
-        sizes, models, nodes, depths = np.array(sorted(buds, reverse=True)).T
-        n_tasks = min(len(buds), max(cores(self._spark), math.ceil(sizes.sum() / _ROWS_PER_TASK)))
-        tasks = np.arange(len(buds), dtype=np.int32) % n_tasks
-        addresses = pa.record_batch({"task": tasks, "model": models, "node": nodes, "depth": depths})
+        is_bud, sizes, models, nodes, depths = np.array(sorted(tips, reverse=True)).T
+        n_tasks = min(len(tips), max(self.n_cores, math.ceil(sizes @ is_bud / _ROWS_PER_TASK)))
+        tasks = np.arange(len(tips), dtype=np.int32) % n_tasks
+        addresses = pa.record_batch({"task": tasks, "model": models, "node": nodes, "depth": depths, "is_bud": is_bud})
         addresses_of = dict(by_value(addresses.sort_by("node"), "model"))
 
-        def deal(model: int, rows: np.ndarray) -> pa.RecordBatch:
+        def deal(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
             wanted = addresses_of[model]["node"].to_numpy()
-            rows, present, slot = _within(rows, trees[model], wanted)
-            offsets = (np.append(0, np.bincount(slot).cumsum()) * layout.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(rows.take(np.argsort(slot)).view(np.uint8))]
-            pieces = pa.Array.from_buffers(pa.binary(), len(present), buffers)
-            return addresses_of[model].take(np.searchsorted(wanted, present)).append_column("rows", pieces)
+            _, present, slot = rows.within(trees[model], wanted)
+            address = addresses_of[model].take(np.searchsorted(wanted, present))
+            moves, n_rows = address["is_bud"].to_numpy(), np.bincount(slot)
+            moving = np.flatnonzero(moves[slot])
+            moved = rows.take(moving[np.argsort(slot[moving])])._asdict()
+            yield pa.record_batch(
+                {name: address[name] for name in ("task", "model", "node", "depth")}
+                | {"n_rows": n_rows, "total": np.bincount(slot, rows.residuals)}
+                | {name: as_pieces(array, n_rows * moves) for name, array in moved.items()}
+            )
 
         def grow(pieces: pa.Table) -> pa.Table:
             model, node, depth = (pieces[name][0].as_py() for name in ("model", "node", "depth"))
-            rows = np.frombuffer(b"".join(piece.as_buffer() for piece in pieces["rows"]), layout)
-            bins, residuals = rows["bins"].copy(), rows["residual"].copy()
-            sampled = _sampled(rows, settings[model], round_no)
-            branch = grow_branch(bins, residuals, sampled, widths[model], settings[model], depth)
+            if pieces["sampled"][0].as_buffer().size:
+                branch = grow_branch(*from_pieces(pieces), widths[model], settings[model], depth)
+            else:
+                total, n_rows = (pieces[name].to_numpy().sum(keepdims=True) for name in ("total", "n_rows"))
+                branch = Tree.of_leaves()._replace(value=leaf_values(total, n_rows, settings[model]))
             return pa.table({"model": [model], "node": [node], **branch.to_row()})
 
-        pieces = self._map(deal, f"task int, {_NODE}, depth bigint, rows binary", addresses_of)
-        by_bud = pieces.repartitionById(n_tasks, "task").groupBy(*addresses.column_names)
-        return by_bud.applyInArrow(grow, f"{_NODE}, {TREE_COLUMNS}").toArrow()
+        pieces = self._map(deal, _PIECES, addresses_of, round_no)
+        by_tip = pieces.repartitionById(n_tasks, "task").groupBy("task", "model", "node", "depth")
+        return by_tip.applyInArrow(grow, f"{_NODE}, {TREE_COLUMNS}").toArrow()
 
 
 def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
@@ -195,69 +262,39 @@ def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int
     return ((value, rows.filter(values == value)) for value in np.unique(values).tolist())
 
 
-def _block(model: int, rows: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"model": pa.array([model], pa.int32()), "rows": [rows.view(np.uint8).tobytes()]})
-
-
-def _unpack(batches: Iterable[pa.RecordBatch], layout: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
-    gathered: dict[int, bytearray] = defaultdict(bytearray)
-    for batch in batches:
-        for model, block in zip(batch["model"].to_pylist(), batch["rows"]):
-            gathered[model] += block.as_buffer()
-            if len(gathered[model]) >= _ROWS_AT_ONCE * layout.itemsize:
-                yield model, np.frombuffer(gathered.pop(model), layout)
-    for model, blocks in gathered.items():
-        yield model, np.frombuffer(blocks, layout)
-
-
-def _sampled(rows: np.ndarray, settings: Settings, round_no: int) -> np.ndarray:
-    """Which rows this tree draws. A hash of the key decides, so a repeated task draws the same ones."""
-    salt, *multipliers = np.random.default_rng([settings.seed, round_no]).integers(2**32, size=3, dtype=np.uint32)
-    draw = rows["key"] ^ salt
-    for multiplier in multipliers:
-        draw = (draw ^ (draw >> 16)) * (multiplier | 1)
-    return draw < settings.subsample * 2**32
-
-
-def _within(rows: np.ndarray, tree: Tree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows that fall in ``nodes``, the nodes that occur among them, and each row's index into those."""
-    leaf = tree.leaves(rows["bins"])
-    present = np.intersect1d(np.flatnonzero(np.bincount(leaf)), nodes)
-    slot_of = np.full(tree.size, -1)
-    slot_of[present] = np.arange(len(present))
-    slot = slot_of[leaf]
-    inside = np.flatnonzero(slot >= 0)
-    return rows.take(inside), present, slot[inside]
-
-
-def _count_cells(
-    rows: np.ndarray, slot: np.ndarray, n_slots: int, sampled: np.ndarray, widths: np.ndarray
-) -> dict[str, np.ndarray]:
-    """The non-empty histogram cells of each slot: how many rows, how many were drawn, and their total."""
-    sizes, totals = np.bincount(slot), np.bincount(slot, rows["residual"]).astype(float)
-    parts = [(np.arange(n_slots), np.full(n_slots, _WHOLE_NODE), sizes, np.zeros_like(sizes), totals)]
-    for first in range(0, n_slots, MAX_SLOTS):
-        count = min(MAX_SLOTS, n_slots - first)
-        own = slice(None) if count == n_slots else slot // MAX_SLOTS == first // MAX_SLOTS
-        side = slot[own] - first + count * sampled[own]
-        left_out, drawn = np.split(histograms(rows["bins"][own], rows["residual"][own], side, 2 * count, widths), 2)
-        n_rows = (left_out.imag + drawn.imag).astype(int)
-        at = np.nonzero(n_rows)
-        parts.append((first + at[0], at[1], n_rows[at], drawn.imag[at].astype(int), drawn.real[at]))
-    return dict(zip(["slot", "cell", "n_rows", "n_sampled", "total"], map(np.concatenate, zip(*parts))))
-
-
-def _choose(model: int, sums: pa.Table, widths: np.ndarray, settings: Settings) -> pa.Table:
-    """One row of ``_CHOICES`` for each node in a model's summed histogram cells."""
-    nodes, slot = np.unique(sums["node"].to_numpy(), return_inverse=True)
-    n_rows, n_sampled, total = dense = np.zeros((3, len(nodes), widths.sum() + 1))
-    dense[:, slot, sums["cell"].to_numpy()] = [sums[name].to_numpy() for name in ("n_rows", "n_sampled", "total")]
-    splits = best_splits((total + 1j * n_sampled)[:, :_WHOLE_NODE], widths, settings)
+def _summed(cells: DataFrame) -> DataFrame:
+    return cells.groupBy("model", "node", "cell").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
+
+
+def _dense(cells: pa.Table, nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """The three sums, by node and cell."""
+    shape = len(nodes), widths.sum()
+    place = np.searchsorted(nodes, cells["node"].to_numpy()) * shape[1] + cells["cell"].to_numpy()
+    return np.array([np.bincount(place, cells[name].to_numpy(), math.prod(shape)).reshape(shape) for name in _SUMS])
+
+
+def _counting_plan(
+    level: Level, tree: Tree, above: tuple[np.ndarray, np.ndarray] | None
+) -> tuple[np.ndarray, np.ndarray | int]:
+    """For each node, the one to count: itself or its smaller sibling. Also the parents' sums for the second kind."""
+    if above is None or level.parent[0] < 0:
+        return level.node, 0
+    wholes = above[1][:, np.searchsorted(above[0], level.parent)]
+    sibling = 2 * tree.left[level.parent] + 1 - level.node
+    excess = 2 * level.n_rows - level.parent_rows
+    is_larger = (excess > 0) | (excess == 0) & (level.node > sibling)
+    return np.where(is_larger, sibling, level.node), wholes[:, is_larger]
+
+
+def _choose(model: int, nodes: np.ndarray, sums: np.ndarray, widths: np.ndarray, settings: Settings) -> pa.Table:
+    """One row of ``_CHOICES`` for each node."""
+    n_rows, n_sampled, total = sums
+    splits = best_splits(Cells.of(total + 1j * n_sampled), widths, settings)
     first_cell = first_cells(widths)[splits.feature]
     before = n_rows.cumsum(axis=1) - n_rows
     n_left = (before[splits.slot, first_cell + splits.bin + 1] - before[splits.slot, first_cell]).astype(int)
-    choices = {"n_rows": n_rows[:, _WHOLE_NODE].astype(int), "total": total[:, _WHOLE_NODE]}
+    choices = {"model": np.full(len(nodes), model), "node": nodes}
     for name, values in {"feature": splits.feature, "bin": splits.bin, "gain": splits.gain, "n_left": n_left}.items():
         choices[name] = np.zeros(len(nodes), values.dtype)
         choices[name][splits.slot] = values
-    return pa.table({"model": np.full(len(nodes), model), "node": nodes, **choices})
+    return pa.table(choices)

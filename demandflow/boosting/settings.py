@@ -11,6 +11,8 @@ MAX_TRIAL_SECONDS = 86_400
 
 # This bounds a tree at about two million nodes, and so the size of a model whatever it was fitted on.
 DEPTH_LIMIT = 20
+# A bin number is one byte.
+BIN_LIMIT = 256
 
 
 @dataclass(frozen=True)
@@ -18,14 +20,16 @@ class Settings:
     """How to fit regression trees to squared error.
 
     Attributes:
-        eta: The step size, by which every leaf value is scaled. Predictions start at 0, so a small one leaves
-            them short of the mean: good for the absolute error of sparse sales, but low as a total.
+        eta: The step size, by which every leaf value is scaled.
         alpha: The L1 penalty, by which a leaf's sum of residuals is shrunk towards zero.
         min_child_weight: The fewest sampled rows that a split may leave on either side.
         max_depth: The most splits between a tree's root and a leaf.
         n_rounds: The number of trees.
         subsample: The share of the rows, drawn anew for each tree, from which its splits are chosen.
         seed: Decides which rows are drawn.
+        n_bins: The most ranges, one of them for missing values, between which a feature can be split. Values
+            that are equal to four significant digits share a range.
+        start: The prediction before the first tree; by default the mean training label.
     """
 
     eta: float = 0.1
@@ -35,6 +39,8 @@ class Settings:
     n_rounds: int = 20
     subsample: float = 0.7
     seed: int = SEED
+    n_bins: int = BIN_LIMIT
+    start: float | None = None
 
     def __post_init__(self) -> None:
         rules = {
@@ -44,6 +50,7 @@ class Settings:
             f"max_depth must be from 1 to {DEPTH_LIMIT}": 1 <= self.max_depth <= DEPTH_LIMIT,
             "n_rounds must be at least 1": self.n_rounds >= 1,
             "subsample must be above 0 and at most 1": 0 < self.subsample <= 1,
+            f"n_bins must be from 3 to {BIN_LIMIT}": 3 <= self.n_bins <= BIN_LIMIT,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:

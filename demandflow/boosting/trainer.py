@@ -1,30 +1,36 @@
 """Fitting several boosted models at once, in shared passes over their rows.
 
-Trees grow as in PLANET (Panda, Herbach, Basu and Bayardo, VLDB 2009). The root, and every node with too
-many rows for one task, is split from histograms that Spark sums over all partitions. Each remaining node
-is then shuffled to a task that grows the branch below it. Both ways choose the same splits, so a model
-depends on neither the partitioning nor the size of the cluster.
+Trees grow as in PLANET (Panda, Herbach, Basu and Bayardo, VLDB 2009). Rows stay where they are, and a level
+of nodes is split from histograms that are summed over all partitions. Only when a node's rows are cheaper to
+move than its histograms are they shuffled to a task that grows the branch below it. Both ways choose the same
+splits, so a model depends on neither the partitioning nor the size of the cluster.
 """
 
+import math
+import time
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.boosting.bins import bin_edges
+from demandflow.boosting.bins import count_values
 from demandflow.boosting.model import Model
-from demandflow.boosting.passes import Bud, Trainee, TrainingRows, by_value
+from demandflow.boosting.passes import Level, Tip, Trainee, TrainingRows, by_value
 from demandflow.boosting.settings import Settings
-from demandflow.boosting.trees import Tree, leaf_values
+from demandflow.boosting.trees import Tree
 from demandflow.functions.text import array_literal
 from demandflow.session import default_options
 
 # The most rows that one task ever holds: about 60 MB.
 MAX_TASK_ROWS = 2_000_000
+# Passes go on while some node has more rows than the first number, or while cores would be left without a node
+# and some node has more than the second. Below that, starting a pass takes longer than growing the branch.
+ROWS_WORTH_A_PASS, ROWS_WORTH_A_CORE = 500_000, 50_000
 
 _OPTIONS = {
     # No shuffle is read again after its pass, so its files need not wait for a garbage collection.
@@ -39,82 +45,124 @@ class NoExamplesError(ValueError):
 
 
 def fit(examples: DataFrame, settings: Mapping[str, Settings], task_rows: int = MAX_TASK_ROWS) -> dict[str, Model]:
-    """Fit one model per run name in ``settings``. Predictions start at 0.
+    """Fit one model per run name in ``settings``.
 
     Args:
         examples: A ``label``, its ``features`` as an array of doubles with null for a missing one, and a
             ``key`` of any type that decides when the row is sampled. With a ``run_name`` column, each
-            model is fitted on its own rows only; without one, all are fitted on all rows.
-        settings: The settings of each run.
+            model is fitted on its own rows only; without one, all share one copy of all rows.
+        settings: The settings of each run. Runs that share rows must agree on ``n_bins``.
         task_rows: The largest node that is left to a single task.
     """
-    spark, names, all_settings = examples.sparkSession, list(settings), list(settings.values())
+    models = {name: model for ended in fit_within(examples, settings, {}, task_rows) for name, model in ended.items()}
+    return {name: models[name] for name in settings}
+
+
+def fit_within(
+    examples: DataFrame, settings: Mapping[str, Settings], seconds: Mapping[str, float], task_rows: int = MAX_TASK_ROWS
+) -> Iterator[dict[str, Model | None]]:
+    """Like :func:`fit`, but gives the runs as they end, and None for one that reached its limit of ``seconds``.
+
+    The time is checked before every pass, so a run ends in the middle of a tree while the others go on.
+    """
+    began, names = time.monotonic(), list(settings)
+
+    def has_time(model: int) -> bool:
+        return time.monotonic() - began < seconds.get(names[model], math.inf)
+
+    examples, trainees, means = _prepare(examples, settings)
+    forests: dict[int, list[Tree]] = defaultdict(list)
+
+    def finished(model: int, total_error: float) -> Model:
+        own, dataset, n_rows, edges = trainees[model]
+        trees = [_in_feature_units(tree, edges) for tree in forests.pop(model)]
+        return Model(settings[names[model]], trees, len(edges), n_rows, means[dataset], total_error / n_rows, own.start)
+
+    growing, round_no = list(range(len(names))), 0
+    with default_options(examples.sparkSession, _OPTIONS), closing(TrainingRows(examples, trainees)) as rows:
+        while growing:
+            trees = _grow_trees(rows, {model: trainees[model] for model in growing}, round_no, task_rows, has_time)
+            rows.subtract(trees)
+            round_no += 1
+            for model, tree in trees.items():
+                forests[model].append(tree)
+            ended = {names[model]: None for model in growing if model not in trees}
+            growing = [model for model in trees if round_no < trainees[model].settings.n_rounds]
+            if complete := trees.keys() - growing:
+                errors = rows.absolute_errors(complete)
+                ended |= {names[model]: finished(model, errors[model]) for model in sorted(complete)}
+            if ended:
+                yield ended
+
+
+def _prepare(
+    examples: DataFrame, settings: Mapping[str, Settings]
+) -> tuple[DataFrame, list[Trainee], dict[int, float]]:
+    """The examples numbered by ``dataset``, a trainee with a definite start for each run, and the mean labels."""
     if "run_name" in examples.columns:
-        datasets, dataset = range(len(names)), F.array_position(array_literal(names, "string"), F.col("run_name")) - 1
+        datasets = range(len(settings))
+        dataset = F.array_position(array_literal(settings, "string"), F.col("run_name")) - 1
+    elif len({each.n_bins for each in settings.values()}) == 1:
+        datasets, dataset = [0] * len(settings), F.lit(0)
     else:
-        datasets, dataset = [0] * len(names), F.lit(0)
+        raise ValueError("Runs that are fitted together on the same rows must have the same n_bins")
     examples = examples.select(
         dataset.alias("dataset"), F.hash("key").alias("key"), F.col("label").cast("double"), "features"
     ).where("dataset >= 0")
 
-    summaries = examples.groupBy("dataset").agg(F.count("*").alias("n_rows"), F.avg("label").alias("label_mean"))
-    summary = {row.dataset: row for row in summaries.collect()}
-    for name, index in zip(names, datasets):
-        if index not in summary:
+    summaries = examples.groupBy("dataset").agg(F.count("*"), F.avg("label")).collect()
+    sizes, means = ({row[0]: row[column] for row in summaries} for column in (1, 2))
+    counted, trainees = count_values(examples), []
+    for (name, own), index in zip(settings.items(), datasets):
+        if index not in sizes:
             raise NoExamplesError(f"There is no usable training row for {name}")
-    edges = bin_edges(examples)
-    trainees = [Trainee(each, index, edges[index]) for each, index in zip(all_settings, datasets)]
-
-    forests: dict[int, list[Tree]] = defaultdict(list)
-    n_rows = sum(summary[index].n_rows for index in datasets)
-    with default_options(spark, _OPTIONS), closing(TrainingRows(examples, trainees, n_rows)) as rows:
-        for round_no in range(max(each.n_rounds for each in all_settings)):
-            trees = _grow_trees(rows, all_settings, round_no, task_rows)
-            rows.subtract(trees)
-            for model, tree in trees.items():
-                forests[model].append(_in_feature_units(tree, trainees[model].edges))
-        errors = rows.absolute_errors()
+        # Rounding keeps the order in which the labels were added up from showing in the model.
+        own = replace(own, start=float(np.float32(means[index]) if own.start is None else own.start))
+        trainees.append(Trainee(own, index, sizes[index], [values.edges(own.n_bins) for values in counted[index]]))
+    return examples, trainees, means
+
+
+def _grow_trees(
+    rows: TrainingRows, trainees: Mapping[int, Trainee], round_no: int, task_rows: int, has_time: Callable[[int], bool]
+) -> dict[int, Tree]:
+    """The next tree of each model that has time for it: a pass per level of large nodes, then one for all the rest."""
+    trees = dict.fromkeys(trainees, Tree.of_leaves())
+    levels = {model: Level(*np.array([[0], [trainee.n_rows], [-1], [0]])) for model, trainee in trainees.items()}
+    tips, depth = [], 0
+    while levels := {model: level for model, level in levels.items() if len(level.node) and has_time(model)}:
+        for model, choices in by_value(rows.choose_splits(trees, levels, round_no).sort_by("node"), "model"):
+            is_split = choices["n_left"].to_numpy() > 0
+            tips += _tips(levels[model], ~is_split, model, depth, is_bud=False)
+            trees[model], levels[model] = _split(trees[model], levels[model].n_rows[is_split], choices.filter(is_split))
+        depth += 1
+        can_grow = {model: depth < trainees[model].settings.max_depth for model in levels}
+        largest = max(level.n_rows.max(initial=0) * can_grow[model] for model, level in levels.items())
+        n_nodes = sum(tip.is_bud for tip in tips) + sum(len(level.node) for level in levels.values())
+        goes_on = largest > min(task_rows, ROWS_WORTH_A_CORE if n_nodes < rows.n_cores else ROWS_WORTH_A_PASS)
+        for model, level in levels.items():
+            stays = (level.n_rows > min(task_rows, rows.histogram_rows(model))) & (goes_on and can_grow[model])
+            tips += _tips(level, ~stays, model, depth, is_bud=can_grow[model])
+            levels[model] = Level(*(array[stays] for array in level))
+
+    in_time = set(filter(has_time, trees))
+    if not in_time:
+        return {}
+    branches = rows.grow_branches(trees, [tip for tip in tips if tip.model in in_time], round_no).sort_by("node")
     return {
-        name: Model(
-            settings=settings[name],
-            trees=forests[model],
-            n_features=len(edges[index]),
-            n_train=summary[index].n_rows,
-            label_mean=summary[index].label_mean,
-            train_mae=errors[model] / summary[index].n_rows,
-        )
-        for model, (name, index) in enumerate(zip(names, datasets))
+        model: trees[model].graft(own["node"].to_numpy(), Tree.from_table(own))
+        for model, own in by_value(branches, "model")
     }
 
 
-def _grow_trees(rows: TrainingRows, settings: Sequence[Settings], round_no: int, task_rows: int) -> dict[int, Tree]:
-    """The next tree of each unfinished model: a pass per level of large nodes, then one for all the rest."""
-    trees = {model: Tree.of_leaves() for model, each in enumerate(settings) if round_no < each.n_rounds}
-    large = {model: np.array([0]) for model in trees}
-    buds, depth = [], 0
-    while large:
-        choices, large = rows.choose_splits(trees, large, round_no), {}
-        for model, level in by_value(choices.sort_by("node"), "model"):
-            first_child = trees[model].size
-            trees[model], sizes = _apply_choices(trees[model], level, settings[model], depth)
-            children, is_small = np.arange(first_child, trees[model].size), sizes <= task_rows
-            buds += [Bud(size, model, node, depth + 1) for size, node in zip(sizes[is_small], children[is_small])]
-            if not is_small.all():
-                large[model] = children[~is_small]
-        depth += 1
-    if buds:
-        for model, branches in by_value(rows.grow_branches(trees, buds, round_no).sort_by("node"), "model"):
-            trees[model] = trees[model].graft(branches["node"].to_numpy(), Tree.from_table(branches))
-    return trees
-
-
-def _apply_choices(tree: Tree, level: pa.Table, settings: Settings, depth: int) -> tuple[Tree, np.ndarray]:
-    """Split or close the large nodes of one level. Returns the tree and the sizes of its new nodes."""
-    chosen = {name: level[name].to_numpy() for name in level.column_names}
-    is_split = (chosen["n_left"] > 0) & (depth < settings.max_depth)
-    tree = tree.split(*(chosen[name][is_split] for name in ("node", "feature", "bin", "gain")))
-    tree.value[chosen["node"][~is_split]] = leaf_values(chosen["total"], chosen["n_rows"], settings)[~is_split]
-    return tree, np.column_stack([chosen["n_left"], chosen["n_rows"] - chosen["n_left"]])[is_split].ravel()
+def _tips(level: Level, chosen: np.ndarray, model: int, depth: int, is_bud: bool) -> list[Tip]:
+    return [Tip(is_bud, n_rows, model, node, depth) for node, n_rows in zip(level.node[chosen], level.n_rows[chosen])]
+
+
+def _split(tree: Tree, n_rows: np.ndarray, choices: pa.Table) -> tuple[Tree, Level]:
+    """The tree with the chosen splits of nodes of ``n_rows``, and the level of their children."""
+    node, *split, n_left = (choices[name].to_numpy() for name in ("node", "feature", "bin", "gain", "n_left"))
+    grown, sizes = tree.split(node, *split), np.column_stack([n_left, n_rows - n_left]).ravel()
+    return grown, Level(np.arange(tree.size, grown.size), sizes, np.repeat(node, 2), np.repeat(n_rows, 2))
 
 
 def _in_feature_units(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:

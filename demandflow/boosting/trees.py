@@ -12,7 +12,7 @@ from demandflow.boosting.settings import Settings
 
 TREE_COLUMNS = "feature array<int>, threshold array<double>, left array<int>, value array<double>, gain array<double>"
 
-# The most histograms, of up to 17 KB each, that are worked on at once.
+# The most histograms, of 16 bytes per bin of each feature, that are worked on at once.
 MAX_SLOTS = 1024
 
 _CACHED_ROWS = 16_384
@@ -56,15 +56,25 @@ class Tree(NamedTuple):
         """The number of nodes."""
         return len(self.left)
 
+    def compact(self) -> Tree:
+        """The tree as it is sent to tasks: with 32-bit indices, and without ``gain``."""
+        return self._replace(feature=self.feature.astype(np.int32), left=self.left.astype(np.int32), gain=np.empty(0))
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the tree takes."""
+        return sum(array.nbytes for array in self)
+
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of a feature matrix falls in."""
         leaf = np.zeros(len(matrix), np.intp)
+        splits = self.feature.astype(np.intp, copy=False), self.threshold, self.left.astype(np.intp, copy=False)
         for part in _cache_sized(len(matrix)):
             values, node, above = matrix[part].ravel(), leaf[part], None
             starts = np.arange(0, len(values), matrix.shape[1])
             while not np.array_equal(node, above):
                 # No index is out of range; this mode is only the fastest way to gather.
-                feature, threshold, left = (array.take(node, mode="wrap") for array in self[:3])
+                feature, threshold, left = (array.take(node, mode="wrap") for array in splits)
                 above, node = node, left + (values.take(starts + feature, mode="wrap") > threshold)
             leaf[part] = node
         return leaf
@@ -92,6 +102,25 @@ class Tree(NamedTuple):
         return Tree(*map(np.concatenate, zip(self, *moved)))
 
 
+class Cells(NamedTuple):
+    """The non-empty cells of some histograms, ordered by the histogram's ``slot`` and then by ``cell``."""
+
+    slot: np.ndarray
+    cell: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> Cells:
+        """From the result of :func:`histograms`."""
+        filled = np.nonzero(dense.imag > 0)
+        return cls(*filled, dense[filled])
+
+    def where(self, wanted: np.ndarray) -> Cells:
+        """The cells that a mask selects."""
+        places = np.flatnonzero(wanted)
+        return Cells(*(array.take(places) for array in self))
+
+
 class Splits(NamedTuple):
     """For each histogram worth splitting, in rising order: the feature, the last bin on the left, and the gain."""
 
@@ -123,29 +152,30 @@ def histograms(
     n_cells = widths.sum()
     cells = np.zeros(n_slots * n_cells, complex)
     for part in _cache_sized(len(bins)):
-        slot_start, amount = slot[part] * n_cells, np.rint(residuals[part] * _GRID) / _GRID + 1j
+        slot_start, amount = slot[part] * n_cells, _amounts(residuals[part])
         for offset, column in zip(first_cells(widths), bins[part].T):
             np.add.at(cells[offset:], slot_start + column, amount)
     return cells.reshape(n_slots, n_cells)
 
 
-def best_splits(cells: np.ndarray, widths: np.ndarray, settings: Settings) -> Splits:
+def best_splits(cells: Cells, widths: np.ndarray, settings: Settings) -> Splits:
     """Each histogram's split with the greatest gain after the L1 penalty; ties go to the first cell."""
 
     def score(side: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(side.real) - settings.alpha, 0) ** 2 / side.imag
 
     feature_of = np.repeat(np.arange(len(widths)), widths)
-    running = cells.cumsum(axis=1)
-    slot, cell = np.nonzero(cells.imag > 0)
-    # The bins of every feature add up to the whole node.
-    whole = running[:, widths[0] - 1][slot]
-    left = running[slot, cell] - whole * feature_of[cell]
+    slot, cell, sums = cells
+    # The bins of each feature of a node are a run of cells, which add up to the whole node.
+    bounds = np.flatnonzero(np.diff(slot * len(widths) + feature_of[cell], prepend=-1, append=-1))
+    running, lengths = np.append(0, sums.cumsum()), np.diff(bounds)
+    whole = np.repeat(np.diff(running[bounds]), lengths)
+    left = running[1:] - np.repeat(running[bounds[:-1]], lengths)
     allowed = np.flatnonzero(np.minimum(left.imag, whole.imag - left.imag) >= settings.min_child_weight)
     slot, cell, whole, left = slot[allowed], cell[allowed], whole[allowed], left[allowed]
     gain = score(left) + score(whole - left) - score(whole)
 
-    greatest = np.full(len(cells), _MIN_GAIN)
+    greatest = np.full(slot.max(initial=0) + 1, _MIN_GAIN)
     np.maximum.at(greatest, slot, gain)
     tied = np.flatnonzero(gain == greatest[slot])
     best = tied[np.unique(slot[tied], return_index=True)[1]]
@@ -157,41 +187,53 @@ def best_splits(cells: np.ndarray, widths: np.ndarray, settings: Settings) -> Sp
 def grow_branch(
     bins: np.ndarray, residuals: np.ndarray, sampled: np.ndarray, widths: np.ndarray, settings: Settings, depth: int
 ) -> Tree:
-    """Grow the branch below a node at ``depth``: splits from its sampled rows, leaf values from all."""
-
-    def count(rows: np.ndarray, slots: np.ndarray, n_slots: int) -> np.ndarray:
-        return histograms(bins.take(rows, axis=0), residuals[rows], slots, n_slots, widths)
-
+    """Grow the branch below a node above the depth limit: splits from its sampled rows, leaf values from all."""
     tree, row = Tree.of_leaves(), np.flatnonzero(sampled)
-    slot = np.zeros_like(row)
-    levels = [(depth, np.array([0]), count(row, slot, 1), row, slot)] if depth < settings.max_depth else []
+    slot, amounts = np.zeros_like(row), _amounts(residuals)
+    levels = [(depth, np.array([0]), Cells.of(histograms(bins[row], residuals[row], slot, 1, widths)), row, slot)]
+    n_cells, offsets = widths.sum(), first_cells(widths)
+    place_of = np.empty(MAX_SLOTS * n_cells, np.int32)
     while levels:
         depth, nodes, cells, row, slot = levels.pop()
         if len(nodes) > MAX_SLOTS:
-            later = slot >= MAX_SLOTS
-            levels.append((depth, nodes[MAX_SLOTS:], cells[MAX_SLOTS:], row[later], slot[later] - MAX_SLOTS))
-        splits = best_splits(cells[:MAX_SLOTS], widths, settings)
+            rest, later = cells.where(cells.slot >= MAX_SLOTS), slot >= MAX_SLOTS
+            rest = rest._replace(slot=rest.slot - MAX_SLOTS)
+            levels.append((depth, nodes[MAX_SLOTS:], rest, row[later], slot[later] - MAX_SLOTS))
+            cells = cells.where(cells.slot < MAX_SLOTS)
+        splits = best_splits(cells, widths, settings)
         n_splits = len(splits.slot)
+        smaller_child = tree.size + 2 * np.arange(n_splits) + splits.right_is_smaller
         tree = tree.split(nodes[splits.slot], splits.feature, splits.bin, splits.gain)
         if not n_splits or depth + 1 == settings.max_depth:
             continue
         if n_splits < len(nodes):
             split_of = np.full(len(nodes), -1)
             split_of[splits.slot] = np.arange(n_splits)
-            slot = split_of[slot]
-            row, slot = row[slot >= 0], slot[slot >= 0]
+            slot, cells = split_of[slot], cells._replace(slot=split_of[cells.slot])
+            row, slot, cells = row[slot >= 0], slot[slot >= 0], cells.where(cells.slot >= 0)
         goes_right = bins.ravel()[row * len(widths) + splits.feature[slot]] > splits.bin[slot]
-        # Only the smaller child is counted. The other one is the rest of its parent.
-        smaller = 2 * np.arange(n_splits) + splits.right_is_smaller
-        counted = np.flatnonzero(goes_right == splits.right_is_smaller[slot])
-        below = np.empty((2 * n_splits, cells.shape[1]), complex)
-        below[smaller] = count(row[counted], slot[counted], n_splits)
-        below[smaller ^ 1] = cells[splits.slot] - below[smaller]
-        levels.append((depth + 1, np.arange(tree.size - 2 * n_splits, tree.size), below, row, 2 * slot + goes_right))
+        in_larger = goes_right != splits.right_is_smaller[slot]
+
+        # Only the smaller child is counted, into the cells that its parent has. The other one is the rest.
+        counted, smaller = np.flatnonzero(~in_larger), np.zeros_like(cells.sums)
+        place_of[cells.slot * n_cells + cells.cell] = np.arange(len(smaller))
+        for part in _cache_sized(len(counted)):
+            rows, slot_start = row[counted[part]], slot[counted[part]] * n_cells
+            amount = amounts[rows]
+            for offset, column in zip(offsets, bins.take(rows, axis=0).T):
+                np.add.at(smaller, place_of[offset:].take(slot_start + column).astype(np.intp), amount)
+        slots, sums = np.append(cells.slot, cells.slot + n_splits), np.append(smaller, cells.sums - smaller)
+        below = Cells(slots, np.tile(cells.cell, 2), sums).where(sums.imag > 0)
+        children = np.append(smaller_child, smaller_child + 1 - 2 * splits.right_is_smaller)
+        levels.append((depth + 1, children, below, row, slot + n_splits * in_larger))
     leaf = tree.leaves(bins)
     n_rows = np.maximum(np.bincount(leaf, minlength=tree.size), 1)
     return tree._replace(value=leaf_values(np.bincount(leaf, residuals, tree.size), n_rows, settings))
 
 
+def _amounts(residuals: np.ndarray) -> np.ndarray:
+    return np.rint(residuals * _GRID) / _GRID + 1j
+
+
 def _cache_sized(n_rows: int) -> Iterator[slice]:
     return (slice(start, start + _CACHED_ROWS) for start in range(0, n_rows, _CACHED_ROWS))

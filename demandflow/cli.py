@@ -7,25 +7,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandflow.boosting.settings import MAX_TRIALS, Settings
-from demandflow.functions.metrics import APPROVAL_THRESHOLD
+from demandflow.boosting.settings import MAX_TRIAL_SECONDS, MAX_TRIALS, Settings
+from demandflow.functions.metrics import APPROVAL_THRESHOLD, APPROVED, REJECTED
 from demandflow.operators.pushes import ROUTING, Routing
 from demandflow.plans.examples import load_examples
 from demandflow.plans.features import export_training_data
 from demandflow.plans.ingest import register_raw_sources
+from demandflow.plans.landing import Landing
+from demandflow.plans.profiling import profile_catalog
 from demandflow.plans.promotion import Registry
 from demandflow.plans.pushes import dispatch_events
 from demandflow.plans.retrain import RetrainConfig, retrain
 from demandflow.plans.scoring import Endpoint, score_requests
 from demandflow.plans.training import OWNER, SearchPlan, search
 from demandflow.queries import channels, errors, features, feed, models, pushes, raw, searches
-from demandflow.schema import HISTORY_DAYS, SEED
+from demandflow.schema import LAGS, SEED, feature_names
 from demandflow.session import build_session
 from demandflow.sources.catalog import Catalog
 from demandflow.sources.channels import ChannelFolders
+from demandflow.sources.folders import RawFolder
 from demandflow.sources.inputs import SOURCE_NAMES, SourceNames, register_sources
 from demandflow.sources.models import ModelStore
-from demandflow.sources.raw import EXCLUSIONS, RawFolder
+from demandflow.sources.raw import EXCLUSIONS
+from demandflow.streaming.models import EndpointServing
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -39,7 +43,21 @@ QUERIES = {
 
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Discover the CSV tables in a raw folder and update their catalog."""
-    return Catalog(RawFolder(spark, args.raw), args.output, args.database, args.exclude).crawl()
+    catalog = Catalog(RawFolder(spark, args.raw), args.output, args.database, args.exclude)
+    changes = catalog.crawl()
+    if args.publish:
+        catalog.publish()
+    return changes
+
+
+def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Profile every column of a published catalog."""
+    return profile_catalog(Catalog.open(spark, args.catalog, args.database), args.output)
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land the new and rewritten files of a raw folder, and drop the lines of deleted ones."""
+    return Landing(spark, args.output).sync(RawFolder(spark, args.raw), args.exclude)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -50,13 +68,16 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         catalog = Catalog(RawFolder(spark, args.raw), f"{args.output}/catalog", args.database, args.exclude)
         catalog.crawl()
         register_raw_sources(catalog, args.output, SourceNames(*args.tables), args.days)
-    export = export_training_data(spark, args.job_name, args.database, args.output, args.seed, args.files, args.days)
+    export = export_training_data(
+        spark, args.job_name, args.database, args.output, args.seed, args.files, args.days, args.lags
+    )
     return export.read_lines().groupBy("folder").count()
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search model settings on exported training data, storing every model."""
-    examples = load_examples(ChannelFolders(spark, args.export).read_lines(), args.output)
+    export = ChannelFolders(spark, args.export)
+    examples = load_examples(export.read_lines(), args.output, len(export.features()))
     return search(examples, ModelStore(spark, args.output), _search_plan(args), args.owner).drop("metrics")
 
 
@@ -66,10 +87,23 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return registry.promote(ModelStore(spark, args.models).runs.read())
 
 
+def _decide(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Approve or reject packages by hand, and show what each endpoint serves then."""
+    registry, decisions = Registry(spark, args.registry), [(package, args.approval) for package in args.packages]
+    registry.decide(spark.createDataFrame(decisions, "package_id bigint, approval string"))
+    return registry.serving()
+
+
+def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer the requests that have newly landed in a folder, each with its endpoint's model."""
+    registry, store = Registry(spark, args.registry or args.models), ModelStore(spark, args.models)
+    return EndpointServing(registry, store, args.output, len(feature_names(args.lags))).catch_up(args.requests)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer a table of scoring requests with a stored model, if it is approved."""
     endpoint = Endpoint(ModelStore(spark, args.models), Registry(spark, args.registry or args.models), args.run)
-    return score_requests(spark.read.parquet(args.requests), endpoint, args.output)
+    return score_requests(spark.read.parquet(args.requests), endpoint, args.output, len(feature_names(args.lags)))
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -79,6 +113,7 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         tables=SourceNames(*args.tables),
         exclusions=args.exclude,
         last_day=args.days,
+        lags=args.lags,
         owner=args.owner,
         plan=_search_plan(args),
         threshold=args.threshold,
@@ -102,7 +137,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _search_plan(args: argparse.Namespace) -> SearchPlan:
-    return SearchPlan(args.trials, args.spread or args.trials, base=Settings(n_rounds=args.trees, seed=args.seed))
+    base = Settings(n_rounds=args.trees, seed=args.seed, n_bins=args.bins)
+    return SearchPlan(args.trials, args.spread or args.trials, base=base, trial_seconds=args.seconds)
 
 
 _ARGUMENTS = {
@@ -111,6 +147,10 @@ _ARGUMENTS = {
     "raw": {"help": "folder of raw CSV files"},
     "export": {"help": "output folder of an export"},
     "models": {"help": "output folder of a search or a retraining"},
+    "catalog": {"help": "output folder of a crawl"},
+    "registry": {"help": "folder of a registry"},
+    "approval": {"choices": (APPROVED, REJECTED)},
+    "packages": {"type": int, "nargs": "+", "help": "package ids"},
     "run": {"help": "run name of the model"},
     "requests": {"help": "Parquet table of scoring requests"},
     "events": {"help": "Parquet table of push events"},
@@ -122,7 +162,11 @@ _ARGUMENTS = {
     "--tables": {"nargs": 3, "default": SOURCE_NAMES, "metavar": ("SALES", "CALENDAR", "PRICES")},
     "--exclude": {"nargs": "*", "default": EXCLUSIONS, "help": "glob patterns of the files to skip"},
     "--job-name": {"default": "training export"},
-    "--days": {"type": int, "default": HISTORY_DAYS, "help": "number of the last day of the history"},
+    "--days": {"type": int, "help": "number of the last day to use; by default the sales table's last"},
+    "--lags": {"type": int, "nargs": "+", "default": LAGS, "help": "how many days back each lag feature looks"},
+    "--publish": {"action": "store_true", "help": "also store each table as Parquet under its name"},
+    "--bins": {"type": int, "default": Settings.n_bins, "help": "most ranges between which a feature is split"},
+    "--seconds": {"type": float, "default": MAX_TRIAL_SECONDS, "help": "time after which a trial is stopped"},
     "--files": {"type": int, "help": "files per channel; by default one per task"},
     "--seed": {"type": int, "default": SEED},
     "--owner": {"default": OWNER},
@@ -134,14 +178,19 @@ _ARGUMENTS = {
     "--token": {"default": ROUTING.token, "help": "text that a modified path must contain"},
     "--prefix": {"default": ROUTING.prefix, "help": "start of every target's name"},
 }
-_SEARCH_OPTIONS = "--owner --trials --spread --trees --seed"
+_SEARCH_OPTIONS = "--owner --trials --spread --trees --bins --seconds --seed"
+_SOURCE_OPTIONS = "--database --tables --exclude --days --lags"
 _COMMANDS: dict[str, tuple[Command, str]] = {
-    "crawl": (_crawl, "raw output --database --exclude"),
-    "export": (_export, "output --database --data --raw --tables --exclude --job-name --seed --files --days"),
+    "crawl": (_crawl, "raw output --database --exclude --publish"),
+    "profile": (_profile, "catalog output --database"),
+    "sync": (_sync, "raw output --exclude"),
+    "export": (_export, f"output --data --raw {_SOURCE_OPTIONS} --job-name --seed --files"),
     "search": (_search, f"export output {_SEARCH_OPTIONS}"),
     "promote": (_promote, "models --registry --threshold"),
-    "score": (_score, "models run requests output --registry"),
-    "retrain": (_retrain, f"raw output --database --tables --exclude --days {_SEARCH_OPTIONS} --threshold --registry"),
+    "decide": (_decide, "registry approval packages"),
+    "score": (_score, "models run requests output --registry --lags"),
+    "serve": (_serve, "models requests output --registry --lags"),
+    "retrain": (_retrain, f"raw output {_SOURCE_OPTIONS} {_SEARCH_OPTIONS} --threshold --registry"),
     "dispatch": (_dispatch, "events output --token --prefix"),
     "query": (_query, "name data --output"),
 }

@@ -1,17 +1,19 @@
 """Day labels, retail weeks, and UTC times that do not depend on the session's time zone."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.functions.text import matches
 
-# The number of valid labels bounds every list of days and the length of every series.
+# A wide table may have any day as a column. What feeds and files may call a day is limited, since the number of
+# such labels bounds the lists of days that are made from their rows.
+DAY_COLUMN = "d_[1-9][0-9]*"
 DAY_LABEL = "d_[1-9][0-9]{0,3}"
 N_DAY_LABELS = 9_999
 
-_DAYS_PER_BLOCK = 128
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -22,8 +24,13 @@ def day_of(label: str) -> int:
 
 
 def day_columns(sales: DataFrame) -> list[str]:
-    """The day columns of a wide sales table, by day number."""
-    return sorted((name for name in sales.columns if re.fullmatch(DAY_LABEL, name)), key=day_of)
+    """The day columns of a wide sales table, in lower case and by day number."""
+    return days_among(sales.columns)
+
+
+def days_among(names: Iterable[str]) -> list[str]:
+    """The column names that are days in any letter case, in lower case and by day number."""
+    return sorted((name for name in map(str.lower, names) if re.fullmatch(DAY_COLUMN, name)), key=day_of)
 
 
 def last_day_of(sales: DataFrame) -> int:
@@ -38,12 +45,7 @@ def is_day_label(label: Column) -> Column:
 
 def day_number(label: Column | str) -> Column:
     """The number in a valid day label."""
-    return F.substring(label, 3, 4).try_cast("int")
-
-
-def day_block(label: Column | str) -> Column:
-    """The stretch of days by which long tables are partitioned, so that new days rewrite few old ones."""
-    return F.floor(day_number(label) / _DAYS_PER_BLOCK)
+    return F.substr(label, F.lit(3)).try_cast("int")
 
 
 def week_start(date: Column | str) -> Column:

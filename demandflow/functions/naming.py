@@ -3,6 +3,8 @@
 # The states of a run or search that the workflow acts on.
 COMPLETED = "Completed"
 IN_PROGRESS = "InProgress"
+STOPPED = "Stopped"
+FAILED = "Failed"
 
 # Name patterns: a search by owner and UTC launch time, an artifact by run, a group and an endpoint by owner.
 SEARCH_NAME = "%s-hptuning-%s"

@@ -8,7 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from demandflow.functions.days import N_DAY_LABELS, day_of, is_day_label
+from demandflow.functions.days import DAY_COLUMN, N_DAY_LABELS, day_number, day_of
+from demandflow.functions.text import matches
+from demandflow.placement import hint_if_small
 
 CalendarIndex = Mapping[str, Row]
 
@@ -22,19 +24,19 @@ class Span(NamedTuple):
 
 
 def join_calendar(sales: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Add the calendar row whose ``d`` equals ``variable``. Days that the calendar lacks get nulls.
+    """Add the calendar row whose ``d`` equals ``variable``, whatever that is. Other rows get nulls."""
+    return sales.join(hint_if_small(calendar), F.col("variable") == F.col("d"), "left")
 
-    The calendar has one row per label, so at most ``N_DAY_LABELS`` rows are broadcast.
-    """
-    days = calendar.where(is_day_label(F.col("d")))
-    return sales.join(F.broadcast(days), F.col("variable") == F.col("d"), "left")
 
+def calendar_index(calendar: DataFrame, last_column: int = 0) -> CalendarIndex:
+    """The date and week of each day that a feed can name, or a wide table that ends with day ``last_column``.
 
-def calendar_index(calendar: DataFrame) -> CalendarIndex:
-    """The date and week of each day label, for arranging day columns; raises if a label occurs twice."""
-    days = calendar.where(is_day_label(F.col("d"))).select("d", "date", "wm_yr_wk")
-    # With more rows than there are labels, some label is certain to repeat.
-    rows = days.take(N_DAY_LABELS + 1)
+    Raises if one of these days occurs twice.
+    """
+    n_days = max(last_column, N_DAY_LABELS)
+    days = calendar.where(matches(F.col("d"), DAY_COLUMN) & (day_number("d") <= n_days))
+    # With more rows than there are days, some day is certain to repeat.
+    rows = days.select("d", "date", "wm_yr_wk").take(n_days + 1)
     index = {row.d: row for row in rows}
     if len(index) < len(rows):
         raise ValueError("The calendar has more than one row for a day")

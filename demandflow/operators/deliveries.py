@@ -7,13 +7,13 @@ from demandflow.functions.days import is_day_label
 from demandflow.functions.text import array_literal, parse_decimal, parse_integer
 from demandflow.operators.groups import latest
 from demandflow.schema import CELL_KEY, PRICE_KEY
-from demandflow.sources.raw import data_lines, field, fits_header
+from demandflow.sources.raw import RawFiles, data_lines, field, fits_header
 
 PRICE_FILES = "sell_prices/"
 SALES_FILES = "sales_wide/"
 
 
-def price_lines(objects: DataFrame) -> DataFrame:
+def price_lines(files: RawFiles) -> DataFrame:
     """Every data line of the current price files, matched to columns by name whatever its file's layout.
 
     A field that is absent, empty or not of its column's type is null. ``fits`` says whether the line has
@@ -27,7 +27,7 @@ def price_lines(objects: DataFrame) -> DataFrame:
         "promo_note": field("promo_note"),
     }
     others = F.sort_array(F.array_except("header", array_literal([*columns, None], "string")))
-    return data_lines(objects, PRICE_FILES).select(
+    return data_lines(files, PRICE_FILES).select(
         "path",
         "version_id",
         "line_no",
@@ -60,7 +60,7 @@ def merge_prices(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def reported_sales(objects: DataFrame) -> DataFrame:
+def reported_sales(files: RawFiles) -> DataFrame:
     """One row per series and day in the current wide sales files, from the last line that reports it.
 
     Each file brings its own day columns. ``n_reports`` counts all the lines that report the cell.
@@ -68,20 +68,20 @@ def reported_sales(objects: DataFrame) -> DataFrame:
     labels = [field(name).alias(name) for name in ("id", "item_id", "store_id")]
     cells = F.when(fits_header() & field("id").isNotNull(), F.arrays_zip("header", "fields"))
     reports = (
-        data_lines(objects, SALES_FILES)
-        .select("version_id", "line_no", *labels, cells.alias("cells"))
+        data_lines(files, SALES_FILES)
+        .select("version_id", "path", "line_no", *labels, cells.alias("cells"))
         .selectExpr("* EXCEPT (cells)", "inline_outer(cells) AS (variable, value)")
         .where(is_day_label(F.col("variable")))
         .withColumn("value", parse_integer(F.col("value")))
     )
-    winners = latest(reports, CELL_KEY, ["version_id", "line_no"], F.count("*").alias("n_reports"))
+    winners = latest(reports, CELL_KEY, ["version_id", "path", "line_no"], F.count("*").alias("n_reports"))
     return winners.select(*CELL_KEY, "item_id", "store_id", "value", "version_id", "n_reports")
 
 
-def misfit_lines(objects: DataFrame) -> DataFrame:
+def misfit_lines(files: RawFiles) -> DataFrame:
     """The lines of all current CSV files that have more or fewer fields than their header."""
     return (
-        data_lines(objects)
+        data_lines(files)
         .where(~fits_header())
         .selectExpr(
             "path", "line_no", "version_id", "size(header) AS expected_fields", "size(fields) AS found_fields", "line"

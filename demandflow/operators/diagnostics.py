@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandflow.boosting.model import Model, prediction_by_run, steps
+from demandflow.boosting.model import Model
+from demandflow.boosting.scoring import Scorer
 from demandflow.functions.text import array_literal
 from demandflow.operators.drift import feature_values
 from demandflow.schema import TRAIN, VALIDATION
@@ -24,8 +25,8 @@ def held_out_errors(models: Mapping[str, Model], examples: DataFrame) -> DataFra
     means = F.map_from_arrays(names, array_literal((model.label_mean for model in models.values()), "double"))
     label = F.col("label")
     return (
-        rows.where(F.col("run_name").isin(*models))
-        .withColumn("prediction", prediction_by_run(models))
+        Scorer(examples.sparkSession, models)
+        .score(rows.where(F.col("run_name").isin(*models)).select("run_name", "label", "features"))
         .groupBy("run_name")
         .agg(
             F.count("*").alias("n_validation"),
@@ -35,10 +36,17 @@ def held_out_errors(models: Mapping[str, Model], examples: DataFrame) -> DataFra
     )
 
 
+def baseline_error(examples: DataFrame) -> float | None:
+    """The validation error of always predicting the mean training label."""
+    mean = examples.where(F.col("channel") == TRAIN).agg(F.avg("label")).scalar()
+    return examples.where(F.col("channel") == VALIDATION).agg(F.avg(F.abs(F.col("label") - mean))).first()[0]
+
+
 def _rounds(model: Model, examples: DataFrame) -> DataFrame:
     """One row per example and tree, with its ``residual`` before that tree."""
     return (
-        examples.select("channel", "label", steps(model).alias("steps"))
+        Scorer(examples.sparkSession, {"": model})
+        .trace(examples.select("channel", "label", "features"), "")
         .selectExpr("channel", "label", "posexplode_outer(steps) AS (position, taken)")
         .selectExpr("channel", "label", "position + 1 AS round_no", "label - taken.before AS residual", "taken.*")
     )

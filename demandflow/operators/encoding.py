@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.text import array_literal, quoted
 from demandflow.operators.groups import with_position
-from demandflow.placement import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES
+from demandflow.placement import MAX_BROADCAST_BYTES, ROW_OVERHEAD_BYTES, broadcast_if_small
 from demandflow.schema import code_names
 from demandflow.session import checkpoint
 
@@ -58,7 +58,7 @@ class Encoder:
         outputs, inline = [quoted(column) for column in df.columns], []
         if self._by:
             sizes = [F.expr(f"count_if(column_name = '{column}') AS _size_{column}") for column in columns]
-            df = df.join(self._dictionaries.groupBy(*self._by).agg(*sizes), self._by, "left")
+            df = df.join(broadcast_if_small(self._dictionaries.groupBy(*self._by).agg(*sizes)), self._by, "left")
         for column, name in zip(columns, code_names(columns)):
             summary = self._summaries.get(column, _NO_LABELS)
             if len(summary.leading) == summary.n_labels:

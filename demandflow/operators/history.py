@@ -13,14 +13,23 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandflow.functions.days import day_columns
+from demandflow.functions.days import day_columns, last_day_of
 from demandflow.functions.text import array_literal
-from demandflow.operators.calendar import Span, calendar_index, in_date_order, join_calendar, week_spans
+from demandflow.operators.calendar import Span, calendar_index, in_date_order, week_spans
 from demandflow.operators.encoding import Encoder, weighted_labels
 from demandflow.operators.prices import Shelves, explode_priced_days
 from demandflow.operators.reshape import pack_series
 from demandflow.placement import broadcast_if_small, for_skewed_join, leaves_cores_idle, never_broadcast, spread
-from demandflow.schema import DAY_LABELS, LAGS, PRICE_KEY, SERIES_COLUMNS, SERIES_LABELS, SHELF_KEY, lag_names
+from demandflow.schema import (
+    DAY_LABELS,
+    LAGS,
+    PRICE_KEY,
+    SERIES_COLUMNS,
+    SERIES_LABELS,
+    SHELF_KEY,
+    day_names,
+    lag_names,
+)
 from demandflow.session import checkpoint, cores
 
 
@@ -46,16 +55,25 @@ class History:
     by: Sequence[str] = ()
     shelves: Shelves | None = None
 
+    def __post_init__(self) -> None:
+        if any(offset < 1 for offset in self.lags):
+            raise ValueError(f"Lag offsets must be positive, not {list(self.lags)}")
+
     @classmethod
     def of(cls, sales: DataFrame, calendar: DataFrame, lags: Sequence[int] = LAGS, by_date: bool = True) -> History:
         """The history in a wide sales table. Lags count rows in date order, or else in day number order."""
-        if any(offset < 1 for offset in lags):
-            raise ValueError(f"Lag offsets must be positive, not {list(lags)}")
-        index = calendar_index(calendar)
+        index = calendar_index(calendar, last_day_of(sales))
         names = in_date_order(day_columns(sales), index if by_date else {})
         series = pack_series(sales, names)
         return cls(series, _days(names, calendar), week_spans(names, index), lags, leaves_cores_idle(sales))
 
+    @classmethod
+    def of_packed(cls, series: DataFrame, last_day: int, calendar: DataFrame, lags: Sequence[int] = LAGS) -> History:
+        """The history of series whose ``units`` run from day 1 to ``last_day``. Lags count days."""
+        names = day_names(1, last_day)
+        spans = week_spans(names, calendar_index(calendar, last_day))
+        return cls(series, _days(names, calendar), spans, lags, leaves_cores_idle(series))
+
     @classmethod
     def of_labels(cls, sales: DataFrame, calendar: DataFrame) -> History:
         """The same series and days for work on labels alone. No day column is read, so values are null."""
@@ -87,8 +105,9 @@ class History:
         return replace(self, series=series, days=self.days.withColumn(name, each), by=[*self.by, name])
 
     def checkpointed(self) -> History:
-        """The same history with the wide table read once, for jobs that pass over it several times."""
-        return replace(self, series=checkpoint(self.series))
+        """The same history with the wide table and the prices read once, for jobs that pass over it often."""
+        shelves = self.shelves and replace(self.shelves, offers=checkpoint(self.shelves.offers))
+        return replace(self, series=checkpoint(self.series), days=checkpoint(self.days), shelves=shelves)
 
     def encoded(self, dictionaries: DataFrame) -> History:
         """Add the category codes, looking each label up once per series or day and not once per row."""
@@ -163,4 +182,5 @@ class History:
 
 def _days(names: Sequence[str], calendar: DataFrame) -> DataFrame:
     positions = F.posexplode(array_literal(names, "string")).alias("position", "variable")
-    return join_calendar(calendar.sparkSession.range(1, numPartitions=1).select(positions), calendar)
+    days = calendar.sparkSession.range(1, numPartitions=1).select(positions)
+    return days.join(calendar, F.col("variable") == F.col("d"), "left")

@@ -1,7 +1,7 @@
 """Lags of rows in long form, and their revision when cells arrive."""
 
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,6 +13,7 @@ from demandflow.operators.groups import Order
 from demandflow.operators.reshape import pack_series
 from demandflow.placement import never_broadcast
 from demandflow.schema import CELL_KEY, LAGS
+from demandflow.session import checkpoint
 
 
 def with_lags(rows: DataFrame, order: Order, lags: Sequence[int] = LAGS) -> DataFrame:
@@ -21,50 +22,51 @@ def with_lags(rows: DataFrame, order: Order, lags: Sequence[int] = LAGS) -> Data
     return rows.withColumns({f"lag_{offset}": F.lag("value", offset).over(series) for offset in lags})
 
 
-def revised_lags(sales: DataFrame, cells: DataFrame, dates: CalendarIndex, lags: Sequence[int] = LAGS) -> DataFrame:
-    """The value and lags of every row that ``cells`` can affect once they are laid over the wide history.
+def revised_lags(
+    sales: DataFrame, cells: DataFrame, touched: DataFrame, dates: CalendarIndex, lags: Sequence[int] = LAGS
+) -> DataFrame:
+    """The value and lags of every row that a change to the ``touched`` series and days can affect.
 
-    ``cells`` must hold all the winners of the series that it touches. With empty ``dates``, days are in the
-    order of their numbers. A cell affects the few rows after it and depends on the few before it, so only
-    those cells of the history are fetched, and only their day columns are read.
+    ``cells`` lie over the wide history, and must hold all the winners of the touched series. With empty ``dates``,
+    days are in the order of their numbers. A cell affects the few rows after it and depends on the few before it,
+    so only those cells of the history are fetched, and only their day columns are read.
     """
     reach = max(lags)
-    reported = [row.variable for row in cells.select("variable").distinct().collect()]
+    touched = touched.select(*CELL_KEY).distinct().withColumn("is_touched", F.lit(True))
+    cells = checkpoint(cells.select(*CELL_KEY, "value").join(touched, list(CELL_KEY), "left"))
+    reported = dict(cells.groupBy("variable").agg(F.bool_or("is_touched")).collect())
     nearby, day_table = _days_nearby(day_columns(sales), reported, dates, reach)
     days = F.broadcast(sales.sparkSession.createDataFrame(day_table).coalesce(1))
 
-    arrived = cells.select(*CELL_KEY, "value", F.lit(True).alias("affected")).join(days, "variable")
+    arrived = cells.join(days, "variable")
     around = f"array_distinct(flatten(transform(places, p -> sequence(p - {reach}, p + {reach}))))"
     neighbours = (
         arrived.groupBy("id")
-        .agg(F.collect_set("place").alias("places"), F.collect_set("rank").alias("replaced"))
+        .agg(F.expr("collect_set(place) FILTER (WHERE is_touched) AS places"), F.collect_set("rank").alias("replaced"))
         .join(never_broadcast(pack_series(sales, nearby)), "id")
-        .selectExpr(
-            "id",
-            "replaced",
-            f"""inline(transform({around}, place -> named_struct(
-                'place', place,
-                'value', get(units, place),
-                'affected', exists(places, p -> place BETWEEN p AND p + {reach}))))""",
-        )
+        .selectExpr("id", "replaced", f"inline(transform({around}, p -> struct(p AS place, get(units, p) AS value)))")
         .join(days.where("is_nearby"), "place")
         .where("NOT array_contains(replaced, rank)")
+        .withColumn("is_touched", F.lit(False))
     )
-    columns = [*CELL_KEY, "value", "rank", "affected"]
-    rows = arrived.select(*columns).union(neighbours.select(*columns))
-    return with_lags(rows, ["rank"], lags).where("affected").drop("rank", "affected")
+    columns = [*CELL_KEY, "value", "rank", "is_touched"]
+    rows = with_lags(arrived.select(*columns).union(neighbours.select(*columns)), ["rank"], lags)
+    within_reach = Window.partitionBy("id").orderBy("rank").rowsBetween(-reach, Window.currentRow)
+    affected = rows.withColumn("is_touched", F.max("is_touched").over(within_reach)).where("is_touched")
+    return affected.drop("rank", "is_touched")
 
 
 def _days_nearby(
-    history: Sequence[str], reported: Sequence[str], dates: CalendarIndex, reach: int
+    history: Sequence[str], reported: Mapping[str, bool | None], dates: CalendarIndex, reach: int
 ) -> tuple[list[str], pa.Table]:
-    """The days of the history within reach of a reported day, in order, and a table of both kinds of day.
+    """The days of the history within reach of a touched day, in order, and a table of them and all reported days.
 
-    A day's ``rank`` orders it among all days; its ``place`` is the number of nearby days before it.
+    ``reported`` says of each day whether it is touched. A day's ``rank`` orders it among all days; its ``place``
+    is the number of nearby days before it.
     """
     rank = {day: position for position, day in enumerate(in_date_order({*history, *reported}, dates))}
     history = sorted(history, key=rank.get)
-    starts = (bisect_left(history, rank[day], key=rank.get) for day in reported)
+    starts = (bisect_left(history, rank[day], key=rank.get) for day in reported if reported[day])
     within_reach = {day for start in starts for day in history[max(start - reach, 0) : start + reach + 1]}
     nearby, days = sorted(within_reach, key=rank.get), sorted({*within_reach, *reported})
     return nearby, pa.table(

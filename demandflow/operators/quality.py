@@ -66,7 +66,7 @@ def price_gaps(sources: Sources) -> DataFrame:
     """
     sales, calendar, prices = sources
     days = day_columns(sales)
-    weeks, firsts, lasts = zip(*week_spans(days, calendar_index(calendar)))
+    weeks, firsts, lasts = zip(*week_spans(days, calendar_index(calendar, len(days))))
     span_weeks = pa.table({"span": pa.array(range(len(weeks)), pa.int32()), "wm_yr_wk": pa.array(weeks, pa.int64())})
     priced = (
         stated_prices(prices)

@@ -1,6 +1,7 @@
 """The model registry: which models enter it, how they are judged, and which one serves when.
 
 A registry has a row per ``model_group`` and ``version``, with ``package_id``, ``run_name`` and ``approval``.
+``decided_by`` is ``gate`` or ``person``. A person's last decision also leaves its time and what it ``replaced``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,17 @@ from pyspark.sql import functions as F
 
 from demandflow.functions.metrics import APPROVAL_THRESHOLD, APPROVED, OBJECTIVE, PENDING, approval, metric
 from demandflow.functions.naming import COMPLETED, ENDPOINT, MODEL_GROUP, MODEL_PATH
-from demandflow.operators.groups import with_position, with_preceding
+from demandflow.operators.groups import latest, with_position, with_preceding
 from demandflow.operators.searches import leading_runs
 from demandflow.placement import for_skewed_join
+from demandflow.session import checkpoint
 
-REGISTRY_SCHEMA = "model_group string, version bigint, package_id bigint, run_name string, approval string"
+BY_GATE, BY_PERSON = "gate", "person"
+
+REGISTRY_SCHEMA = """
+    model_group string, version bigint, package_id bigint, run_name string, approval string, endpoint string,
+    registered_at timestamp, decided_by string, decided_at timestamp, replaced string
+"""
 OUTCOME_SCHEMA = """
     search_id bigint, run_name string, model_group string, model_path string, objective double, approval string,
     endpoint string, stage string, status string, message string
@@ -47,23 +54,31 @@ def as_candidates(runs: DataFrame) -> DataFrame:
 def versioned(packages: DataFrame) -> DataFrame:
     """A registry made of existing packages, numbered within their group in the order of registration."""
     numbered = with_position(packages, "version", ["model_group"], _REGISTRATION_ORDER)
-    return numbered.select("model_group", "version", "package_id", "run_name", "approval")
+    return _as_entries(numbered)
 
 
 def new_entries(registry: DataFrame, offered: DataFrame) -> DataFrame:
-    """Pending entries for the candidates that are not registered yet, as their groups' next versions."""
-    unregistered = offered.join(registry.select("run_name").distinct(), "run_name", "left_anti")
+    """Pending entries for the candidates that are not registered yet, with the next versions and package ids."""
+    unregistered = checkpoint(offered.join(registry.select("run_name").distinct(), "run_name", "left_anti"))
     last_versions = registry.groupBy("model_group").agg(F.max("version").alias("last_version"))
-    return (
-        with_position(unregistered, "position", ["model_group"], ["search_id", "run_name"])
+    last_id = registry.agg(F.max("package_id")).first()[0] or 0
+    order = ["search_id", "run_name"]
+    numbered = with_position(unregistered, "position", ["model_group"], order)
+    return _as_entries(
+        with_position(numbered, "package_id", [], order, start=last_id + 1)
         .join(for_skewed_join(last_versions), "model_group", "left")
-        .selectExpr(
-            "model_group",
-            "coalesce(last_version, 0) + position AS version",
-            "bigint(NULL) AS package_id",
-            "run_name",
-            f"'{PENDING}' AS approval",
-        )
+        .withColumn("version", F.zeroifnull("last_version") + F.col("position"))
+        .withColumns({"approval": F.lit(PENDING), "registered_at": F.current_timestamp()})
+    )
+
+
+def _as_entries(packages: DataFrame) -> DataFrame:
+    """The registry's columns. A package that enters approved or rejected was decided on by a person."""
+    return packages.selectExpr(
+        *("model_group", "version", "package_id", "run_name", "approval", "endpoint", "registered_at"),
+        f"if(approval = '{PENDING}', NULL, '{BY_PERSON}') AS decided_by",
+        "timestamp(NULL) AS decided_at",
+        "string(NULL) AS replaced",
     )
 
 
@@ -74,13 +89,37 @@ def decide_pending(registry: DataFrame, objectives: DataFrame, threshold: float
     """
     decided = (F.col("approval") == PENDING) & F.isnotnull("objective")
     verdict = F.when(decided, approval(F.col("objective"), threshold)).otherwise(F.col("approval"))
+    judge = F.when(decided, BY_GATE).otherwise(F.col("decided_by"))
     return (
         registry.join(objectives.select("run_name", "objective"), "run_name", "left")
-        .withColumns({"approval": verdict, "decided": decided})
+        .withColumns({"approval": verdict, "decided": decided, "decided_by": judge})
         .select(*registry.columns, "decided")
     )
 
 
+def apply_decisions(registry: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Give packages the ``approval`` that people decided on; ``decided`` marks those for which that is news."""
+    decided = F.expr(f"decision IS NOT NULL AND NOT (decision = approval AND decided_by <=> '{BY_PERSON}')")
+    changes = {
+        "approval": F.col("decision"),
+        "decided_by": F.lit(BY_PERSON),
+        "decided_at": F.current_timestamp(),
+        "replaced": F.col("approval"),
+    }
+    return (
+        registry.join(decisions.selectExpr("package_id", "approval AS decision"), "package_id", "left")
+        .withColumn("decided", decided)
+        .withColumns({name: F.when(F.col("decided"), new).otherwise(F.col(name)) for name, new in changes.items()})
+        .select(*registry.columns, "decided")
+    )
+
+
+def serving_packages(registry: DataFrame) -> DataFrame:
+    """What each endpoint serves: its approved package that was registered last."""
+    approved = registry.where((F.col("approval") == APPROVED) & F.isnotnull("endpoint"))
+    return latest(approved, ["endpoint"], _REGISTRATION_ORDER).select("endpoint", "package_id", "run_name")
+
+
 def deployment_status() -> Column:
     """What happens to a model with this ``approval``."""
     return F.when(F.col("approval") == APPROVED, "Creating").otherwise("Not deployed")

@@ -14,7 +14,11 @@ _ANY_NUMBER = 2**24
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df`` computed once, and marked for broadcasting if its measured size allows that."""
-    df = checkpoint(df)
+    return hint_if_small(checkpoint(df))
+
+
+def hint_if_small(df: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcasting if its measured size allows that."""
     n_bytes = df.selectExpr(f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)").first()[0]
     return df.hint("broadcast") if n_bytes <= MAX_BROADCAST_BYTES else df
 

@@ -4,26 +4,40 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.operators.encoding import fit_dictionaries
-from demandflow.operators.features import feature_matrix
+from demandflow.operators.features import encoded_rows
 from demandflow.operators.history import History
 from demandflow.placement import spread
-from demandflow.schema import CELL_KEY, FEATURES, TRAIN
+from demandflow.schema import CELL_KEY, FEATURES, TRAIN, feature_names
 from demandflow.session import checkpoint
 from demandflow.sources.channels import parse_lines
 from demandflow.sources.tables import Snapshot
 
 
-def scan_channels(lines: DataFrame, output: str) -> DataFrame:
+def scan_channels(lines: DataFrame, output: str, n_features: int = len(FEATURES)) -> DataFrame:
     """Parse channel lines once. Those with a problem also go to ``<output>/unusable_lines``, with text and file."""
-    parsed = checkpoint(parse_lines(spread(lines)).withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
+    parsed = parse_lines(spread(lines), n_features)
+    parsed = checkpoint(parsed.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")))
     unusable = parsed.where("problem IS NOT NULL").select("line_id", "channel", "file_name", "line", "problem")
     Snapshot(lines.sparkSession, f"{output}/unusable_lines").write(unusable)
     return parsed.select("line_id", "channel", "problem", "label", "features")
 
 
-def load_examples(lines: DataFrame, output: str) -> DataFrame:
+def load_examples(lines: DataFrame, output: str, n_features: int = len(FEATURES)) -> DataFrame:
     """The usable channel lines as examples. The others are set aside."""
-    return scan_channels(lines, output).where("problem IS NULL").selectExpr("* EXCEPT (problem)", "line_id AS key")
+    usable = scan_channels(lines, output, n_features).where("problem IS NULL")
+    return usable.selectExpr("* EXCEPT (problem)", "line_id AS key")
+
+
+def labelled_rows(encoded: History, channel: Column) -> DataFrame:
+    """The feature rows of an encoded history that have a label and a ``channel``."""
+    return encoded_rows(encoded).withColumn("channel", channel).dropna(subset=["value", "channel"])
+
+
+def as_examples(rows: DataFrame) -> DataFrame:
+    """Feature rows as examples, with whatever lags they have."""
+    lags = [int(column.removeprefix("lag_")) for column in rows.columns if column.startswith("lag_")]
+    features = f"CAST(array({', '.join(feature_names(lags))}) AS ARRAY<DOUBLE>) AS features"
+    return rows.selectExpr("*", f"struct({', '.join(CELL_KEY)}) AS key", "value AS label", features)
 
 
 class ExampleSets:
@@ -33,14 +47,19 @@ class ExampleSets:
         self.rows = Snapshot(spark, f"{output}/examples")
         self.dictionaries = Snapshot(spark, f"{output}/dictionaries")
 
+    def encode(self, history: History, channel: Column) -> DataFrame:
+        """Fit and store codes on the training rows alone, and give the :func:`labelled_rows` under them.
+
+        The encoded series are kept, not the long rows, which are quicker to make again than to write and read.
+        """
+        labels = history.labels_where(F.isnotnull("value") & (channel == TRAIN))
+        dictionaries = self.dictionaries.write(fit_dictionaries(labels, by=history.by))
+        return labelled_rows(history.encoded(dictionaries).checkpointed(), channel)
+
     def build(self, history: History, channel: Column) -> None:
-        """Write the labelled rows that have a ``channel``, with codes fitted on the training rows alone."""
-        channel = F.when(F.isnotnull("value"), channel)
-        dictionaries = self.dictionaries.write(fit_dictionaries(history.labels_where(channel == TRAIN), by=history.by))
-        rows = feature_matrix(history, dictionaries).withColumn("channel", channel)
-        self.rows.write(rows.where("channel IS NOT NULL"))
+        """Write the rows of :meth:`encode`."""
+        self.rows.write(self.encode(history, channel))
 
     def examples(self) -> DataFrame:
         """The stored rows as examples."""
-        features = f"CAST(array({', '.join(FEATURES)}) AS ARRAY<DOUBLE>) AS features"
-        return self.rows.read().selectExpr("*", f"struct({', '.join(CELL_KEY)}) AS key", "value AS label", features)
+        return as_examples(self.rows.read())

@@ -1,27 +1,36 @@
 """The training jobs: fit, validate and store models, and search their settings."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from demandflow.boosting.model import Model
-from demandflow.boosting.settings import DEFAULT_SETTINGS, MAX_TRIALS, SEARCH_RANGES, Settings
-from demandflow.boosting.trainer import NoExamplesError, fit
+from demandflow.boosting.settings import DEFAULT_SETTINGS, MAX_TRIAL_SECONDS, MAX_TRIALS, SEARCH_RANGES, Settings
+from demandflow.boosting.trainer import NoExamplesError, fit, fit_within
 from demandflow.boosting.tuning import most_promising, spread_settings
 from demandflow.functions.metrics import OBJECTIVE, TRAIN_MAE, VALIDATION_MAE, metric
-from demandflow.functions.naming import COMPLETED, SEARCH_NAME
+from demandflow.functions.naming import COMPLETED, FAILED, SEARCH_NAME, STOPPED
 from demandflow.operators.diagnostics import held_out_errors
 from demandflow.schema import TRAIN, VALIDATION
-from demandflow.sources.models import ModelStore
+from demandflow.sources.models import RUNS_SCHEMA, ModelStore
+
+logger = logging.getLogger(__name__)
 
 OWNER = "retail"
 
 _NOT_VALIDATED = Row(n_validation=0, validation_mae=None, baseline_mae=None)
 
+Record = dict[str, object]
+
 
 @dataclass(frozen=True)
 class Launch:
@@ -48,53 +57,43 @@ class SearchPlan:
     n_spread: int = MAX_TRIALS
     n_parallel: int = MAX_TRIALS
     base: Settings = DEFAULT_SETTINGS
+    trial_seconds: float = MAX_TRIAL_SECONDS
 
     def __post_init__(self) -> None:
         if not 1 <= self.n_spread <= self.n_trials or self.n_parallel < 1:
             raise ValueError(f"Invalid {self}: n_spread must be from 1 to n_trials, and n_parallel at least 1")
 
 
+class Trial(NamedTuple):
+    """The values to try for the searched settings, and how long fitting may take."""
+
+    values: Mapping[str, float]
+    seconds: float = MAX_TRIAL_SECONDS
+
+
 def train(
-    examples: DataFrame,
-    settings: Mapping[str, Settings],
-    store: ModelStore,
-    dictionaries: DataFrame | None = None,
-    launch: Launch | None = None,
-    first_trial: int = 1,
+    examples: DataFrame, settings: Mapping[str, Settings], store: ModelStore, dictionaries: DataFrame | None = None
 ) -> dict[str, Model]:
-    """Fit a model per run name on the training examples, validate it on the others, and store it.
+    """Fit a model per run name on the training examples, store it, and validate it on the others.
 
-    A run enters the table of runs last, so every run that is listed there has a complete model.
+    A run enters the table of runs last, so every run that is listed there has a complete model. A model that
+    a stopped call stored but did not list is taken over, not fitted again.
     """
-    launch, started_at = launch or Launch(), datetime.now(UTC)
-    models = fit(examples.where(F.col("channel") == TRAIN), settings)
-    validated = {row.run_name: row for row in held_out_errors(models, examples).collect()}
-    store.save(models, dictionaries)
-    paths, times = store.paths(models), {"started_at": started_at, "ended_at": datetime.now(UTC)}
-    runs = [
-        {"run_name": name, "trial": trial, "model_path": paths[name], **times}
-        | _run_facts(launch, model, validated.get(name, _NOT_VALIDATED))
-        for trial, (name, model) in enumerate(models.items(), start=first_trial)
+    launch, started_at = Launch(), datetime.now(UTC)
+    models = _unlisted_models(store, settings)
+    if missing := {name: own for name, own in settings.items() if name not in models}:
+        fitted = fit(examples.where(F.col("channel") == TRAIN), missing)
+        store.save(fitted, dictionaries)
+        models |= fitted
+    outcomes = _validate(examples, models, store)
+    records = [
+        _record(launch, name, number, _searched(own), started_at) | outcomes[name]
+        for number, (name, own) in enumerate(settings.items(), start=1)
     ]
-    store.runs.append(store.spark.createDataFrame(pa.Table.from_pylist(runs)).coalesce(1))
+    _list_runs(store, records)
     return models
 
 
-def _run_facts(launch: Launch, model: Model, held_out: Row) -> dict[str, object]:
-    metrics = {TRAIN_MAE: model.train_mae, VALIDATION_MAE: held_out.validation_mae, OBJECTIVE: held_out.validation_mae}
-    return {
-        "search_id": launch.search_id,
-        "search_name": launch.search_name,
-        "owner": launch.owner,
-        "status": COMPLETED,
-        **{name: getattr(model.settings, name) for name in SEARCH_RANGES},
-        "n_train": model.n_train,
-        "n_validation": held_out.n_validation,
-        "baseline_mae": held_out.baseline_mae,
-        "metrics": [{"metricname": name, "value": value} for name, value in metrics.items()],
-    }
-
-
 def train_one(examples: DataFrame, store: ModelStore, run_name: str, settings: Settings = DEFAULT_SETTINGS) -> Model:
     """Fit, validate and store a single model."""
     return train(examples, {run_name: settings}, store)[run_name]
@@ -112,20 +111,150 @@ def search(
     owner: str = OWNER,
     dictionaries: DataFrame | None = None,
 ) -> DataFrame:
-    """Run a search and return its trials; ``is_best`` marks the lowest validation error.
+    """Choose trials by the ``plan``, and run and return them as :func:`run_trials` does."""
+    trials = [Trial(_searched(own), plan.trial_seconds) for own in spread_settings(plan.base, plan.n_spread)]
+    while True:
+        runs = run_trials(examples, store, trials, plan.base, owner, dictionaries, plan.n_parallel)
+        if len(trials) == plan.n_trials:
+            return runs
+        done = runs.where((F.col("trial") <= len(trials)) & (F.col("status") == COMPLETED)).orderBy("trial").collect()
+        if done:
+            tried = [replace(plan.base, **trials[run.trial - 1].values) for run in done]
+            upcoming = most_promising(plan.base, tried, [run.validation_mae for run in done])
+        else:
+            upcoming = spread_settings(plan.base, len(trials) + 1)[-1]
+        trials.append(Trial(_searched(upcoming), plan.trial_seconds))
 
-    A store holds one search. If it has finished trials already, they are kept and only the rest are run.
+
+def run_trials(
+    examples: DataFrame,
+    store: ModelStore,
+    trials: Sequence[Trial],
+    base: Settings = DEFAULT_SETTINGS,
+    owner: str = OWNER,
+    dictionaries: DataFrame | None = None,
+    n_parallel: int = MAX_TRIALS,
+) -> DataFrame:
+    """Run the given trials as the store's search, and return them with ``is_best`` and the ``search_status``.
+
+    A trial ends ``Completed``, ``Stopped`` at its time limit, or ``Failed``, the last two with a ``reason``, and
+    never ends another. The search's name is stored first and each trial is listed as it ends, so a restart keeps
+    the name and runs no ended trial again. A search has failed if no trial completed, and then has no best one.
     """
     for channel in (TRAIN, VALIDATION):
         if examples.where(F.col("channel") == channel).isEmpty():
             raise NoExamplesError(f"The {channel} channel has no usable line")
-    while len(done := run_errors(store).orderBy("trial").take(plan.n_trials)) < plan.n_trials:
-        launch = Launch(done[0].owner, done[0].search_id) if done else Launch(owner)
-        upcoming = spread_settings(plan.base, plan.n_spread)[len(done) : len(done) + plan.n_parallel]
-        if not upcoming:
-            tried = [replace(plan.base, **{name: run[name] for name in SEARCH_RANGES}) for run in done]
-            upcoming = [most_promising(plan.base, tried, [run.validation_mae for run in done])]
-        named = {f"{launch.search_name}-{trial:03d}": each for trial, each in enumerate(upcoming, len(done) + 1)}
-        train(examples, named, store, dictionaries, launch, first_trial=len(done) + 1)
-    place = F.row_number().over(Window.partitionBy("search_id").orderBy("validation_mae", "trial"))
-    return run_errors(store).withColumn("is_best", place == 1)
+    launch = _stored_launch(store, owner)
+    ended = {run.trial for run in store.runs.read().select("trial").collect()}
+    waiting = [number for number in range(1, len(trials) + 1) if number not in ended]
+    for first in range(0, len(waiting), n_parallel):
+        numbers = {f"{launch.search_name}-{number:03d}": number for number in waiting[first : first + n_parallel]}
+        named, started_at = {name: trials[number - 1] for name, number in numbers.items()}, datetime.now(UTC)
+        with closing(_supervise(examples, store, named, base, dictionaries)) as outcomes:
+            for name, outcome in outcomes:
+                values = _searched(base) | named[name].values
+                _list_runs(store, [_record(launch, name, numbers[name], values, started_at) | outcome])
+
+    whole, is_completed = Window.partitionBy("search_id"), F.col("status") == COMPLETED
+    place = F.row_number().over(whole.orderBy(F.asc_nulls_last("validation_mae"), "trial"))
+    status = F.when(F.bool_or(is_completed).over(whole), COMPLETED).otherwise(FAILED)
+    return run_errors(store).withColumns({"is_best": is_completed & (place == 1), "search_status": status})
+
+
+def _stored_launch(store: ModelStore, owner: str) -> Launch:
+    if store.launch.exists():
+        return Launch(*store.launch.read().first())
+    launch = Launch(owner)
+    store.launch.write(store.spark.createDataFrame(pa.Table.from_pylist([vars(launch)])))
+    return launch
+
+
+def _supervise(
+    examples: DataFrame, store: ModelStore, trials: Mapping[str, Trial], base: Settings, dictionaries: DataFrame | None
+) -> Iterator[tuple[str, Record]]:
+    """Each trial's outcome as it ends. A completed trial's model is stored by then."""
+    settings = {}
+    for name, trial in trials.items():
+        try:
+            settings[name] = replace(base, **trial.values)
+        except ValueError as error:
+            yield name, _failure(name, error)
+    adopted = _unlisted_models(store, settings)
+    yield from _validate(examples, adopted, store).items()
+
+    missing = {name: own for name, own in settings.items() if name not in adopted}
+    seconds = {name: trial.seconds for name, trial in trials.items()}
+    for ended in _fit_apart_on_error(examples.where(F.col("channel") == TRAIN), missing, seconds):
+        models = {name: result for name, result in ended.items() if isinstance(result, Model)}
+        if models:
+            store.save(models, dictionaries)
+        yield from _validate(examples, models, store).items()
+        for name in ended.keys() - models.keys():
+            stop = {"status": STOPPED, "reason": f"Reached its limit of {seconds[name]:g} seconds"}
+            yield name, stop if ended[name] is None else _failure(name, ended[name])
+
+
+def _fit_apart_on_error(
+    rows: DataFrame, settings: Mapping[str, Settings], seconds: Mapping[str, float]
+) -> Iterator[Mapping[str, Model | Exception | None]]:
+    """Fit in shared passes. If those fail, each unfinished run starts again alone, to find whose error it was."""
+    waiting = dict(settings)
+    try:
+        for ended in fit_within(rows, settings, seconds) if settings else ():
+            waiting = {name: own for name, own in waiting.items() if name not in ended}
+            yield ended
+    except Exception as error:
+        if len(settings) == 1:
+            yield dict.fromkeys(waiting, error)
+        else:
+            for name, own in waiting.items():
+                yield from _fit_apart_on_error(rows, {name: own}, seconds)
+
+
+def _failure(run_name: str, error: Exception) -> Record:
+    logger.warning("Trial %s failed: %s", run_name, error)
+    return {"status": FAILED, "reason": f"{type(error).__name__}: {error}"}
+
+
+def _unlisted_models(store: ModelStore, settings: Mapping[str, Settings]) -> dict[str, Model]:
+    """The stored models of these runs and settings that the table of runs does not have yet."""
+    stored = list(store.paths(settings))
+    if not stored:
+        return {}
+    listed = {run.run_name for run in store.runs.read().where(F.col("run_name").isin(stored)).collect()}
+    models = {name: store.load(name) for name in stored if name not in listed}
+    return {name: model for name, model in models.items() if model.settings == settings[name]}
+
+
+def _validate(examples: DataFrame, models: Mapping[str, Model], store: ModelStore) -> dict[str, Record]:
+    """The outcome of each stored model."""
+    if not models:
+        return {}
+    errors, paths = {row.run_name: row for row in held_out_errors(models, examples).collect()}, store.paths(models)
+    outcomes = {}
+    for name, model in models.items():
+        held_out = errors.get(name, _NOT_VALIDATED)
+        metrics = {TRAIN_MAE: model.train_mae} | dict.fromkeys((VALIDATION_MAE, OBJECTIVE), held_out.validation_mae)
+        outcomes[name] = {
+            "status": COMPLETED,
+            "model_path": paths[name],
+            "n_train": model.n_train,
+            "n_validation": held_out.n_validation,
+            "baseline_mae": held_out.baseline_mae,
+            "metrics": list(metrics.items()),
+        }
+    return outcomes
+
+
+def _searched(settings: Settings) -> dict[str, float]:
+    return {name: getattr(settings, name) for name in SEARCH_RANGES}
+
+
+def _record(launch: Launch, run_name: str, trial: int, values: Mapping[str, float], started_at: datetime) -> Record:
+    times = {"started_at": started_at, "ended_at": datetime.now(UTC)}
+    return {"run_name": run_name, "trial": trial, "search_name": launch.search_name, **vars(launch), **values, **times}
+
+
+def _list_runs(store: ModelStore, records: list[Record]) -> None:
+    table = pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(RUNS_SCHEMA)))
+    store.runs.append(store.spark.createDataFrame(table).coalesce(1))

@@ -2,21 +2,22 @@
 
 from demandflow.schema import CALENDAR_TYPES
 
-_EARLY = "modified_at < TIMESTAMPTZ '2024-06-15 00:00:00+00'"
+EARLY = "modified_at < TIMESTAMPTZ '2024-06-15 00:00:00+00'"
+TABLE_NAME = "lower(regexp_replace(split_part(path, '/', 1), '[^A-Za-z0-9]', '_', 'g'))"
 _INTEGER = "'-?[0-9]{1,18}'"
 _DECIMAL = "'-?[0-9]+([.][0-9]+)?'"
 _FIELD = """',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)'"""
 _QUOTED = """'(?s)^"((?:[^"]|"")*)"?(.*)$'"""
 
 
-def _current(visible: str = "true") -> str:
+def current_files(visible: str = "true") -> str:
     return f"""
         SELECT * FROM raw_objects WHERE {visible}
         QUALIFY version_id = max(version_id) OVER (PARTITION BY path) AND content IS NOT NULL
     """
 
 
-def _lines(files: str) -> str:
+def lines_of(files: str) -> str:
     """Every non-empty line of the CSV files among ``files``, with its fields and its file's header."""
     return rf"""
         WITH texts AS (
@@ -53,11 +54,11 @@ def _price_lines(files: str) -> str:
         SELECT *, {_text("store_id")} AS store_id, {_text("item_id")} AS item_id, {_text("promo_note")} AS promo_note,
                {_number(_text("wm_yr_wk"), _INTEGER, "BIGINT")} AS wm_yr_wk,
                {_number(_text("sell_price"), _DECIMAL, "DOUBLE")} AS sell_price
-        FROM ({_lines(files)}) WHERE is_data AND starts_with(path, 'sell_prices/')
+        FROM ({lines_of(files)}) WHERE is_data AND starts_with(path, 'sell_prices/')
     """
 
 
-def _cells(lines: str) -> str:
+def cells_of(lines: str) -> str:
     return f"""
         SELECT * FROM (
             SELECT * EXCLUDE (header, fields, line), unnest(header) AS name, unnest(fields) AS field,
@@ -67,18 +68,17 @@ def _cells(lines: str) -> str:
     """
 
 
-def _columns(files: str) -> str:
+def columns_of(files: str) -> str:
     real_day = "regexp_full_match(value, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(value AS DATE) >= '0001-01-01'"
     return f"""
-        SELECT lower(regexp_replace(split_part(path, '/', 1), '[^A-Za-z0-9]', '_', 'g')) AS table_name,
-               name AS column_name,
+        SELECT {TABLE_NAME} AS table_name, name AS column_name,
                CASE WHEN count(value) = 0 THEN 'string'
                     WHEN bool_and(regexp_full_match(value, {_INTEGER})) THEN 'bigint'
                     WHEN bool_and(regexp_full_match(value, {_DECIMAL})) THEN 'double'
                     WHEN count(value) = count(*) FILTER ({real_day}) THEN 'date'
                     ELSE 'string' END AS data_type,
                count(DISTINCT path) AS n_files, count(value) AS n_values
-        FROM (SELECT *, CASE WHEN is_data THEN nullif(field, '') END AS value FROM ({_cells(_lines(files))}))
+        FROM (SELECT *, CASE WHEN is_data THEN nullif(field, '') END AS value FROM ({cells_of(lines_of(files))}))
         GROUP BY 1, 2
     """
 
@@ -87,13 +87,13 @@ FILE_LISTING = f"""
     SELECT path, version_id, strlen(content) AS n_bytes,
            CASE WHEN starts_with(path, 'logs/') THEN 'logs/**'
                 WHEN ends_with(path, '.ipynb') AND NOT contains(path, '/') THEN '*.ipynb' END AS excluded_by
-    FROM ({_current()})
+    FROM ({current_files()})
 """
 
-CATALOG_COLUMNS = _columns(_current())
+CATALOG_COLUMNS = columns_of(current_files())
 
 CATALOG_CHANGES = f"""
-    WITH earlier AS ({_columns(_current(_EARLY))}), later AS ({CATALOG_COLUMNS}), compared AS (
+    WITH earlier AS ({columns_of(current_files(EARLY))}), later AS ({CATALOG_COLUMNS}), compared AS (
         SELECT table_name, column_name, e.data_type AS old_type, l.data_type AS new_type,
                table_name NOT IN (SELECT table_name FROM later) AS vanished
         FROM earlier e FULL JOIN later l USING (table_name, column_name)
@@ -107,37 +107,37 @@ CATALOG_CHANGES = f"""
 
 DELIVERED_CALENDAR = f"""
     SELECT {", ".join(f"try_cast({_text(name)} AS {kind}) AS {name}" for name, kind in CALENDAR_TYPES.items())}
-    FROM ({_lines(_current())}) WHERE is_data AND lower(split_part(path, '/', 1)) = 'calendar'
+    FROM ({lines_of(current_files())}) WHERE is_data AND lower(split_part(path, '/', 1)) = 'calendar'
 """
 
 PRICE_LINES = f"""
     SELECT path, line_no, store_id, item_id, wm_yr_wk, sell_price, promo_note,
            list_sort([name FOR name IN list_distinct(header)
                       IF name NOT IN ('store_id', 'item_id', 'wm_yr_wk', 'sell_price', 'promo_note')]) AS other_columns
-    FROM ({_price_lines(_current())})
+    FROM ({_price_lines(current_files())})
 """
 
 _SALES_LINES = f"""
     SELECT *, {_text("id")} AS id, {_text("item_id")} AS item_id, {_text("store_id")} AS store_id
-    FROM ({_lines(_current())}) WHERE is_data AND starts_with(path, 'sales_wide/')
+    FROM ({lines_of(current_files())}) WHERE is_data AND starts_with(path, 'sales_wide/')
 """
 
 REPORTED_SALES = f"""
     SELECT id, name AS variable, item_id, store_id, {_number("field", _INTEGER, "BIGINT")} AS value, version_id,
            count(*) OVER (PARTITION BY id, name) AS n_reports
-    FROM ({_cells(_SALES_LINES)}) WHERE id IS NOT NULL AND regexp_full_match(name, 'd_[1-9][0-9]{{0,3}}')
+    FROM ({cells_of(_SALES_LINES)}) WHERE id IS NOT NULL AND regexp_full_match(name, 'd_[1-9][0-9]{{0,3}}')
     QUALIFY row_number() OVER (PARTITION BY id, name ORDER BY version_id DESC, line_no DESC) = 1
 """
 
 MISFIT_LINES = f"""
     SELECT path, line_no, version_id, len(header)::INT AS expected_fields, len(fields)::INT AS found_fields, line
-    FROM ({_lines(_current())}) WHERE len(fields) != len(header)
+    FROM ({lines_of(current_files())}) WHERE len(fields) != len(header)
 """
 
 LANDED_PRICES = f"""
-    SELECT CASE WHEN version_id IN (SELECT version_id FROM ({_current(_EARLY)})) THEN 1 ELSE 2 END AS run_no,
+    SELECT CASE WHEN version_id IN (SELECT version_id FROM ({current_files(EARLY)})) THEN 1 ELSE 2 END AS run_no,
            path, version_id, line_no, store_id, item_id, wm_yr_wk, sell_price
-    FROM ({_price_lines(f"({_current(_EARLY)}) UNION ({_current()})")})
+    FROM ({_price_lines(f"({current_files(EARLY)}) UNION ({current_files()})")})
 """
 
 MERGED_PRICES = f"""
@@ -145,7 +145,7 @@ MERGED_PRICES = f"""
         SELECT store_id, item_id, wm_yr_wk, min(sell_price) AS old_price
         FROM sell_prices WHERE store_id || item_id || wm_yr_wk IS NOT NULL AND NOT isnan(sell_price) GROUP BY ALL
     ), delivered AS (
-        SELECT * FROM ({_price_lines(_current())}) WHERE store_id || item_id || wm_yr_wk || sell_price IS NOT NULL
+        SELECT * FROM ({_price_lines(current_files())}) WHERE store_id || item_id || wm_yr_wk || sell_price IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY store_id, item_id, wm_yr_wk ORDER BY version_id DESC, line_no DESC) = 1
     )
     SELECT store_id, item_id, wm_yr_wk, old_price, coalesce(d.sell_price, old_price) AS sell_price,

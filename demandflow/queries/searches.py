@@ -1,8 +1,11 @@
 """Queries over the logs of past searches and the model registry."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from demandflow.functions.metrics import APPROVED, PENDING, REJECTED
 from demandflow.operators import registry, searches
+from demandflow.placement import for_skewed_join
 from demandflow.plans.promotion import Registry, finished
 from demandflow.session import new_folder
 from demandflow.sources.inputs import read_table, read_tables
@@ -50,11 +53,34 @@ def promote_best_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The existing registry with unregistered best models added and pending ones decided."""
+    """The existing registry with unregistered best models added and pending ones decided.
+
+    ``package_id`` refers to ``model_packages``, so the added entries have none here.
+    """
     packages, runs, polls = read_tables(spark, data_dir, "model_packages", "training_runs", "search_polls")
     stored = Registry(spark, new_folder(spark, "registry"))
     stored.load(packages)
-    return stored.merge(runs, polls)
+    known_id = "if(change = 'inserted', NULL, package_id) AS package_id"
+    return stored.merge(runs, polls).selectExpr("model_group", "version", known_id, "run_name", "approval", "change")
+
+
+def manual_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each package's approval by the gate and after people's decisions, and what its endpoint serves at both times."""
+    packages, runs = read_tables(spark, data_dir, "model_packages", "training_runs")
+    stored = Registry(spark, new_folder(spark, "registry"))
+
+    def serving(name: str) -> DataFrame:
+        return for_skewed_join(stored.serving()).selectExpr("endpoint", f"package_id AS {name}")
+
+    stored.load(packages.withColumn("approval", F.lit(PENDING)))
+    stored.gate(runs)
+    gated = stored.entries.read().selectExpr("package_id", "endpoint", "approval AS gate_approval")
+    before = gated.join(serving("old_serving_id"), "endpoint", "left")
+    stored.decide(packages.where(F.col("approval").isin(APPROVED, REJECTED)))
+    after = stored.entries.read().join(serving("serving_id"), "endpoint", "left").drop("endpoint")
+    return before.join(after, "package_id").select(
+        *gated.columns, "approval", "decided_by", "old_serving_id", "serving_id"
+    )
 
 
 def champion_challenger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,18 @@ SEARCH_DECISIONS = f"""{_WITH_RUNS}
            {_STATUS} AS status
     FROM ready LEFT JOIN offered USING (search_id)
 """
+
+MANUAL_DECISIONS = f"""{_WITH_RUNS}, gated AS (
+        SELECT package_id, endpoint, registered_at, {_APPROVAL} AS gate_approval,
+               if(approval IN ('Approved', 'Rejected'), approval, NULL) AS decision
+        FROM model_packages LEFT JOIN runs USING (run_name)
+    )
+    SELECT package_id, endpoint, gate_approval, coalesce(decision, gate_approval) AS approval,
+           CASE WHEN decision IS NOT NULL THEN 'person'
+                WHEN gate_approval != 'PendingManualApproval' THEN 'gate' END AS decided_by,
+           arg_max(package_id, (registered_at, package_id))
+               FILTER (WHERE gate_approval = 'Approved' AND endpoint IS NOT NULL) OVER shared AS old_serving_id,
+           arg_max(package_id, (registered_at, package_id))
+               FILTER (WHERE approval = 'Approved' AND endpoint IS NOT NULL) OVER shared AS serving_id
+    FROM gated WINDOW shared AS (PARTITION BY endpoint)
+"""

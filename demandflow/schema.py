@@ -5,7 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
 
-HISTORY_DAYS = 1941
 HORIZON = 28
 LAGS = (1, 3, 5)
 SEED = 13
@@ -37,6 +36,10 @@ CALENDAR_TYPES = {
     "snap_wi": "bigint",
 }
 PRICE_TYPES = {"store_id": "string", "item_id": "string", "wm_yr_wk": "bigint", "sell_price": "double"}
+ARRIVALS_SCHEMA = """
+    arrival_id bigint, received_at timestamp, id string, item_id string, dept_id string, cat_id string,
+    store_id string, state_id string, variable string, value bigint
+"""
 
 _ACCEPTED: dict[str, type[DataType]] = {
     "string": StringType,
@@ -65,12 +68,17 @@ def lag_names(offsets: Iterable[int] = LAGS) -> list[str]:
     return [f"lag_{offset}" for offset in offsets]
 
 
-def sales_types(last_day: int = HISTORY_DAYS) -> dict[str, str]:
+def sales_types(last_day: int) -> dict[str, str]:
     """The columns of a wide sales table whose history ends with ``last_day``."""
     return dict.fromkeys(SERIES_COLUMNS, "string") | dict.fromkeys(day_names(1, last_day), "bigint")
 
 
-FEATURES = (*code_names(), "sell_price", *lag_names())
+def feature_names(lags: Iterable[int] = LAGS) -> tuple[str, ...]:
+    """The features in the order that models take them: category codes, price, and the given lags."""
+    return (*code_names(), "sell_price", *lag_names(lags))
+
+
+FEATURES = feature_names()
 
 
 def require_columns(table: DataFrame, name: str, types: Mapping[str, str]) -> None:

@@ -1,15 +1,15 @@
 """The headerless CSV that connects features, training and scoring. Position alone names a field."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandflow.functions.text import BYTE_ORDER_MARK, is_number_line, line_numbers, plain_decimal, split_lines
-from demandflow.schema import FEATURES, TRAIN, VALIDATION, lag_names
+from demandflow.schema import FEATURES, TRAIN, VALIDATION
 from demandflow.session import default_options
 from demandflow.sources.files import Folder
-from demandflow.sources.tables import Versions
 
 # The folder of each training channel, and the only content type that scoring accepts.
 FOLDERS = {TRAIN: "train-data", VALIDATION: "val-data"}
@@ -17,24 +17,28 @@ CONTENT_TYPE = "text/csv"
 
 ACCEPTED = "accepted"
 
-_LINE_TYPES = {
-    column: "bigint" if column in ("value", *lag_names()) else "double" for column in ("value", *FEATURES)
-}
+_MARKER, _FEATURE_LIST = "_COMPLETE", "_FEATURES"
+_MAX_FEATURE_LIST_BYTES = 1 << 20
+
+
+def _field_type(column: str) -> str:
+    """Units are whole numbers; codes and the price are doubles."""
+    return "bigint" if column == "value" or column.startswith("lag_") else "double"
 
 
 def csv_line(*columns: str) -> Column:
     """The given label and feature columns as one line; a null becomes an empty field."""
 
     def field(column: str) -> Column:
-        is_double = _LINE_TYPES[column] == "double"
+        is_double = _field_type(column) == "double"
         return plain_decimal(F.col(column)) if is_double else F.col(column).cast("string")
 
     return F.concat_ws(",", *(F.coalesce(field(column), F.lit("")) for column in columns))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
     """Add ``label`` and ``features`` to each ``line``, or else the ``problem`` that makes it unusable."""
-    line, n_fields = F.col("line"), len(_LINE_TYPES)
+    line, n_fields = F.col("line"), 1 + n_features
     problem = (
         F.when(is_number_line(line, n_fields), F.when(line.startswith(","), "no_label"))
         .when(line.isNull() | (line == ""), "empty")
@@ -44,12 +48,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("problem", problem)
         .withColumn("numbers", F.when(F.isnull("problem"), line_numbers(line)))
-        .withColumns({"label": F.get("numbers", 0), "features": F.slice("numbers", 2, len(FEATURES))})
+        .withColumns({"label": F.get("numbers", 0), "features": F.slice("numbers", 2, n_features)})
         .drop("numbers")
     )
 
 
-def parse_requests(requests: DataFrame) -> DataFrame:
+def parse_requests(requests: DataFrame, n_features: int = len(FEATURES)) -> DataFrame:
     """One row per non-empty line of each scoring request, with its ``status`` and ``features``.
 
     A line is ``accepted`` or ``malformed``. A request that is not CSV, or has no lines, is ``refused``
@@ -59,18 +63,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     servable = (F.col("content_type") == CONTENT_TYPE) & (F.array_max(lines) != "")
     exploded = requests.dropDuplicates(["request_id"]).select(
         "request_id",
+        "received_at",
         "endpoint",
         F.when(servable, None).otherwise(F.col("body")).alias("refused_body"),
         F.when(servable, lines).alias("lines"),
     ).selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
     line = F.col("line")
-    status = F.when(line.isNull(), "refused").when(is_number_line(line, len(FEATURES)), ACCEPTED)
+    status = F.when(line.isNull(), "refused").when(is_number_line(line, n_features), ACCEPTED)
     return (
         exploded.where("line IS DISTINCT FROM ''")
         .withColumn("status", status.otherwise("malformed"))
         .select(
             "request_id",
             F.expr("coalesce(position + 1, 0) AS line_no"),
+            "received_at",
             "endpoint",
             "status",
             F.coalesce(line, "refused_body").alias("line"),
@@ -80,34 +86,63 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 class ChannelFolders:
-    """The ``train-data`` and ``val-data`` folders in ``<output>/channels``. Both appear together or not at all."""
+    """The folders ``<output>/train-data`` and ``<output>/val-data``, at paths that outside trainers can rely on.
+
+    An export is written to ``<output>/_exports/<id>`` first. Once whole, it changes places with the export before
+    it, which is kept there as ``superseded``. The file ``<output>/_COMPLETE`` is absent during that exchange, and
+    ``train-data`` is the first folder to go and the last to come, so two exports are never mixed.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self._spark = spark
-        self._versions = Versions(spark, f"{output}/channels")
+        self._folder = Folder(spark, output)
 
     def paths(self) -> dict[str, str]:
-        """Each channel's folder in the newest complete export."""
-        version = self._versions.latest()
-        return {channel: f"{version}/{folder}" for channel, folder in FOLDERS.items()}
+        """Each channel's folder; raises unless the export is complete."""
+        if not self._folder.has(_MARKER):
+            raise FileNotFoundError(f"{self._folder.path} holds no complete export")
+        return {channel: f"{self._folder.path}/{folder}" for channel, folder in FOLDERS.items()}
+
+    def features(self) -> list[str]:
+        """The names of the fields that follow the label in a line."""
+        self.paths()
+        return self._folder.read_start(_FEATURE_LIST, _MAX_FEATURE_LIST_BYTES).decode().split(",")
 
-    def write(self, lines: DataFrame, files_per_channel: int | None = None) -> None:
+    def write(self, lines: DataFrame, files_per_channel: int | None = None, features: Sequence[str] = FEATURES) -> None:
         """Replace the export with the ``line`` of each row, in the folder of its ``channel``.
 
         By default every task writes its own files and nothing is shuffled. A fixed number of files is
-        for trainers that need one: each file is then the work of a single task.
+        for trainers that need one: each file is then the work of a task of its own.
         """
-        lines = lines.select("channel", "line")
         if files_per_channel is not None:
             lines = _one_task_per_file(lines, files_per_channel)
+        staged = self._stage(lines)
+        if files_per_channel is not None and self._starts_with_mark(staged):
+            # At the start of a file, a line's own leading U+FEFF would be taken for a byte order mark.
+            staged = self._stage(lines.sortWithinPartitions("channel", F.col("line").startswith(BYTE_ORDER_MARK)))
+        self._folder.write_file(f"{staged}/{_FEATURE_LIST}", ",".join(features).encode())
+
+        names = {folder: f"channel={channel}" for channel, folder in FOLDERS.items()} | {_FEATURE_LIST: _FEATURE_LIST}
+        for name in filter(self._folder.has, [_MARKER, *names]):
+            self._folder.make_folder(f"{staged}/superseded")
+            self._folder.rename(name, f"{staged}/superseded/{name}")
+        for name, staged_name in reversed(names.items()):
+            self._folder.rename(f"{staged}/{staged_name}", name)
+        self._folder.make_marker(_MARKER)
+
+    def _stage(self, lines: DataFrame) -> str:
+        staged = f"_exports/{uuid.uuid4().hex}"
         # With a file open for each channel, Spark does not have to sort the lines by channel.
-        unsorted = {"spark.sql.maxConcurrentOutputFileWriters": str(len(FOLDERS) + 1)}
-        with self._versions.publish() as path, default_options(self._spark, unsorted):
-            lines.write.partitionBy("channel").text(path, compression="none", lineSep="\n")
-            version = Folder(self._spark, path)
-            for channel, folder in FOLDERS.items():
-                version.make_folder(f"channel={channel}")
-                version.rename(f"channel={channel}", folder)
+        with default_options(self._spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(FOLDERS) + 1)}):
+            writer = lines.select("channel", "line").write.partitionBy("channel")
+            writer.text(f"{self._folder.path}/{staged}", compression="none", lineSep="\n")
+        for channel in FOLDERS:
+            self._folder.make_folder(f"{staged}/channel={channel}")
+        return staged
+
+    def _starts_with_mark(self, staged: str) -> bool:
+        mark = BYTE_ORDER_MARK.encode()
+        return any(self._folder.read_start(file, len(mark)) == mark for file in self._folder.find(f"{staged}/*/part-*"))
 
     def _read(self, read_folder: Callable[[str], DataFrame]) -> DataFrame:
         train, validation = (
@@ -117,26 +152,28 @@ class ChannelFolders:
         return train.union(validation)
 
     def read_lines(self) -> DataFrame:
-        """Every ``line`` of every file, with a ``line_id`` and its channel, folder, file name and file size."""
+        """Every ``line`` of every file, with its channel, folder, file name and file size.
+
+        ``line_id`` is a hash of the text, so it is the same however the lines are divided into files and tasks.
+        """
         lines = self._read(
             lambda path: self._spark.read.text(path).selectExpr(
                 "_metadata.file_name", "_metadata.file_size", "value AS line"
             )
         )
-        return lines.withColumn("line_id", F.monotonically_increasing_id())
+        return lines.withColumn("line_id", F.xxhash64("line"))
 
     def read_rows(self) -> DataFrame:
         """The label and features of every line as typed columns, with its ``channel`` and ``folder``."""
-        schema = ", ".join(f"{column} {data_type}" for column, data_type in _LINE_TYPES.items())
+        schema = ", ".join(f"{column} {_field_type(column)}" for column in ("value", *self.features()))
         return self._read(lambda path: self._spark.read.csv(path, schema, mode="FAILFAST"))
 
 
 def _one_task_per_file(lines: DataFrame, files_per_channel: int) -> DataFrame:
     if files_per_channel < 1:
         raise ValueError(f"A channel needs at least one file, not {files_per_channel}")
-    # Copies of a line are dealt out like any other lines, so the files come out evenly filled.
-    train, validation = (
-        lines.where(F.col("channel") == channel).repartition(files_per_channel) for channel in FOLDERS
-    )
-    # At the start of a file, a line's own leading U+FEFF would be taken for a byte order mark.
-    return train.union(validation).sortWithinPartitions("channel", F.col("line").startswith(BYTE_ORDER_MARK))
+    # The hash is of the whole row, so that copies of a line are dealt out by their keys.
+    first_file = F.when(F.col("channel") == TRAIN, 0).otherwise(files_per_channel)
+    file_no = (first_file + F.pmod(F.xxhash64(*lines.columns), F.lit(files_per_channel))).cast("int")
+    numbered = lines.where(F.col("channel").isin(*FOLDERS)).select("channel", "line", file_no.alias("file_no"))
+    return numbered.repartitionById(len(FOLDERS) * files_per_channel, "file_no")

@@ -1,6 +1,7 @@
 """Folder operations through Hadoop, so that a path can be any URI that Spark reads."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,27 @@ class Folder:
         for index in reversed(range(len(found))):
             yield "/".join(found[index].getPath().toString().split("/")[-depth:])
 
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._fs.exists(self._child(name))
+
+    def read_start(self, name: str, n_bytes: int) -> bytes:
+        """The first ``n_bytes`` of a file, or all if it is shorter."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readNBytes(n_bytes))
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Create a small file; fail if it exists."""
+        with closing(self._fs.create(self._child(name), False)) as stream:
+            stream.write(content)
+
     def make_folder(self, name: str) -> None:
         """Create a folder unless it exists."""
         self._fs.mkdirs(self._child(name))
 
     def make_marker(self, name: str) -> None:
         """Create an empty file; fail if it exists."""
-        self._fs.create(self._child(name), False).close()
+        self.write_file(name, b"")
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder another name."""

@@ -1,12 +1,13 @@
 """The input tables: read from a data folder, or by name from Spark's catalog."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandflow.functions.days import day_columns, day_of
-from demandflow.schema import CALENDAR_TYPES, HISTORY_DAYS, PRICE_TYPES, require_columns, sales_types
+from demandflow.functions.days import day_columns, day_of, days_among
+from demandflow.functions.text import quoted
+from demandflow.schema import CALENDAR_TYPES, PRICE_TYPES, require_columns, sales_types
 from demandflow.session import new_folder
 from demandflow.sources.files import Folder
 
@@ -45,25 +46,38 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def source_types(last_day: int = HISTORY_DAYS) -> list[dict[str, str]]:
-    """The columns that features need from sales, calendar and prices, with their types."""
+def source_types(sales_columns: Iterable[str], last_day: int | None = None) -> list[dict[str, str]]:
+    """The columns that features need from sales, calendar and prices, with their types.
+
+    Sales need every day up to ``last_day``, by default the last one among ``sales_columns``.
+    """
+    last_day = last_day or max(map(day_of, days_among(sales_columns)), default=1)
     return [sales_types(last_day), CALENDAR_TYPES, PRICE_TYPES]
 
 
-def check_sources(sources: Sources, last_day: int = HISTORY_DAYS) -> Sources:
-    """The sources with the history cut off after ``last_day``; raises if a needed column is unusable."""
-    for name, table, types in zip(SOURCE_NAMES, sources, source_types(last_day)):
+def check_sources(sources: Sources, last_day: int | None = None) -> Sources:
+    """The sources with column names in lower case; raises if a needed column is unusable.
+
+    The history keeps all its days, unless ``last_day`` asks for it to end earlier.
+    """
+    sources = Sources(*map(_with_lower_case_names, sources))
+    for name, table, types in zip(SOURCE_NAMES, sources, source_types(sources.sales.columns, last_day)):
         require_columns(table, name, types)
-    later_days = [name for name in day_columns(sources.sales) if day_of(name) > last_day]
+    later_days = day_columns(sources.sales)[last_day:] if last_day else []
     return sources._replace(sales=sources.sales.drop(*later_days)) if later_days else sources
 
 
-def read_sources(spark: SparkSession, data_dir: str, last_day: int = HISTORY_DAYS) -> Sources:
+def _with_lower_case_names(table: DataFrame) -> DataFrame:
+    names = [name.lower() for name in table.columns]
+    return table if names == table.columns else table.toDF(*names)
+
+
+def read_sources(spark: SparkSession, data_dir: str, last_day: int | None = None) -> Sources:
     """Sales, calendar and prices from a data folder, checked."""
     return check_sources(Sources(*read_tables(spark, data_dir, *SOURCE_NAMES)), last_day)
 
 
-def catalog_sources(spark: SparkSession, database: str, last_day: int = HISTORY_DAYS) -> Sources:
+def catalog_sources(spark: SparkSession, database: str, last_day: int | None = None) -> Sources:
     """Sales, calendar and prices by their names in a catalog database, checked."""
     return check_sources(Sources(*(spark.table(f"{database}.{name}") for name in SOURCE_NAMES)), last_day)
 
@@ -75,7 +89,7 @@ def register_tables(spark: SparkSession, database: str, paths: Mapping[str, str]
         {"database": database, "location": Folder(spark, new_folder(spark, "database")).path},
     )
     for name, path in paths.items():
-        table = f"{database}.{name}"
+        table = f"{database}.{quoted(name)}"
         if spark.catalog.tableExists(table):
             if spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} exists and is not an external table, so it is not replaced")

@@ -13,14 +13,14 @@ from demandflow.boosting.model import Model
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trees import TREE_COLUMNS, Tree
 from demandflow.functions.text import array_literal
-from demandflow.sources.tables import Log, PartitionedTable
+from demandflow.sources.tables import Log, PartitionedTable, Snapshot
 
 # Like the log of past searches, so that the same operators pick and judge the best run.
 RUNS_SCHEMA = """
     run_name string, search_id bigint, search_name string, trial int, owner string, status string,
     started_at timestamp, ended_at timestamp, eta double, alpha double, min_child_weight double, max_depth int,
     model_path string, n_train bigint, n_validation bigint, baseline_mae double,
-    metrics array<struct<metricname: string, value: double>>
+    metrics array<struct<metricname: string, value: double>>, reason string
 """
 _TREES_SCHEMA = f"folder string, round_no int, facts string, {TREE_COLUMNS}"
 _CODES_SCHEMA = "folder string, column_name string, label string, n_rows bigint, code bigint"
@@ -31,12 +31,13 @@ class UnknownRunError(LookupError):
 
 
 class ModelStore:
-    """The models, dictionaries and table of ``runs`` below one folder."""
+    """The models, dictionaries and table of ``runs`` below one folder, and the ``launch`` of its search."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
         self.runs = Log(spark, f"{root}/runs", RUNS_SCHEMA)
+        self.launch = Snapshot(spark, f"{root}/launch", "owner string, search_id bigint")
         self._trees = PartitionedTable(spark, f"{root}/models", _TREES_SCHEMA, F.col("folder"))
         self._dictionaries = PartitionedTable(spark, f"{root}/model_dictionaries", _CODES_SCHEMA, F.col("folder"))
 
@@ -58,7 +59,7 @@ class ModelStore:
         self._trees.replace_partitions(self.spark.createDataFrame(pa.concat_tables(rows)))
 
     def load(self, run_name: str) -> Model:
-        """The model of a run. Its size is bounded by its settings, not by what it was fitted on."""
+        """The model of a run."""
         table = self._trees.read([_folder_name(run_name)]).toArrow().sort_by("round_no")
         if not len(table):
             raise UnknownRunError(f"{self.root} holds no model named {run_name!r}")
@@ -70,9 +71,9 @@ class ModelStore:
         return self._dictionaries.read([_folder_name(run_name)]).drop("folder")
 
     def paths(self, run_names: Iterable[str]) -> dict[str, str]:
-        """The folder that holds each run's trees."""
+        """The folder that holds the trees of each run, for those that are stored."""
         paths = self._trees.paths()
-        return {name: paths[_folder_name(name)] for name in run_names}
+        return {name: paths[_folder_name(name)] for name in run_names if _folder_name(name) in paths}
 
 
 def _folder_name(run_name: str) -> str:

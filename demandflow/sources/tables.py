@@ -5,14 +5,13 @@ its ``_COMPLETE`` marker exists. Nothing is overwritten or removed, so readers a
 a table can be rewritten from its own rows. A table takes one writer at a time.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandflow.session import checkpoint
 from demandflow.sources.files import Folder
 
 _MARKER = "_COMPLETE"
@@ -26,18 +25,18 @@ class Versions:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def _complete(self, suffix: str = "*") -> Iterator[str]:
+    def complete(self, suffix: str = "*") -> Iterator[str]:
         """The paths of the complete versions, newest first."""
         markers = self.folder.find(f"{_VERSION}{suffix}/{_MARKER}")
         return (f"{self.folder.path}/{marker.split('/')[0]}" for marker in markers)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return any(self._complete())
+        return any(self.complete())
 
     def latest(self) -> str:
         """The path of the newest complete version."""
-        for path in self._complete():
+        for path in self.complete():
             return path
         raise FileNotFoundError(f"{self.folder.path} holds no complete output")
 
@@ -49,6 +48,13 @@ class Versions:
         yield f"{self.folder.path}/{version}"
         self.folder.make_marker(f"{version}/{_MARKER}")
 
+    def add(self, write: Callable[[str], None], batch: int | None = None) -> None:
+        """Publish what ``write`` puts at a path. A numbered ``batch`` that is complete is not written again."""
+        suffix = "" if batch is None else f"-batch-{batch}"
+        if not suffix or not any(self.complete(suffix)):
+            with self.publish(suffix) as path:
+                write(path)
+
 
 class _ParquetVersions(Versions):
     """Versions in Parquet. With a declared schema, a table that was never written reads as empty."""
@@ -77,7 +83,7 @@ class Snapshot(_ParquetVersions):
 
     def read(self) -> DataFrame:
         """The rows of the last complete write."""
-        return self._read(list(islice(self._complete(), 1)))
+        return self._read(list(islice(self.complete(), 1)))
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's rows and return them as stored."""
@@ -91,19 +97,15 @@ class Log(_ParquetVersions):
 
     def read(self) -> DataFrame:
         """The rows of all complete writes."""
-        return self._read(list(self._complete()))
+        return self._read(list(self.complete()))
 
     def n_writes(self) -> int:
         """How many writes have completed."""
-        return sum(1 for _ in self._complete())
+        return sum(1 for _ in self.complete())
 
     def append(self, df: DataFrame, batch: int | None = None) -> None:
         """Add rows. A numbered ``batch`` that is already in the table is not added again."""
-        suffix = "" if batch is None else f"-batch-{batch}"
-        if suffix and any(self._complete(suffix)):
-            return
-        with self.publish(suffix) as path:
-            self._conform(df).write.parquet(path)
+        self.add(self._conform(df).write.parquet, batch)
 
     def append_new(self, df: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose ``key``, which must not be null, is not in the table yet."""
@@ -125,7 +127,7 @@ class PartitionedTable(_ParquetVersions):
 
     def paths(self) -> dict[str, str]:
         """The folder of each partition: the one in the newest complete version that has it."""
-        complete = set(self._complete())
+        complete = set(self.complete())
         paths: dict[str, str] = {}
         for folder in self.folder.find(f"{_VERSION}/part=*"):
             version, partition = folder.split("/part=")
@@ -133,10 +135,6 @@ class PartitionedTable(_ParquetVersions):
                 paths.setdefault(partition, f"{self.folder.path}/{folder}")
         return paths
 
-    def partitions_of(self, df: DataFrame) -> list[str]:
-        """The partitions into which the rows of ``df`` fall."""
-        return [str(row[0]) for row in df.select(self._partition).distinct().collect()]
-
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
         paths = self.paths()
@@ -147,16 +145,3 @@ class PartitionedTable(_ParquetVersions):
         """Make ``df`` the new content of the partitions that it has rows for, all at once."""
         with self.publish() as path:
             self._conform(df).withColumn("part", self._partition).write.partitionBy("part").parquet(path)
-
-    def upsert(self, df: DataFrame, key: Sequence[str]) -> None:
-        """Insert the rows of ``df``, replacing stored rows of equal ``key``; here null equals null.
-
-        The key must determine the partition.
-        """
-        if not self.exists():
-            self.replace_partitions(df)
-            return
-        rows = checkpoint(self._conform(df))
-        stored = self.read(self.partitions_of(rows))
-        same_key = [stored[column].eqNullSafe(rows[column]) for column in key]
-        self.replace_partitions(stored.join(rows, same_key, "left_anti").unionByName(rows))

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandflow.functions.metrics import APPROVAL_THRESHOLD, approval
+from demandflow.functions.metrics import APPROVAL_THRESHOLD
 from demandflow.operators.evaluation import weekly_error
-from demandflow.operators.registry import candidates, completed_searches, deployment_status
-from demandflow.plans.scoring import Endpoint
+from demandflow.operators.registry import completed_searches, deployment_status, serving_models
+from demandflow.plans.promotion import Registry
+from demandflow.plans.scoring import Endpoint, StoredModels
+from demandflow.schema import FEATURES
+from demandflow.session import checkpoint
 from demandflow.sources.channels import ACCEPTED, parse_requests
-from demandflow.sources.tables import Log, PartitionedTable
+from demandflow.sources.models import ModelStore
+from demandflow.sources.tables import Log, Versions
+from demandflow.sources.upserts import UpsertTable
 from demandflow.streaming.runner import StreamJob
 
 _PROMOTIONS_SCHEMA = "search_id bigint, run_name string, objective double, approval string, status string"
@@ -17,45 +22,79 @@ _WEEKS_SCHEMA = "run_name string, week_start date, n_rows bigint, mae double, br
 
 
 class Promotion(StreamJob):
-    """Decides on each search's best run once, as soon as a poll reports the search as completed."""
+    """Decides on each search's best run once, as soon as a poll reports the search as completed.
+
+    The run enters the ``registry`` at that folder, by default ``<output>/registry``, from where it can be served.
+    """
 
     schema = "poll_id bigint, search_id bigint, polled_at timestamp, status string"
 
-    def __init__(self, runs: DataFrame, output: str, threshold: float = APPROVAL_THRESHOLD) -> None:
+    def __init__(
+        self, runs: DataFrame, output: str, threshold: float = APPROVAL_THRESHOLD, registry: str | None = None
+    ) -> None:
         super().__init__(runs.sparkSession, output)
-        self._runs, self._threshold = runs, threshold
+        self._runs = runs
+        self.registry = Registry(self.spark, registry or f"{output}/registry", threshold)
         self.table = Log(self.spark, f"{output}/promotions", _PROMOTIONS_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return completed_searches(stream)
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        best = candidates(self._runs.join(batch, "search_id", "left_semi"))
-        decisions = (
-            batch.join(best.withColumn("approval", approval(F.col("objective"), self._threshold)), "search_id", "left")
-            .withColumn("status", deployment_status())
-        )
-        self.table.append(decisions, batch_no)
+        outcomes = self.registry.promote(self._runs.join(batch, "search_id", "left_semi"))
+        self.table.append(batch.join(outcomes, "search_id", "left").withColumn("status", deployment_status()), batch_no)
 
 
 class Scoring(StreamJob):
-    """Answers each request once. Without approval, lines are recorded but get no prediction."""
+    """Answers each request once. In a batch for which the model has no approval, lines get no prediction."""
 
     schema = "request_id bigint, received_at timestamp, endpoint string, content_type string, body string"
 
-    def __init__(self, spark: SparkSession, endpoint: Endpoint, output: str) -> None:
+    def __init__(self, spark: SparkSession, endpoint: Endpoint, output: str, n_features: int = len(FEATURES)) -> None:
         super().__init__(spark, output)
-        self._answers = {"validation_mae": F.lit(endpoint.validation_mae), "prediction": endpoint.prediction()}
+        self._endpoint, self._n_features = endpoint, n_features
         self.table = Log(spark, f"{output}/predictions", f"{_LINE_COLUMNS}, validation_mae double, prediction double")
         self.quarantine = Log(spark, f"{output}/quarantine", f"{_LINE_COLUMNS}, status string, line string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_requests(stream)
+        return parse_requests(stream, self._n_features)
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         is_accepted = F.col("status") == ACCEPTED
         self.quarantine.append(batch.where(~is_accepted), batch_no)
-        self.table.append(batch.where(is_accepted).withColumns(self._answers), batch_no)
+        answers = self._endpoint.score(batch.where(is_accepted))
+        self.table.append(answers.withColumn("validation_mae", F.lit(self._endpoint.validation_mae)), batch_no)
+
+
+class EndpointServing(StreamJob):
+    """Answers each request once, with the approved package that its endpoint had last been given when it came in.
+
+    The registry is read anew for each batch, so a promotion or a rejection applies from the next one. ``table``
+    has every line with its package. The predictions also go to ``<output>/predictions`` as CSV: request, line
+    number, package and prediction. All other lines go to ``set_aside`` with their text and the reason.
+    """
+
+    schema = Scoring.schema
+
+    def __init__(self, registry: Registry, store: ModelStore, output: str, n_features: int = len(FEATURES)) -> None:
+        super().__init__(store.spark, output)
+        self._registry, self._models, self._n_features = registry, StoredModels(store), n_features
+        answer = "status string, package_id bigint, run_name string, prediction double"
+        self.table = Log(self.spark, f"{output}/answers", f"{_LINE_COLUMNS}, {answer}")
+        self.set_aside = Log(self.spark, f"{output}/set_aside", f"{_LINE_COLUMNS}, reason string, line string")
+        self.predictions = Versions(self.spark, f"{output}/predictions")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return parse_requests(stream, self._n_features)
+
+    def handle(self, batch: DataFrame, batch_no: int) -> None:
+        packages = serving_models(batch, self._registry.entries.read()).select("request_id", "package_id", "run_name")
+        lines = self._models.score(checkpoint(batch.join(packages, "request_id")))
+        reason = F.when(F.col("status") == ACCEPTED, "no_model").otherwise(F.col("status"))
+        self.set_aside.append(lines.where("prediction IS NULL").withColumn("reason", reason), batch_no)
+        answered = lines.where("prediction IS NOT NULL").select("request_id", "line_no", "package_id", "prediction")
+        self.predictions.add(answered.write.csv, batch_no)
+        self.table.append(lines, batch_no)
 
 
 class WeeklyError(StreamJob):
@@ -67,10 +106,10 @@ class WeeklyError(StreamJob):
     def __init__(self, spark: SparkSession, output: str, threshold: float = APPROVAL_THRESHOLD) -> None:
         super().__init__(spark, output)
         self._threshold = threshold
-        self.table = PartitionedTable(spark, f"{output}/weeks", _WEEKS_SCHEMA, F.trunc("week_start", "quarter"))
+        self.table = UpsertTable(spark, f"{output}/weeks", _WEEKS_SCHEMA, ["run_name", "week_start"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return weekly_error(stream, self._threshold)
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.upsert(batch, ["run_name", "week_start"])
+        self.table.upsert(batch)

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandflow.session import cores, default_options, new_folder
 from demandflow.sources.files import ScratchFolder
-from demandflow.sources.tables import Log, PartitionedTable
+from demandflow.sources.tables import Log
+from demandflow.sources.upserts import UpsertTable
 
 # No row is ever too late, so state is never dropped. It is therefore kept on disk, not on the heap.
 _STATE_OPTIONS = {
@@ -24,7 +25,7 @@ class StreamJob(ABC):
     """Keeps ``table`` current from a feed with a declared ``schema``; progress is in ``<output>/checkpoint``."""
 
     schema: str
-    table: Log | PartitionedTable
+    table: Log | UpsertTable
     output_mode = "append"
     options: Mapping[str, str] = {}
 

@@ -2,21 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from demandflow.functions.days import day_block, day_number, last_day_of
+from demandflow.functions.days import day_number, last_day_of
 from demandflow.operators.arrivals import feed_completeness, placeable, store_rosters, unplaceable
 from demandflow.operators.calendar import join_calendar
 from demandflow.operators.lags import revised_lags
 from demandflow.operators.prices import join_lowest_price
 from demandflow.plans.updates import SalesLedger, lag_history
-from demandflow.schema import CELL_KEY
+from demandflow.schema import ARRIVALS_SCHEMA
 from demandflow.session import checkpoint
-from demandflow.sources.tables import Log, PartitionedTable
+from demandflow.sources.tables import Log
+from demandflow.sources.upserts import UpsertTable
 from demandflow.streaming.runner import StreamJob
 
-ARRIVALS_SCHEMA = """
-    arrival_id bigint, received_at timestamp, id string, item_id string, dept_id string, cat_id string,
-    store_id string, state_id string, variable string, value bigint
-"""
 _LANDED_SCHEMA = """
     arrival_id bigint, id string, variable string, value bigint, date date, wm_yr_wk bigint,
     event_name_1 string, sell_price double
@@ -67,7 +64,7 @@ class NewDayLags(_AfterHistory):
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         self.ledger.merge(batch)
         cells = self.ledger.winners_of_series(batch)
-        self.table.upsert(revised_lags(self._sales, cells, dates={}).where(self._is_new_day), CELL_KEY)
+        self.table.upsert(revised_lags(self._sales, cells, placeable(batch), dates={}).where(self._is_new_day))
 
 
 class FeedCompleteness(_AfterHistory):
@@ -76,9 +73,9 @@ class FeedCompleteness(_AfterHistory):
     def __init__(self, sales: DataFrame, output: str) -> None:
         super().__init__(sales, output)
         self._rosters = checkpoint(store_rosters(sales))
-        self.table = PartitionedTable(self.spark, f"{output}/status", _STATUS_SCHEMA, day_block("variable"))
+        self.table = UpsertTable(self.spark, f"{output}/status", _STATUS_SCHEMA, ["store_id", "variable"])
 
     def handle(self, batch: DataFrame, batch_no: int) -> None:
         self.ledger.merge(batch)
         cells = self.ledger.winners_of_days(batch.where(self._is_new_day))
-        self.table.upsert(feed_completeness(self._rosters, cells), ["store_id", "variable"])
+        self.table.upsert(feed_completeness(self._rosters, cells))

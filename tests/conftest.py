@@ -1,6 +1,7 @@
 """The Spark session and the sample tables that the tests share."""
 
 import os
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """One set of sample tables below ``TEST_DATA_DIR``: the smallest, unless ``TEST_DATA_SET`` names another."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / os.environ.get("TEST_DATA_SET", "sf0.001"))
 
 
@@ -46,7 +49,7 @@ def stopped_at(monkeypatch):
         make_marker, writes = Folder.make_marker, []
 
         def fail_on_table(folder, name):
-            if folder.path.endswith(f"/{table}"):
+            if re.search(rf"/{table}(/write-\d+)?$", folder.path):
                 if len(writes) == after_writes:
                     raise InterruptedError("stopped by the test")
                 writes.append(name)

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from demandflow.schema import CALENDAR_TYPES, PRICE_TYPES, sales_types
+from demandflow.schema import ARRIVALS_SCHEMA, CALENDAR_TYPES, PRICE_TYPES, sales_types
 from demandflow.streaming.models import Scoring
-from demandflow.streaming.sales import ARRIVALS_SCHEMA
 
 
 @cache

@@ -1,14 +1,15 @@
 """The trainer, against boosting by exhaustive search in plain Python."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from demandflow.boosting import passes, trees
-from demandflow.boosting.bins import MAX_BINS, bin_edges
+from demandflow.boosting import blocks, passes, scoring, trainer, trees
+from demandflow.boosting.bins import count_values
 from demandflow.boosting.settings import SEARCH_RANGES, Settings
-from demandflow.boosting.trainer import NoExamplesError, fit
+from demandflow.boosting.trainer import NoExamplesError, fit, fit_within
 from demandflow.boosting.tuning import most_promising, spread_settings
 from tests.support import frame
 
@@ -50,10 +51,10 @@ def exhaustive_tree(matrix, residuals, settings, depth=0):
 def test_models_equal_exhaustive_boosting(examples, task_rows):
     settings = {
         "plain": Settings(eta=0.5, min_child_weight=1, max_depth=3, n_rounds=2, subsample=1),
-        "penalised": Settings(eta=1, alpha=2, min_child_weight=7.5, max_depth=4, n_rounds=3, subsample=1),
+        "penalised": Settings(eta=1, alpha=2, min_child_weight=7.5, max_depth=4, n_rounds=3, subsample=1, start=0),
     }
     for name, model in fit(examples, settings, task_rows).items():
-        expected = np.zeros(len(LABELS))
+        expected = np.full(len(LABELS), float(np.float32(LABELS.mean())) if name == "plain" else 0.0)
         for _ in range(settings[name].n_rounds):
             expected += exhaustive_tree(MATRIX, LABELS - expected, settings[name])
         np.testing.assert_allclose(model.predict(MATRIX), expected, atol=1e-9)
@@ -70,12 +71,12 @@ def test_a_sampled_model_survives_other_partitions_paths_and_lost_caches(spark,
         subtract(rows, finished)
 
     monkeypatch.setattr(passes.TrainingRows, "subtract", lose_the_cache_and_subtract)
-    monkeypatch.setattr(passes, "MAX_COLLECTED_NODES", 0)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 60)
     monkeypatch.setattr(passes, "MAX_REPLAYED_ROWS", 0)
     monkeypatch.setattr(passes, "MAX_CACHED_UPDATES", 2)
-    monkeypatch.setattr(passes, "MAX_SLOTS", 1)
+    monkeypatch.setattr(blocks, "MAX_SLOTS", 1)
     monkeypatch.setattr(trees, "MAX_SLOTS", 3)
-    np.testing.assert_allclose(fit(examples.repartition(3), settings, 150)["run"].predict(MATRIX), expected, atol=1e-12)
+    np.testing.assert_allclose(fit(examples.repartition(3), settings, 90)["run"].predict(MATRIX), expected, atol=1e-12)
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("training-rows-*"))
 
 
@@ -89,15 +90,72 @@ def test_each_run_learns_from_its_own_rows_only(examples):
 
 
 def test_each_tree_draws_its_own_share_of_the_rows():
-    rows = np.rec.fromarrays([np.arange(100_000, dtype=np.uint32)], names="key")
-    first, second = (passes._sampled(rows, Settings(), round_no) for round_no in (0, 1))
+    keys = np.arange(100_000, dtype=np.uint32)
+    first, second = (blocks.sampled(keys, Settings(), round_no) for round_no in (0, 1))
     assert (first.mean(), (first & second).mean()) == pytest.approx((0.7, 0.49), abs=0.01)
 
 
-def test_bins_are_bounded_and_keep_rare_large_values_apart(spark):
+@pytest.mark.parametrize("n_bins", [16, Settings.n_bins])
+def test_bins_are_bounded_and_keep_rare_large_values_apart(spark, n_bins):
     values = spark.range(50_000).selectExpr("0 AS dataset", "array(id * 1D, greatest(id - 49000, 0)) AS features")
-    even, sparse = bin_edges(values)[0]
-    assert MAX_BINS / 2 < len(sparse) < MAX_BINS and MAX_BINS / 2 < len(even) < MAX_BINS
+    even, sparse = (counts.edges(n_bins) for counts in count_values(values)[0])
+    assert n_bins / 2 < len(sparse) < n_bins and n_bins / 2 < len(even) < n_bins
+
+
+def test_by_default_each_of_255_codes_can_be_told_apart(spark):
+    codes = spark.range(256).selectExpr("id AS key", "id AS label", "array(nullif(id * 1D, 0)) AS features")
+    exact = {"eta": 1, "min_child_weight": 1, "n_rounds": 1, "subsample": 1}
+    assert fit(codes, {"run": Settings(**exact)})["run"].train_mae < 1e-9
+    assert fit(codes, {"run": Settings(**exact, n_bins=64)})["run"].train_mae > 0.5
+
+
+def test_trials_share_their_bins_and_large_nodes_move_no_row(examples, monkeypatch):
+    count, grow, counted, tips, stored = passes.TrainingRows._count, passes.TrainingRows.grow_branches, [], [], []
+
+    def watch_count(rows, grown, nodes, round_no):
+        counted.append(len(nodes[0]))
+        stored.append(rows._cached[0].selectExpr("sum(octet_length(bins))").first()[0])
+        return count(rows, grown, nodes, round_no)
+
+    monkeypatch.setattr(passes.TrainingRows, "_count", watch_count)
+    monkeypatch.setattr(passes.TrainingRows, "grow_branches", lambda *given: tips.extend(given[2]) or grow(*given))
+    fit(examples, {str(n): Settings(eta=n / 5, max_depth=3, min_child_weight=1, n_rounds=1) for n in range(1, 6)}, 0)
+    assert set(stored) == {MATRIX.size} and counted == [1, 1, 2]
+    assert len(tips) == 5 * 8 and not any(tip.is_bud for tip in tips)
+
+
+def test_a_tree_is_split_until_every_core_has_a_node(spark, examples, monkeypatch):
+    grow, tips = passes.TrainingRows.grow_branches, []
+    monkeypatch.setattr(trainer, "ROWS_WORTH_A_CORE", 0)
+    monkeypatch.setattr(passes, "cores", lambda _: 8)
+    monkeypatch.setattr(passes.TrainingRows, "histogram_rows", lambda *_: 0)
+    monkeypatch.setattr(passes.TrainingRows, "grow_branches", lambda *given: tips.extend(given[2]) or grow(*given))
+    fit(examples, {"run": Settings(min_child_weight=1, n_rounds=1)})
+    assert sum(tip.is_bud for tip in tips) == 8
+
+
+def test_a_run_stops_in_the_middle_of_fitting_while_the_others_go_on(examples, monkeypatch):
+    subtract, clock = passes.TrainingRows.subtract, []
+    monkeypatch.setattr(passes.TrainingRows, "subtract", lambda *given: clock.append(len(given[1])) or subtract(*given))
+    monkeypatch.setattr(trainer, "time", SimpleNamespace(monotonic=lambda: len(clock)))
+    stopped, completed = fit_within(examples, dict.fromkeys(["brief", "whole"], Settings(n_rounds=4)), {"brief": 2})
+    assert stopped == {"brief": None} and len(completed["whole"].trees) == 4 and clock == [2, 2, 1, 1]
+
+
+def test_models_above_the_size_limit_score_the_same_in_groups(spark, examples, monkeypatch):
+    models = fit(examples, {"a": Settings(n_rounds=3), "b": Settings(eta=0.5, n_rounds=2)})
+    rows = examples.selectExpr("*", "array('a', 'b', 'unknown', NULL)[int(key % 4)] AS run_name")
+    whole = scoring.Scorer(spark, models)
+    monkeypatch.setattr(scoring, "MAX_GROUP_BYTES", 2.5 * models["a"].trees[0].compact().nbytes)
+    grouped = scoring.Scorer(spark, models)
+    assert len(whole.groups) == 1 < len(grouped.groups)
+    by_model = [models["a"].predict(MATRIX), models["b"].predict(MATRIX), [None] * 400, [None] * 400]
+    for scorer in (whole, grouped):
+        assert [row.prediction for row in scorer.score(rows).orderBy("key").collect()] == [
+            by_model[key % 4][key] for key in range(400)
+        ]
+    traced = scoring.Scorer(spark, {"a": models["a"]}).trace(examples, "a").orderBy("key").collect()
+    assert [row.steps[2].before + row.steps[2].step for row in traced] == list(by_model[0])
 
 
 @pytest.mark.parametrize(

@@ -3,11 +3,14 @@
 import random
 from pathlib import Path
 
+import pytest
+
 from demandflow.functions.text import BYTE_ORDER_MARK as BOM
 from demandflow.operators.drift import channel_overlap, feature_skew, field_deciles
 from demandflow.plans.examples import load_examples
 from demandflow.plans.features import collapse_channels
 from demandflow.sources.channels import ChannelFolders, parse_lines, parse_requests
+from demandflow.sources.files import Folder
 from demandflow.sources.tables import Snapshot
 from tests.support import assert_quantile, lines_of, requests_of, rows_of
 
@@ -53,6 +56,35 @@ def test_a_second_collapse_replaces_the_files_and_leaves_lines_unchanged(spark,
     assert not text.startswith(BOM) and sorted(text.split("\n")) == ["", ' "a", ', "é", "é", f"{BOM}é"]
 
 
+def test_a_rerun_replaces_the_lines_at_a_fixed_path_with_a_task_per_file(spark, output):
+    for run in ("old", "new"):
+        ChannelFolders(spark, output).write(lines_of(spark, train=[run, "both"], validation=[run]), files_per_channel=1)
+    assert rows_of(spark.read.text(f"{output}/train-data")) == [("both",), ("new",)]
+    assert rows_of(spark.read.text(f"{output}/val-data")) == [("new",)]
+    assert sorted(file.name[:10] for file in Path(output).glob("*-data/part-*")) == ["part-00000", "part-00001"]
+
+
+@pytest.mark.parametrize("n_renames", [0, 2, 6])
+def test_a_stopped_export_leaves_the_old_one_or_nothing_to_train_on(spark, output, monkeypatch, n_renames):
+    channels, rename, done = ChannelFolders(spark, output), Folder.rename, []
+    channels.write(lines_of(spark, train=["old"], validation=["old"]))
+
+    def stop_midway(folder, name, new_name):
+        if len(done) == n_renames:
+            raise InterruptedError("stopped by the test")
+        done.append(rename(folder, name, new_name))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop_midway)
+        channels.write(lines_of(spark, train=["lost"], validation=["lost"]))
+    if n_renames:
+        assert not Path(output, "train-data").exists() and not Path(output, "_COMPLETE").exists()
+    else:
+        assert rows_of(channels.read_lines(), "line") == [("old",)] * 2
+    channels.write(lines_of(spark, train=["new"], validation=["new"]))
+    assert rows_of(channels.read_lines(), "line") == [("new",)] * 2
+
+
 def test_overlap_counts_each_validation_row_once(spark):
     lines = lines_of(spark, train=["1", "1", "2", ""], validation=["1", "1", "1.0", "3", "", None])
     assert rows_of(channel_overlap(lines)) == [("validation.csv", 4, 2, 1, 0.5)]

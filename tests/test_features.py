@@ -146,11 +146,11 @@ def test_an_export_holds_the_matrix_and_counts_only_once_complete(spark, sources
     for name, table in zip(SOURCE_NAMES, sources):
         table.write.parquet(f"{output}/data/{name}.parquet")
     register_sources(spark, "exported", f"{output}/data")
-    with stopped_at("channels"):
-        export_training_data(spark, "test", "exported", output, last_day=N_DAYS)
+    with stopped_at("output"):
+        export_training_data(spark, "test", "exported", output)
     with pytest.raises(FileNotFoundError):
         ChannelFolders(spark, output).paths()
-    channels = export_training_data(spark, "test", "exported", output, files_per_channel=2, last_day=N_DAYS)
+    channels = export_training_data(spark, "test", "exported", output, files_per_channel=2)
     expected = in_order(row[2:] for row in brute_force_matrix(sources))
     assert rows_of(channels.read_rows(), "value", *FEATURES) == expected
     lines = parse_lines(channels.read_lines()).collect()

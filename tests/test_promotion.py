@@ -20,6 +20,7 @@ RUNS = """
 PACKAGES = """
     package_id bigint, run_name string, registered_at timestamp, approval string, model_group string, endpoint string
 """
+DECISIONS = "package_id bigint, approval string"
 PENDING = "PendingManualApproval"
 
 
@@ -99,6 +100,40 @@ def test_the_stream_decides_each_search_once(spark, runs, output, stopped_at):
         (1, "a", 0.89, "Approved", "Creating"),
         (4, None, None, None, "Not deployed"),
     ]
+    assert rows_of(Promotion(runs, output).registry.serving(), "endpoint", "run_name") == [("team-deployed", "a")]
+
+
+@pytest.mark.parametrize("table", ["registry", "manual_decisions"])
+def test_people_override_the_gate_all_at_once_and_only_once(spark, runs, output, stopped_at, table):
+    registry = Registry(spark, output)
+    registry.promote(runs)
+    decisions = frame(spark, DECISIONS, [(1, "Rejected"), (3, "Approved"), (3, "Approved")])
+    with stopped_at(table):
+        registry.decide(decisions)
+    assert rows_of(registry.serving(), "run_name") == [("a" if table == "registry" else "unmeasured",)]
+    registry.decide(decisions)
+    stored = registry.entries.latest()
+    registry.decide(decisions)
+    registry.gate(runs)
+    assert registry.entries.latest() == stored
+    assert rows_of(registry.entries.read(), "run_name", "approval", "decided_by") == [
+        ("a", "Rejected", "person"),
+        ("edge", "Rejected", "gate"),
+        ("unmeasured", "Approved", "person"),
+    ]
+    logged = rows_of(registry.decisions.read(), "package_id", "replaced", "approval")
+    assert logged == [(1, "Approved", "Rejected"), (3, PENDING, "Approved")]
+
+
+def test_unknown_packages_and_unclear_decisions_are_refused(spark, output):
+    registry = Registry(spark, output)
+    registry.load(packages_of(spark, [(1, "a", 0, PENDING), (2, "b", 0, PENDING)]))
+    with pytest.raises(LookupError, match="no package 7"):
+        registry.decide(frame(spark, DECISIONS, [(1, "Approved"), (7, "Approved")]))
+    for unclear in ([(1, "Approved"), (1, "Rejected")], [(1, "approved")], [(1, None)]):
+        with pytest.raises(ValueError, match="Package 1 must be"):
+            registry.decide(frame(spark, DECISIONS, [(2, "Approved"), *unclear]))
+    assert registry.serving().isEmpty()
 
 
 @pytest.mark.parametrize("max_group_rows", [1_000, 5])

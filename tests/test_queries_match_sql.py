@@ -71,6 +71,7 @@ CASES = [
     (searches.search_next_step, searches_sql.NEXT_STEPS),
     (searches.promote_best_models, searches_sql.PROMOTION_OUTCOMES),
     (searches.registry_merge, searches_sql.MERGED_REGISTRY),
+    (searches.manual_approval, searches_sql.MANUAL_DECISIONS),
     (searches.champion_challenger, searches_sql.CHALLENGES),
     (searches.serving_model_as_of, searches_sql.SERVING_MODELS),
     (searches.stream_promotion, searches_sql.SEARCH_DECISIONS),

@@ -1,5 +1,7 @@
 """The queries whose results SQL cannot state, on the sample tables: error bounds and held-out accuracy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -78,6 +80,15 @@ def test_the_best_candidate_is_marked_and_beats_the_mean(run, baseline, query):
     assert result.validation_mae.min() < baseline and np.allclose(result.baseline_mae, baseline)
 
 
+def test_supervised_searches_record_every_outcome(run, baseline):
+    result = run(models.trial_supervision, FEW_TREES).sort_values(["search_no", "trial"])
+    assert list(result.status) == ["Failed", "Stopped", *["Completed"] * 3, "Failed", "Stopped"]
+    assert list(result.search_status) == ["Completed"] * 5 + ["Failed"] * 2
+    assert list(result.reason.isna()) == list(result.validation_mae.notna()) == list(result.status == "Completed")
+    assert list(result.validation_mae[result.is_best]) == [result.validation_mae.min()]
+    assert result.validation_mae.min() < baseline and np.allclose(result.baseline_mae, baseline)
+
+
 def test_loaded_models_predict_what_the_fitted_ones_did(run, lines):
     result = run(models.model_roundtrip, FEW_TREES)
     assert len(result) == 2 * len(lines["validation"]) and (result.prediction_before == result.prediction_after).all()
@@ -85,7 +96,7 @@ def test_loaded_models_predict_what_the_fitted_ones_did(run, lines):
 
 
 def test_each_tree_starts_from_the_residuals_that_the_last_one_left(run, lines):
-    leaves = run(models.gbt_train_l1, Settings(eta=0.3, alpha=1.0, n_rounds=3))
+    leaves = run(models.gbt_train_l1, replace(models.L1_SETTINGS, n_rounds=3))
     trees = leaves.assign(step=leaves.n_rows * leaves.leaf_value).groupby("round_no").sum()
     left_over = [lines["train"].label.sum(), *(trees.residual_sum - trees.step)]
     assert list(trees.residual_sum) == pytest.approx(left_over[:-1])

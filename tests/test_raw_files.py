@@ -1,5 +1,6 @@
 """Crawling and landing raw CSV files. The files, their damaged lines included, are made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
@@ -7,9 +8,12 @@ import pytest
 from demandflow.functions.text import BYTE_ORDER_MARK as BOM
 from demandflow.operators.deliveries import price_lines, reported_sales
 from demandflow.plans.ingest import PriceTable, land_new_price_files, list_files, quarantine_misfits
-from demandflow.session import default_options
+from demandflow.plans.landing import Landing
+from demandflow.plans.profiling import profile_catalog
+from demandflow.sources import folders
 from demandflow.sources.catalog import Catalog
-from demandflow.sources.raw import ObjectVersions, RawFolder
+from demandflow.sources.folders import RawFolder
+from demandflow.sources.raw import ObjectVersions, data_lines
 from demandflow.sources.tables import Snapshot, Versions
 from tests.support import frame, prices_of, rows_of
 
@@ -19,11 +23,14 @@ FILES = {
     "Stock %+/deep/b.csv": 'count,item,unused,note\n2.5,8,,""',
     "days.csv": "day\n2023-02-29\n",
     "only_header.csv": "a\n",
+    "_t/a.csv": "n\n1\nn\n",
+    "_t/.b:c.csv": "n\n2\n",
     "empty.csv": "",
     "logs/run.csv": "level\nINFO\n",
     "notes.ipynb": "{}",
 }
 COLUMNS = [
+    ("_t", "n", "string", 2, 3),
     ("days_csv", "day", "string", 1, 1),
     ("only_header_csv", "a", "string", 1, 0),
     ("stock___", "count", "double", 2, 2),
@@ -39,15 +46,25 @@ def objects_of(spark, files, first_version=1):
     return frame(spark, "version_id bigint, path string, content string", rows)
 
 
+def folder_of(spark, folder, files):
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content.encode())
+    return RawFolder(spark, str(folder))
+
+
+def scramble_unnoticed(file):
+    """Change a file's text but not its size or time, so that reading it again would show."""
+    before = file.stat()
+    file.write_bytes(b"?" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 @pytest.fixture(params=["versions", "folder"])
 def source(spark, request, tmp_path):
     if request.param == "versions":
         return ObjectVersions(objects_of(spark, FILES.items()))
-    for path, content in FILES.items():
-        file = tmp_path / "raw files" / path
-        file.parent.mkdir(parents=True, exist_ok=True)
-        file.write_bytes(content.encode())
-    return RawFolder(spark, str(tmp_path / "raw files"))
+    return folder_of(spark, tmp_path / "raw files", FILES)
 
 
 def test_a_crawl_lets_later_jobs_read_tables_by_name(source, output):
@@ -62,13 +79,84 @@ def test_a_crawl_lets_later_jobs_read_tables_by_name(source, output):
         catalog.table("logs")
 
 
-def test_a_large_file_is_split_over_tasks_under_one_header(spark, tmp_path, output):
-    (tmp_path / "raw").mkdir()
-    (tmp_path / "raw" / "n.csv").write_text("n,square\n" + "".join(f"{n},{n * n}\n" for n in range(1000)))
-    with default_options(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        catalog = Catalog(RawFolder(spark, str(tmp_path / "raw")), output, "raw")
-        catalog.crawl()
-        assert rows_of(catalog.table("n_csv")) == [(n, n * n) for n in range(1000)]
+def test_what_a_table_leaves_out_is_quarantined_once(source, output):
+    catalog = Catalog(source, output, "raw")
+    catalog.crawl()
+    for _ in range(2):
+        assert rows_of(catalog.table("stock___", {"count": "bigint"}), "count") == [(None,), (1,)]
+    assert rows_of(catalog.current_quarantine(), "path", "line_no", "column_name", "text", "n_copies") == [
+        ("Stock %+/a b.csv", 5, None, "short", 1),
+        ("Stock %+/deep/b.csv", 2, "count", "2.5", 1),
+    ]
+
+
+def test_a_large_file_is_split_over_tasks_under_one_header(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(folders, "PIECE_BYTES", 1000)
+    text = "n,square\n" + "".join(f"{n},{n * n}\n" for n in range(1000))
+    catalog = Catalog(folder_of(spark, tmp_path / "raw", {"n.csv": text}), output, "raw")
+    catalog.crawl()
+    assert rows_of(catalog.table("n_csv")) == [(n, n * n) for n in range(1000)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7])
+def test_a_folder_gives_the_same_numbered_lines_wherever_files_are_cut(spark, tmp_path, monkeypatch, piece_bytes):
+    monkeypatch.setattr(folders, "PIECE_BYTES", piece_bytes)
+    files = FILES | {"odd.csv": f"{BOM}\n\r\n{BOM}é,b\r\n{'é' * 30}\n\n\ra\rb\r\r\n{BOM}é,b\nlast\r"}
+    columns = ("path", "line_no", "line", "header", "fields")
+    expected = rows_of(data_lines(objects_of(spark, files.items())), *columns)
+    assert rows_of(data_lines(folder_of(spark, tmp_path, files)), *columns) == expected
+
+
+def test_a_later_job_needs_only_the_stored_catalog(spark, tmp_path, output):
+    files = {"t/a.csv": 'N,x.y,,day\n07,-0.0,b,2024-01-02\n7,0,"",\nshort\nshort', "t/b.csv": "n\n-1", "1/a.csv": "a"}
+    crawled = Catalog(folder_of(spark, tmp_path / "raw", files | {"t/skip.csv": "z\n1"}), output, "later", ["**skip*"])
+    crawled.crawl()
+    scramble_unnoticed(tmp_path / "raw/1/a.csv")
+    crawled.publish()
+    spark.sql("DROP DATABASE later CASCADE")
+
+    catalog = Catalog.open(spark, output, "later")
+    assert rows_of(spark.sql("SELECT sum(n), max(day) FROM later.t")) == [(13, date(2024, 1, 2))]
+    assert catalog.table("t").count() == 3 and set(rows_of(catalog.crawl(), "change")) == {("unchanged",)}
+    assert rows_of(profile_catalog(catalog, output)) == [
+        ("1", "a", "string", 0, 0, 0, 0, None, None, None, None),
+        ("t", "", "string", 3, 2, 2, 1, None, None, "b", "b"),
+        ("t", "day", "date", 3, 2, 2, 1, None, None, "2024-01-02", "2024-01-02"),
+        ("t", "n", "bigint", 3, 2, 0, 2, -1.0, 7.0, None, None),
+        ("t", "x.y", "double", 3, 2, 1, 1, 0.0, 0.0, None, None),
+    ]
+
+
+def test_a_landing_follows_the_folder_and_opens_no_unchanged_file(spark, tmp_path, output, stopped_at):
+    raw, landing = tmp_path / "raw", Landing(spark, output)
+    first = {"t/_kept.csv": "A,b,a\n1,,2\nA,b,a\nshort", "t/redone.csv": "a\n1\n1,2", "t/gone.csv": "a\n1\n1,2"}
+    landing.sync(folder_of(spark, raw, first | {"empty.csv": "", "logs/a.csv": "a\n1"}))
+    scramble_unnoticed(raw / "t/_kept.csv")
+    (raw / "t/gone.csv").unlink()
+    source = folder_of(spark, raw, {"t/redone.csv": 'c,a\n\n" x",3', "u.csv": "z\n9"})
+    with stopped_at("landed"):
+        landing.sync(source)
+    assert rows_of(landing.sync(source)) == [("t/gone.csv", True), ("t/redone.csv", False), ("u.csv", False)]
+    assert landing.sync(source).isEmpty()
+    assert rows_of(landing.cells()) == [
+        ("t", "t/_kept.csv", 2, 1, False, ["a=1"]),
+        ("t", "t/_kept.csv", 3, 1, False, ["a=A", "b=b"]),
+        ("t", "t/_kept.csv", 4, 1, True, None),
+        ("t", "t/redone.csv", 3, 2, False, ["a=3", "c= x"]),
+        ("u_csv", "u.csv", 2, 2, False, ["z=9"]),
+    ]
+    assert rows_of(landing.table("t")) == [("1", None, None), ("3", None, " x"), ("A", "b", None)]
+    assert rows_of(landing.quarantine(), "line") == [("short",)] and rows_of(landing.deletions()) == [("t/gone.csv", 2)]
+
+
+def test_price_files_land_and_merge_from_a_folder(spark, tmp_path, output):
+    raw = tmp_path / "raw"
+    source = folder_of(spark, raw, {"sell_prices/a.csv": PRICE_HEADER + "s,i,1,1.0\nshort"})
+    assert rows_of(PriceTable(spark, f"{output}/merge").merge(source), "sell_price", "change") == [(1.0, "inserted")]
+    land_new_price_files(source, output)
+    scramble_unnoticed(raw / "sell_prices/a.csv")
+    landed = land_new_price_files(folder_of(spark, raw, {"sell_prices/b.csv": PRICE_HEADER + "s,i,2,3.0"}), output)
+    assert rows_of(landed, "run_no", "line_no", "sell_price") == [(1, 2, 1.0), (2, 2, 3.0)]
 
 
 def test_a_recrawl_updates_tables_and_only_logs_vanished_ones(spark, output):

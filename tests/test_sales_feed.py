@@ -2,12 +2,15 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from demandflow.operators.drift import label_cardinality
 from demandflow.plans.updates import LagFeatures, SalesLedger, extend_wide_table, in_periods
 from demandflow.sources.tables import Snapshot
+from demandflow.sources.upserts import COMPACT_EVERY
 from demandflow.streaming.sales import EnrichedArrivals, FeedCompleteness, NewDayLags
 from tests.support import arrivals_of, calendar_of, deliver, in_order, prices_of, rows_of, wide_sales
 
@@ -70,6 +73,26 @@ def test_the_ledger_ends_the_same_whatever_the_batches(spark, sales, output, sto
     assert rows_of(ledger.quarantine.read(), "arrival_id") == [row[:1] for row in FEED if not is_placeable(row)]
 
 
+def test_many_batches_write_a_small_multiple_of_what_they_bring(spark, sales, output):
+    ledger, feed = SalesLedger(sales, output), []
+    ledger.load()
+    for batch_no in range(20):
+        batch = [(50 * batch_no + n, -batch_no, f"s{n}", f"d_{41 + batch_no - (n < 5)}", n) for n in range(50)]
+        ledger.merge(arrivals_of(spark, batch))
+        feed += batch
+        assert len(ledger._cells.revisions.paths()) <= COMPACT_EVERY
+    assert sum(pq.read_metadata(file).num_rows for file in Path(output).glob("cells/revisions/*/*/part-*")) < 2 * 1000
+    expected = in_order((*key, *cell) for key, cell in rebuilt_cells(feed).items())
+    assert rows_of(ledger.read(), "id", "variable", "value", "arrival_id") == expected
+
+
+def test_a_late_day_rewrites_only_the_lags_within_its_reach(spark, sales, output):
+    job = NewDayLags(sales, output)
+    job.handle(arrivals_of(spark, [(day, 0, "a", f"d_{day}", day) for day in range(41, 70)]), 0)
+    job.handle(arrivals_of(spark, [(99, 1, "a", "d_50", 0)]), 1)
+    assert rows_of(spark.read.parquet(job.table.paths()[0]), "variable") == [(f"d_{day}",) for day in range(50, 56)]
+
+
 def test_periods_hold_the_whole_feed(spark):
     periods = in_periods(arrivals_of(spark, FEED), 3)
     assert sorted(row.arrival_id for period in periods for row in period.collect()) == list(range(len(FEED)))

@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandflow import placement, session
+from demandflow.functions.days import day_columns
+from demandflow.operators.calendar import join_calendar
 from demandflow.schema import SchemaError
 from demandflow.sources.inputs import Sources, check_sources, register_tables
 from demandflow.sources.tables import Log, PartitionedTable, Snapshot
+from demandflow.sources.upserts import UpsertTable
 from tests.support import calendar_of, executed_plan, frame, prices_of, rows_of, wide_sales
 
 SCHEMA = "shelf int, name string, units bigint"
@@ -37,18 +40,28 @@ def test_a_log_takes_each_batch_and_each_key_once(spark, output, stopped_at):
     assert rows_of(log.read()) == [(1, "a", 1), (2, "b", 2), (11, "a", 1)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, output, stopped_at):
-    table, key = PartitionedTable(spark, f"{output}/stock", SCHEMA, F.col("shelf")), ["shelf", "name"]
-    table.upsert(frame(spark, SCHEMA, [(1, "a", 1), (2, None, 2), (2, "b", 3)]), key)
+def test_a_write_replaces_only_the_partitions_that_it_has_rows_for(spark, output, stopped_at):
+    table = PartitionedTable(spark, f"{output}/stock", SCHEMA, F.col("shelf"))
+    table.replace_partitions(frame(spark, SCHEMA, [(1, "a", 1), (2, None, 2), (2, "b", 3)]))
     before = table.paths()
     with stopped_at("stock"):
-        table.upsert(frame(spark, SCHEMA, [(1, "a", 99)]), key)
-    table.upsert(frame(spark, SCHEMA, []), key)
-    table.upsert(frame(spark, SCHEMA, [(2, None, 5), (3, "c", 6)]), key)
-    assert rows_of(table.read()) == [(1, "a", 1), (2, None, 5), (2, "b", 3), (3, "c", 6)]
+        table.replace_partitions(frame(spark, SCHEMA, [(1, "a", 99)]))
+    table.replace_partitions(frame(spark, SCHEMA, [(2, None, 5), (3, "c", 6)]))
+    assert rows_of(table.read()) == [(1, "a", 1), (2, None, 5), (3, "c", 6)]
     assert table.paths()["1"] == before["1"] and table.paths()["2"] != before["2"]
 
 
+def test_an_upsert_replaces_rows_of_equal_key_all_or_none(spark, output, stopped_at):
+    table = UpsertTable(spark, f"{output}/stock", SCHEMA, ["shelf", "name"])
+    assert rows_of(table.read()) == []
+    table.upsert(frame(spark, SCHEMA, [(1, "a", 1), (2, None, 2), (2, "b", 3)]))
+    with stopped_at("stock"):
+        table.upsert(frame(spark, SCHEMA, [(1, "a", 99)]))
+    table.upsert(frame(spark, SCHEMA, []))
+    table.upsert(frame(spark, SCHEMA, [(2, None, 5), (3, "c", 6)]))
+    assert rows_of(table.read()) == [(1, "a", 1), (2, None, 5), (2, "b", 3), (3, "c", 6)]
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert session.new_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -114,3 +127,16 @@ def test_unusable_sources_are_named(spark):
         check_sources(sources, last_day=4)
     with pytest.raises(SchemaError, match="sell_prices .* sell_price is string"):
         check_sources(sources._replace(prices=sources.prices.withColumn("sell_price", F.lit("1"))), last_day=3)
+
+
+def test_no_day_is_lost_to_its_number_or_its_letter_case(spark):
+    sales = wide_sales(spark, [("s", "i", "x", [1] * 1969)]).withColumnRenamed("d_5", "D_5")
+    checked = check_sources(Sources(sales, calendar_of(spark, [1]), prices_of(spark, []))).sales
+    assert checked.columns[6:] == day_columns(sales) == [f"d_{day}" for day in range(1, 1970)]
+    assert day_columns(spark.sql("SELECT 1 AS d_10000, 2 AS d_9999, 3 AS d_01")) == ["d_9999", "d_10000"]
+
+
+def test_any_calendar_label_can_match(spark):
+    calendar = calendar_of(spark, [1952, 12_000]).replace("d_1952", "d_01952")
+    arrivals = frame(spark, "variable string", [("d_01952",), ("d_12000",), ("d_1952",)])
+    assert rows_of(join_calendar(arrivals, calendar), "d") == [(None,), ("d_01952",), ("d_12000",)]

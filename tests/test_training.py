@@ -8,13 +8,15 @@ import pytest
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trainer import NoExamplesError
 from demandflow.operators import diagnostics
+from demandflow.plans import training
 from demandflow.plans.examples import load_examples
 from demandflow.plans.promotion import Registry
 from demandflow.plans.scoring import Endpoint, score_requests
-from demandflow.plans.training import SearchPlan, run_errors, search, train_one
+from demandflow.plans.training import SearchPlan, Trial, run_errors, run_trials, search, train, train_one
+from demandflow.sources.channels import ChannelFolders
 from demandflow.sources.models import ModelStore, UnknownRunError
-from demandflow.streaming.models import Scoring
-from tests.support import deliver, lines_of, requests_of, rows_of
+from demandflow.streaming.models import EndpointServing, Scoring
+from tests.support import deliver, frame, lines_of, moment, requests_of, rows_of
 
 RUN = "odd name: é/*"
 SETTINGS = Settings(eta=0.5, alpha=1.0, n_rounds=5)
@@ -61,7 +63,7 @@ def test_a_model_loads_by_its_run_name_alone(spark, model, store):
 
 def test_the_curve_follows_the_model_tree_by_tree(model, examples):
     curve = sorted(diagnostics.error_curve(model, examples).collect())
-    errors = np.abs(LABELS - np.cumsum([tree.value[tree.leaves(MATRIX)] for tree in model.trees], axis=0))
+    errors = np.abs(LABELS - model.start - np.cumsum([tree.value[tree.leaves(MATRIX)] for tree in model.trees], axis=0))
     assert [row.train_mae for row in curve] == pytest.approx(errors[:, :800].mean(axis=1))
     assert [row.validation_mae for row in curve] == pytest.approx(errors[:, 800:].mean(axis=1))
     assert [row.round_no for row in curve if row.is_best] == [errors[:, 800:].mean(axis=1).argmin() + 1]
@@ -113,7 +115,7 @@ def test_the_stream_answers_each_request_once_as_a_batch_would(spark, model, sto
 def test_a_restarted_search_keeps_its_name_and_its_finished_trials(spark, examples, output, stopped_at):
     plan = SearchPlan(n_trials=4, n_spread=3, n_parallel=2, base=Settings(n_rounds=2))
     store = ModelStore(spark, output)
-    with stopped_at("runs", after_writes=1):
+    with stopped_at("runs", after_writes=2):
         search(examples, store, plan, owner="team")
     finished = rows_of(store.runs.read(), "trial", "run_name", "ended_at", "model_path")
     trials = search(examples, store, plan, owner="team")
@@ -128,3 +130,91 @@ def test_a_restarted_search_keeps_its_name_and_its_finished_trials(spark, exampl
 def test_a_search_needs_both_channels(spark, examples, output):
     with pytest.raises(NoExamplesError, match="validation channel"):
         search(examples.where("channel = 'train'"), ModelStore(spark, output))
+
+
+def test_predicted_units_add_up_to_the_true_ones_with_the_default_step(spark, examples, output):
+    model = train_one(examples, ModelStore(spark, output), "run", Settings(n_rounds=3))
+    assert model.predict(MATRIX[:800]).sum() == pytest.approx(LABELS[:800].sum(), rel=0.01)
+
+
+def test_a_restart_of_the_default_plan_fits_no_stored_trial_again(spark, examples, output, stopped_at, monkeypatch):
+    plan, store = SearchPlan(base=Settings(n_rounds=1)), ModelStore(spark, output)
+    with stopped_at("runs"):
+        search(examples, store, plan)
+    monkeypatch.setattr(training, "fit_within", None)
+    trials = search(examples, store, plan, owner="someone else").collect()
+    assert [trial.status for trial in trials] == ["Completed"] * 5
+    assert {(trial.owner, trial.search_id) for trial in trials} == {tuple(store.launch.read().first())}
+
+
+def test_failed_and_stopped_trials_are_recorded_and_end_no_other(spark, examples, output, monkeypatch):
+    fit_within = training.fit_within
+
+    def crash_at_one_step(rows, settings, seconds):
+        if any(own.eta == 0.25 for own in settings.values()):
+            raise MemoryError("made up for the test")
+        return fit_within(rows, settings, seconds)
+
+    monkeypatch.setattr(training, "fit_within", crash_at_one_step)
+    trials = [Trial({"eta": -1.0}), Trial({"eta": 0.4}, seconds=0), Trial({"eta": 0.25}), Trial({"eta": 0.9})]
+    store, registry, base = ModelStore(spark, output), Registry(spark, output), Settings(n_rounds=1)
+    failed = run_trials(examples, store, trials[:1], base)
+    assert rows_of(failed, "status", "is_best", "search_status") == [("Failed", False, "Failed")]
+    assert registry.promote(store.runs.read()).isEmpty()
+
+    runs = run_trials(examples, store, trials, base).orderBy("trial").collect()
+    assert [run.status for run in runs] == ["Failed", "Stopped", "Failed", "Completed"]
+    assert [run.is_best for run in runs] == [False, False, False, True] and runs[0].search_status == "Completed"
+    assert "eta must" in runs[0].reason and "made up" in runs[2].reason and runs[3].reason is None
+    monkeypatch.setattr(training, "fit_within", None)
+    assert run_trials(examples, store, trials, base).orderBy("trial").collect() == runs
+
+
+def test_a_model_does_not_depend_on_how_an_export_is_divided_into_files(spark, output):
+    predictions = []
+    for n_files in (1, 3):
+        export = ChannelFolders(spark, f"{output}/{n_files}")
+        export.write(lines_of(spark, train=LINES[:800], validation=LINES[800:]), n_files)
+        store = ModelStore(spark, f"{output}/{n_files}")
+        model = train_one(load_examples(export.read_lines(), store.root), store, "run", Settings(n_rounds=2))
+        predictions.append(model.predict(MATRIX))
+    np.testing.assert_allclose(*predictions, atol=1e-12)
+
+
+def test_a_rejection_between_two_batches_silences_a_running_stream(spark, model, store, output):
+    registry = Registry(spark, output)
+    registry.promote(store.runs.read())
+    job = Scoring(spark, Endpoint(store, registry, RUN), output)
+    for request_id in (1, 2):
+        deliver(requests_of(spark, [(request_id, "text/csv", FEATURE_LINES[0])]), f"{output}/feed")
+        answers = job.catch_up(f"{output}/feed")
+        registry.decide(frame(spark, "package_id bigint, approval string", [(1, "Rejected")]))
+    assert rows_of(answers, "request_id", "prediction") == [(1, model.predict(MATRIX[:1])[0]), (2, None)]
+
+
+def test_an_endpoint_follows_promotions_and_rejections_from_the_next_batch(spark, examples, output, stopped_at):
+    store, registry = ModelStore(spark, output), Registry(spark, output)
+    models = train(examples, {"old": Settings(n_rounds=1), "new": Settings(eta=1, n_rounds=1)}, store)
+    columns = "package_id bigint, run_name string, approval string, registered_at timestamp"
+    packages = frame(spark, columns, [(1, "old", "Approved", moment(1)), (2, "new", "Rejected", moment(1))])
+    registry.load(packages.selectExpr("*", "'group' AS model_group", "'shop' AS endpoint"))
+
+    def ask(*request_ids):
+        requests = [(number, "text/csv", f"{FEATURE_LINES[0]}\nbroken") for number in request_ids]
+        deliver(requests_of(spark, requests), f"{output}/feed")
+        return job.catch_up(f"{output}/feed")
+
+    job = EndpointServing(registry, store, output)
+    with stopped_at("answers"):
+        ask(0, 1)
+    job.catch_up(f"{output}/feed")
+    for request_id, approval in ((2, "Approved"), (3, "Rejected")):
+        registry.decide(frame(spark, "package_id bigint, approval string", [(2, approval)]))
+        answers = ask(1, request_id)
+
+    old, new = (models[name].predict(MATRIX[:1])[0] for name in ("old", "new"))
+    served = [(1, 1, 1, old), (2, 1, 2, new), (3, 1, 1, old)]
+    columns = ("request_id", "line_no", "package_id", "prediction")
+    assert rows_of(answers.where("status = 'accepted'"), *columns) == [(0, 1, None, None), *served]
+    assert rows_of(spark.read.csv(list(job.predictions.complete()), answers.select(*columns).schema)) == served
+    assert rows_of(job.set_aside.read(), "reason") == [("malformed",)] * 4 + [("no_model",)]

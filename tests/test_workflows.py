@@ -8,17 +8,21 @@ import numpy as np
 import pytest
 
 from demandflow import cli
+from demandflow.boosting import scoring
 from demandflow.boosting.settings import Settings
 from demandflow.operators.features import coming_days
-from demandflow.plans import forecasting
+from demandflow.operators.forecast import forecast_recursively
+from demandflow.plans import forecasting, training
 from demandflow.plans.promotion import Registry
+from demandflow.plans.refresh import retrain_on_arrivals
 from demandflow.plans.retrain import RetrainConfig, retrain
 from demandflow.plans.training import SearchPlan
+from demandflow.plans.updates import arrival_quarantine, extend_wide_table
 from demandflow.schema import code_names
-from demandflow.sources.inputs import SOURCE_NAMES, SourceNames, Sources
+from demandflow.sources.inputs import SOURCE_NAMES, SourceNames, Sources, check_sources
 from demandflow.sources.models import ModelStore
 from demandflow.sources.tables import Snapshot, Versions
-from tests.support import calendar_of, prices_of, requests_of, rows_of, wide_sales
+from tests.support import arrivals_of, calendar_of, prices_of, requests_of, rows_of, wide_sales
 
 N_DAYS = 60
 SETTINGS = Settings(eta=0.9, n_rounds=2)
@@ -60,6 +64,45 @@ def test_a_forecast_feeds_its_predictions_back_in(spark, sources, output):
     assert [rows["s0", day].sell_price for day in ("d_61", "d_62", "d_64")] == [2.0, 0.0, 0.0]
 
 
+def test_appended_days_and_other_lags_reach_the_forecast_at_any_model_size(spark, sources, output, monkeypatch):
+    extend_wide_table(sources.sales, arrivals_of(spark, [(1, 0, "s1", "d_62", 7)]), output, n_days=2)
+    extended, lags = check_sources(sources._replace(sales=Snapshot(spark, f"{output}/sales_wide").read())), (1, 7, 28)
+    result = forecasting.forecast(extended, output, 2, SETTINGS, lags)
+    first = result.where("id = 's1' AND variable = 'd_63'").first()
+    assert (first.lag_1, first.lag_7, first.lag_28) == (7, SERIES[1][3][55], SERIES[1][3][34])
+
+    store = ModelStore(spark, output)
+    assert store.load("forecast").n_train == len(CELLS) + 1
+    monkeypatch.setattr(scoring, "MAX_GROUP_BYTES", 0)
+    coming = coming_days(extended, store.dictionaries("forecast"), 2, lags)
+    assert rows_of(forecast_recursively(store.load("forecast"), coming, lags)) == rows_of(result)
+
+
+@pytest.mark.parametrize(("threshold", "serving"), [(2.0, "retrained"), (0.9, "current")])
+def test_new_sales_give_a_model_that_serves_only_if_approved(
+    spark, sources, output, stopped_at, monkeypatch, threshold, serving
+):
+    feed = [(day, 0, "new", f"d_{day}", 3) for day in range(40, 64)]
+    feed += [(1, 0, "s0", "d_1", None), (2, 0, "s1", "d_2", 50), (3, 0, "s1", "d_90", 2), (4, 0, None, "d_61", 1)]
+    arrivals = arrivals_of(spark, feed)
+    with stopped_at("promotions"):
+        retrain_on_arrivals(sources, arrivals, output, SETTINGS, threshold)
+    monkeypatch.setattr(training, "fit", None)
+    current, retrained = sorted(retrain_on_arrivals(sources, arrivals, output, SETTINGS, threshold).collect())
+
+    assert (retrained.test_mae < threshold) == (serving == "retrained")
+    original = {(cell.id, cell.day): cell.value for cell in CELLS}
+    merged = original | {(name, int(day[2:])): value for _, _, name, day, value in feed[:-1]}
+    tested = np.array([value for (_, day), value in merged.items() if day > 56])
+    for row, cells in ((current, original), (retrained, merged)):
+        units = [value for (_, day), value in cells.items() if day <= 56 and value is not None]
+        assert (row.cutoff, row.n_train, row.train_units, row.n_test) == (56, len(units), sum(units), len(tested))
+        assert row.test_mae < row.baseline_mae == pytest.approx(np.abs(tested - np.mean(units)).mean())
+        assert row.serving == (row.model == serving)
+    assert rows_of(Registry(spark, output).entries.read(), "run_name") == [("current",), ("retrained",)]
+    assert rows_of(arrival_quarantine(spark, output).read(), "arrival_id") == [(4,)]
+
+
 def test_a_backtest_never_trains_on_later_days(spark, sources, output):
     for row in forecasting.backtest(sources, output, [30, 53], 7, SETTINGS).collect():
         trained = [cell.value for cell in CELLS if cell.day <= row.cutoff]
@@ -72,12 +115,12 @@ def test_a_backtest_never_trains_on_later_days(spark, sources, output):
 
 
 def test_store_models_are_separate_and_a_restart_keeps_the_finished_ones(spark, sources, output, stopped_at):
-    with stopped_at("dictionaries", after_writes=1):
+    with stopped_at("runs", after_writes=1):
         forecasting.train_store_models(sources, output, SETTINGS, stores_per_fit=1)
     store = ModelStore(spark, output)
-    finished = store.paths(["x"])
+    finished = store.paths(["x", "É/1"])
     result = sorted(forecasting.train_store_models(sources, output, SETTINGS).collect())
-    assert store.paths(["x"]) == finished and [row.store_id for row in result] == ["x", "É/1"]
+    assert store.paths(finished) == finished and [row.store_id for row in result] == list(finished) == ["x", "É/1"]
     mean = np.mean([cell.value for cell in CELLS if cell.store and cell.trains])
     for row in result:
         held_out = [cell.value for cell in CELLS if cell.store == row.store_id and not cell.trains]
@@ -98,7 +141,7 @@ def raw_folder(sources, tmp_path):
 
 def test_a_retraining_resumes_at_its_first_unfinished_stage(spark, raw_folder, output, stopped_at):
     tables = SourceNames("sales_csv", "calendar_csv", "prices_csv")
-    config = RetrainConfig(tables=tables, last_day=N_DAYS, plan=SearchPlan(base=SETTINGS))
+    config = RetrainConfig(tables=tables, plan=SearchPlan(base=SETTINGS))
     with stopped_at("registry"):
         retrain(spark, raw_folder, output, config)
     assert not Snapshot(spark, f"{output}/predictions").exists()
@@ -122,11 +165,23 @@ def test_a_rejected_retraining_scores_nothing(spark, raw_folder, output):
 def test_the_jobs_chain_on_the_command_line(spark, sources, output):
     for name, table in zip(SOURCE_NAMES, sources):
         table.write.parquet(f"{output}/data/{name}.parquet")
-    requests_of(spark, [(1, "text/csv", "," * 14 + "10,10,10")]).write.parquet(f"{output}/requests")
-    cli.main(["export", f"{output}/export", "--data", f"{output}/data", "--days", str(N_DAYS)])
+    requests_of(spark, [(1, "text/csv", "," * 14 + "10,10,10,10")]).write.parquet(f"{output}/requests")
+    lags = ["--lags", "1", "7", "14", "28"]
+    cli.main(["export", f"{output}/export", "--data", f"{output}/data", *lags])
     cli.main(["search", f"{output}/export", f"{output}/search", "--trees", "2"])
     cli.main(["promote", f"{output}/search"])
     run_name = Registry(spark, f"{output}/search").entries.read().first().run_name
-    cli.main(["score", f"{output}/search", run_name, f"{output}/requests", f"{output}/answers"])
+    cli.main(["score", f"{output}/search", run_name, f"{output}/requests", f"{output}/answers", *lags])
     (answer,) = spark.read.csv(Versions(spark, f"{output}/answers/predictions").latest()).collect()
     assert answer[:2] == ("1", "1") and np.isfinite(float(answer[2]))
+    cli.main(["decide", f"{output}/search", "Rejected", "1"])
+    cli.main(["serve", f"{output}/search", f"{output}/requests", f"{output}/served", *lags])
+    assert rows_of(Snapshot(spark, f"{output}/served/set_aside").read(), "reason") == [("no_model",)]
+
+
+def test_a_folder_is_landed_and_profiled_on_the_command_line(spark, raw_folder, output):
+    cli.main(["sync", raw_folder, output])
+    cli.main(["crawl", raw_folder, output, "--publish", "--database", "delivered"])
+    cli.main(["profile", output, output, "--database", "delivered"])
+    profile = Snapshot(spark, f"{output}/profile").read().where("table_name = 'sales_csv' AND column_name = 'd_58'")
+    assert rows_of(profile, "n_rows", "n_null") == [(6, 6)] and Versions(spark, f"{output}/landed").exists()
