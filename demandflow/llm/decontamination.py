@@ -115,19 +115,22 @@ class _ItemIndex:
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & len(self._may_be_known) - 1
 
-    def matches(self, words: Words) -> Iterator[tuple[int, int, int, int, float]]:
-        """Each matching window's text, item id, first word, number of words, and similarity."""
+    def best_matches(self, words: Words) -> Iterator[tuple[int, tuple[int, int, int, float]]]:
+        """For each text and item that match, the most similar window, the earliest of equal ones."""
         shingles = Shingles.of(words, self._width)
         windows = [np.empty((4, 0), np.int64), *self._promising_windows(shingles, words.offsets)]
         texts, starts, stops, sizes = np.concatenate(windows, axis=1)
+        best: dict[tuple[int, int], tuple[float, int]] = {}
         for window, item in zip(*self._fingerprints.within_radius(shingles.fingerprints(starts, stops), sizes)):
-            text, start, stop = texts[window], starts[window], stops[window]
-            found, wanted = shingles.bag(start, stop), self._shingles.bag(self._starts[item], self._stops[item])
+            found = shingles.bag(starts[window], stops[window])
+            wanted = self._shingles.bag(self._starts[item], self._stops[item])
             shared = (found & wanted).total()
             similarity = shared / (found.total() + wanted.total() - shared)
-            if similarity >= self._min_similarity:
-                first_word, n_words = start - words.offsets[text], stop - start + self._width - 1
-                yield text, self._item_ids[item], first_word, n_words, similarity
+            if similarity >= self._min_similarity and similarity > best.get((texts[window], item), (0, 0))[0]:
+                best[texts[window], item] = similarity, window
+        for (text, item), (similarity, window) in best.items():
+            first_word, n_words = starts[window] - words.offsets[text], stops[window] - starts[window] + self._width - 1
+            yield text, (self._item_ids[item], first_word, n_words, similarity)
 
     def _promising_windows(self, shingles: Shingles, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Size by size, the text, start, stop and size of the windows that have enough weight on known shingles."""
@@ -165,13 +168,11 @@ class BenchmarkIndex:
         ]
 
     def best_matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the most similar window of each item that it matches, the earliest of equal ones."""
-        words, best = split_words(texts), [{} for _ in texts]
+        """For each text, the best window of each item that it matches."""
+        words, matches = split_words(texts), [[] for _ in range(len(texts))]
         for index in self._indexes:
-            for text, item_id, first_word, n_words, similarity in index.matches(words):
-                match = (-similarity, first_word, n_words)
-                best[text][item_id] = min(match, best[text].get(item_id, match))
-        matches = [[(item_id, *place, -lack) for item_id, (lack, *place) in found.items()] for found in best]
+            for text, match in index.best_matches(words):
+                matches[text].append(match)
         return pa.array(matches, pa.list_(_MATCH))
 
 
@@ -186,7 +187,7 @@ def with_benchmark_matches(
 
     ``benchmark`` has an integer ``item_id`` and ``text``. Words are runs of letters and digits, lower-cased
     and numbered from 0, so case and punctuation do not hide an item. An item shorter than a shingle must occur
-    word for word. Null and empty texts, on either side, match nothing, and repeated items count once.
+    word for word. Null and empty texts, on either side, match nothing, and items equal in id and text count once.
 
     The documents are not shuffled. A benchmark above ``max_shard_bytes`` is searched shard by shard, with the
     documents stored in between, and gives the same result.
@@ -207,11 +208,11 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, matching: Matc
 
 def _shards(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[pa.Table]:
     """All items, in tables that were measured to hold at most ``max_bytes`` of text, or a single item."""
-    n_ids, n_bytes = items.agg(F.count_distinct(F.struct("item_id")), F.sum(F.octet_length("text"))).first()
-    if n_ids > 1 and n_bytes > max_bytes:
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    if n_items > 1 and n_bytes > max_bytes:
         n_parts = math.ceil(n_bytes / max_bytes) + 1
-        part = F.pmod(F.xxhash64(F.lit(depth), "item_id"), F.lit(n_parts))
+        part = F.pmod(F.xxhash64(F.lit(depth), "item_id", "text"), F.lit(n_parts))
         for number in range(n_parts):
             yield from _shards(items.where(part == number), max_bytes, depth + 1)
-    elif n_ids:
+    elif n_items:
         yield items.toArrow()

@@ -206,7 +206,7 @@ def _calibrated(model: LanguageModel, excerpts: _Excerpts, false_rejections: flo
         return replace(model, threshold=lowest_threshold)
 
     # One imagined excerpt of unknown language keeps the temperature finite when all real ones are right.
-    targets = (np.eye(len(logits))[:, truth] * len(truth) + chance) / (len(truth) + 1)
+    targets = ((np.arange(len(logits))[:, None] == truth) * len(truth) + chance) / (len(truth) + 1)
 
     def loss(sharpness: float) -> float:
         return -(targets * np.log(_softmax(sharpness * logits) + np.finfo(float).tiny)).sum()

@@ -73,7 +73,7 @@ def test_matches_equal_those_of_all_windows(matching):
 
 def test_odd_rows_and_a_benchmark_in_shards(spark):
     first, second = prose(30, 1), prose(12, 2)
-    items = [(1, first), (1, first), (2, second), (None, second), (3, None), (4, " ?! "), (5, prose(40, 3))]
+    items = [(1, first), (1, first), (2, second), (None, second), (3, None), (4, " ?! "), (1, prose(40, 3))]
     benchmark = with_extra_columns(frame(spark, "item_id long, text string", items), "doc_id", "matches")
     leaks = [f"{prose(80_000, 9)}\n{first.upper().replace(' ', ', ')}.", f"{second} {first} {second}"]
     documents = documents_of(spark, [*leaks, *ODD_TEXTS, first[: len(first) // 2]])
