@@ -78,10 +78,10 @@ def reported_sales(files: RawFiles) -> DataFrame:
     return winners.select(*CELL_KEY, "item_id", "store_id", "value", "version_id", "n_reports")
 
 
-def misfit_lines(files: RawFiles) -> DataFrame:
-    """The lines of all current CSV files that have more or fewer fields than their header."""
+def misfit_lines(files: RawFiles, prefix: str = "") -> DataFrame:
+    """The lines of the current CSV files under ``prefix`` that have more or fewer fields than their header."""
     return (
-        data_lines(files)
+        data_lines(files, prefix)
         .where(~fits_header())
         .selectExpr(
             "path", "line_no", "version_id", "size(header) AS expected_fields", "size(fields) AS found_fields", "line"

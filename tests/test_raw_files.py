@@ -14,7 +14,7 @@ from demandflow.sources import folders
 from demandflow.sources.catalog import Catalog
 from demandflow.sources.folders import RawFolder
 from demandflow.sources.raw import ObjectVersions, data_lines
-from demandflow.sources.tables import Snapshot, Versions
+from demandflow.sources.tables import Log, Snapshot, Versions
 from tests.support import frame, prices_of, rows_of
 
 PRICE_HEADER = "store_id,item_id,wm_yr_wk,sell_price\n"
@@ -157,6 +157,7 @@ def test_price_files_land_and_merge_from_a_folder(spark, tmp_path, output):
     scramble_unnoticed(raw / "sell_prices/a.csv")
     landed = land_new_price_files(folder_of(spark, raw, {"sell_prices/b.csv": PRICE_HEADER + "s,i,2,3.0"}), output)
     assert rows_of(landed, "run_no", "line_no", "sell_price") == [(1, 2, 1.0), (2, 2, 3.0)]
+    assert rows_of(Log(spark, f"{output}/quarantine").read(), "line_no", "line") == [(3, "short")]
 
 
 def test_a_recrawl_updates_tables_and_only_logs_vanished_ones(spark, output):
