@@ -4,8 +4,6 @@ Normalising and splitting into words are the file's own steps, run by that libra
 (:mod:`demandflow.llm.merges`) and tokens into text is done here. Neither direction shuffles.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,10 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.merges import MergeTable
-from demandflow.llm.texts import Remembered, as_list, flat_map, list_offsets, offsets_from, slices_by_size, text_udf
+from demandflow.llm.texts import (
+    Conversion,
+    Remembered,
+    as_list,
+    flat_map,
+    list_offsets,
+    offsets_from,
+    slices_by_size,
+    text_udf,
+)
 from demandflow.llm.tokenizing import FIRST_ADDED, TokenizerFile, WordSplitter, byte_characters
 
-_IDS_AT_ONCE = 1 << 20
+# Merging and decoding take about a hundred bytes of working memory per symbol or id.
+_AT_ONCE = 1 << 17
 
 
 class BpeEncoder:
@@ -47,6 +55,9 @@ class BpeEncoder:
         return flat_map(pa.array(self._split(chunks), pa.large_list(pa.large_string())), self._word_ids)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
+        return _in_parts(self._merge_words, words, pc.utf8_length(words).to_numpy())
+
+    def _merge_words(self, words: pa.Array) -> pa.Array:
         characters = np.frombuffer("".join(as_list(words)).encode("utf-32-le"), "<u4")
         offsets = offsets_from(pc.utf8_length(words).to_numpy())
         is_last = np.zeros(len(characters), np.intp)
@@ -69,6 +80,9 @@ class BpeDecoder:
         self._spellings = pa.array(spellings, pa.large_binary())
 
     def __call__(self, lists: pa.Array) -> pa.Array:
+        return _in_parts(self._spell, lists, np.diff(list_offsets(lists)))
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
         unknown = len(self._spellings) - 1
         ids = lists.flatten().fill_null(unknown).to_numpy()
         tokens = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
@@ -95,14 +109,32 @@ def decode(documents: DataFrame, tokenizer: str, ids: str = "token_ids", text: s
     """
     decoder = BpeDecoder(TokenizerFile(tokenizer))
 
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in slices_by_size(np.diff(list_offsets(batch)), _IDS_AT_ONCE):
-                yield decoder(batch[part])
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return decoder(lists)
 
     return documents.withColumn(text, F.arrow_udf(decode_ids, "string")(ids))
 
 
+def round_trip(documents: DataFrame, tokenizer: str) -> DataFrame:
+    """Every row with the ``token_ids`` of :func:`encode` and their ``decoded`` text from :func:`decode`.
+
+    A task then needs one Python worker, where calling the two in turn takes two and twice the memory.
+    """
+    file = TokenizerFile(tokenizer)
+    encoder, decoder = BpeEncoder(file), BpeDecoder(file)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        ids = encoder(texts)
+        return pa.StructArray.from_arrays([ids, decoder(ids)], ["token_ids", "decoded"])
+
+    both = text_udf(encode_and_decode, "token_ids array<int>, decoded string")("text")
+    return documents.withColumns({name: both[name] for name in ("token_ids", "decoded")})
+
+
+def _in_parts(convert: Conversion, values: pa.Array, sizes: np.ndarray) -> pa.Array:
+    return pa.concat_arrays([convert(values[part]) for part in slices_by_size(sizes, _AT_ONCE)] or [convert(values)])
+
+
 def _supported(definition: dict) -> dict:
     """The definition, unless it uses a feature that this encoder would get wrong."""
     model, splitting, decoder = definition["model"], definition["pre_tokenizer"] or {}, definition["decoder"]

@@ -12,6 +12,7 @@ from demandflow.llm.language import LanguageModel, fit_language_model, identify_
 from demandflow.llm.licenses import scan_licenses
 from demandflow.llm.search import top_k
 from demandflow.llm.simhash import near_duplicate_groups
+from demandflow.llm.texts import SLICE_BYTES
 from demandflow.llm.token_files import read_token_files, write_token_files
 from demandflow.llm.tokenizing import tokenizer_path
 from demandflow.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
@@ -38,10 +39,24 @@ BASE_NAMES = ("under the mit license", "apache license version 2", "cc by nc")
 # The vectors whose id is a multiple of this are the queries of the search.
 QUERY_EVERY = 50
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def for_text_work(documents: DataFrame) -> DataFrame:
+    """Stored documents on all cores, even if they are in one piece.
+
+    Unless the session has chosen a size for Arrow batches, this also sets it a small one. Spark's default of
+    64 MB, of which a task holds several copies outside the heap, is too much for a small executor.
+    """
+    settings = documents.sparkSession.conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, SLICE_BYTES * 3 // 4)
+    return spread(documents)
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of a data folder, on all cores even if they are stored in one piece."""
-    return spread(read_table(spark, data_dir, "documents"))
+    """The documents of a data folder."""
+    return for_text_work(read_table(spark, data_dir, "documents"))
 
 
 def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
@@ -57,8 +72,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def token_digests(documents: DataFrame) -> DataFrame:
     """Per document, its word-BPE ``token_ids``, their number, and the SHA-256 of the ids and of their decoding."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    return bpe.decode(bpe.encode(documents, tokenizer), tokenizer).select(
+    return bpe.round_trip(documents, tokenizer_path(WORD_TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -30,6 +30,8 @@ def text_udf(convert: Conversion, result_type: str) -> Callable[[Column | str],
         for batch in batches:
             for texts in text_slices(batch):
                 yield convert(texts).cast(arrow_type)
+                # Workers outlive their tasks, and would otherwise keep the most memory that they ever needed.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(convert_texts, data_type)
 

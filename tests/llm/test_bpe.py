@@ -82,7 +82,7 @@ def test_odd_and_very_long_texts_come_back_whole(spark):
     documents = with_extra_columns(documents_of(spark, texts), "token_ids", "decoded", "other")
     coded, library = bpe.decode(bpe.encode(documents, path), path), TokenizerFile(path).load()
     expected = [(n, library.encode(text or "").ids, text or "", "other") for n, text in enumerate(texts)]
-    assert rows_of(coded.drop("text")) == expected
+    assert rows_of(coded.drop("text")) == expected == rows_of(bpe.round_trip(documents, path).drop("text"))
     assert bpe.decode(bpe.encode(documents.limit(0), path), path).collect() == []
 
 
