@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.llm.decontamination import drop_contaminated
 from demandflow.llm.language import drop_unidentified
-from demandflow.llm.queries import language_model, token_digests, toxicity_model
+from demandflow.llm.queries import for_text_work, language_model, token_digests, toxicity_model
 from demandflow.llm.simhash import drop_near_duplicates
 from demandflow.llm.toxicity import drop_toxic
-from demandflow.placement import spread
 from demandflow.session import new_folder
 from demandflow.sources.inputs import read_table
 from demandflow.sources.tables import Snapshot
@@ -21,27 +20,27 @@ from demandflow.sources.tables import Snapshot
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language is rejected, among them all that are null or have no letter."""
-    return drop_unidentified(spread(docs), language_model(spark, sf_dir))
+    return drop_unidentified(for_text_work(docs), language_model(spark, sf_dir))
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more for toxicity. A null text scores as an empty one."""
-    return drop_toxic(spread(docs), toxicity_model(spark, sf_dir))
+    return drop_toxic(for_text_work(docs), toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words are one group."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(for_text_work(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. A null or empty text holds none."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(for_text_work(docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, their number, and digests of the ids and their decoding. A null text has no ids."""
-    return token_digests(spread(docs))
+    return token_digests(for_text_work(docs))
 
 
 STAGES = [
