@@ -26,7 +26,7 @@ from demandflow.llm.texts import offsets_from, text_slices
 from demandflow.llm.tokenizing import LibraryEncoder, TokenizerFile
 from demandflow.operators.groups import with_preceding
 from demandflow.placement import broadcast_if_small
-from demandflow.session import cores
+from demandflow.session import cores, default_options
 
 BLOCK_IDS = 1 << 22
 SHARD_TEXT_BYTES = 256 << 20
@@ -36,6 +36,13 @@ _HEADER = "<4sHIIII"
 _HEADER_BYTES, _CHECKSUM_BYTES = struct.calcsize(_HEADER), 4
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_ids", "<u4")])
 _FILE_SCHEMA = "shard long, block long, ids_before long, n_ids long, data binary"
+# A row is megabytes of coded data, so Parquet must look at its size after every row, and has nothing to encode.
+_FILE_OPTIONS = {
+    "compression": "none",
+    "parquet.block.size": 4 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.enable.dictionary": False,
+}
 
 
 class CorruptBlockError(ValueError):
@@ -92,7 +99,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(cores(documents.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
     shards = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    shards.mapInArrow(write_shard, _FILE_SCHEMA).write.parquet(path, compression="none")
+    with default_options(documents.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}):
+        shards.mapInArrow(write_shard, _FILE_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -121,6 +129,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encode: LibraryEncoder, end_id:
             own_ids, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
             documents["doc_id"], documents["is_null"] = own_ids.fill_null(0), own_ids.is_null()
             documents["n_ids"] = np.diff(offsets) + 1
+            pa.default_memory_pool().release_unused()
             yield Block(documents, np.insert(lists.values.to_numpy(), offsets[1:], end_id))
 
 
