@@ -127,7 +127,7 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
     if not (len(ids) and 0 <= ids.min() and ids.max() < n_ids <= MAX_VOCABULARY):
         raise ValueError(f"Expected at least one id, all from 0 to below n_ids, which is at most {MAX_VOCABULARY}")
     n_lanes, n_steps = _shape(len(ids))
-    steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.astype(np.int32, order="C")
+    steps = np.pad(ids, (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T.copy()
     model = _Mixture(n_ids, n_lanes)
 
     # A lane emits at most one word per step, and two at the end. A word may owe a carry to the one before it.
@@ -142,7 +142,7 @@ def compress(ids: np.ndarray, n_ids: int) -> bytes:
         cursor[lanes], low[lanes], carry[lanes] = place + 1, value << _WORD_BITS, False
         span[lanes] <<= _WORD_BITS
 
-    for step in steps:
+    for step in (step.astype(np.int32) for step in steps):
         start, width = model.interval(step)
         unit = span >> _TOTAL_BITS
         start *= unit
@@ -168,15 +168,15 @@ def decompress(data: bytes, count: int, n_ids: int) -> np.ndarray:
     n_lanes, n_steps = _shape(count)
     cursor = offsets_from(np.frombuffer(data, "<u2", n_lanes))[:-1]
     words = np.frombuffer(data, "<u4", offset=2 * n_lanes).astype(np.uint32)
-    model, steps = _Mixture(n_ids, n_lanes), np.empty((n_steps, n_lanes), np.int32)
+    model, steps = _Mixture(n_ids, n_lanes), np.empty((n_steps, n_lanes), np.min_scalar_type(n_ids))
 
     # The code is kept relative to the low end of the range.
     code = words[cursor].astype(np.uint64) << _WORD_BITS | words[cursor + 1]
     span = np.full(n_lanes, np.iinfo(np.uint64).max)
     cursor += 2
-    for step in steps:
+    for stored in steps:
         unit = span >> _TOTAL_BITS
-        step[:] = model.locate((code // unit).astype(np.int32))
+        stored[:] = step = model.locate((code // unit).astype(np.int32))
         start, width = model.interval(step)
         code -= unit * start
         span = unit * width

@@ -36,10 +36,10 @@ def text_udf(convert: Conversion, result_type: str) -> Callable[[Column | str],
     return F.arrow_udf(convert_texts, data_type)
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, null as empty, in slices of about ``SLICE_BYTES``."""
+def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, null as empty, in slices of about ``n_bytes``."""
     texts = texts.cast(pa.large_string()).fill_null("")
-    for part in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+    for part in slices_by_size(pc.binary_length(texts).to_numpy(), n_bytes):
         yield texts[part]
 
 

@@ -31,6 +31,10 @@ from demandflow.session import cores, default_options
 BLOCK_IDS = 1 << 22
 SHARD_TEXT_BYTES = 256 << 20
 
+# A shard is long, and each slice is compared with all the words remembered so far, so slices are larger here.
+_SLICE_BYTES = 6 << 20
+_ONE_SLICE_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "5632k"}
+
 _MAGIC, _VERSION = b"TKRC", 1
 _HEADER = "<4sHIIII"
 _HEADER_BYTES, _CHECKSUM_BYTES = struct.calcsize(_HEADER), 4
@@ -99,7 +103,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(cores(documents.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
     shards = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    with default_options(documents.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "15m"}):
+    with default_options(documents.sparkSession, _ONE_SLICE_PER_BATCH):
         shards.mapInArrow(write_shard, _FILE_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
 
 
@@ -123,19 +127,24 @@ def _checksum(body: bytes) -> bytes:
 def _encoded(batches: Iterator[pa.RecordBatch], encode: LibraryEncoder, end_id: int) -> Iterator[Block]:
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in text_slices(batch["text"]):
-            lists, documents = encode(texts), np.empty(len(texts), _DOCUMENT)
-            offsets = lists.offsets.to_numpy()
-            own_ids, doc_ids = doc_ids[: len(texts)], doc_ids[len(texts) :]
-            documents["doc_id"], documents["is_null"] = own_ids.fill_null(0), own_ids.is_null()
-            documents["n_ids"] = np.diff(offsets) + 1
+        for texts in text_slices(batch["text"], _SLICE_BYTES):
+            part, doc_ids = _with_end_ids(doc_ids[: len(texts)], encode(texts), end_id), doc_ids[len(texts) :]
             pa.default_memory_pool().release_unused()
-            yield Block(documents, np.insert(lists.values.to_numpy(), offsets[1:], end_id))
+            yield part
+
+
+def _with_end_ids(doc_ids: pa.Array, lists: pa.Array, end_id: int) -> Block:
+    """Encoded documents as a block, its ids in the narrowest type that holds them."""
+    documents, offsets = np.empty(len(lists), _DOCUMENT), lists.offsets.to_numpy()
+    documents["doc_id"], documents["is_null"] = doc_ids.fill_null(0), doc_ids.is_null()
+    documents["n_ids"] = np.diff(offsets) + 1
+    ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+    return Block(documents, ids.astype(np.min_scalar_type(ids.max())))
 
 
 def _regrouped(parts: Iterator[Block], block_ids: int) -> Iterator[Block]:
     """The same documents, in blocks that end with the document that brings them to ``block_ids`` ids."""
-    documents, ids = np.empty(0, _DOCUMENT), np.empty(0, np.int32)
+    documents, ids = np.empty(0, _DOCUMENT), np.empty(0, np.uint8)
     for part in parts:
         documents, ids = np.append(documents, part.documents), np.append(ids, part.ids)
         while len(ids) >= block_ids:
