@@ -31,6 +31,8 @@ MAX_TASK_ROWS = 2_000_000
 # Passes go on while some node has more rows than the first number, or while cores would be left without a node
 # and some node has more than the second. Below that, starting a pass takes longer than growing the branch.
 ROWS_WORTH_A_PASS, ROWS_WORTH_A_CORE = 500_000, 50_000
+# Each pass walks all rows down their trees. With this many levels to go, even a core's whole share is moved instead.
+_PASSES_WORTH_A_MOVE = 10
 
 _OPTIONS = {
     # No shuffle is read again after its pass, so its files need not wait for a garbage collection.
@@ -128,7 +130,7 @@ def _grow_trees(
     """The next tree of each model that has time for it: a pass per level of large nodes, then one for all the rest."""
     trees = dict.fromkeys(trainees, Tree.of_leaves())
     levels = {model: Level(*np.array([[0], [trainee.n_rows], [-1], [0]])) for model, trainee in trainees.items()}
-    tips, depth = [], 0
+    tips, depth, rows_per_core = [], 0, sum(trainee.n_rows for trainee in trainees.values()) / rows.n_cores
     while levels := {model: level for model, level in levels.items() if len(level.node) and has_time(model)}:
         for model, choices in by_value(rows.choose_splits(trees, levels, round_no).sort_by("node"), "model"):
             is_split = choices["n_left"].to_numpy() > 0
@@ -138,7 +140,9 @@ def _grow_trees(
         can_grow = {model: depth < trainees[model].settings.max_depth for model in levels}
         largest = max(level.n_rows.max(initial=0) * can_grow[model] for model, level in levels.items())
         n_nodes = sum(tip.is_bud for tip in tips) + sum(len(level.node) for level in levels.values())
-        goes_on = largest > min(task_rows, ROWS_WORTH_A_CORE if n_nodes < rows.n_cores else ROWS_WORTH_A_PASS)
+        levels_left = max(trainees[model].settings.max_depth for model in levels) - depth
+        worth_staying = max(ROWS_WORTH_A_PASS, rows_per_core * min(1, levels_left / _PASSES_WORTH_A_MOVE))
+        goes_on = largest > min(task_rows, ROWS_WORTH_A_CORE if n_nodes < rows.n_cores else worth_staying)
         for model, level in levels.items():
             stays = (level.n_rows > min(task_rows, rows.histogram_rows(model))) & (goes_on and can_grow[model])
             tips += _tips(level, ~stays, model, depth, is_bud=can_grow[model])
