@@ -4,9 +4,10 @@ Groups that are often attacked are named mostly in toxic training texts, so a pl
 their names. Here each labelled sentence that names a group is paired with copies that name other groups
 instead, and training penalises the difference between their logits.
 
-The classifier is a logistic regression on counts of words and word stems, divided by the square root of the
-text's length: one insult decides a short text, and a long one needs several. It is fitted on a bounded sample
-and holds a bounded number of terms. Spark applies it to whole texts without a shuffle.
+The classifier is a logistic regression on words and their stems of several lengths, so that a form that was
+never labelled is still recognised. Counts are damped and set against the text's length: one insult decides a
+short text, a long one needs several, and different insults say more than one that is repeated. It is fitted on
+a bounded sample and holds a bounded number of terms. Spark applies it to whole texts without a shuffle.
 """
 
 import re
@@ -41,14 +42,14 @@ IDENTITY_TERMS = (
     ("elderly", "young", "teenage"),
 )
 
-STEM_LETTERS = 5
+STEM_LETTERS = range(3, 9)
 MAX_TERMS = 20_000
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 # A term is used if its G statistic against the label reaches this, which chance gives once in a thousand.
 _MIN_EVIDENCE = 10.83
-_L1, _L2 = 0.01, 0.0001
+_L1, _L2 = 0.01, 0.003
 _N_STEPS = 1000
 
 
@@ -62,9 +63,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        words = split_words(texts)
-        word_weights = np.append(self.weights, 0)[_term_numbers(words, self.terms)].sum(axis=0)
-        return pa.array(_sigmoid(self.bias + words.totals(word_weights) * _length_factors(words)))
+        return pa.array(_sigmoid(self.bias + _features(texts, self.terms).times(self.weights)))
 
 
 class _Matrix(NamedTuple):
@@ -161,27 +160,24 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _length_factors(words: Words) -> np.ndarray:
-    return 1 / np.sqrt(np.maximum(np.diff(words.offsets), 1))
-
-
-def _terms_of(words: Words) -> pa.Array:
-    """The vocabulary, and then its stems."""
-    stems = pc.utf8_replace_slice(words.vocabulary, STEM_LETTERS, np.iinfo(np.int32).max, "-")
-    return pa.concat_arrays([words.vocabulary, stems])
-
-
-def _term_numbers(words: Words, terms: pa.Array) -> np.ndarray:
-    """Two rows: the places in ``terms`` of the vocabulary and of its stems, with -1 for those it lacks."""
-    return pc.index_in(_terms_of(words), terms).fill_null(-1).to_numpy().reshape(2, -1)
+def _terms_of(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """The words, and then their stems of each length; null where a word is no longer than the stem."""
+    yield vocabulary
+    lengths = pc.utf8_length(vocabulary)
+    for n_letters in STEM_LETTERS:
+        longer = pc.if_else(pc.greater(lengths, n_letters), vocabulary, None)
+        yield pc.utf8_replace_slice(longer, n_letters, np.iinfo(np.int32).max, "-")
 
 
 def _counts(words: Words, terms: pa.Array) -> _Matrix:
-    n_texts = len(words.offsets) - 1
-    column = _term_numbers(words, terms)[:, words.index]
-    row = np.broadcast_to(np.repeat(np.arange(n_texts), np.diff(words.offsets)), column.shape)
-    known = column >= 0
-    return _Matrix(row[known], column[known], np.ones(known.sum()), (n_texts, len(terms))).merged()
+    """How often each text has each term."""
+    numbers = np.array([pc.index_in(own, terms).fill_null(-1) for own in _terms_of(words.vocabulary)])
+    places = np.flatnonzero((numbers >= 0).any(axis=0)[words.index])
+    n_texts, text = len(words.offsets) - 1, np.searchsorted(words.offsets, places, "right") - 1
+    by_word = _Matrix(text, words.index[places], np.ones(len(places)), (n_texts, len(words.vocabulary))).merged()
+    kind, entry = np.nonzero((numbers >= 0)[:, by_word.column])
+    column = numbers[kind, by_word.column[entry]]
+    return _Matrix(by_word.row[entry], column, by_word.value[entry], (n_texts, len(terms))).merged()
 
 
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
@@ -195,28 +191,37 @@ def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
 def _features(texts: pa.Array, terms: pa.Array) -> _Matrix:
     parts = []
     for first, words in _sliced_words(texts):
-        counts = _counts(words, terms)
-        parts.append((first + counts.row, counts.column, counts.value * _length_factors(words)[counts.row]))
+        row, column, n_times, _ = _counts(words, terms)
+        parts.append((first + row, column, np.sqrt(n_times / np.sqrt(np.diff(words.offsets)[row]))))
     return _Matrix(*map(np.concatenate, zip(*parts)), (len(texts), len(terms)))
 
 
 def _telling_terms(texts: pa.Array, toxic: np.ndarray) -> pa.Array:
     """The terms that occur in significantly more of the toxic texts than of the others, most telling first."""
     tallies = []
-    for first, words in _sliced_words(texts):
-        terms = pc.unique(_terms_of(words))
-        counts = _counts(words, terms)
-        n_toxic = np.bincount(counts.column[toxic[first + counts.row] == 1], minlength=len(terms))
-        n_texts = np.bincount(counts.column, minlength=len(terms))
-        tallies.append(pa.table({"term": terms, "n_toxic": n_toxic, "n_texts": n_texts}))
-    tally = pa.concat_tables(tallies).group_by("term").aggregate([("n_toxic", "sum"), ("n_texts", "sum")])
-    tally = tally.sort_by("term")
-    n_toxic, n_texts = tally["n_toxic_sum"].to_numpy(), tally["n_texts_sum"].to_numpy()
+    for _, words in _sliced_words(texts.filter(toxic == 1)):
+        terms = pc.unique(pa.chunked_array(_terms_of(words.vocabulary))).drop_null()
+        tallies.append(pa.table({"term": terms, "n_texts": _n_texts_with(words, terms)}))
+    tally = pa.concat_tables(tallies).group_by("term", use_threads=False).aggregate([("n_texts", "sum")])
+    # Most terms are too rare to be telling even if no other text has them, and need not be looked for there.
+    tally = tally.filter(_evidence(tally["n_texts_sum"].to_numpy(), 0, toxic) >= _MIN_EVIDENCE).sort_by("term")
+
+    terms = tally["term"].combine_chunks()
+    n_harmless = sum(_n_texts_with(words, terms) for _, words in _sliced_words(texts.filter(toxic == 0)))
+    evidence = _evidence(tally["n_texts_sum"].to_numpy(), n_harmless, toxic)
+    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
+    return terms.take(best[evidence[best] >= _MIN_EVIDENCE])
+
+
+def _n_texts_with(words: Words, terms: pa.Array) -> np.ndarray:
+    return np.bincount(_counts(words, terms).column, minlength=len(terms))
 
+
+def _evidence(n_toxic: np.ndarray, n_harmless: np.ndarray | int, toxic: np.ndarray) -> np.ndarray:
+    """The G statistic of terms that so many texts of each label have; zero for one that leans towards harmless."""
+    n_texts = n_toxic + n_harmless
     apart = _log_likelihood(n_toxic, n_texts) + _log_likelihood(toxic.sum() - n_toxic, len(toxic) - n_texts)
-    evidence = 2 * (apart - _log_likelihood(toxic.sum(), len(toxic))) * (n_toxic * len(toxic) > n_texts * toxic.sum())
-    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    return tally["term"].combine_chunks().take(best[evidence[best] >= _MIN_EVIDENCE])
+    return 2 * (apart - _log_likelihood(toxic.sum(), len(toxic))) * (n_toxic * len(toxic) > n_texts * toxic.sum())
 
 
 def _log_likelihood(n_toxic: np.ndarray, n_texts: np.ndarray) -> np.ndarray:

@@ -52,6 +52,25 @@ def test_pairing_removes_false_alarms_on_neutral_mentions(spark):
     assert (scores(paired, "blind", "nitwit") >= 0.7).all()
 
 
+@pytest.mark.parametrize("stem", ["zog", "grak", "snarfle"])
+def test_unseen_forms_of_an_insult_are_recognised_by_its_stem(spark, stem):
+    endings = made_up_words(420, 1)
+    toxic = [sentence(seed, stem + endings[seed]) for seed in range(80)]
+    harmless = [sentence(seed, f"{stem[:-1]}x{endings[seed]}") for seed in range(100, 400)]
+    model = fit(spark, toxic, harmless)
+
+    def scores(beginning):
+        return model.score(as_texts([sentence(seed, beginning + endings[seed]) for seed in range(400, 420)])).to_numpy()
+
+    assert (scores(stem) >= 0.7).all() and (scores(f"{stem[:-1]}x") < 0.3).all()
+
+
+def test_different_insults_weigh_more_than_a_repeated_one(model):
+    filler = " ".join(FILLER * 10)
+    repeated, different = model.score(as_texts([filler + " nitwit" * 4, " ".join([filler, *INSULTS])])).to_pylist()
+    assert repeated < different
+
+
 def test_odd_and_very_long_texts(spark, model):
     late_insults = prose(50_000, 1) + " NUMBSKULLS!" * 300
     texts = [None, "", "?!", prose(50_000, 1), late_insults, late_insults, sentence(999, "dolt")]
