@@ -60,15 +60,21 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of :func:`near_duplicate_groups`.
 
     The smallest id stays, and a null id only where there is no other. Between equal ids a hash of the text
-    decides, and of rows that are equal in both, any one stays.
+    decides, and of rows that are equal in both, any one stays. Only such repeated rows are compared by text.
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
     rows = checkpoint(documents.select(identity.alias("row"), fingerprint("text", shingle_words).alias("fingerprint")))
-    staying = _smallest_reachable(rows, "row", max_distance).where("is_root").select("smallest")
-    if not rows.groupBy("row").count().where("count > 1").isEmpty():
-        documents = documents.dropDuplicates(["doc_id", "text"])
-    staying = broadcast_if_small(staying)
-    return documents.join(staying, identity == staying["smallest"], "left_semi")
+    staying = _smallest_reachable(rows, "row", max_distance).where("is_root").selectExpr("smallest AS row")
+
+    def among(wanted: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(wanted)
+        return documents.join(wanted, identity == wanted["row"], "left_semi")
+
+    repeated = checkpoint(rows.groupBy("row").count().where("count > 1").select("row"))
+    if repeated.isEmpty():
+        return among(staying)
+    single, several = (among(staying.join(repeated, "row", kind)) for kind in ("left_anti", "left_semi"))
+    return single.union(several.dropDuplicates(["doc_id", "text"]))
 
 
 def _smallest_reachable(rows: DataFrame, column: str, max_distance: int) -> DataFrame:

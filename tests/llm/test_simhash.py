@@ -108,6 +108,11 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == in_order((*row, "fingerprint", "smallest", "row") for row in expected)
 
 
+def test_a_repeated_row_without_id_or_text_stays_once(spark):
+    rows = [(None, None)] * 3 + [(None, prose(50, 1))] * 2 + [(1, prose(50, 2))]
+    assert rows_of(drop_near_duplicates(rows_as_documents(spark, rows))) == in_order(set(rows))
+
+
 def test_repeated_rows_keep_their_group_and_no_rows_give_none(spark):
     documents = with_extra_columns(rows_as_documents(spark, [(2, None), (2, None), (1, " ")]), "component_id")
     assert rows_of(near_duplicate_groups(documents)) == [(1, 0, 1), (2, 0, 1), (2, 0, 1)]
