@@ -31,6 +31,7 @@ from demandflow.session import cores, default_options
 BLOCK_IDS = 1 << 22
 SHARD_TEXT_BYTES = 256 << 20
 
+_SHARD_KEY_CHARACTERS = 128
 # A shard is long, and each slice is compared with all the words remembered so far, so slices are larger here.
 _SLICE_BYTES = 6 << 20
 _ONE_SLICE_PER_BATCH = {"spark.sql.execution.arrow.maxBytesPerBatch": "5632k"}
@@ -102,7 +103,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(cores(documents.sparkSession), math.ceil(n_bytes / SHARD_TEXT_BYTES))
-    shards = texts.repartitionByRange(n_shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    # Texts sort as their openings do, so those can divide the rows of a hot id, such as null, among shards.
+    shards = texts.repartitionByRange(n_shards, "doc_id", F.substring("text", 1, _SHARD_KEY_CHARACTERS))
+    shards = shards.sortWithinPartitions("doc_id", "text")
     with default_options(documents.sparkSession, _ONE_SLICE_PER_BATCH):
         shards.mapInArrow(write_shard, _FILE_SCHEMA).write.options(**_FILE_OPTIONS).parquet(path)
 

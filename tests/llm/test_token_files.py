@@ -70,6 +70,16 @@ def test_odd_rows_in_many_blocks(spark, output, monkeypatch):
         Block.unpack(blocks[0])
 
 
+def test_the_rows_of_a_hot_id_are_spread_over_shards_in_order(spark, output, monkeypatch):
+    rows = [(None, prose(40, seed)) for seed in range(300)] + [(None, None), (None, ""), (1, "last")]
+    monkeypatch.setattr(token_files, "SHARD_TEXT_BYTES", 10_000)
+    write_token_files(rows_as_documents(spark, rows), output, tokenizer_path(BYTE_TOKENIZER), end_id=0)
+    assert rows_of(read_token_files(spark, output)) == plain_stream(rows, 0)
+
+    sizes = [n_ids for _, n_ids in rows_of(spark.read.parquet(output).groupBy("shard").sum("n_ids"))]
+    assert max(sizes) < sum(sizes) / 4
+
+
 def test_no_documents(spark, output):
     write_token_files(documents_of(spark, []), output, tokenizer_path(BYTE_TOKENIZER), end_id=0)
     assert read_token_files(spark, output).collect() == []
