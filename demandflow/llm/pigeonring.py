@@ -7,6 +7,7 @@ places, and those segments are the shuffle key. Within a bucket, a pair is dropp
 exceeds the budget, and only the remaining pairs get the full Hamming check.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate, combinations, pairwise
@@ -25,6 +26,7 @@ TILE_ROWS = 2048
 _BITS = 64
 _FEWEST_KEY_SEGMENTS, _MOST_KEY_SEGMENTS = 3, 6
 _CHANCE_BUCKET_ROWS = 64
+_COUNTED_PER_TILE = 64
 _CELL = ("probe", "key", "tile_pair")
 
 
@@ -91,24 +93,39 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """
     ring = Ring(max_distance)
     masks, prefixes = ring.probes(ring.key_segments(fingerprints.count()))
-    bucketed = fingerprints.select(
-        "fingerprint", F.posexplode(F.lit(masks.view(np.int64))).alias("probe", "mask")
-    ).select("fingerprint", "probe", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_cells(batches):
             yield _spanning_forest(rows, ring, prefixes)
 
-    cells = _tiled(bucketed).repartition(*_CELL).sortWithinPartitions(*_CELL, "side", "fingerprint")
+    tiled = _tiled(_bucketed(fingerprints, masks), _crowded_buckets(fingerprints, masks))
+    cells = tiled.repartition(*_CELL).sortWithinPartitions(*_CELL, "side", "fingerprint")
     return cells.mapInArrow(link, "a long, b long")
 
 
-def _tiled(bucketed: DataFrame) -> DataFrame:
+def _bucketed(fingerprints: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Each fingerprint once per ``probe``, with its ``key`` there."""
+    probed = fingerprints.select("fingerprint", F.posexplode(F.lit(masks.view(np.int64))).alias("probe", "mask"))
+    return probed.select("fingerprint", "probe", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"))
+
+
+def _crowded_buckets(fingerprints: DataFrame, masks: np.ndarray) -> DataFrame:
+    """The buckets that need several tiles, with ``n_tiles``.
+
+    That number only lays out the work: with any, all fingerprints of a bucket meet. So it is estimated, as
+    Spark's range boundaries are, where an exact count would shuffle as many rows as the search itself.
+    """
+    one_in = math.ceil(TILE_ROWS / _COUNTED_PER_TILE)
+    counted = _bucketed(fingerprints.where(F.hash("fingerprint") % one_in == 0), masks)
+    sizes = counted.groupBy("probe", "key").agg(F.ceil(F.count("*") * one_in / TILE_ROWS).alias("n_tiles"))
+    return broadcast_if_small(sizes.where("n_tiles > 1"))
+
+
+def _tiled(bucketed: DataFrame, crowded: DataFrame) -> DataFrame:
     """Each row once per pair of tiles that its tile is in. ``side`` is 0 where a tile meets itself, else ±1."""
-    sizes = bucketed.groupBy("probe", "key").agg(F.ceil(F.count("*") / TILE_ROWS).alias("n_tiles"))
     n_tiles, tile, other = F.col("n_tiles"), F.col("tile"), F.col("other")
     return (
-        bucketed.join(broadcast_if_small(sizes.where(n_tiles > 1)), ["probe", "key"], "left")
+        bucketed.join(crowded, ["probe", "key"], "left")
         .fillna({"n_tiles": 1})
         .withColumn("tile", F.pmod(F.xxhash64("fingerprint"), n_tiles))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))

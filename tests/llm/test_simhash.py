@@ -68,7 +68,8 @@ def test_keys_lengthen_with_the_corpus():
     assert [Ring(4).key_segments(n) for n in (0, 10**7, 10**9, 10**11)] == [3, 3, 4, 5]
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("counted_per_tile", [16, 1])
+def test_crowded_buckets_lose_no_link_however_roughly_they_are_sized(spark, monkeypatch, counted_per_tile):
     draw, values = random.Random(5), set()
     for centre in [draw.getrandbits(64) for _ in range(3)]:
         for _ in range(400):
@@ -77,6 +78,7 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch):
     assert 20 < len(set(expected.values())) < len(values) / 2
 
     monkeypatch.setattr(pigeonring, "TILE_ROWS", 16)
+    monkeypatch.setattr(pigeonring, "_COUNTED_PER_TILE", counted_per_tile)
     links = spanning_links(frame(spark, "fingerprint long", [(value,) for value in values]), 4)
     assert components_of(values, links.collect()) == expected
 
