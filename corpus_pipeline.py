@@ -6,6 +6,8 @@ of ``docs`` unchanged. Null and empty texts leave in the first stage, repeated r
 give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandflow.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from demandflow.llm.language import drop_unidentified
 from demandflow.llm.queries import for_text_work, language_model, token_digests, toxicity_model
 from demandflow.llm.simhash import drop_near_duplicates
 from demandflow.llm.toxicity import drop_toxic
-from demandflow.session import new_folder
+from demandflow.session import build_session, new_folder
 from demandflow.sources.inputs import read_table
 from demandflow.sources.tables import Snapshot
 
@@ -64,3 +66,28 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         table = Snapshot(spark, f"{output}/{name}")
         docs = table.read() if table.exists() else table.write(stage(spark, docs, sf_dir))
     return docs
+
+
+def stage_counts(spark: SparkSession, sf_dir: str, output: str) -> list[tuple[str, int, int]]:
+    """For each stage of a finished run: its name, and how many documents it received and kept."""
+    tables = [read_table(spark, sf_dir, "documents")]
+    tables += [Snapshot(spark, f"{output}/{name}").read() for name, _ in STAGES]
+    sizes = [table.count() for table in tables]
+    return [(name, n_received, n_kept) for (name, _), n_received, n_kept in zip(STAGES, sizes, sizes[1:])]
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's result; name it again to resume")
+    options = parser.parse_args(arguments)
+
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    run(spark, options.data, options.output)
+    for name, n_received, n_kept in stage_counts(spark, options.data, options.output):
+        print(f"{name}: kept {n_kept:,} of {n_received:,} documents")
+
+
+if __name__ == "__main__":
+    main()
