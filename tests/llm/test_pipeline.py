@@ -13,7 +13,7 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
-def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path, output, stopped_at):
+def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path, output, stopped_at, capsys):
     alphabets = {"first": "aeiklmnst", "second": "aoubdgprv"}
     languages = [*alphabets] * 50
     texts = [prose(400, number, alphabets[name]) for number, name in enumerate(languages)]
@@ -45,6 +45,10 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path,
         assert stored.latest().endswith("2" if name == "benchmark_decontamination" else "1")
     assert sorted(row.doc_id for row in result.collect() if row.n_tokens == len(row.token_ids) > 0) == sorted(kept)
 
+    corpus_pipeline.main([folder, output])
+    report = capsys.readouterr().out.splitlines()
+    assert report[0] == "language_id: kept 105 of 108 documents" and len(report) == len(corpus_pipeline.STAGES)
+
 
 def test_empty_tables_give_an_empty_result(spark, data_dir, tmp_path):
     tables = {name: read_table(spark, data_dir, name).limit(0) for name in ("documents", "labels", "benchmark")}
