@@ -1,5 +1,6 @@
 """From one column per day to one array per series, or to one row per day."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
@@ -15,6 +16,8 @@ from demandflow.session import checkpoint, cores
 
 # Fewer columns than this do not repay a scan of their own.
 MIN_STRIPE_COLUMNS = 200
+# A task that would melt more cells than this shares its columns with others.
+CELLS_PER_TASK = 2_000_000
 
 
 def pack(columns: Sequence[str]) -> str:
@@ -26,15 +29,16 @@ def pack(columns: Sequence[str]) -> str:
     return f"transform(array({', '.join(map(quoted, columns))}), cell -> cell)"
 
 
-def _stripes(wide: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> list[DataFrame]:
+def _stripes(wide: DataFrame, ids: Sequence[str], columns: Sequence[str], at_least: int = 1) -> list[DataFrame]:
     """Scans that share out the columns: each has the ids, some ``_cells``, and the position of the ``_first``.
 
     A very wide table can have much data in so few row groups that reading it would leave most cores idle.
-    It is then divided by columns as well. A table that occupies the cores anyway is scanned once.
+    It is then divided by columns as well. A table that occupies the cores anyway gets only ``at_least`` scans.
     """
     n_stripes = min(len(columns) // MIN_STRIPE_COLUMNS, cores(wide.sparkSession))
     if n_stripes < 2 or not leaves_cores_idle(wide):
         n_stripes = 1
+    n_stripes = max(n_stripes, at_least)
     edges = (len(columns) * stripe // n_stripes for stripe in range(n_stripes + 1))
     return [
         wide.selectExpr(*ids, f"{first} AS _first", f"{pack(columns[first:end])} AS _cells")
@@ -42,6 +46,16 @@ def _stripes(wide: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> lis
     ]
 
 
+def _stripes_to_melt(wide: DataFrame, n_columns: int) -> int:
+    """How many scans keep the tasks short. Spark sizes a task by stored bytes, and each byte may become a row."""
+    most = n_columns // MIN_STRIPE_COLUMNS
+    if most < 2:
+        return 1
+    sizes = wide.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    n_rows = sizes.agg(F.max("count")).first()[0] or 1
+    return min(most, math.ceil(n_rows * n_columns / CELLS_PER_TASK))
+
+
 def melt(
     wide: DataFrame,
     id_columns: Sequence[str] = SERIES_COLUMNS,
@@ -60,7 +74,7 @@ def melt(
     ids = [quoted(column) for column in id_columns]
     names = array_literal(value_columns, "string")
     return (
-        reduce(DataFrame.union, _stripes(wide, ids, value_columns))
+        reduce(DataFrame.union, _stripes(wide, ids, value_columns, _stripes_to_melt(wide, len(value_columns))))
         .selectExpr(*ids, "_first", "posexplode_outer(_cells) AS (_offset, _cell)")
         .select(*ids, F.get(names, F.expr("_first + _offset")).alias(variable_name), F.col("_cell").alias(value_name))
     )

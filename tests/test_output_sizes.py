@@ -1,8 +1,12 @@
 """What the jobs that make a row per series and day write, and how they share that work among tasks."""
 
+from pyspark.sql import functions as F
+
+from demandflow.operators import reshape
 from demandflow.operators.encoding import fit_dictionaries
 from demandflow.operators.features import feature_lines
 from demandflow.operators.history import History
+from demandflow.session import cores
 from tests.support import calendar_of, prices_of, rows_of, wide_sales
 
 
@@ -11,3 +15,14 @@ def test_exported_codes_are_printed_as_whole_numbers(spark):
     history = history.with_every_price(prices_of(spark, [("x", "i", 100, 2.5)]))
     lines = feature_lines(history, fit_dictionaries(history.labels()))
     assert rows_of(lines, "line") == [("7," + "0," * 13 + "2.5,,,",)]
+
+
+def test_a_table_that_occupies_all_cores_is_still_melted_in_short_tasks(spark, monkeypatch):
+    monkeypatch.setattr(reshape, "MIN_STRIPE_COLUMNS", 5)
+    monkeypatch.setattr(reshape, "CELLS_PER_TASK", 500)
+    days = {f"d_{day}": F.col("id") * day for day in range(1, 21)}
+    wide = spark.range(100 * cores(spark), numPartitions=cores(spark)).withColumns(days)
+    melted = reshape.melt(wide, ["id"])
+    sizes = melted.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(rows_of(sizes, "count")) == (500,)
+    assert rows_of(melted) == rows_of(wide.unpivot("id", list(days), "variable", "value"))
