@@ -6,6 +6,7 @@ from demandflow.operators import reshape
 from demandflow.operators.encoding import fit_dictionaries
 from demandflow.operators.features import feature_lines
 from demandflow.operators.history import History
+from demandflow.plans.features import write_random_split
 from demandflow.session import cores
 from tests.support import calendar_of, prices_of, rows_of, wide_sales
 
@@ -26,3 +27,12 @@ def test_a_table_that_occupies_all_cores_is_still_melted_in_short_tasks(spark, m
     sizes = melted.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(rows_of(sizes, "count")) == (500,)
     assert rows_of(melted) == rows_of(wide.unpivot("id", list(days), "variable", "value"))
+
+
+def test_a_split_is_written_without_sorting_its_rows(spark, output):
+    rows = spark.range(100).selectExpr("string(id) AS id", "'d_1' AS variable")
+    written = write_random_split(rows, output, {"a": 1, "b": 1, "c": 1})
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert written.count() == 100 and written.select("channel").distinct().count() == 3
