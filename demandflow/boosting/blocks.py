@@ -13,13 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from demandflow.boosting.settings import Settings
 from demandflow.boosting.trees import MAX_SLOTS, Tree, histograms
 
 BLOCK_SCHEMA = "dataset int, keys binary, bins binary, residuals binary"
+# A node's non-empty cells and, for each, how many rows it has, how many were drawn, and the total of those.
+HISTOGRAM_COLUMNS = "cells binary, n_rows binary, n_sampled binary, total binary"
 
 _ROWS_AT_ONCE = 1 << 19
+_SUMS = ("n_rows", "n_sampled", "total")
 
 
 class Block(NamedTuple):
@@ -85,23 +89,33 @@ def sampled(keys: np.ndarray, settings: Settings, round_no: int) -> np.ndarray:
     return draw < settings.subsample * 2**32
 
 
-def count_cells(rows: Rows, tree: Tree, nodes: np.ndarray, widths: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-    """The non-empty histogram cells of ``nodes``: how many rows, how many were drawn, and the total of those."""
+def count_cells(rows: Rows, tree: Tree, nodes: np.ndarray, widths: np.ndarray, sums: np.ndarray) -> None:
+    """Add the rows to ``sums``, the three sums of ``HISTOGRAM_COLUMNS`` for each of ``nodes`` and each cell."""
     inside, present, slot = rows.within(tree, nodes)
     for first in range(0, len(present), MAX_SLOTS):
         count = min(MAX_SLOTS, len(present) - first)
         own = slice(None) if count == len(present) else slot // MAX_SLOTS == first // MAX_SLOTS
         bins, residuals, drawn = rows.take(inside[own])
         left_out, drawn = np.split(histograms(bins, residuals, slot[own] - first + count * drawn, 2 * count, widths), 2)
-        n_rows = (left_out.imag + drawn.imag).astype(np.int32)
-        at = np.nonzero(n_rows)
-        yield {
-            "node": present[first + at[0]].astype(np.int32),
-            "cell": at[1].astype(np.int32),
-            "n_rows": n_rows[at],
-            "n_sampled": drawn.imag[at].astype(np.int32),
-            "total": drawn.real[at],
-        }
+        places = np.searchsorted(nodes, present[first : first + count])
+        for so_far, more in zip(sums, (left_out.imag + drawn.imag, drawn.imag, drawn.real)):
+            so_far[places] += more
+
+
+def pack_histograms(sums: np.ndarray) -> dict[str, pa.Array]:
+    """The three sums by node and cell as ``HISTOGRAM_COLUMNS``, with a row per node."""
+    filled = sums[0] > 0
+    arrays = {"cells": np.nonzero(filled)[1].astype(np.int32)} | {name: own[filled] for name, own in zip(_SUMS, sums)}
+    return {name: as_pieces(array, filled.sum(axis=1)) for name, array in arrays.items()}
+
+
+def add_histograms(packed: pa.Table, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct ``node`` of some packed histograms, in rising order, and the three sums by node and cell."""
+    nodes, slot = np.unique(packed["node"].to_numpy(), return_inverse=True)
+    cells = _joined(packed["cells"], "i4")
+    place = np.repeat(slot * n_cells, pc.binary_length(packed["cells"]).to_numpy() // cells.itemsize) + cells
+    sums = [np.bincount(place, _joined(packed[name], "f8"), len(nodes) * n_cells) for name in _SUMS]
+    return nodes, np.reshape(sums, (len(_SUMS), len(nodes), n_cells))
 
 
 def as_pieces(array: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -113,6 +127,9 @@ def as_pieces(array: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 def from_pieces(pieces: pa.Table) -> Rows:
     """The rows whose arrays :func:`as_pieces` put into a table's columns."""
-    joined = (b"".join(piece.as_buffer() for piece in pieces[name]) for name in Rows._fields)
-    bins, residuals, drawn = map(np.frombuffer, joined, ("u1", "f8", "?"))
+    bins, residuals, drawn = (_joined(pieces[name], kind) for name, kind in zip(Rows._fields, ("u1", "f8", "?")))
     return Rows(bins.reshape(len(drawn), -1), residuals, drawn)
+
+
+def _joined(pieces: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(piece.as_buffer() for piece in pieces), kind)

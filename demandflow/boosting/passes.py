@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -12,22 +13,27 @@ from pyspark.sql import functions as F
 from demandflow.boosting.bins import to_bins
 from demandflow.boosting.blocks import (
     BLOCK_SCHEMA,
+    HISTOGRAM_COLUMNS,
     Block,
     Rows,
+    add_histograms,
     as_pieces,
     count_cells,
     from_pieces,
+    pack_histograms,
     read_blocks,
     sampled,
 )
 from demandflow.boosting.model import as_matrix
 from demandflow.boosting.settings import Settings
-from demandflow.boosting.trees import TREE_COLUMNS, Cells, Tree, best_splits, first_cells, grow_branch, leaf_values
+from demandflow.boosting.trees import Cells, Tree, best_splits, first_cells, grow_branch, leaf_values
 from demandflow.session import cores
 from demandflow.sources.files import ScratchFolder
 
-# The most histogram cells, of about 30 bytes each, that one pass collects.
-MAX_COLLECTED_CELLS = 4_000_000
+# The most histogram cells, of about 30 bytes each, that all the passes of a fit collect together.
+MAX_COLLECTED_CELLS = 1_000_000
+# From this many rows per core, storing a level's histograms is quicker than counting both siblings of the next.
+ROWS_WORTH_STORING = 1_000_000
 # Finished trees are applied on the fly until that costs a core this many rows per pass.
 MAX_REPLAYED_ROWS = 100_000
 # After this many cached updates, the rows are written to the shared folder to cut their lineage.
@@ -35,13 +41,15 @@ MAX_CACHED_UPDATES = 5
 
 _ROWS_PER_TASK = 500_000
 _ROWS_PER_PARTITION = 4_000_000
-_SUMS = ("n_rows", "n_sampled", "total")
-_CELLS = "model int, node int, cell int, n_rows int, n_sampled int, total double"
+_MIN_TASK_HISTOGRAMS, _MAX_TASK_HISTOGRAMS = 128, 1024
 _NODE = "model bigint, node bigint"
+_HISTOGRAMS = f"{_NODE}, {HISTOGRAM_COLUMNS}"
 _CHOICES = f"{_NODE}, feature bigint, bin bigint, gain double, n_left bigint"
+_LEVEL = f"{_CHOICES}, {HISTOGRAM_COLUMNS}"
 _PIECES = f"task int, {_NODE}, depth bigint, n_rows bigint, total double, bins binary, residuals binary, sampled binary"
 
 Trees = Mapping[int, Tree]
+Shares = Iterator[tuple[int, Rows]]
 
 
 class Trainee(NamedTuple):
@@ -81,7 +89,8 @@ class TrainingRows:
         self._settings = [trainee.settings for trainee in trainees]
         self._widths = np.array([[len(upper) + 1 for upper in trainee.edges] for trainee in trainees])
         self._unapplied: list[Trees] = []
-        self._last_level: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._last_level: pa.Table | ScratchFolder | None = None
+        self._n_collected = 0
         self._cached: list[DataFrame] = []
         self._folder: ScratchFolder | None = None
         models_of = self._models_of = {}
@@ -110,12 +119,18 @@ class TrainingRows:
         self._folder, self._cached = folder, [stored.persist()]
 
     def close(self) -> None:
-        """Free the caches and the files that hold the rows."""
+        """Free the caches and the files that hold the rows and their histograms."""
         while self._cached:
             self._cached.pop().unpersist()
         if self._folder is not None:
             self._folder.remove()
             self._folder = None
+        self._keep_level(None)
+
+    def _keep_level(self, histograms: pa.Table | ScratchFolder | None) -> None:
+        if isinstance(self._last_level, ScratchFolder):
+            self._last_level.remove()
+        self._last_level = histograms
 
     def histogram_rows(self, model: int) -> int:
         """How many rows take about as many bytes as the histograms that all partitions make for one node."""
@@ -135,21 +150,21 @@ class TrainingRows:
         return current_blocks
 
     def _map(
-        self, work: Callable[[int, Rows], Iterable[pa.RecordBatch]], schema: str, models: Iterable[int], round_no: int
+        self, work: Callable[[Shares], Iterable[pa.RecordBatch]], schema: str, models: Iterable[int], round_no: int
     ) -> DataFrame:
-        """Call ``work`` on the rows of each of ``models``, a block at a time."""
+        """Call ``work`` in each task on its rows of each of ``models``, which come a block at a time."""
         current_blocks, models_of, settings, models = self._current_blocks(), self._models_of, self._settings, {*models}
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def shares(batches: Iterable[pa.RecordBatch]) -> Shares:
             for dataset, (keys, bins, residuals) in current_blocks(batches):
                 for model, own in zip(models_of[dataset], residuals.T):
                     if model in models:
-                        yield from work(model, Rows(bins, own, sampled(keys, settings[model], round_no)))
+                        yield model, Rows(bins, own, sampled(keys, settings[model], round_no))
 
         blocks, datasets = self._cached[-1], [dataset for dataset, own in models_of.items() if models.intersection(own)]
         if len(datasets) < len(models_of):
             blocks = blocks.where(f"dataset IN ({', '.join(map(str, datasets))})")
-        return blocks.mapInArrow(run, schema)
+        return blocks.mapInArrow(lambda batches: work(shares(batches)), schema)
 
     def subtract(self, trees: Trees) -> None:
         """Take finished trees off the residuals."""
@@ -170,57 +185,84 @@ class TrainingRows:
     def absolute_errors(self, models: Iterable[int]) -> dict[int, float]:
         """Each model's sum of absolute residuals."""
 
-        def total(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"model": [model], "error": [np.abs(rows.residuals).sum()]})
+        def total(shares: Shares) -> Iterator[pa.RecordBatch]:
+            for model, rows in shares:
+                yield pa.record_batch({"model": [model], "error": [np.abs(rows.residuals).sum()]})
 
         return dict(self._map(total, "model bigint, error double", models, 0).groupBy("model").sum("error").collect())
 
     def choose_splits(self, trees: Trees, levels: Mapping[int, Level], round_no: int) -> pa.Table:
         """The best split of each node of the next ``levels``; ``n_left`` is 0 if none is worth it.
 
-        No row moves. Tasks count their own rows per node and histogram cell. While a level's histograms are few
-        enough to collect, only the smaller of two siblings is counted, and the other is the rest of its parent.
-        Beyond that, the splits too are chosen in tasks.
+        No row moves. Tasks count their own rows per node and histogram cell, and shuffle the histograms to tasks
+        that add them up and choose the splits. Only a fit's first ``MAX_COLLECTED_CELLS`` are collected instead,
+        which spares small fits that shuffle. Where the histograms of the level above were kept, only the smaller
+        of two siblings is counted, and the other is the rest of its parent.
         """
         settings, widths = self._settings, self._widths
-
-        def n_cells(nodes: Mapping[int, np.ndarray]) -> int:
-            return sum(len(own) * widths[model].sum() for model, own in nodes.items())
-
-        def choose(cells: pa.Table) -> pa.Table:
-            model, node = cells["model"][0].as_py(), np.array([cells["node"][0].as_py()])
-            return _choose(model, node, _dense(cells, node, widths[model]), widths[model], settings[model])
-
-        parents, self._last_level = self._last_level, {}
-        nodes = {model: level.node for model, level in levels.items()}
-        if n_cells(nodes) > MAX_COLLECTED_CELLS:
-            cells = _summed(self._count(trees, nodes, round_no))
-            return cells.groupBy("model", "node").applyInArrow(choose, _CHOICES).toArrow()
-
-        plans = {model: _counting_plan(level, trees[model], parents.get(model)) for model, level in levels.items()}
-        counted = {model: np.unique(sources) for model, (sources, _) in plans.items()}
-        cells = self._count(trees, counted, round_no)
-        cells = (cells if n_cells(counted) * self._n_partitions <= MAX_COLLECTED_CELLS else _summed(cells)).toArrow()
-        choices = []
-        for model, own in by_value(cells, "model"):
-            sources, wholes = plans[model]
-            sums = _dense(own, counted[model], widths[model])[:, np.searchsorted(counted[model], sources)]
-            sums[:, sources != nodes[model]] = wholes - sums[:, sources != nodes[model]]
-            self._last_level[model] = nodes[model], sums
-            choices.append(_choose(model, nodes[model], sums, widths[model], settings[model]))
-        return pa.concat_tables(choices)
+        parents = None if any(level.parent[0] < 0 for level in levels.values()) else self._last_level
+        plans = {
+            model: (level.node, level.parent, level.node if parents is None else _smaller_siblings(level, trees[model]))
+            for model, level in levels.items()
+        }
+
+        def choose(parts: pa.Table) -> pa.Table:
+            model = parts["model"][0].as_py()
+            present, known = add_histograms(parts, widths[model].sum())
+            node, parent, source = (array[np.isin(plans[model][-1], present)] for array in plans[model])
+            sums, is_rest = known[:, np.searchsorted(present, source)], source != node
+            sums[:, is_rest] = known[:, np.searchsorted(present, parent[is_rest])] - sums[:, is_rest]
+            return pa.table(_choose(model, node, sums, widths[model], settings[model]) | pack_histograms(sums))
+
+        counted = {model: np.unique(source) for model, (_, _, source) in plans.items()}
+        parts = self._count(trees, counted, round_no)
+        self._n_collected += sum(len(nodes) * self.histogram_rows(model) for model, nodes in counted.items())
+        if self._n_collected <= MAX_COLLECTED_CELLS:
+            known = [parts.toArrow()] if parents is None else [parts.toArrow(), parents]
+            known = pa.concat_tables(table.select(_names(_HISTOGRAMS)) for table in known)
+            self._keep_level(pa.concat_tables(choose(own) for model, own in by_value(known, "model") if model in plans))
+            return self._last_level.select(_names(_CHOICES))
+
+        if parents is not None:
+            kept = self._kept_level().where(F.col("model").isin(*plans))
+            parts = parts.union(kept.select(*_names(_HISTOGRAMS), F.col("node").alias("parent")))
+        n_parts = sum(map(len, counted.values())) * self._n_partitions
+        n_tasks = 1 + max(min(self.n_cores - 1, n_parts // _MIN_TASK_HISTOGRAMS), n_parts // _MAX_TASK_HISTOGRAMS)
+        parts = parts.selectExpr("*", f"pmod(hash(model, parent), {n_tasks}) AS task").repartitionById(n_tasks, "task")
+        chosen = parts.groupBy("task", "model").applyInArrow(choose, _LEVEL)
+        if sum(level.n_rows.sum() for level in levels.values()) < ROWS_WORTH_STORING * self.n_cores:
+            choices = chosen.select(*_names(_CHOICES)).toArrow()
+            self._keep_level(None)
+            return choices
+        folder = ScratchFolder(self._spark, "histograms")
+        try:
+            chosen.write.option("parquet.enable.dictionary", False).parquet(folder.path)
+        finally:
+            self._keep_level(folder)
+        return self._kept_level().select(*_names(_CHOICES)).toArrow()
+
+    def _kept_level(self) -> DataFrame:
+        if isinstance(self._last_level, ScratchFolder):
+            return self._spark.read.schema(_LEVEL).parquet(self._last_level.path)
+        return self._spark.createDataFrame(self._last_level)
 
     def _count(self, trees: Trees, nodes: Mapping[int, np.ndarray], round_no: int) -> DataFrame:
+        """Each task's histogram of each of ``nodes`` that it has rows of, with the node's ``parent``."""
         widths = self._widths
 
-        def count(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
-            for cells in count_cells(rows, trees[model], nodes[model], widths[model]):
-                yield pa.record_batch({"model": np.full(len(cells["node"]), model, np.int32), **cells})
+        def count(shares: Shares) -> Iterator[pa.RecordBatch]:
+            sums = {model: np.zeros((3, len(own), widths[model].sum())) for model, own in nodes.items()}
+            for model, rows in shares:
+                count_cells(rows, trees[model], nodes[model], widths[model], sums[model])
+            for model, own in nodes.items():
+                columns = {"model": np.full(len(own), model), "node": own, **pack_histograms(sums[model])}
+                packed = pa.record_batch(columns | {"parent": trees[model].parents()[own]})
+                yield packed.filter(sums[model][0].any(axis=1))
 
-        return self._map(count, _CELLS, nodes, round_no)
+        return self._map(count, f"{_HISTOGRAMS}, parent bigint", nodes, round_no)
 
     def grow_branches(self, trees: Trees, tips: Sequence[Tip], round_no: int) -> pa.Table:
-        """The branch at each tip. The rows of a bud are shuffled to one task; of a leaf, only their number and sum."""
+        """Each tip's packed branch. The rows of a bud are shuffled to one task; of a leaf, their number and sum."""
         settings, widths = self._settings, self._widths
         # The largest buds go to the tasks that start first.
         is_bud, sizes, models, nodes, depths = np.array(sorted(tips, reverse=True)).T
@@ -229,14 +271,14 @@ class TrainingRows:
         addresses = pa.record_batch({"task": tasks, "model": models, "node": nodes, "depth": depths, "is_bud": is_bud})
         addresses_of = dict(by_value(addresses.sort_by("node"), "model"))
 
-        def deal(model: int, rows: Rows) -> Iterator[pa.RecordBatch]:
+        def deal(model: int, rows: Rows) -> pa.RecordBatch:
             wanted = addresses_of[model]["node"].to_numpy()
             _, present, slot = rows.within(trees[model], wanted)
             address = addresses_of[model].take(np.searchsorted(wanted, present))
             moves, n_rows = address["is_bud"].to_numpy(), np.bincount(slot)
             moving = np.flatnonzero(moves[slot])
             moved = rows.take(moving[np.argsort(slot[moving])])._asdict()
-            yield pa.record_batch(
+            return pa.record_batch(
                 {name: address[name] for name in ("task", "model", "node", "depth")}
                 | {"n_rows": n_rows, "total": np.bincount(slot, rows.residuals)}
                 | {name: as_pieces(array, n_rows * moves) for name, array in moved.items()}
@@ -249,11 +291,11 @@ class TrainingRows:
             else:
                 total, n_rows = (pieces[name].to_numpy().sum(keepdims=True) for name in ("total", "n_rows"))
                 branch = Tree.of_leaves()._replace(value=leaf_values(total, n_rows, settings[model]))
-            return pa.table({"model": [model], "node": [node], **branch.to_row()})
+            return pa.table({"model": [model], "node": [node], "branch": [branch.pack()]})
 
-        pieces = self._map(deal, _PIECES, addresses_of, round_no)
+        pieces = self._map(lambda shares: starmap(deal, shares), _PIECES, addresses_of, round_no)
         by_tip = pieces.repartitionById(n_tasks, "task").groupBy("task", "model", "node", "depth")
-        return by_tip.applyInArrow(grow, f"{_NODE}, {TREE_COLUMNS}").toArrow()
+        return by_tip.applyInArrow(grow, f"{_NODE}, branch binary").toArrow()
 
 
 def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
@@ -262,32 +304,22 @@ def by_value(rows: pa.Table | pa.RecordBatch, column: str) -> Iterator[tuple[int
     return ((value, rows.filter(values == value)) for value in np.unique(values).tolist())
 
 
-def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("model", "node", "cell").agg(*(F.expr(f"sum({name}) AS {name}") for name in _SUMS))
-
-
-def _dense(cells: pa.Table, nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
-    """The three sums, by node and cell."""
-    shape = len(nodes), widths.sum()
-    place = np.searchsorted(nodes, cells["node"].to_numpy()) * shape[1] + cells["cell"].to_numpy()
-    return np.array([np.bincount(place, cells[name].to_numpy(), math.prod(shape)).reshape(shape) for name in _SUMS])
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(",")]
 
 
-def _counting_plan(
-    level: Level, tree: Tree, above: tuple[np.ndarray, np.ndarray] | None
-) -> tuple[np.ndarray, np.ndarray | int]:
-    """For each node, the one to count: itself or its smaller sibling. Also the parents' sums for the second kind."""
-    if above is None or level.parent[0] < 0:
-        return level.node, 0
-    wholes = above[1][:, np.searchsorted(above[0], level.parent)]
+def _smaller_siblings(level: Level, tree: Tree) -> np.ndarray:
+    """For each node, the one to count: itself or its smaller sibling."""
     sibling = 2 * tree.left[level.parent] + 1 - level.node
     excess = 2 * level.n_rows - level.parent_rows
     is_larger = (excess > 0) | (excess == 0) & (level.node > sibling)
-    return np.where(is_larger, sibling, level.node), wholes[:, is_larger]
+    return np.where(is_larger, sibling, level.node)
 
 
-def _choose(model: int, nodes: np.ndarray, sums: np.ndarray, widths: np.ndarray, settings: Settings) -> pa.Table:
-    """One row of ``_CHOICES`` for each node."""
+def _choose(
+    model: int, nodes: np.ndarray, sums: np.ndarray, widths: np.ndarray, settings: Settings
+) -> dict[str, np.ndarray]:
+    """The columns of ``_CHOICES``, with a row for each node."""
     n_rows, n_sampled, total = sums
     splits = best_splits(Cells.of(total + 1j * n_sampled), widths, settings)
     first_cell = first_cells(widths)[splits.feature]
@@ -297,4 +329,4 @@ def _choose(model: int, nodes: np.ndarray, sums: np.ndarray, widths: np.ndarray,
     for name, values in {"feature": splits.feature, "bin": splits.bin, "gain": splits.gain, "n_left": n_left}.items():
         choices[name] = np.zeros(len(nodes), values.dtype)
         choices[name][splits.slot] = values
-    return pa.table(choices)
+    return choices

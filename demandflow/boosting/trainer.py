@@ -153,7 +153,7 @@ def _grow_trees(
         return {}
     branches = rows.grow_branches(trees, [tip for tip in tips if tip.model in in_time], round_no).sort_by("node")
     return {
-        model: trees[model].graft(own["node"].to_numpy(), Tree.from_table(own))
+        model: trees[model].graft(own["node"].to_numpy(), [*map(Tree.unpack, own["branch"].to_pylist())])
         for model, own in by_value(branches, "model")
     }
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ MAX_SLOTS = 1024
 _CACHED_ROWS = 16_384
 _MIN_GAIN = 1e-6
 _GRID = 2.0**20
+_PACKED_SPLIT = np.dtype([("step", "i4"), ("feature", "i4"), ("threshold", "u1"), ("gain", "f8"), ("value", "f8")])
 
 
 class Tree(NamedTuple):
@@ -51,6 +53,32 @@ class Tree(NamedTuple):
         arrays = (array.astype(np.int32) if array.dtype.kind == "i" else array for array in self)
         return {name: pa.ListArray.from_arrays([0, self.size], array) for name, array in zip(self._fields, arrays)}
 
+    def pack(self) -> bytes:
+        """A tree whose thresholds are bin numbers, in few bytes and without loss.
+
+        Siblings are neighbours, so the splits in the order of their children give the shape. Only they have a
+        feature, a threshold and a gain, and only the leaves have a value.
+        """
+        splits = self.parents()[1::2]
+        arrays = np.diff(splits, prepend=0), self.feature[splits], self.threshold[splits], self.gain[splits]
+        values = np.delete(self.value, splits)
+        records = np.rec.fromarrays([*arrays, values[1:]], dtype=_PACKED_SPLIT)
+        # The bytes at one place of all records are alike, and so compress best together.
+        places = np.frombuffer(records.tobytes(), np.uint8).reshape(-1, _PACKED_SPLIT.itemsize).T
+        return zlib.compress(values[0].tobytes() + places.tobytes(), 1)
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Tree:
+        """The tree that :meth:`pack` was called on."""
+        first, places = np.split(np.frombuffer(zlib.decompress(packed), np.uint8), [8])
+        records = np.frombuffer(places.reshape(_PACKED_SPLIT.itemsize, -1).T.tobytes(), _PACKED_SPLIT)
+        tree, splits = cls.of_leaves(2 * len(records) + 1), records["step"].cumsum()
+        for name in ("feature", "threshold", "gain"):
+            getattr(tree, name)[splits] = records[name]
+        tree.left[splits] = np.arange(1, tree.size, 2)
+        tree.value[np.isinf(tree.threshold)] = np.append(first.view(np.float64), records["value"])
+        return tree
+
     @property
     def size(self) -> int:
         """The number of nodes."""
@@ -65,6 +93,12 @@ class Tree(NamedTuple):
         """The memory that the tree takes."""
         return sum(array.nbytes for array in self)
 
+    def parents(self) -> np.ndarray:
+        """The node above each node, and -1 for the root."""
+        above, splits = np.full(self.size, -1), np.flatnonzero(self.left != np.arange(self.size))
+        above[self.left[splits]] = above[self.left[splits] + 1] = splits
+        return above
+
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
         """The leaf that each row of a feature matrix falls in."""
         leaf = np.zeros(len(matrix), np.intp)

@@ -187,3 +187,31 @@ def test_guided_trials_beat_spread_ones_on_a_smooth_error():
         guided.append(min(map(error, tried)))
         spread.append(min(map(error, spread_settings(base, 15))))
     assert np.mean(guided) < np.mean(spread) / 2
+
+
+@pytest.fixture
+def collected(examples, monkeypatch):
+    """Every table that is fetched from the tasks during a test."""
+    to_arrow, tables = type(examples).toArrow, []
+    monkeypatch.setattr(type(examples), "toArrow", lambda df: tables.append(to_arrow(df)) or tables[-1])
+    return tables
+
+
+@pytest.mark.parametrize("rows_worth_storing", [0, 10**9], ids=["stored", "recounted"])
+def test_a_fit_collects_a_bounded_amount_of_histograms(spark, collected, monkeypatch, rows_worth_storing):
+    features = "transform(sequence(1, 8), f -> pmod(hash(id, f), 200) * 1D) AS features"
+    rows = spark.range(8000).selectExpr("id AS key", features).selectExpr("*", "features[0] * features[1] AS label")
+    settings = {"run": Settings(max_depth=3, n_rounds=3)}
+    expected = fit(rows, settings)["run"]
+    collected.clear()
+    monkeypatch.setattr(passes, "cores", lambda _: 2)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 7000)
+    monkeypatch.setattr(passes, "ROWS_WORTH_STORING", rows_worth_storing)
+    assert fit(rows, settings, 0)["run"].train_mae == pytest.approx(expected.train_mae, rel=1e-12)
+    assert sum(table.nbytes for table in collected if "model" in table.column_names) < 30 * passes.MAX_COLLECTED_CELLS
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("histograms-*"))
+
+
+def test_deep_branches_are_collected_in_a_few_bytes_per_node(examples, collected):
+    (tree,) = fit(examples, {"run": Settings(min_child_weight=1, max_depth=20, n_rounds=1)})["run"].trees
+    assert tree.size > 200 and collected[-1].nbytes < 12 * tree.size
