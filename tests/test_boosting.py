@@ -1,5 +1,6 @@
 """The trainer, against boosting by exhaustive search in plain Python."""
 
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -215,3 +216,26 @@ def test_a_fit_collects_a_bounded_amount_of_histograms(spark, collected, monkeyp
 def test_deep_branches_are_collected_in_a_few_bytes_per_node(examples, collected):
     (tree,) = fit(examples, {"run": Settings(min_child_weight=1, max_depth=20, n_rounds=1)})["run"].trees
     assert tree.size > 200 and collected[-1].nbytes < 12 * tree.size
+
+
+def test_growing_a_branch_takes_about_as_much_memory_as_its_rows():
+    random = np.random.default_rng(1)
+    bins = random.integers(0, 4, (400_000, 17), np.uint8)
+    rows = blocks.Rows(bins, random.normal(bins[:, 0]), random.random(len(bins)) < 0.7)
+    tracemalloc.start()
+    try:
+        branch = trees.grow_branch(*rows, np.full(17, 4), Settings(max_depth=4), 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert branch.size == 31 and peak < 1.2 * sum(array.nbytes for array in rows)
+
+
+def test_a_large_block_reaches_spark_in_small_rows_and_returns_whole():
+    random = np.random.default_rng(2)
+    keys = np.arange(100_000, dtype=np.uint32)
+    block = blocks.Block(keys, random.integers(0, 256, (len(keys), 17), np.uint8), random.random((len(keys), 2)))
+    batches = list(block.to_batches(3))
+    ((dataset, read),) = blocks.read_blocks(batches)
+    assert max(batch.nbytes for batch in batches) < 1 << 20
+    assert dataset == 3 and all(map(np.array_equal, read, block))
