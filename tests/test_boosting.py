@@ -239,3 +239,16 @@ def test_a_large_block_reaches_spark_in_small_rows_and_returns_whole():
     ((dataset, read),) = blocks.read_blocks(batches)
     assert max(batch.nbytes for batch in batches) < 1 << 20
     assert dataset == 3 and all(map(np.array_equal, read, block))
+
+
+def test_many_rows_find_their_nodes_without_a_walk_down_the_tree(monkeypatch):
+    random = np.random.default_rng(3)
+    bins = random.integers(0, 256, (100_003, 4), np.uint8)
+    rows = blocks.Rows(bins, random.normal(bins.sum(axis=1)), np.ones(len(bins), bool))
+    tree = trees.grow_branch(*rows, np.full(4, 256), Settings(max_depth=8), 0)
+    leaf = tree.leaves(bins)
+    monkeypatch.setattr(trees.Tree, "leaves", None)
+    for nodes in (np.arange(tree.size), np.unique(leaf)[::3]):
+        inside, present, slot = rows._replace(bins=np.asfortranarray(bins)).within(tree, nodes)
+        assert np.array_equal(inside, np.flatnonzero(np.isin(leaf, nodes)))
+        assert np.array_equal(present, np.unique(leaf[inside])) and np.array_equal(present[slot], leaf[inside])
