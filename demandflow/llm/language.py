@@ -20,6 +20,7 @@ from demandflow.llm.texts import (
     as_list,
     offsets_from,
     ranges,
+    release_memory,
     slices_by_size,
     split_words,
     sums_between,
@@ -104,7 +105,9 @@ def fit_language_model(
     texts, names = labelled_sample(documents, labels, max_rows, max_bytes)
     languages, language = np.unique(names, return_inverse=True)
     random = np.random.default_rng(seed)
-    excerpts = _cut_excerpts(split_words(texts, NOT_LETTER), language, random)
+    words = split_words(texts, NOT_LETTER)
+    release_memory()
+    excerpts = _cut_excerpts(words, language, random)
     # Embeddings start at zero, so that a subword that was never seen is evidence for no language.
     embeddings = np.zeros((N_DIMENSIONS, N_BUCKETS), np.float32)
     output = random.standard_normal((len(languages), N_DIMENSIONS), np.float32)
@@ -154,6 +157,16 @@ def subword_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (hashes[is_subword] % N_BUCKETS).astype(np.intp), offsets_from(n_subwords)
 
 
+def _vocabulary_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`subword_buckets` of one word or very many, hashed a slice at a time and kept in 32 bits."""
+    all_buckets, sizes = [], []
+    for part in slices_by_size(pc.utf8_length(vocabulary).to_numpy(), _CHARACTERS_AT_ONCE):
+        buckets, offsets = subword_buckets(vocabulary[part])
+        all_buckets.append(buckets.astype(np.int32))
+        sizes.append(np.diff(offsets))
+    return np.concatenate(all_buckets), offsets_from(np.concatenate(sizes))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(axis=0))
     return weights / weights.sum(axis=0)
@@ -175,13 +188,13 @@ def _descend(model: LanguageModel, excerpts: _Excerpts, random: np.random.Genera
     words, training = excerpts.words, np.flatnonzero(~excerpts.set_aside)
     if not len(training):
         return
-    all_buckets, bucket_offsets = subword_buckets(words.vocabulary)
+    all_buckets, bucket_offsets = _vocabulary_buckets(words.vocabulary)
     n_steps = max(_MIN_STEPS, -(-len(training) // _BATCH_EXCERPTS))
     for step, batch in enumerate(np.resize(random.permutation(training), (n_steps, _BATCH_EXCERPTS))):
         starts, stops = words.offsets[batch], words.offsets[batch + 1]
         word = words.index[ranges(starts, stops)]
         first, last = bucket_offsets[word], bucket_offsets[word + 1]
-        buckets = all_buckets[ranges(first, last)]
+        buckets = all_buckets[ranges(first, last)].astype(np.intp)
         offsets = offsets_from(last - first)[offsets_from(stops - starts)]
         sizes = np.diff(offsets)
 

@@ -30,12 +30,16 @@ def text_udf(convert: Conversion, result_type: str) -> Callable[[Column | str],
         for batch in batches:
             for texts in text_slices(batch):
                 yield convert(texts).cast(arrow_type)
-                # Workers outlive their tasks, and would otherwise keep the most memory that they ever needed.
-                pa.default_memory_pool().release_unused()
+                release_memory()
 
     return F.arrow_udf(convert_texts, data_type)
 
 
+def release_memory() -> None:
+    """Hand Arrow's free memory back. A process that outlives its work would keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_slices(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The texts in order, null as empty, in slices of about ``n_bytes``."""
     texts = texts.cast(pa.large_string()).fill_null("")

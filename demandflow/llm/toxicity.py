@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandflow.llm.sampling import labelled_sample
-from demandflow.llm.texts import Words, split_words, text_slices, text_udf
+from demandflow.llm.texts import Words, release_memory, slices_by_size, split_words, text_slices, text_udf
 
 THRESHOLD = 0.7
 
@@ -51,6 +51,8 @@ _WORD = re.compile(r"[^\W_]+")
 _MIN_EVIDENCE = 10.83
 _L1, _L2 = 0.01, 0.003
 _N_STEPS = 1000
+# Words and their stems take some thirty times the memory of their text.
+_BYTES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -183,9 +185,18 @@ def _counts(words: Words, terms: pa.Array) -> _Matrix:
 def _sliced_words(texts: pa.Array) -> Iterator[tuple[int, Words]]:
     """The words of each slice of the texts, and of at least one, with the number of the slice's first text."""
     first = 0
-    for part in text_slices(texts) if len(texts) else [texts]:
+    for part in text_slices(texts, _BYTES_AT_ONCE) if len(texts) else [texts]:
         yield first, split_words(part)
         first += len(part)
+    release_memory()
+
+
+def _labelled_words(texts: pa.Array, has_label: np.ndarray) -> Iterator[Words]:
+    """The words of each slice of the texts that have a label. Only one slice is copied at a time."""
+    places = np.flatnonzero(has_label)
+    for part in slices_by_size(pc.binary_length(texts).to_numpy()[places], _BYTES_AT_ONCE):
+        yield split_words(texts.take(places[part]))
+        release_memory()
 
 
 def _features(texts: pa.Array, terms: pa.Array) -> _Matrix:
@@ -198,17 +209,20 @@ def _features(texts: pa.Array, terms: pa.Array) -> _Matrix:
 
 def _telling_terms(texts: pa.Array, toxic: np.ndarray) -> pa.Array:
     """The terms that occur in significantly more of the toxic texts than of the others, most telling first."""
-    tallies = []
-    for _, words in _sliced_words(texts.filter(toxic == 1)):
-        terms = pc.unique(pa.chunked_array(_terms_of(words.vocabulary))).drop_null()
-        tallies.append(pa.table({"term": terms, "n_texts": _n_texts_with(words, terms)}))
-    tally = pa.concat_tables(tallies).group_by("term", use_threads=False).aggregate([("n_texts", "sum")])
+    terms, n_toxic = pa.array([], pa.large_string()), np.zeros(0, np.int64)
+    for words in _labelled_words(texts, toxic == 1):
+        own = pc.unique(pa.chunked_array(_terms_of(words.vocabulary))).drop_null()
+        n_texts, place = _n_texts_with(words, own), pc.index_in(terms, own).fill_null(-1).to_numpy()
+        n_toxic[place >= 0] += n_texts[place[place >= 0]]
+        new = np.delete(np.arange(len(own)), place[place >= 0])
+        terms, n_toxic = pa.concat_arrays([terms, own.take(new)]), np.append(n_toxic, n_texts[new])
     # Most terms are too rare to be telling even if no other text has them, and need not be looked for there.
-    tally = tally.filter(_evidence(tally["n_texts_sum"].to_numpy(), 0, toxic) >= _MIN_EVIDENCE).sort_by("term")
+    is_enough = _evidence(np.arange(toxic.sum() + 1), 0, toxic) >= _MIN_EVIDENCE
+    tally = pa.table({"term": terms, "n_texts": n_toxic}).filter(is_enough[n_toxic]).sort_by("term")
 
     terms = tally["term"].combine_chunks()
-    n_harmless = sum(_n_texts_with(words, terms) for _, words in _sliced_words(texts.filter(toxic == 0)))
-    evidence = _evidence(tally["n_texts_sum"].to_numpy(), n_harmless, toxic)
+    n_harmless = sum(_n_texts_with(words, terms) for words in _labelled_words(texts, toxic == 0))
+    evidence = _evidence(tally["n_texts"].to_numpy(), n_harmless, toxic)
     best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
     return terms.take(best[evidence[best] >= _MIN_EVIDENCE])
 

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from demandflow.llm import toxicity
 from demandflow.llm.queries import document_toxicity
 from demandflow.llm.toxicity import counterfactual_pairs, drop_toxic, fit_toxicity_model, score_toxicity
 from tests.llm.support import as_texts, documents_of, made_up_words, prose, with_extra_columns
@@ -93,3 +94,12 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     found = document_toxicity(spark, data_dir).toPandas().merge(truth).query("held_out")
     assert (found.predicted == found.toxic).mean() > 1 - found.toxic.mean()
     assert found.predicted[found.toxic == 0].mean() < 0.01
+
+
+def test_fitting_splits_little_text_at_a_time_and_gives_the_same_model(spark, monkeypatch):
+    toxic, harmless = [sentence(n, INSULTS[n % 4]) for n in range(80)], [sentence(n) for n in range(80, 160)]
+    whole, split_words, sizes = fit(spark, toxic, harmless), toxicity.split_words, []
+    monkeypatch.setattr(toxicity, "_BYTES_AT_ONCE", 500)
+    monkeypatch.setattr(toxicity, "split_words", lambda texts: sizes.append(len(texts)) or split_words(texts))
+    sliced = fit(spark, toxic, harmless)
+    assert max(sizes) < 20 and sliced.terms == whole.terms and np.array_equal(sliced.weights, whole.weights)
