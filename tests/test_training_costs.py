@@ -1,5 +1,10 @@
 """What preparing and passing over many training rows costs, and that the savings change no figure."""
 
+import numpy as np
+import pytest
+
+from demandflow.boosting import blocks, trees
+from demandflow.boosting.settings import Settings
 from demandflow.operators.history import History
 from tests.support import calendar_of, rows_of, wide_sales
 
@@ -10,3 +15,26 @@ def test_a_cutoff_is_tested_on_the_days_and_not_on_every_cell(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
     assert not [step for step in plan if "Join" in step and "substring" in step]
     assert rows_of(rows, "cutoff", "value") == [("1", 7), ("2", 7), ("2", 8)]
+
+
+@pytest.mark.parametrize("order", ["C", "F"])
+def test_rows_find_the_leaves_of_a_deep_tree_where_they_lie(monkeypatch, order):
+    random = np.random.default_rng(4)
+    binned = random.integers(0, 256, (40_003, 4), np.uint8)
+    rows = blocks.Rows(binned, random.normal(binned.sum(axis=1)), np.ones(len(binned), bool))
+    tree = trees.grow_branch(*rows, np.full(4, 256), Settings(max_depth=14), 0)
+    expected = tree.leaves(binned)
+    monkeypatch.setattr(trees.Tree, "leaves", None)
+    assert tree.size > 2000
+    assert np.array_equal(tree.look_up(np.asarray(binned, order=order), np.arange(tree.size)), expected)
+
+
+@pytest.mark.parametrize("n_slots", [1, 2, 40])
+def test_narrow_features_are_counted_together_with_the_same_sums(n_slots):
+    random, widths = np.random.default_rng(5), np.array([256, 3, 2, 13, 3, 59, 4])
+    binned = random.integers(0, widths, (60_001, len(widths))).astype(np.uint8)
+    residuals, slot = random.integers(-999, 999, len(binned)) / 64, random.integers(0, n_slots, len(binned))
+    expected = np.zeros((n_slots, widths.sum()), complex)
+    np.add.at(expected, (slot[:, None], trees.first_cells(widths) + binned), residuals[:, None] + 1j)
+    assert trees.bundle_features(widths, 256) == [[0], [6, 5], [2, 4, 1, 3]]
+    assert np.array_equal(trees.histograms(binned, residuals, slot, n_slots, widths), expected)
