@@ -38,3 +38,12 @@ def test_narrow_features_are_counted_together_with_the_same_sums(n_slots):
     np.add.at(expected, (slot[:, None], trees.first_cells(widths) + binned), residuals[:, None] + 1j)
     assert trees.bundle_features(widths, 256) == [[0], [6, 5], [2, 4, 1, 3]]
     assert np.array_equal(trees.histograms(binned, residuals, slot, n_slots, widths), expected)
+
+
+def test_repetitive_bins_are_cached_in_a_fraction_of_their_bytes():
+    keys = np.arange(50_000, dtype=np.uint32)
+    block = blocks.Block(keys, (keys[:, None] // np.arange(100, 1800, 100)).astype(np.uint8), keys[:, None] / 7)
+    batches = list(block.to_batches(0))
+    ((_, read),) = blocks.read_blocks(batches)
+    assert sum(batch["bins"].nbytes for batch in batches) < block.bins.nbytes / 4
+    assert all(map(np.array_equal, read, block))
