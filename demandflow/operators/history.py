@@ -7,6 +7,7 @@ index into that array, and the long rows are never shuffled or sorted.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -32,6 +33,9 @@ from demandflow.schema import (
 )
 from demandflow.session import checkpoint, cores
 
+# About the most priced rows that one task makes of a large history.
+ROWS_PER_TASK = 3_000_000
+
 
 @dataclass(frozen=True)
 class History:
@@ -164,9 +168,13 @@ class History:
 
     def _priced_cells(self) -> DataFrame:
         series = self.series.join(never_broadcast(for_skewed_join(self.shelves.offers)), list(SHELF_KEY), "left")
-        if self.is_small:
-            series = series.repartition(cores(series.sparkSession), "id")
-        return explode_priced_days(series, self.spans, self.lags)
+        return explode_priced_days(series.repartition(self._n_tasks(), "id"), self.spans, self.lags)
+
+    def _n_tasks(self) -> int:
+        """Short tasks, equally many for each core. Spark would size them by the series' bytes, not by their rows."""
+        n_cores = cores(self.series.sparkSession)
+        n_rows = 0 if self.is_small else self.series.count() * (self.spans[-1].last + 1)
+        return n_cores * max(1, math.ceil(n_rows / n_cores / ROWS_PER_TASK))
 
     def _surplus_rows(self, surplus: DataFrame) -> DataFrame:
         """A surplus price follows as many others of its day as lags reach back, so its lags are that day's value.

@@ -97,12 +97,17 @@ def explode_priced_days(series: DataFrame, spans: Sequence[Span], lags: Sequence
     """
     # Slot 0 is for the days without a week: a null week sorts first and has no offer.
     slots = {week: slot for slot, week in enumerate([None, *_weeks(spans)])}
-    slotted = ({"slot": slots[week], "first": first, "last": last} for week, first, last in spans)
+    # Each row is one number, with its day's position in the upper half and its offer's rank in the lower.
+    slotted = [
+        {"slot": slots[week], "days": [position << 32 for position in range(first, last + 1)]}
+        for week, first, last in spans
+    ]
+    slot_of_day = array_literal((span["slot"] for span in slotted for _ in span["days"]), "int")
     rows = series.withColumns(
         {
             "offers": F.expr("coalesce(offers, array())"),
             "weeks": array_literal(slots, "bigint"),
-            "spans": array_literal(slotted, "struct<slot: int, first: bigint, last: bigint>"),
+            "spans": array_literal(slotted, "struct<slot: int, days: array<bigint>>"),
         }
     )
     # All offers in order. Every week gets at least one, if need be with a null price.
@@ -110,17 +115,19 @@ def explode_priced_days(series: DataFrame, spans: Sequence[Span], lags: Sequence
         array_except(weeks, offers.week), week -> named_struct('week', week, 'price', double(NULL)))))"""
     # Where each week's offers begin in that list, and where the last ones end.
     starts = """filter(sequence(0, size(listed)),
-        i -> i IN (0, size(listed)) OR get(listed, i).week IS DISTINCT FROM get(listed, i - 1).week)"""
-    # Each row as one number, with its day's position in the upper half and its offer in the lower.
-    entries = """flatten(transform(spans, span -> sort_array(flatten(transform(
-        sequence(starts[span.slot], starts[span.slot + 1] - 1),
-        offer -> sequence((span.first << 32) + offer, (span.last << 32) + offer, 1L << 32))))))"""
+        i -> i = 0 OR i = size(listed) OR get(listed, i).week IS DISTINCT FROM get(listed, i - 1).week)"""
+    # A week with one offer has the same numbers in every series, so only the others are worked out.
+    last_rank = "starts[span.slot + 1] - starts[span.slot] - 1"
+    entries = f"""flatten(transform(spans, span -> if({last_rank} = 0,
+        span.days, flatten(transform(span.days, day -> sequence(day, day + {last_rank}))))))"""
     return (
         rows.selectExpr("*", f"{listed} AS listed")
         .selectExpr("*", f"{starts} AS starts")
         .selectExpr("*", f"{entries} AS entries")
         .selectExpr("*", "posexplode_outer(entries) AS (row_no, entry)")
-        .selectExpr("*", "int(entry >> 32) AS position", "get(listed, int(entry & 4294967295)).price AS price")
+        .selectExpr("*", "int(entry >> 32) AS position")
+        .withColumn("slot", F.get(slot_of_day, "position"))
+        .selectExpr("*", "get(listed, get(starts, slot) + int(entry & 4294967295)).price AS price")
         .selectExpr(
             *(column for column in series.columns if column not in ("units", "offers")),
             "position",

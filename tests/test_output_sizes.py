@@ -36,3 +36,12 @@ def test_a_split_is_written_without_sorting_its_rows(spark, output):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert written.count() == 100 and written.select("channel").distinct().count() == 3
+
+
+def test_priced_rows_of_a_large_history_are_made_in_short_tasks_even_on_one_shelf(spark, monkeypatch):
+    monkeypatch.setattr("demandflow.operators.history.ROWS_PER_TASK", 100, raising=False)
+    series = [(f"s{number}", "i", "x", [1, 2]) for number in range(150 * cores(spark))]
+    history = History.of(wide_sales(spark, series).repartition(cores(spark)), calendar_of(spark, [1, 2]))
+    rows = history.with_every_price(prices_of(spark, [("x", "i", 100, 2.5)])).rows()
+    sizes = [size for (size,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+    assert len(sizes) == 3 * cores(spark) and sum(sizes) == 2 * len(series) and max(sizes) < 200
